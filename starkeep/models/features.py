@@ -1,0 +1,67 @@
+"""Turn a customer's latest record into model features, whatever state its values are in."""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.ml import Transformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starkeep.functions.measures import is_finite
+from starkeep.model import ACCOUNT_ATTRIBUTES, CUSTOMER_ID, STAMP
+from starkeep.operators.records import latest_records
+
+CATEGORIES = ("country", "state", *ACCOUNT_ATTRIBUTES)
+AMOUNTS = ("tenure", "monthlycharges", "totalcharges")
+
+_HASHED_FEATURES = 1 << 13
+_BANDS = 12
+_BINS_PER_DOUBLING = 8
+
+
+def customers_with_label(staged: DataFrame, label: str) -> DataFrame:
+    """Each customer's feature columns and label. Ids ending in 0 or 1 are `held_out`."""
+    customers = latest_records(staged, [*CATEGORIES, *AMOUNTS, label]).drop(STAMP)
+    return customers.withColumn("held_out", F.right(CUSTOMER_ID, F.lit(1)).isin("0", "1"))
+
+
+def ceilings(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """For each column, the size beyond which a value is more likely a slip than a fact.
+
+    That is one and a half times the 90th percentile. It is read from a logarithmic histogram,
+    which has a few thousand bins at most and, unlike a sketch, does not depend on partitioning.
+    """
+    values = rows.unpivot([], list(columns), "name", "value")
+    bins = (
+        values.where(is_finite("value") & (F.col("value") >= 0))
+        .groupBy("name", F.floor(F.log2(F.col("value") + 1) * _BINS_PER_DOUBLING).alias("bin"))
+        .agg(F.count("*").alias("size"))
+        .collect()
+    )
+    limits = {}
+    for name in columns:
+        own = sorted((row for row in bins if row.name == name), key=lambda row: row.bin)
+        totals = list(accumulate(row.size for row in own))
+        top = next((row.bin for row, total in zip(own, totals) if total >= 0.9 * totals[-1]), 0)
+        limits[name] = 1.5 * 2 ** ((top + 1) / _BINS_PER_DOUBLING)
+    return limits
+
+
+def feature_stages(limits: Mapping[str, float]) -> list[Transformer]:
+    """Stages that add a `features` vector.
+
+    Each amount enters as a share of its limit and as a band of that share, so that its effect may
+    bend. Categories are hashed: no vocabulary is gathered, and unseen values are no error.
+    """
+    features = {f"{name}_kind": f"coalesce(trim({name}), '')" for name in CATEGORIES}
+    for name in AMOUNTS:
+        share = f"least(double({name}) / {limits[name]!r}D, 1)"
+        known = f"IF({name} >= 0 AND NOT isnan({name}), {share}, NULL)"
+        features[f"{name}_share"] = f"coalesce({known}, 0.5D)"
+        features[f"{name}_band"] = f"coalesce(string(floor({_BANDS} * sqrt({known}))), '')"
+    columns = ", ".join(f"{value} AS {name}" for name, value in features.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
+    ]
