@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_string(text: str) -> str:
+    """Text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def is_blank(column: str) -> Column:
     """True for null, empty text and text made of spaces."""
     return F.expr(f"coalesce(trim(`{column}`), '') = ''")

@@ -1 +1 @@
-"""Getting records in: extracts from the source, and the landed CSV files."""
+"""Jobs on what lies before staging: the source table and the landed CSV files."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.timestamps import stamp_literal
-from starkeep.ingest import archive, crawl, extract
+from starkeep.ingest import archive, crawl
+from starkeep.ingest.source import append_batches, most_recent, write_slices
 from starkeep.model import CUSTOMER_ID, LANDING, LANDING_FILES, SOURCE, STAMP
 from starkeep.sources.csv_files import parse_csv_texts
 from starkeep.sources.datasets import read_table
@@ -16,13 +17,13 @@ from starkeep.sources.trial_database import trial_table
 
 def source_preview(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most recently modified source records."""
-    return extract.most_recent(read_table(spark, data_dir, SOURCE), limit)
+    return most_recent(read_table(spark, data_dir, SOURCE), limit)
 
 
 def backfill_slices(spark: SparkSession, data_dir: str, slices: int = 20) -> DataFrame:
     """The position and slice of every source row, after writing each slice to its own folder."""
     source = read_table(spark, data_dir, SOURCE)
-    written = extract.write_slices(source, scratch_path(spark, "slices"), slices)
+    written = write_slices(source, scratch_path(spark, "slices"), slices)
     return written.select("row_position", "slice_no", CUSTOMER_ID, STAMP)
 
 
@@ -38,7 +39,7 @@ def database_batch_append(
     table = trial_table(SOURCE, fit_for=source)
     is_later = F.coalesce(F.col(STAMP) > stamp_literal(cut), F.lit(False))
     batches = {first_time: source.where(~is_later), second_time: source.where(is_later)}
-    extract.append_batches(table, batches)
+    append_batches(table, batches)
     return table.read()
 
 

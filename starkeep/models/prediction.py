@@ -3,26 +3,22 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.measures import has_known_outcome
-from starkeep.model import CUSTOMER_ID
-from starkeep.models.features import AMOUNTS, ceilings, customers_with_label, feature_stages
+from starkeep.model import ACCOUNT_ATTRIBUTES, AMOUNTS, CUSTOMER_ID
+from starkeep.models.linear import ceilings, fit_expression
+from starkeep.operators.records import latest_records
 from starkeep.session import run_concurrently
 from starkeep.sources.scratch import checkpoint
 from starkeep.sources.table import replace_table
 
 log = logging.getLogger(__name__)
 
-# Features are not standardised, so that the penalty holds back rare categories the most.
-_FITTING = {"regParam": 0.001, "standardization": False, "maxIter": 50, "tol": 1e-4}
+CATEGORIES = ("country", "state", *ACCOUNT_ATTRIBUTES)
 
 
 class Prediction(NamedTuple):
@@ -32,83 +28,45 @@ class Prediction(NamedTuple):
     quality: DataFrame
 
 
-def fit_churn_model(training: DataFrame) -> PipelineModel:
-    """A logistic regression of `churn_value`; a constant, unless both outcomes occur."""
-    (rate,), limits = run_concurrently(
-        training.sparkSession,
-        training.agg(F.coalesce(F.avg("churn_value"), F.lit(0.0))).first,
-        lambda: ceilings(training, AMOUNTS),
-    )
-    if rate in (0, 1):
-        constant = f"SELECT *, {1 - rate}D AS stays, {rate}D AS leaves FROM __THIS__"
-        as_vector = VectorAssembler(inputCols=["stays", "leaves"], outputCol="probability")
-        return PipelineModel([SQLTransformer(statement=constant), as_vector])
-    regression = LogisticRegression(labelCol="churn_value", **_FITTING)
-    return Pipeline(stages=[*feature_stages(limits), regression]).fit(training)
-
-
-def score_churn(model: PipelineModel, customers: DataFrame) -> DataFrame:
-    """Add `churn_probability` by a fitted model, or by one read with `PipelineModel.load`."""
-    probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
-    return model.transform(customers).select(*customers.columns, probability)
+def predict_churn(staged: DataFrame, path: str) -> Prediction:
+    """Learn who churns and give every customer a `churn_probability`.
 
+    The new folder `path` receives the `scores`, their `quality` and the `model`, which
+    `SQLTransformer.load` reads back to score any staged records.
+    """
+    customers = _customers(staged, "churn_value")
+    training = customers.where(~F.col("held_out") & has_known_outcome())
+    probability = fit_expression(training, "churn_value", CATEGORIES, AMOUNTS, logistic=True)
+    scores = _save_and_score(customers, f"{probability} AS churn_probability", path)
 
-def _churn_quality(scores: DataFrame) -> DataFrame:
     tested = scores.where(F.col("held_out") & has_known_outcome())
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="churn_probability", labelCol="churn_value"
     )
     both_outcomes = F.min("churn_value") < F.max("churn_value")
-    return tested.agg(
+    quality = tested.agg(
         F.count("*").alias("customers"),
         F.when(both_outcomes, evaluator.evaluate(tested)).alias("area_under_roc"),
         F.avg("churn_probability").alias("mean_probability"),
         F.avg("churn_value").alias("churned_share"),
     )
+    return Prediction(scores, _report(quality, path))
 
 
-def predict_churn(staged: DataFrame, path: str) -> Prediction:
-    """Learn who churns and score everyone. The model and its quality go to the new folder `path`."""
-    customers = checkpoint(customers_with_label(staged, "churn_value"))
-    model = fit_churn_model(customers.where(~F.col("held_out") & has_known_outcome()))
-    scores = score_churn(model, customers).select(
-        CUSTOMER_ID, "held_out", "churn_value", "churn_probability"
-    )
-    quality, _ = run_concurrently(
-        staged.sparkSession,
-        lambda: _report(_churn_quality(scores), path),
-        lambda: model.save(f"{path}/model"),
-    )
-    return Prediction(scores, quality)
-
-
-def _has_usable_value() -> Column:
-    return F.col("cltv").between(0, 2**31 - 1)
-
-
-def fit_value_model(training: DataFrame) -> PipelineModel:
-    """A linear regression of `cltv`, capped so that a few absurd values cannot pull it along."""
-    if training.isEmpty():
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS estimate FROM __THIS__")])
-    limits = ceilings(training, [*AMOUNTS, "cltv"])
-    in_money = f"SELECT *, greatest(prediction, 0) * {limits['cltv']!r}D AS estimate FROM __THIS__"
-    stages = [
-        *feature_stages(limits),
-        LinearRegression(labelCol="share", solver="l-bfgs", **_FITTING),
-        SQLTransformer(statement=in_money),
-    ]
-    labelled = training.withColumn("share", F.least(F.col("cltv") / limits["cltv"], F.lit(1.0)))
-    return Pipeline(stages=stages).fit(labelled)
+def predict_lifetime_value(staged: DataFrame, path: str) -> Prediction:
+    """Learn lifetime value and give every customer a `predicted_cltv`; `path` is as for churn.
 
+    Values are capped for training, so that a few absurd ones cannot pull the whole model along.
+    """
+    customers = _customers(staged, "cltv")
+    usable = F.col("cltv").between(0, 2**31 - 1)
+    training = customers.where(~F.col("held_out") & usable)
+    capped = F.least("cltv", F.lit(ceilings(training, ["cltv"])["cltv"]))
+    value = fit_expression(training.withColumn("capped", capped), "capped", CATEGORIES, AMOUNTS)
+    scores = _save_and_score(customers, f"greatest({value}, 0) AS predicted_cltv", path)
 
-def predict_lifetime_value(staged: DataFrame, path: str) -> Prediction:
-    """Learn lifetime value and estimate it for everyone. The quality is written under `path`."""
-    customers = checkpoint(customers_with_label(staged, "cltv"))
-    training = customers.where(~F.col("held_out") & _has_usable_value())
-    estimated = fit_value_model(training).transform(customers)
-    scores = estimated.selectExpr(CUSTOMER_ID, "held_out", "cltv", "estimate AS predicted_cltv")
     quality = (
-        scores.where(F.col("held_out") & _has_usable_value())
+        scores.where(F.col("held_out") & usable)
         .withColumn("training_mean", training.agg(F.avg("cltv")).scalar())
         .selectExpr(
             "count(*) AS customers",
@@ -119,6 +77,25 @@ def predict_lifetime_value(staged: DataFrame, path: str) -> Prediction:
     return Prediction(scores, _report(quality, path))
 
 
+def _customers(staged: DataFrame, label: str) -> DataFrame:
+    """Each customer's features and label. Ids ending in 0 or 1 are `held_out`."""
+    features = (*CATEGORIES, *AMOUNTS)
+    held_out = F.right(CUSTOMER_ID, F.lit(1)).isin("0", "1").alias("held_out")
+    latest = latest_records(staged, [*features, label])
+    return checkpoint(latest.select(CUSTOMER_ID, held_out, label, *features))
+
+
+def _save_and_score(customers: DataFrame, prediction: str, path: str) -> DataFrame:
+    model = SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")
+    scored = model.transform(customers).drop(*CATEGORIES, *AMOUNTS)
+    scores, _ = run_concurrently(
+        customers.sparkSession,
+        lambda: replace_table(scored, f"{path}/scores"),
+        lambda: model.save(f"{path}/model"),
+    )
+    return scores
+
+
 def _report(quality: DataFrame, path: str) -> DataFrame:
     stored = replace_table(quality, f"{path}/quality")
     log.info("Held-out quality: %s", stored.first().asDict())

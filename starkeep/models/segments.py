@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.measures import churn_rate, count_customers, is_finite
-from starkeep.model import CUSTOMER_ID
-from starkeep.models.features import AMOUNTS
+from starkeep.model import AMOUNTS, CUSTOMER_ID
 from starkeep.operators.records import latest_records
 from starkeep.sources.scratch import checkpoint
 from starkeep.sources.table import replace_table
@@ -60,8 +59,9 @@ def _find_centres(points: DataFrame, segments: int) -> list[Point]:
     Where many customers coincide, k-means can leave centres unused. Each is then replaced by the
     point that lies farthest from all others.
     """
-    if points.isEmpty():
-        return [[0.0] * len(AMOUNTS)]
+    origin = [0.0] * len(AMOUNTS)
+    if points.where(F.col("point") != F.lit(origin)).isEmpty():
+        return [origin]
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     model = KMeans(k=segments, seed=0, maxIter=100, tol=0.005).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]

@@ -1,11 +1,15 @@
 """Group the listed and free-text reasons for leaving into themes.
 
-Reasons become TF-IDF vectors of length one, which k-means clusters. A theme is named by the words
-that weigh most in its centre.
+Reasons become TF-IDF vectors of length one, and k-means divides them into several times as many
+clusters as themes are wanted. Clusters that share their vocabulary are then merged. Unlike asking
+k-means for the themes directly, this hardly depends on its random start, and does not lump rare,
+unrelated reasons together. A theme is named by the words that weigh most in it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
@@ -22,35 +26,48 @@ NO_REASON = "no reason given"
 OTHER = "other"
 
 _VOCABULARY_SIZE = 10_000
+_CLUSTERS_PER_THEME = 3
+_MERGE_SIMILARITY = 0.25
 _WORDS_IN_NAME = 3
 # A keyword weighs at least this share of what its theme's heaviest word does.
-_KEYWORD_SHARE = 0.4
+_KEYWORD_SHARE = 0.2
 # Runs of letters, except that each ideograph is a word, since they are written without spaces.
 _WORD = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]{2,}"
 
 
+class _Theme(NamedTuple):
+    """Merged clusters: their numbers, how many reasons they hold, and the sum of those vectors."""
+
+    clusters: list[int]
+    size: int
+    weights: np.ndarray
+
+    def keywords(self, vocabulary: Sequence[str]) -> list[str]:
+        """The words that define the theme, heaviest first."""
+        ranked = sorted(zip(-self.weights.round(6), vocabulary))
+        return [word for weight, word in ranked if weight <= _KEYWORD_SHARE * ranked[0][0]]
+
+
 def assign_themes(staged: DataFrame, themes: int) -> DataFrame:
-    """Each churned customer's reason, with the number and name of one of at most `themes` themes.
+    """Each churned customer's reason with its `theme`, of which there are at most `themes`.
 
-    A reason that has none of its nearest theme's keywords is not forced into it. Its theme is
-    'other', that of a blank reason is 'no reason given', and neither has a `theme_id`.
+    `theme_id` counts from 0, the commonest first. A reason is not forced into a theme that it
+    shares no keyword with: it gets 'other', a blank one gets 'no reason given', and neither an id.
     """
     churned = latest_records(staged, ["churn_value", "churn_reason"]).where(has_churned())
-    reasons = checkpoint(churned.select(CUSTOMER_ID, "churn_reason")).withColumn(
-        "words", _words("churn_reason")
-    )
-    clustered, keywords = _cluster(reasons, themes)
+    reasons = checkpoint(churned.select(CUSTOMER_ID, "churn_reason", _words("churn_reason")))
+    matched, keywords = _learn_themes(reasons, themes)
 
     lists = F.array(*map(_word_list, keywords)).cast("array<array<string>>")
-    nearest = F.get(lists, "prediction")
+    nearest = F.get(lists, "nearest_theme")
     fits = F.arrays_overlap("words", nearest)
     name = (
         F.when(fits, F.array_join(F.slice(nearest, 1, _WORDS_IN_NAME), " / "))
         .when(is_blank("churn_reason"), NO_REASON)
         .otherwise(OTHER)
     )
-    theme_id = F.when(fits, F.col("prediction")).alias("theme_id")
-    return clustered.select(CUSTOMER_ID, "churn_reason", theme_id, name.alias("theme"))
+    theme_id = F.when(fits, F.col("nearest_theme")).alias("theme_id")
+    return matched.select(CUSTOMER_ID, "churn_reason", theme_id, name.alias("theme"))
 
 
 def _word_list(words: Sequence[str]) -> Column:
@@ -60,28 +77,44 @@ def _word_list(words: Sequence[str]) -> Column:
 def _words(text: str) -> Column:
     """The distinct lower-case words of the whole text, without stop words."""
     stop_words = _word_list(StopWordsRemover.loadDefaultStopWords("english"))
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_except(F.regexp_extract_all(lowered, F.lit(_WORD), 0), stop_words)
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    return F.sort_array(F.array_except(words, stop_words)).alias("words")
 
 
-def _cluster(reasons: DataFrame, themes: int) -> tuple[DataFrame, list[list[str]]]:
-    """The reasons with their nearest theme as `prediction`, and the keywords of each theme."""
+def _learn_themes(reasons: DataFrame, themes: int) -> tuple[DataFrame, list[list[str]]]:
+    """The reasons with the number of their `nearest_theme`, and the keywords of each theme."""
     worded = reasons.where(F.size("words") > 0)
-    if worded.isEmpty():
-        return reasons.withColumn("prediction", F.lit(None).cast("int")), []
+    first, last = worded.agg(F.min("words"), F.max("words")).first()
+    if first == last:
+        return reasons.withColumn("nearest_theme", F.lit(0)), [first] if first else []
+
     stages = [
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=themes, seed=0, tol=0.01),
+        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=5),
     ]
     model = Pipeline(stages=stages).fit(worded)
-    vocabulary, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()
-    return model.transform(reasons), [_keywords(vocabulary, centre) for centre in centres]
-
-
-def _keywords(vocabulary: Sequence[str], weights: Sequence[float]) -> list[str]:
-    """A centre's keywords, heaviest first."""
-    least = _KEYWORD_SHARE * max(weights)
-    ranked = ((-round(weight, 9), word) for word, weight in zip(vocabulary, weights) if weight >= least)
-    return [word for _, word in sorted(ranked)]
+    vocabulary, clustering = model.stages[0].vocabulary, model.stages[-1]
+    clusters = enumerate(zip(clustering.summary.clusterSizes, clustering.clusterCenters()))
+    merged = _merge_similar([_Theme([at], size, size * centre) for at, (size, centre) in clusters])
+    largest = sorted(merged, key=lambda theme: (-theme.size, theme.keywords(vocabulary)))[:themes]
+
+    cases = " ".join(
+        f"WHEN prediction IN ({', '.join(map(str, theme.clusters))}) THEN {number}"
+        for number, theme in enumerate(largest)
+    )
+    matched = model.transform(reasons).withColumn("nearest_theme", F.expr(f"CASE {cases} END"))
+    return matched, [theme.keywords(vocabulary) for theme in largest]
+
+
+def _merge_similar(themes: list[_Theme]) -> list[_Theme]:
+    """Join the two most similar themes, by cosine, for as long as they are similar enough."""
+    while True:
+        directions = np.array([each.weights / (np.linalg.norm(each.weights) or 1) for each in themes])
+        similarity = np.triu(directions @ directions.T, k=1)
+        if similarity.max() < _MERGE_SIMILARITY:
+            return themes
+        first, second = np.unravel_index(similarity.argmax(), similarity.shape)
+        one, other = themes[first], themes.pop(second)
+        themes[first] = _Theme(*(mine + theirs for mine, theirs in zip(one, other)))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starkeep.session import shuffle_partitions
 
+# Salts fall into partitions at random, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 16
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -29,7 +32,8 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     partitions = shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("size"))
     half_partition = sizes.agg(F.sum("size") / (2 * partitions)).scalar()
-    hot = sizes.where(F.col("size") > F.greatest(half_partition, F.lit(partitions)))
+    salts = _SALTS_PER_PARTITION * partitions
+    hot = sizes.where(F.col("size") > F.greatest(half_partition, F.lit(salts)))
     return [row.key for row in hot.collect()]
 
 
@@ -56,7 +60,7 @@ def spread_join(
         raise ValueError(f"A spread join is inner or left, not {how}.")
     hot = [] if fits_broadcast(other) else hot_key_hashes(keys_from or rows, on)
     if hot:
-        salts = shuffle_partitions(rows.sparkSession)
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         is_hot = F.xxhash64(*on).isin(hot)
         salt = F.when(is_hot, F.pmod(row_salt(rows), F.lit(salts))).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

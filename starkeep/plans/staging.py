@@ -18,8 +18,10 @@ _PARSED = [field for field in RECORD if field.type in PARSERS]
 
 
 def as_staged(source: DataFrame) -> DataFrame:
-    """The 33 record columns of typed source rows under their staging names."""
-    return source.selectExpr(*(f"`{field.source_name}` AS `{field.name}`" for field in RECORD))
+    """The 33 record columns of typed source rows under their staging names and types."""
+    return source.selectExpr(
+        *(f"CAST(`{field.source_name}` AS {field.type}) AS `{field.name}`" for field in RECORD)
+    )
 
 
 def _parsed(field: Field) -> Column:

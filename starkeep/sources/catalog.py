@@ -2,42 +2,43 @@
 
 from pyspark.sql import SparkSession
 
+from starkeep.functions.text import sql_string
 from starkeep.model import Schema, ddl
 from starkeep.sources.folders import Folder
 from starkeep.sources.landing import CSV_READ_OPTIONS, LandingZone
 from starkeep.sources.table import Table
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def ensure_namespace(spark: SparkSession, namespace: str, folder: Folder) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_string(folder.uri)}")
 
 
-def ensure_namespace(spark: SparkSession, namespace: str, folder: Folder) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(folder.uri)}")
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
 
 
 def _point_at(spark: SparkSession, name: str, schema: Schema, uri: str) -> None:
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(uri)}")
-    else:
-        spark.sql(
-            f"CREATE TABLE {name} ({ddl(schema)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(uri)}"
-        )
+    kind = _kind_of(spark, name)
+    if kind == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(uri)}")
+        return
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl(schema)}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(uri)}"
+    )
 
 
 def register_table(table: Table, name: str) -> None:
     """Create the catalog table `name` if it is missing, and point it at the current version.
 
     A catalog table has a single location. A clone is therefore a view over one table per shared
-    path and one for the loads added since, until it is replaced and stands on its own.
+    path and one for the loads added since, until it is replaced and stands on its own. A managed
+    table of that name owns other data, and makes this fail.
     """
     spark, version, shared = table.spark, table.current_version(), table.cloned_loads()
     version.create()
-    if spark.catalog.tableExists(name):
-        is_view = spark.catalog.getTable(name).tableType == "VIEW"
-        if is_view and not shared:
-            spark.sql(f"DROP VIEW {name}")
     if not shared:
         _point_at(spark, name, table.schema, version.uri)
         return
@@ -45,21 +46,23 @@ def register_table(table: Table, name: str) -> None:
     pieces[f"{name}_added"] = version.uri
     for piece, uri in pieces.items():
         _point_at(spark, piece, table.schema, uri)
+    if _kind_of(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
     union = " UNION ALL ".join(f"SELECT * FROM {piece}" for piece in pieces)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {union}")
 
 
 def register_landing_zone(zone: LandingZone, name: str, schema: Schema) -> None:
     """Create an external CSV table over the zone, with one partition per landed batch."""
-    options = ", ".join(f"{key} {_quoted(value)}" for key, value in CSV_READ_OPTIONS.items())
+    options = ", ".join(f"{key} {sql_string(value)}" for key, value in CSV_READ_OPTIONS.items())
     zone.folder.create()
     root = zone.folder.uri
     zone.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}, batch_id string) USING csv "
-        f"OPTIONS ({options}) PARTITIONED BY (batch_id) LOCATION {_quoted(root)}"
+        f"OPTIONS ({options}) PARTITIONED BY (batch_id) LOCATION {sql_string(root)}"
     )
     partitions = " ".join(
-        f"PARTITION (batch_id = '{batch}') LOCATION {_quoted(f'{root}/{batch}')}"
+        f"PARTITION (batch_id = '{batch}') LOCATION {sql_string(f'{root}/{batch}')}"
         for batch in zone.batch_ids()
     )
     if partitions:

@@ -9,6 +9,8 @@ with one row per record, and one more per file whose `fields` are null. Header n
 lower-cased and have underscores for spaces. A byte-order mark and empty lines are skipped.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +103,8 @@ def _lines_with_quote_state(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     `flips_before` adds the flips of the file's earlier blocks to those within the line's own.
     """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+    not_globs = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(not_globs, lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         "_metadata.file_block_start AS block",
         "value AS line",

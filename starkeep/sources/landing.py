@@ -1,9 +1,14 @@
 """The landing zone: one folder of headed CSV files per extract, named by its run time."""
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from starkeep.model import STAMP, Schema, ddl
 from starkeep.sources.folders import Folder
 
 # RFC 4180 quoting. Spark's defaults would trim text, escape with backslashes, cut stamps to
@@ -28,6 +33,26 @@ CSV_READ_OPTIONS: Mapping[str, str] = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
+_MANIFEST = "_manifest.json"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A landed batch, as the manifest beside its files describes it."""
+
+    batch_id: str
+    folder: Folder
+    schema: Schema
+    row_count: int
+    greatest_stamp: datetime | None
+
+    def read(self) -> DataFrame:
+        """The rows with their original types, and `batch_id`.
+
+        Every value survives landing except empty text, which CSV cannot tell from null.
+        """
+        reader = self.folder.spark.read.options(**CSV_READ_OPTIONS).schema(ddl(self.schema))
+        return reader.csv(self.folder.path).withColumn("batch_id", F.lit(self.batch_id))
 
 
 class LandingZone:
@@ -40,14 +65,33 @@ class LandingZone:
     def batch_ids(self) -> list[str]:
         return [name for name in self.folder.names() if name.isdigit()]
 
-    def land(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        """Write a batch, unless an earlier attempt already has, and read it back from its files.
+    def batch(self, batch_id: str) -> Batch:
+        folder = self.folder / batch_id
+        manifest = json.loads(folder.read_note(_MANIFEST))
+        stamp = manifest["greatest_stamp"] and datetime.fromisoformat(manifest["greatest_stamp"])
+        return Batch(batch_id, folder, manifest["schema"], manifest["row_count"], stamp)
+
+    def batches_after(self, moment: datetime) -> list[Batch]:
+        """The batches that hold a row stamped later than `moment`."""
+        batches = map(self.batch, self.batch_ids())
+        return [batch for batch in batches if (batch.greatest_stamp or moment) > moment]
+
+    def land(self, rows: DataFrame, batch_id: str) -> Batch:
+        """Write a batch, unless an earlier attempt already has.
 
-        Every value survives except empty text, which CSV cannot tell from null.
+        The manifest is measured on the rows as they are written, since a second look at a live
+        source could see others.
         """
-        batch = self.folder / batch_id
-        if not batch.exists():
+        target = self.folder / batch_id
+        if not target.exists():
+            written = Observation()
+            observed = rows.observe(
+                written,
+                F.count("*").alias("row_count"),
+                F.max(STAMP).cast("string").alias("greatest_stamp"),
+            )
             with self.folder.temporary_child() as draft:
-                rows.write.options(**CSV_WRITE_OPTIONS).csv(draft.path)
-                draft.move_to(batch)
-        return self.spark.read.options(**CSV_READ_OPTIONS).schema(rows.schema).csv(batch.path)
+                observed.write.options(**CSV_WRITE_OPTIONS).csv(draft.path)
+                draft.write_note(_MANIFEST, json.dumps({**written.get, "schema": dict(rows.dtypes)}))
+                draft.move_to(target)
+        return self.batch(batch_id)

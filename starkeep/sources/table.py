@@ -32,6 +32,11 @@ def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[str]) -> D
     return spark.read.schema(ddl(schema)).parquet(*paths)
 
 
+def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The schema's columns, in its order and with its types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+
+
 def mark_of(load: str) -> str | None:
     """The mark in the name of a load folder, if it has one."""
     match = _LOAD.fullmatch(load.rpartition("/")[2])
@@ -110,7 +115,7 @@ class Table:
         """Write rows out of sight, so that they can be inspected before they are published."""
         with self.folder.temporary_child() as folder:
             draft = Draft(self, folder)
-            rows.select(*self.schema).write.parquet(
+            conformed(rows, self.schema).write.parquet(
                 draft.files.path, partitionBy=self.partition_by, compression=self.compression
             )
             yield draft
