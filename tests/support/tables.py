@@ -16,6 +16,7 @@ from starkeep.model import (
     SOURCE,
     STAMP,
     TARGETS,
+    ddl,
 )
 
 INPUT_TABLES = (SOURCE, LANDING_FILES, LANDING, CONTROL, *TARGETS)
@@ -64,7 +65,7 @@ def arrow_table(name, rows):
 
 
 def frame(spark, name, rows):
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
 
 
 def write_data_folder(folder, **tables):
