@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.measures import sum_if, sums
 from starkeep.model import CUSTOMER_ID, RECORD
+from starkeep.operators.groups import aggregate_copies
 from starkeep.operators.sequences import SUM, batch_ordering
 from starkeep.sources.table import Table
 
@@ -14,13 +15,17 @@ def compact_landing(landed: DataFrame, path: str) -> DataFrame:
 
     The archive replaces the one at `path` only after its copies are found to add up to the input.
     """
-    records = landed.groupBy(*landed.drop("batch_id").columns).agg(
+    records = aggregate_copies(
+        landed,
+        landed.drop("batch_id").columns,
         F.count("*").alias("copies"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
     )
-    # Rebalancing gives each folder few files, and splits a batch that is too large for one task.
-    filed = records.withColumn("batch", F.col("first_batch_id")).hint("rebalance", "batch")
+    # Ranges give each folder few files, and still divide a large batch between tasks.
+    filed = records.withColumn("batch", F.col("first_batch_id")).repartitionByRange(
+        "batch", F.xxhash64(*records.columns)
+    )
     archive = Table(landed.sparkSession, path, dict(filed.dtypes), "batch", compression="zstd")
     with archive.draft(filed) as draft:
         archived, expected = draft.read().agg(F.sum("copies")).first()[0] or 0, landed.count()
@@ -31,9 +36,8 @@ def compact_landing(landed: DataFrame, path: str) -> DataFrame:
 
 def batch_counts(landed: DataFrame) -> DataFrame:
     """Per batch: its rows, distinct records and customers, and the rows landed up to it."""
-    records = landed.groupBy("batch_id", *(field.source_name for field in RECORD)).agg(
-        F.count("*").alias("row_count")
-    )
+    columns = ["batch_id", *(field.source_name for field in RECORD)]
+    records = aggregate_copies(landed, columns, F.count("*").alias("row_count"))
     customers = records.groupBy("batch_id", CUSTOMER_ID).agg(
         *sums("row_count"), F.count("*").alias("distinct_rows")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.measures import is_finite
 from starkeep.functions.text import sql_string
 from starkeep.session import run_concurrently
+from starkeep.sources.scratch import checkpoint
 
 _MAX_CATEGORY_VALUES = 150
 _MIN_ROWS_PER_VALUE = 25
@@ -54,7 +55,8 @@ def _amount_features(rows: DataFrame, amounts: Sequence[str]) -> list[str]:
     for name, ceiling in ceilings(rows, amounts).items():
         usable = f"{name} >= 0 AND NOT isnan({name})"
         features.append(f"IF({usable}, 0D, 1D)")
-        features += (f"IF({usable}, least({name} / {ceiling * knot!r}D, 1), 0.5D)" for knot in _KNOTS)
+        for knot in _KNOTS:
+            features.append(f"IF({usable}, least({name} / {ceiling * knot!r}D, 1), 0.5D)")
     return features
 
 
@@ -96,10 +98,11 @@ def fit_expression(
 
     features = [feature for group in groups for feature in group]
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
+    examples = training.select(label, vector.alias("features"))
     regression = GeneralizedLinearRegression(
         family="binomial" if logistic else "gaussian", labelCol=label, regParam=_PENALTY, tol=0.01
     )
-    model = regression.fit(training.select(label, vector.alias("features")))
+    model = regression.fit(checkpoint(examples) if logistic else examples)
     weighted = zip([model.intercept, *model.coefficients.tolist()], ["1", *features])
     score = _sum_of([f"{weight!r}D * {feature}" for weight, feature in weighted])
     return f"1 / (1 + exp(-{score}))" if logistic else score

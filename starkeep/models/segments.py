@@ -63,7 +63,7 @@ def _find_centres(points: DataFrame, segments: int) -> list[Point]:
     if points.where(F.col("point") != F.lit(origin)).isEmpty():
         return [origin]
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=segments, seed=0, maxIter=100, tol=0.005).fit(vectors)
+    model = KMeans(k=segments, seed=0, maxIter=100, tol=0.005, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         outliers = _assign(points, centres).groupBy("segment").agg(

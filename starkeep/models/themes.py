@@ -42,6 +42,9 @@ class _Theme(NamedTuple):
     size: int
     weights: np.ndarray
 
+    def direction(self) -> np.ndarray:
+        return self.weights / (np.linalg.norm(self.weights) or 1)
+
     def keywords(self, vocabulary: Sequence[str]) -> list[str]:
         """The words that define the theme, heaviest first."""
         ranked = sorted(zip(-self.weights.round(6), vocabulary))
@@ -92,7 +95,8 @@ def _learn_themes(reasons: DataFrame, themes: int) -> tuple[DataFrame, list[list
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=5),
+        # The block solver fails where there are fewer distinct reasons than clusters.
+        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=5, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(worded)
     vocabulary, clustering = model.stages[0].vocabulary, model.stages[-1]
@@ -111,7 +115,7 @@ def _learn_themes(reasons: DataFrame, themes: int) -> tuple[DataFrame, list[list
 def _merge_similar(themes: list[_Theme]) -> list[_Theme]:
     """Join the two most similar themes, by cosine, for as long as they are similar enough."""
     while True:
-        directions = np.array([each.weights / (np.linalg.norm(each.weights) or 1) for each in themes])
+        directions = np.array([theme.direction() for theme in themes])
         similarity = np.triu(directions @ directions.T, k=1)
         if similarity.max() < _MERGE_SIMILARITY:
             return themes

@@ -99,7 +99,7 @@ class Ordering:
 
 
 def time_ordering(spark: SparkSession, key: str, stamp: str) -> Ordering:
-    """Each key's rows by stamp, in chunks of a day, or less if there are many partitions to fill."""
+    """Each key's rows by stamp, in chunks of a day, or less with many partitions to fill."""
     seconds = min(max(32 * _DAY // shuffle_partitions(spark), _MINUTE), _DAY)
     return Ordering([key], [stamp], F.floor(epoch_seconds(stamp) / seconds))
 

@@ -11,5 +11,6 @@ SELECT
     iscurrent AND NOT closes AS iscurrent
 FROM stored
 UNION ALL
-SELECT NULL, customerid, gender, seniorcitizen, partner, dependents, '2024-09-01', '9999-12-31', true
+SELECT
+    NULL, customerid, gender, seniorcitizen, partner, dependents, '2024-09-01', '9999-12-31', true
 FROM changes WHERE change <> 'unchanged'

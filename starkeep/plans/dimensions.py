@@ -16,6 +16,7 @@ from starkeep.operators.scd2 import (
     valid_until,
 )
 from starkeep.plans.warehouse import Warehouse
+from starkeep.sources.scratch import materialize
 from starkeep.sources.table import Table
 
 
@@ -68,7 +69,8 @@ def merge_versions(
         changes.select(*dimension.member_columns), dimension.key, next_key(table, dimension.key)
     )
     if total:
-        kept = close_versions(stored, added, dimension, run_date)
+        replaced = materialize(added.select(dimension.owner))
+        kept = close_versions(stored, replaced, dimension, run_date)
         table.replace(kept.unionByName(open_versions(added, run_date)), mark)
 
 

@@ -1,4 +1,4 @@
-"""Turn staged records into facts: exactly one per record, or a quarantined row that says why not."""
+"""Turn staged records into facts: one per record, or a quarantined row that says why not."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def with_attributes(
     return wide
 
 
-def _resolve_once(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted and the rejected records, both read from one checkpoint of the lookups."""
     missing = names_where({dimension.table: F.isnull(dimension.key) for dimension in DIMENSIONS})
     attributes = F.struct(*LOCATION.attributes, *SERVICE.attributes)
@@ -94,7 +94,7 @@ def append_facts(warehouse: Warehouse, records: DataFrame, mark: str) -> DataFra
     """
     spark, table = warehouse.spark, warehouse.table(FACT)
     (accepted, rejected), first_key = run_concurrently(
-        spark, lambda: _resolve_once(warehouse, records), lambda: next_key(table, FACT_KEY)
+        spark, lambda: split_by_keys(warehouse, records), lambda: next_key(table, FACT_KEY)
     )
     (facts, total), _ = run_concurrently(
         spark,
@@ -106,7 +106,7 @@ def append_facts(warehouse: Warehouse, records: DataFrame, mark: str) -> DataFra
 
 def stage_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Replace the intermediate fact table, which keeps the customer id, and the quarantine."""
-    accepted, rejected = _resolve_once(warehouse, records)
+    accepted, rejected = split_by_keys(warehouse, records)
     staged_facts, _ = run_concurrently(
         warehouse.spark,
         lambda: warehouse.table(FACT_STAGING).replace(accepted),

@@ -88,7 +88,7 @@ def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole star built from the landing table: every fact with its keys and attributes."""
     warehouse = scratch_warehouse(spark)
     built = runs.full_build(warehouse, read_table(spark, data_dir, LANDING), RUN_TIME.date())
-    wide = facts.with_attributes(built, warehouse.read)
+    wide = facts.with_attributes(built.facts, warehouse.read)
     return wide.select(FACT_KEY, *DIMENSION_KEYS, *_RECORD_COLUMNS)
 
 

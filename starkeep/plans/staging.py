@@ -7,12 +7,13 @@ from starkeep.functions.parsing import PARSERS, parse_stamp
 from starkeep.functions.text import is_blank
 from starkeep.functions.timestamps import stamp_literal
 from starkeep.model import LANDING_QUARANTINE, RECORD, STAGING, STAMP, Field
-from starkeep.operators.groups import unseen
+from starkeep.operators.groups import distinct_records, unseen
 from starkeep.operators.joins import spread_join
 from starkeep.operators.stamps import greatest_stamp, stamped_after
 from starkeep.plans.warehouse import Warehouse
 from starkeep.plans.watermarks import through_mark
 from starkeep.session import run_concurrently
+from starkeep.sources.scratch import materialize
 
 _PARSED = [field for field in RECORD if field.type in PARSERS]
 
@@ -73,7 +74,8 @@ def rejected_rows(landed: DataFrame) -> DataFrame:
 def append_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Append the distinct records newer than the watermark, advance it, and return them."""
     table = warehouse.table(STAGING)
-    with table.draft(stamped_after(records, warehouse.watermark(STAGING)).distinct()) as draft:
+    newer = stamped_after(records, warehouse.watermark(STAGING))
+    with table.draft(distinct_records(newer)) as draft:
         through = greatest_stamp(draft.read())
         appended = draft.append(through_mark(through)) if through else table.read([])
     warehouse.control.advance(STAGING, through)
@@ -84,7 +86,8 @@ def quarantine_landing(warehouse: Warehouse, landed: DataFrame) -> None:
     """Set aside the rejected rows of every batch that the quarantine does not hold yet."""
     table = warehouse.table(LANDING_QUARANTINE)
     if table.loads():
-        landed = spread_join(landed, unseen(landed.select("batch_id"), table.read()), ["batch_id"])
+        batches = unseen(landed.select("batch_id"), table.read())
+        landed = spread_join(landed, materialize(batches), ["batch_id"], null_safe=["batch_id"])
     with table.draft(rejected_rows(landed)) as draft:
         if not draft.read().isEmpty():
             draft.append()
@@ -105,7 +108,7 @@ def rebuild_staging(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Replace staging and its quarantine from all landed text rows, and return the new staging."""
 
     def replace_staging() -> DataFrame:
-        with warehouse.table(STAGING).draft(accepted_records(landed).distinct()) as draft:
+        with warehouse.table(STAGING).draft(distinct_records(accepted_records(landed))) as draft:
             return draft.replace(through_mark(greatest_stamp(draft.read())))
 
     staged, _ = run_concurrently(

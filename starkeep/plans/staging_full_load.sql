@@ -1,6 +1,7 @@
 -- The distinct landed records whose values are all accepted, typed.
 WITH accepted AS (
-    SELECT unnest(landed) FROM (SELECT landed FROM (${landed_values}) GROUP BY landed HAVING bool_and(accepted))
+    SELECT unnest(landed)
+    FROM (SELECT landed FROM (${landed_values}) GROUP BY landed HAVING bool_and(accepted))
 )
 SELECT DISTINCT
     customerid, try_cast("count" AS BIGINT) AS "count", country, state, city,

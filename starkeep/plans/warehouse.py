@@ -36,10 +36,13 @@ class Warehouse:
         self.root = self.folder.path
         self.namespace = namespace or re.sub(r"\W", "_", self.folder.uri.rpartition("/")[2])
         self.landing = LandingZone(spark, f"{self.root}/landing")
+        self._tables = {
+            name: Table(spark, f"{self.root}/{name}", schema) for name, schema in SCHEMAS.items()
+        }
         self.control = ControlTable(self.table(CONTROL))
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", SCHEMAS[name])
+        return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -64,12 +67,12 @@ class Warehouse:
 
     def register(self) -> None:
         """Create whichever namespaces and tables are missing, and point SQL at the current data."""
-        catalog.ensure_namespace(self.spark, self.namespace, self.folder)
+        internal, external = f"`{self.namespace}`", f"`{self.namespace}_landing`"
+        catalog.ensure_namespace(self.spark, internal, self.folder)
         written = {FACT_STAGING, LANDING_QUARANTINE, FACT_QUARANTINE} & set(self.folder.names())
         for name in (CONTROL, *TARGETS, *written):
-            catalog.register_table(self.table(name), f"{self.namespace}.{name}")
+            catalog.register_table(self.table(name), f"{internal}.{name}")
 
-        external = f"{self.namespace}_landing"
         catalog.ensure_namespace(self.spark, external, self.landing.folder)
         catalog.register_landing_zone(self.landing, f"{external}.{LANDING}", SCHEMAS[SOURCE])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.timestamps import stamp_literal
 from starkeep.model import SOURCE, TARGETS
-from starkeep.operators.stamps import stamped_after
+from starkeep.operators.stamps import greatest_stamp, stamped_after
 from starkeep.sources.table import Table, mark_of
 
 BEGINNING = datetime(1900, 1, 1)
@@ -51,6 +51,14 @@ def read_after(table: Table, watermark: datetime) -> DataFrame:
     return stamped_after(table.read(loads), watermark)
 
 
+def end_after(table: Table, watermark: datetime) -> datetime | None:
+    """How far the table's stamps reach, if past `watermark`. Only unmarked loads are scanned."""
+    ends = {load: marked_stamp(mark_of(load)) for load in table.loads()}
+    unmarked = [load for load, end in ends.items() if end is None]
+    scanned = greatest_stamp(stamped_after(table.read(unmarked), watermark)) if unmarked else None
+    return max((end for end in (scanned, *ends.values()) if end and end > watermark), default=None)
+
+
 def latest_entries(control: DataFrame) -> DataFrame:
     """One control row per name. The key is not enforced, so the greatest stamp counts."""
     return control.groupBy("table_name").agg(

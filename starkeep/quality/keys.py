@@ -24,7 +24,9 @@ from starkeep.sources.datasets import TableReader
 from starkeep.sources.scratch import checkpoint, materialize
 from starkeep.sources.table import replace_table
 
-_JSON_OPTIONS = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+_JSON_OPTIONS = (
+    "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+)
 
 
 def _keys_to_check(read: TableReader) -> dict[str, DataFrame]:

@@ -20,7 +20,7 @@ from starkeep.model import (
     STAMP,
     TARGETS,
 )
-from starkeep.operators.groups import with_every_label
+from starkeep.operators.groups import aggregate_copies, with_every_label
 from starkeep.operators.joins import spread_join
 from starkeep.operators.scd2 import detect_changes
 from starkeep.operators.sequences import MAX, batch_ordering
@@ -114,10 +114,9 @@ def late_rows(landed: DataFrame) -> DataFrame:
 
 def reconcile(source: DataFrame, staged: DataFrame) -> DataFrame:
     """Per day: the rows on each side, and the distinct records on both or on only one."""
-    both = as_staged(source).selectExpr("*", "1 AS source_rows", "0 AS staged_rows").unionByName(
-        staged.selectExpr("*", "0 AS source_rows", "1 AS staged_rows")
-    )
-    records = both.groupBy(*staged.columns).agg(*sums("source_rows", "staged_rows"))
+    left = as_staged(source).selectExpr("*", "1 AS source_rows", "0 AS staged_rows")
+    both = left.unionByName(staged.selectExpr("*", "0 AS source_rows", "1 AS staged_rows"))
+    records = aggregate_copies(both, staged.columns, *sums("source_rows", "staged_rows"))
     in_source, in_staging = F.col("source_rows") > 0, F.col("staged_rows") > 0
     return records.groupBy(F.to_date(STAMP).alias("stamp_date")).agg(
         *sums("source_rows", "staged_rows"),

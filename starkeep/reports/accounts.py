@@ -17,9 +17,8 @@ from starkeep.operators.groups import with_every_label, with_totals
 from starkeep.operators.records import latest_records
 
 # The services that a customer either holds or not, each with its bit in a bundle's number.
-_BUNDLE_BITS = {
-    name: 1 << place for place, name in enumerate(sorted({*SERVICE.attributes} - {"internetservice"}))
-}
+_YES_NO_SERVICES = sorted({*SERVICE.attributes} - {"internetservice"})
+_BUNDLE_BITS = {name: 1 << place for place, name in enumerate(_YES_NO_SERVICES)}
 
 
 def churn_by_billing(staged: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT
         *, sum(1 - churn_value) OVER history AS spell,
-        lead(record_modified) OVER history AS next_stamp, lead(contract) OVER history AS next_contract
+        lead(record_modified) OVER history AS next_stamp,
+        lead(contract) OVER history AS next_contract
     FROM (${one_per_moment})
     WHERE churn_value IN (0, 1)
     WINDOW history AS (PARTITION BY customerid ORDER BY record_modified)

@@ -10,6 +10,7 @@ from starkeep.model import CUSTOMER, CUSTOMER_ID, STAMP
 from starkeep.operators.groups import greatest_per_group
 from starkeep.operators.joins import spread_join
 from starkeep.operators.scd2 import owned
+from starkeep.sources.scratch import materialize
 
 _HOUSEHOLD = ("seniorcitizen", "partner", "dependents")
 
@@ -17,18 +18,20 @@ _HOUSEHOLD = ("seniorcitizen", "partner", "dependents")
 def version_as_of(staged: DataFrame, versions: DataFrame) -> DataFrame:
     """Each staged record's id and stamp with the customer version valid on its date, or nulls.
 
-    Versions are matched with a customer's distinct days, which the calendar bounds, rather than
-    with their records. An account with very many of both therefore does not multiply them.
+    A customer's distinct periods of validity are matched with their distinct days. The calendar
+    bounds both, so an account with very many versions and records does not multiply them.
     """
     records = staged.select(CUSTOMER_ID, STAMP, F.to_date(STAMP).alias("day"))
     days = records.drop(STAMP).distinct()
-    valid = spread_join(versions, days, [CUSTOMER_ID]).where(
+    period = [CUSTOMER_ID, "effectivedate", "enddate"]
+    periods = greatest_per_group(versions, period, [CUSTOMER.key])
+    valid = spread_join(periods, days, [CUSTOMER_ID], keys_from=versions).where(
         "effectivedate <= day AND day < enddate"
     )
     in_force = greatest_per_group(valid, days.columns, [CUSTOMER.key]).select(
         *days.columns, CUSTOMER.key, *CUSTOMER.attributes
     )
-    return spread_join(records, in_force, days.columns, "left").drop("day")
+    return spread_join(records, materialize(in_force), days.columns, "left").drop("day")
 
 
 def month_end_headcount(versions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of its rows."""
+"""Estimates from mergeable sketches, which shuffle a few kilobytes per group and not its rows."""
 
 from collections.abc import Sequence
 

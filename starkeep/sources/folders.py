@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,13 +15,25 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._files = self._files
+        return child
 
-    @property
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @cached_property
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same to every process."""
         return self._files.makeQualified(self._path).toString()
@@ -32,10 +46,14 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if it is missing."""
-        if not self.exists():
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if len(entries) == 0:
             return []
-        entries = self._files.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # The listing is fetched as one string, "{path,path}", to spare several calls per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        prefix = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing}".split(f",{prefix}/")[1:])
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. An existing target is an error and is never overwritten."""

@@ -92,6 +92,7 @@ class LandingZone:
             )
             with self.folder.temporary_child() as draft:
                 observed.write.options(**CSV_WRITE_OPTIONS).csv(draft.path)
-                draft.write_note(_MANIFEST, json.dumps({**written.get, "schema": dict(rows.dtypes)}))
+                manifest = {**written.get, "schema": dict(rows.dtypes)}
+                draft.write_note(_MANIFEST, json.dumps(manifest))
                 draft.move_to(target)
         return self.batch(batch_id)

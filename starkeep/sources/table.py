@@ -22,6 +22,7 @@ from starkeep.sources.folders import Folder
 _VERSION = re.compile(r"v(\d+)")
 _LOAD = re.compile(r"load=(\d+)(?:_(.+))?")
 _CLONE_NOTE = "_cloned_from"
+_MARKS_NOTE = "_earlier_marks"
 
 
 def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[str]) -> DataFrame:
@@ -34,7 +35,8 @@ def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[str]) -> D
 
 def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
     """The schema's columns, in its order and with its types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return rows.selectExpr(*casts)
 
 
 def mark_of(load: str) -> str | None:
@@ -52,6 +54,10 @@ def _last_number(folder: Folder, pattern: re.Pattern) -> int:
     return max((number for number, _ in _numbered(folder, pattern)), default=0)
 
 
+def _note_lines(version: Folder, note: str) -> list[str]:
+    return version.read_note(note).splitlines() if (version / note).exists() else []
+
+
 def _load_name(number: int, mark: str | None) -> str:
     return f"load={number:05d}_{mark}" if mark else f"load={number:05d}"
 
@@ -85,19 +91,18 @@ class Table:
 
     def cloned_loads(self) -> list[str]:
         """The paths outside this table's folder that its current version includes."""
-        version = self.current_version()
-        cloned = (version / _CLONE_NOTE).exists()
-        return version.read_note(_CLONE_NOTE).splitlines() if cloned else []
+        return _note_lines(self.current_version(), _CLONE_NOTE)
 
     def loads(self) -> list[str]:
         """The paths that hold the table's rows, oldest first."""
         version = self.current_version()
         own = [f"{version.path}/{name}" for _, name in _numbered(version, _LOAD)]
-        return self.cloned_loads() + own
+        return _note_lines(version, _CLONE_NOTE) + own
 
     def marks(self) -> list[str]:
-        """The marks of the table's loads, oldest first."""
-        return list(filter(None, map(mark_of, self.loads())))
+        """The marks of the loads that the table's rows came from, oldest first."""
+        earlier = _note_lines(self.current_version(), _MARKS_NOTE)
+        return [*earlier, *filter(None, map(mark_of, self.loads()))]
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given loads, or of all. Later writes do not affect the frame."""
@@ -131,8 +136,10 @@ class Table:
             return draft.replace(mark)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the content with a corrected form of itself, keeping the newest mark."""
-        return self.replace(rows, next(reversed(self.marks()), None))
+        """Replace the content with a corrected form of itself, which covers the same input."""
+        with self.draft(rows) as draft:
+            draft.folder.write_note(_MARKS_NOTE, "\n".join(self.marks()))
+            return draft.replace()
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ def trial_table(name: str, fit_for: DataFrame) -> DatabaseTable:
     if url := spark.conf.get(URL_SETTING, None):
         return DatabaseTable(spark, url, f"{name}_{uuid4().hex[:8]}")
     if not is_local(spark):
-        raise RuntimeError(f"On a cluster, name a database that all executors reach in {URL_SETTING}.")
+        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     folder = urlparse(scratch_path(spark, "database")).path
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
     url = f"jdbc:derby:{folder};create=true"

@@ -1,4 +1,4 @@
-"""The streams as queries: each catches up with a table of a data folder and shows what it stored."""
+"""The streams as queries: each catches up with a data folder's table and shows what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -2,7 +2,9 @@ WITH moments AS (
     SELECT *, (gender, seniorcitizen, partner, dependents) AS tracked
     FROM (${source_records})
     WHERE customerid IS NOT NULL AND record_modified IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customerid, record_modified ORDER BY ${version_order}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customerid, record_modified ORDER BY ${version_order}
+    ) = 1
 ),
 opening AS (
     SELECT * FROM moments
