@@ -9,8 +9,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from starkeep.ingest.crawl import landed_rows, quarantine_ragged
+from starkeep.ingest.crawl import admit_files
 from starkeep.maintenance import repairs
+from starkeep.maintenance.replay import replay_quarantine
 from starkeep.model import CONTROL, TARGETS
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans import runs
@@ -40,8 +41,7 @@ def _source(options: Options) -> runs.ChangeReader:
 
 def _landed(warehouse: Warehouse, options: Options) -> DataFrame:
     parsed = read_csv_folder(warehouse.spark, options.files or warehouse.landing.folder.path)
-    quarantine_ragged(parsed, f"{warehouse.root}/quarantine_ragged")
-    return landed_rows(parsed)
+    return admit_files(warehouse, parsed)
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -92,6 +92,13 @@ def repair(options: Options) -> None:
     warehouse.register()
 
 
+def replay(options: Options) -> None:
+    """Turn quarantined records into facts, adding the locations and services they lack."""
+    warehouse = _warehouse(options)
+    replay_quarantine(warehouse)
+    warehouse.register()
+
+
 def resync(options: Options) -> None:
     """Compare with the whole source: stage missed records and close deleted customers."""
     warehouse, source = _warehouse(options), _source(options)(None)
@@ -167,7 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--run-times", type=datetime.fromisoformat, nargs="+", required=True
     )
     add(adopt, _warehouse_options).add_argument("data_dir", help="folder with the tables")
-    add(repair, _warehouse_options)
+    for run in (repair, replay):
+        add(run, _warehouse_options)
     add(sql, _warehouse_options, _result_options).add_argument("statement")
     named = add(query, _result_options)
     named.add_argument("name", choices=QUERIES, metavar="name", help="see list-queries")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.parsing import parse_double, parse_integer, parse_stamp
 from starkeep.functions.text import is_blank
 from starkeep.model import RECORD, SCHEMAS, SOURCE
+from starkeep.plans.warehouse import Warehouse
 from starkeep.sources.scratch import checkpoint
 from starkeep.sources.table import replace_table
 
@@ -46,6 +47,12 @@ def quarantine_ragged(parsed: DataFrame, path: str) -> DataFrame:
     return replace_table(parsed.where(~_is_regular()), path)
 
 
+def admit_files(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """The files' records as input for staging, after setting the ragged ones aside."""
+    quarantine_ragged(parsed, f"{warehouse.root}/quarantine_ragged")
+    return landed_rows(parsed)
+
+
 def register_landed_rows(parsed: DataFrame, view: str, quarantine_path: str) -> DataFrame:
     """Expose the files' records to SQL, in place, as `view`, and set the ragged ones aside."""
     quarantine_ragged(parsed, quarantine_path)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starkeep.functions.timestamps import stamp_literal
 from starkeep.ingest import archive, crawl
 from starkeep.ingest.source import append_batches, most_recent, write_slices
-from starkeep.model import CUSTOMER_ID, LANDING, LANDING_FILES, SOURCE, STAMP
+from starkeep.model import CONTROL, CUSTOMER_ID, LANDING, LANDING_FILES, SOURCE, STAGING, STAMP
+from starkeep.plans.staging import stage_landing
+from starkeep.plans.warehouse import scratch_copy
 from starkeep.sources.csv_files import parse_csv_texts
 from starkeep.sources.datasets import read_table
 from starkeep.sources.scratch import scratch_path
@@ -54,6 +56,13 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.schema_drift(parse_csv_texts(read_table(spark, data_dir, LANDING_FILES)))
 
 
+def landing_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that staging gains from the raw CSV files, whatever their headers."""
+    warehouse = scratch_copy(spark, data_dir, CONTROL, STAGING)
+    parsed = parse_csv_texts(read_table(spark, data_dir, LANDING_FILES))
+    return stage_landing(warehouse, crawl.admit_files(warehouse, parsed))
+
+
 def landing_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch of the landing table holds."""
     return archive.batch_counts(read_table(spark, data_dir, LANDING))

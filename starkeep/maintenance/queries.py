@@ -6,8 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.maintenance import repairs
 from starkeep.maintenance.derived import ChurnSummary, CustomerSnapshot
-from starkeep.model import CONTROL, CUSTOMER, FACT, FACT_KEY, LOCATION, SERVICE, SOURCE, STAGING
+from starkeep.maintenance.replay import replay_quarantine
+from starkeep.model import (
+    CONTROL,
+    CUSTOMER,
+    FACT,
+    FACT_INPUTS,
+    FACT_KEY,
+    LOCATION,
+    SERVICE,
+    SOURCE,
+    STAGING,
+    TARGETS,
+)
 from starkeep.operators.scd2 import with_text_dates
+from starkeep.plans.facts import with_attributes
+from starkeep.plans.runs import load_facts
 from starkeep.plans.warehouse import scratch_copy
 from starkeep.plans.watermarks import watermark_of
 from starkeep.sources.datasets import read_table, read_tables
@@ -42,6 +56,14 @@ def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_dates(repairs.repair_customer_history(warehouse))
 
 
+def fact_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts won back from the quarantine that the next fact load leaves."""
+    warehouse = scratch_copy(spark, data_dir, CONTROL, *TARGETS)
+    load_facts(warehouse)
+    released = with_attributes(replay_quarantine(warehouse), warehouse.read)
+    return released.select(FACT_KEY, *FACT_INPUTS)
+
+
 def _build_and_merge(
     spark: SparkSession, data_dir: str, derived: CustomerSnapshot | ChurnSummary
 ) -> DataFrame:

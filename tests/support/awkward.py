@@ -52,7 +52,7 @@ ODD_TEXTS = [
     "ends\r",
     "\ttab",
     "Café",
-    "Café",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
     "～",
     "\U0001f4f5",
     "\U0001f4f5" * 50,
@@ -60,7 +60,7 @@ ODD_TEXTS = [
     "long " * 1500,
 ]
 _BAD_NUMBERS = ["", "  ", "n/a", "NaN", "Infinity", "1,204.50", "1d", "0x1F", "1e999", "7\n", "\t7"]
-_ODD_NUMBERS = [" 7 ", "+7", "-0", "7.0", "7.00", "7.", ".5", "1E2", "007", str(2**63), str(-(2**63))]
+_ODD_NUMBERS = [" 7 ", "+7", "-0", "7.0", "7.00", "7.", ".5", "1E2", "007", f"{2**63}", f"-{2**63}"]
 _ODD_STAMPS = [
     None,
     " ",
@@ -100,7 +100,8 @@ class _Maker(random.Random):
     def stamp(self):
         usual = datetime(2024, 1, 1, 8) + timedelta(days=self.randrange(0, 365, 5))
         near_boundary = self.choice(_BOUNDARIES) + timedelta(microseconds=self.randrange(2))
-        return self.mostly([usual, usual + timedelta(hours=self.randrange(9))], [near_boundary], 0.2)
+        later_that_day = usual + timedelta(hours=self.randrange(9))
+        return self.mostly([usual, later_that_day], [near_boundary], 0.2)
 
     def place(self):
         latitude, longitude = self.choice(_POINTS)
@@ -163,10 +164,11 @@ class _Maker(random.Random):
         end = self.choice(["\n", "\r\n"])
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(text, lineterminator=end, quoting=quoting)
-        text.write(self.choice(["", "﻿", end]))
+        text.write(self.choice(["", "\N{BOM}", end]))
         writer.writerow(self.choice([name, f" {name.replace('_', ' ').title()}"]) for name in names)
         for row in rows:
-            fields = [row.get(name, "7") if names.index(name) == at else "x" for at, name in enumerate(names)]
+            unused = dict(row)
+            fields = [unused.pop(name, "7") for name in names]
             writer.writerow(self.mostly([fields], [fields[:-1], [*fields, ""], [" "], []]))
         return self.choice([text.getvalue(), text.getvalue().removesuffix(end)])
 
@@ -187,7 +189,8 @@ def awkward_tables(seed, size=900):
     records = list(make.records(size))
     landed = [make.landed(row) for row in records for _ in range(make.mostly([1], [2]))]
     texts = [make.csv_text(make.sample(landed, make.choice([0, 3, 40]))) for _ in range(20)]
-    paths = [f"landing/2024110{number % 3}000000/part {number}.csv" for number in range(20)]
+    files = {f"landing/2024110{at % 3}000000/part {at}.csv": text for at, text in enumerate(texts)}
+    files |= {"loose.csv": max(texts, key=len), "a/_b.csv": "", "c/d": "\n"}
 
     tables = {
         CUSTOMER.table: make.keyed(CUSTOMER.key, [*map(make.version, make.sample(records, 400))]),
@@ -215,7 +218,7 @@ def awkward_tables(seed, size=900):
         "churn_landing": landed,
         "landing_files": [
             {"file_path": path, "written_at": datetime(2024, 11, 1), "csv_text": text}
-            for path, text in zip([*paths, "loose.csv", "a/_b.csv", "c/d"], [*texts, texts[1], "", "\n"])
+            for path, text in files.items()
         ],
         "control_table": [
             {"table_name": name, "last_load_timestamp": stamp} for name, stamp in _WATERMARKS

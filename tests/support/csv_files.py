@@ -11,7 +11,7 @@ EXPECTED = [field.source_name for field in RECORD]
 
 
 def header_and_records(text):
-    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if row]
+    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline="")) if row]
     header = [name.strip(" ").lower().replace(" ", "_") for name in rows[0]] if rows else []
     return header, rows[1:]
 

@@ -35,7 +35,8 @@ _PLAIN_VALUES = {"string": "No", "bigint": 0, "double": 1.5}
 def record(customerid, stamp, **values):
     """A staged record with plain values wherever none is given; `stamp` is ISO text or None."""
     plain = {field.name: _PLAIN_VALUES.get(field.type) for field in RECORD}
-    return plain | {"customerid": customerid, STAMP: stamp and datetime.fromisoformat(stamp)} | values
+    modified = stamp and datetime.fromisoformat(stamp)
+    return plain | {"customerid": customerid, STAMP: modified} | values
 
 
 def as_source(staged):
@@ -43,7 +44,8 @@ def as_source(staged):
 
 
 def as_landed(staged, batch_id, **raw):
-    texts = {name: None if value is None else str(value) for name, value in as_source(staged).items()}
+    values = as_source(staged)
+    texts = {name: None if value is None else str(value) for name, value in values.items()}
     return texts | {"batch_id": batch_id} | raw
 
 

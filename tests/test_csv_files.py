@@ -13,12 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starkeep.ingest import crawl, queries
-from starkeep.model import LANDING_FILES
+from starkeep.model import CONTROL, LANDING_FILES
 from starkeep.sources.csv_files import parse_csv_texts, read_csv_folder
+from starkeep.specs import sql_of
 from tests.support.awkward import ODD_TEXTS
-from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql, values_of
 from tests.support.csv_files import EXPECTED, header_and_records, regular_records, scanned_rows
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_data_folder
 
 
 def parse(spark, *texts):
@@ -76,7 +77,7 @@ def test_files_read_in_blocks_parse_like_files_read_whole(
     configure("spark.sql.files.maxPartitionBytes", "700")
     rows = [["Id", "The\nNote", "last"], *([7, text, text] for text in ODD_TEXTS[:-1] * 4)]
     files = {
-        "1/a b+c%20.csv": "﻿\r\n" + csv_text([*rows, [], [1]], "\r\n"),
+        "1/a b+c%20.csv": "\N{BOM}\r\n" + csv_text([*rows, [], [1]], "\r\n"),
         "1/many lines[1].csv": csv_text([["a"], ["line\n" * 600], ["after"]]).rstrip(),
         "2/header only.csv": "a,b\n",
     }
@@ -103,6 +104,15 @@ def test_landed_files_are_one_table_in_place_and_ragged_records_are_set_aside(
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/ragged/*/*")), ragged)
 
 
+def test_raw_files_stage_like_the_same_rows_in_the_landing_table(spark, data_dir, tmp_path):
+    scanned = scanned_rows(read_rows(data_dir, LANDING_FILES))
+    catalogued = write_data_folder(
+        tmp_path, churn_landing=scanned, control_table=read_rows(data_dir, CONTROL)
+    )
+    expected = run_sql(catalogued, sql_of("staging_incremental_load"))
+    assert_same_rows(rows_of(queries.landing_files_load(spark, data_dir)), expected)
+
+
 def test_drift_equals_brute_force(spark, data_dir):
     expected = []
     for file in read_rows(data_dir, LANDING_FILES):

@@ -1,6 +1,7 @@
-"""Round trips through a relational database and the CSV landing zone."""
+"""Rows come back unchanged from a relational database and from the CSV landing zone."""
 
 import csv
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -15,7 +16,7 @@ from starkeep.operators.stamps import stamped_after
 from starkeep.plans.drill import reopen
 from starkeep.plans.runs import extract, refresh
 from starkeep.sources.datasets import read_table
-from starkeep.sources.jdbc import StampRange, pack_days
+from starkeep.sources.jdbc import DatabaseTable, StampRange, pack_days
 from starkeep.sources.trial_database import trial_table
 from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of, values_of
@@ -56,10 +57,10 @@ def test_the_first_extract_lands_every_row_and_value_of_the_database(spark, ware
 
 
 def test_landed_text_survives_in_any_column_and_suits_other_readers(spark, warehouse):
-    texts = [*ODD_TEXTS, "﻿mark", "nul\0byte", "\0", "\r\n", "\n", '"\r\n"', " \n "]
+    texts = [*ODD_TEXTS, "\N{BOM}mark", "nul\0byte", "\0", "\r\n", "\n", '"\r\n"', " \n "]
     rows = [as_source(record(text, None, city=text)) | {"entry_channel": text} for text in texts]
     rows += [dict.fromkeys(SCHEMAS[SOURCE])]
-    rows += [as_source(record("A", stamp)) for stamp in ("0001-01-01", "9999-12-31 23:59:59.999999")]
+    rows += [as_source(record("A", at)) for at in ("0001-01-01", "9999-12-31 23:59:59.999999")]
     batch = warehouse.landing.land(frame(spark, SOURCE, rows).coalesce(1), "1")
 
     assert_same_rows(rows_of(batch.read()), as_landed_and_read(rows, "1"))
@@ -72,9 +73,8 @@ def test_daily_extracts_take_only_what_is_strictly_newer(spark, warehouse):
     table = database(source_frame(spark, record("A", "2024-07-07 10:00:00.000001")))
     extract(warehouse, table.read, MONDAY)
     newer = record("C", "2024-07-07 10:00:00.000002")
-    table.append(
-        source_frame(spark, record("B", "2024-07-07 10:00:00.000001"), newer, newer, record("D", None))
-    )
+    equal = record("B", "2024-07-07 10:00:00.000001")
+    table.append(source_frame(spark, equal, newer, newer, record("D", None)))
 
     for _ in ("first attempt", "retry"):
         batch = extract(reopen(warehouse), table.read, TUESDAY)
@@ -106,11 +106,28 @@ def test_a_refresh_loads_batches_that_were_extracted_earlier(spark, warehouse):
     assert warehouse.landing.batch("20240709000000").row_count == 1
 
 
+@pytest.mark.parametrize("bad_attempts", [1, 9])
+def test_an_append_is_whole_or_absent_when_tasks_run_twice(spark, monkeypatch, bad_attempts):
+    table = database(source_frame(spark, record("A", "2024-07-07")))
+    attempts = iter(range(9))
+
+    def insert_with_reruns(target, rows, insert=DatabaseTable.insert):
+        insert(target, rows)
+        if not rows.isEmpty() and next(attempts) < bad_attempts:
+            insert(target, rows)
+
+    monkeypatch.setattr(DatabaseTable, "insert", insert_with_reruns)
+    with nullcontext() if bad_attempts == 1 else pytest.raises(RuntimeError):
+        table.append(source_frame(spark, record("B", "2024-07-08")))
+    assert values_of(table.read(), "customerid") == (["A", "B"] if bad_attempts == 1 else ["A"])
+
+
 def test_a_bulk_update_is_read_by_several_balanced_queries(spark):
     rows = spark.range(24_000).selectExpr(
         "nullif(id - 100, 7) AS cltv",
         "CASE WHEN id = 0 THEN TIMESTAMP_NTZ '1900-01-01' WHEN id > 1 THEN"
-        f" TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(greatest(id DIV 100, 160)) END {STAMP}",
+        " TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(greatest(id DIV 100, 160))"
+        f" END AS {STAMP}",
     )
     read = replace(database(rows), connections=8).read()
     assert_same_rows(rows_of(read), rows_of(rows))
@@ -119,5 +136,6 @@ def test_a_bulk_update_is_read_by_several_balanced_queries(spark):
 
 
 def test_days_are_packed_in_order_and_large_ones_stay_alone():
-    days = [StampRange(day, day, rows) for day, rows in [(3, 50), (1, 4), (2, 6), (4, 1), (None, 2)]]
+    counts = [(3, 50), (1, 4), (2, 6), (4, 1), (None, 2)]
+    days = [StampRange(day, day, rows) for day, rows in counts]
     assert list(pack_days(days, 10)) == [(None, None, 2), (1, 2, 10), (3, 3, 50), (4, 4, 1)]

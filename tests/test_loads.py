@@ -115,7 +115,8 @@ def test_a_run_stopped_after_each_write_in_turn_is_finished_by_later_runs(spark,
 
     assert sizes(warehouse) == SIZES_ON_SATURDAY
     assert values_of(warehouse.read(FACT), "churn_key") == list(range(1, 8))
-    assert set(values_of(warehouse.read(CONTROL), "last_load_timestamp")) == {datetime(2024, 7, 13, 8)}
+    watermarks = values_of(warehouse.read(CONTROL), "last_load_timestamp")
+    assert set(watermarks) == {datetime(2024, 7, 13, 8)}
 
 
 def test_rejects_are_quarantined_once_if_the_facts_fail_and_more_rows_arrive(

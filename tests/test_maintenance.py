@@ -6,11 +6,13 @@ import pytest
 
 from starkeep.maintenance import repairs
 from starkeep.maintenance.derived import ChurnSummary, CustomerSnapshot
+from starkeep.maintenance.replay import replay_quarantine
 from starkeep.model import (
     CONTROL,
     CUSTOMER,
     DIMENSION_KEYS,
     FACT,
+    FACT_QUARANTINE,
     LOCATION,
     SERVICE,
     SOURCE,
@@ -18,12 +20,15 @@ from starkeep.model import (
     TARGETS,
 )
 from starkeep.operators.stamps import stamped_until
-from starkeep.plans.drill import reopen
+from starkeep.plans import runs
+from starkeep.plans.drill import Interruption, reopen
 from starkeep.plans.facts import with_attributes
-from starkeep.plans.staging import as_staged
+from starkeep.plans.staging import append_records, as_staged
 from starkeep.quality.keys import damaged_histories
 from starkeep.sources.datasets import read_table
-from tests.support.compare import assert_same_rows, rows_of
+from starkeep.sources.table import Table
+from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.tables import frame, record
 
 
 @pytest.fixture
@@ -90,6 +95,29 @@ def test_deleted_customers_are_closed_once_and_no_other_row_changes(damaged, sou
     assert versions.loads() == loads
 
 
+def test_a_stopped_replay_is_finished_even_after_other_jobs_have_run(spark, warehouse, monkeypatch):
+    def load_without_locations(*records):
+        append_records(warehouse, frame(spark, STAGING, records))
+        runs.load_customers(warehouse, date(2025, 1, 1))
+        runs.load_facts(warehouse)
+
+    def fail(table, rows):
+        raise Interruption
+
+    load_without_locations(record("A", "2024-01-01"), record(None, "2024-01-01"))
+    with monkeypatch.context() as patch, pytest.raises(Interruption):
+        patch.setattr(Table, "rewrite", fail)
+        replay_quarantine(warehouse)
+    load_without_locations(record("A", "2024-01-02"), record("B", "2024-01-02", city="New"))
+    repairs.merge_repeated_members(warehouse)
+
+    assert replay_quarantine(warehouse).count() == 1
+    assert replay_quarantine(warehouse).isEmpty()
+    facts = with_attributes(warehouse.read(FACT), warehouse.read)
+    assert values_of(facts, "churn_key", "customerid") == [(1, "A"), (2, "A"), (3, "B")]
+    assert values_of(warehouse.read(FACT_QUARANTINE), "customerid") == [None]
+
+
 @pytest.mark.parametrize("kind", [CustomerSnapshot, ChurnSummary])
 def test_merging_in_steps_and_twice_equals_building_at_once(spark, source, tmp_path, kind):
     stepwise, at_once = kind(spark, str(tmp_path / "stepwise")), kind(spark, str(tmp_path / "once"))
@@ -99,5 +127,6 @@ def test_merging_in_steps_and_twice_equals_building_at_once(spark, source, tmp_p
     for moment in (september, end, end):
         stepwise.merge(stamped_until(source, moment))
 
-    assert_same_rows(rows_of(stepwise.read().drop("outcome")), rows_of(at_once.read().drop("outcome")))
+    merged, built = (rows_of(each.read().drop("outcome")) for each in (stepwise, at_once))
+    assert_same_rows(merged, built)
     assert stepwise.table.current_version().path.endswith("v00003")

@@ -38,7 +38,8 @@ def staged(spark, **columns):
 def test_churn_model_ranks_and_calibrates_held_out_customers(many, tmp_path):
     scores, quality = predict_churn(many, str(tmp_path))
     tested = scores.where("held_out AND churn_value IN (0, 1)").toPandas()
-    left, stayed = (tested[tested.churn_value == value].churn_probability.values for value in (1, 0))
+    probabilities = tested.churn_probability.to_numpy()
+    left, stayed = (probabilities[tested.churn_value == value] for value in (1, 0))
     area = (np.sign(left[:, None] - stayed[None, :]).mean() + 1) / 2
 
     assert len(tested) >= 2000
@@ -119,7 +120,8 @@ def test_reasons_about_the_same_thing_share_a_theme(spark):
         ["料金が高い", "料金が高すぎる"],
     ]
     reasons = [reason for topic in topics for reason in topic] * 5 + [None, " ", "???"]
-    customers = staged(spark, churn_reason=[*reasons, "stays"], churn_value=[1] * len(reasons) + [0])
+    outcomes = [1] * len(reasons) + [0]
+    customers = staged(spark, churn_reason=[*reasons, "stays"], churn_value=outcomes)
     result = assign_themes(customers, 3)
     themes = dict(values_of(result, "churn_reason", "theme"))
 

@@ -143,7 +143,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark, remainder_edges):
     nodes = table(spark, node=[*chain, *range(1000, 1200), 5000, None])
 
     labelled = with_component(nodes, "node", edges, remainder_edges)
-    groups = labelled.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("n"))
+    groups = labelled.groupBy("component").agg(
+        F.min("node").alias("least"), F.count("*").alias("n")
+    )
     assert values_of(groups, "least", "n") == [(None, 1), (-200, 400), (1000, 200), (5000, 1)]
 
 
@@ -165,5 +167,6 @@ def test_radius_sums_equal_all_pairs_in_a_city_at_a_pole_and_on_the_date_line(sp
 
     sums = sum_within_radius(located(centres), located(places).withColumn("n", F.lit(1)), 10, ["n"])
     assert values_of(sums, "latitude", "longitude", "n") == sorted(
-        (*centre, sum(great_circle_km(centre, place) <= 10 for place in places)) for centre in centres
+        (*centre, sum(great_circle_km(centre, place) <= 10 for place in places))
+        for centre in centres
     )

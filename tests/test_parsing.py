@@ -22,7 +22,8 @@ CASES = {
         "2024-03-10 02:30:00.000001": datetime(2024, 3, 10, 2, 30, 0, 1),
         "1900-01-01 00:00:00.5": datetime(1900, 1, 1, 0, 0, 0, 500000),
         **dict.fromkeys(["2023-02-29 00:00:00", "2024-01-01 24:00:00", "0000-01-01 00:00:00"]),
-        **dict.fromkeys(["2024-01-01", "2024-01-01 00:00:00Z", "2024-01-01 00:00:00.", "now", None]),
+        **dict.fromkeys(["2024-01-01", "2024-01-01 00:00:00Z", "2024-01-01 00:00:00."]),
+        **dict.fromkeys(["now", None]),
     },
 }
 

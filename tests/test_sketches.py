@@ -26,7 +26,8 @@ def test_changed_customers_are_within_five_percent(spark, data_dir):
 
 def test_changed_customers_stay_accurate_far_beyond_the_size_of_the_sketch(spark):
     rows = spark.range(600_000).selectExpr(
-        "string(id DIV 2) AS customerid", f"make_timestamp_ntz(2024, id % 2 + 1, 1, 0, 0, 0) {STAMP}"
+        "string(id DIV 2) AS customerid",
+        f"make_timestamp_ntz(2024, id % 2 + 1, 1, 0, 0, 0) AS {STAMP}",
     )
     for row in sketches.changed_customers(rows).collect():
         assert math.isclose(row.customers, 300_000, rel_tol=0.03)

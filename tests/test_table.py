@@ -48,7 +48,8 @@ def test_a_table_can_be_rewritten_from_itself_while_it_is_being_read(spark, tabl
 def test_a_write_that_fails_midway_leaves_no_trace(spark, table, write):
     table.append(spark.range(2))
     before = files_below(table.folder.path)
-    failing = spark.range(90, numPartitions=1).selectExpr("IF(id < 80, id, raise_error('no')) AS id")
+    rows = spark.range(90, numPartitions=1)
+    failing = rows.selectExpr("IF(id < 80, id, raise_error('no')) AS id")
     with pytest.raises(PySparkException):
         write(table, failing)
     assert files_below(table.folder.path) == before

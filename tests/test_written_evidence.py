@@ -12,7 +12,7 @@ from starkeep.quality.keys import check_keys
 from starkeep.quality.values import check_consistency
 from starkeep.sources.datasets import table_reader
 from starkeep.sources.table import Draft
-from tests.support.compare import values_of
+from tests.support.compare import rows_of, values_of
 from tests.support.tables import as_landed, as_source, frame, record, version, write_data_folder
 
 
@@ -40,7 +40,7 @@ def test_inconsistent_rows_are_written_whole_with_their_rules(spark, tmp_path):
     rows = [record("A", "2024-01-01"), failing]
     check_consistency(frame(spark, STAGING, rows), str(tmp_path))
     rules = ["missing_customer", "label_mismatch", "missing_reason", "coordinate_range"]
-    assert [row.asDict() for row in written(spark, tmp_path).collect()] == [failing | {"rules": rules}]
+    assert rows_of(written(spark, tmp_path)) == [failing | {"rules": rules}]
 
 
 def test_each_slice_has_a_folder_of_whole_rows(spark, tmp_path):
