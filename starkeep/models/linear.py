@@ -9,6 +9,7 @@ row, also with null or unseen values, in generated code or in any tool that runs
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -24,7 +25,9 @@ _MIN_ROWS_PER_VALUE = 25
 # Where the effect of an amount may bend, as shares of its ceiling.
 _KNOTS = (1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)
 _BINS_PER_DOUBLING = 8
-_PENALTY = 0.001
+# The ridge penalty is worth this many rows, so it holds back small samples most.
+_PRIOR_ROWS = 10
+_LEAST_PENALTY = 1e-4
 
 
 def ceilings(rows: DataFrame, amounts: Sequence[str]) -> dict[str, float]:
@@ -86,23 +89,30 @@ def fit_expression(
     amounts: Sequence[str],
     logistic: bool = False,
 ) -> str:
-    """SQL that predicts `label`; a constant if the label does not vary, and 0 without rows."""
-    (least, greatest), *groups = run_concurrently(
+    """SQL that predicts `label`; its mean if there is nothing to learn, and 0 without rows."""
+    (rows, mean, varies), category_features, amount_features = run_concurrently(
         training.sparkSession,
-        training.agg(F.min(label), F.max(label)).first,
+        training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label)).first,
         lambda: _category_features(training, categories),
         lambda: _amount_features(training, amounts),
     )
-    if least == greatest:
-        return f"{least or 0}D"
+    if not varies:
+        return f"{mean or 0}D"
 
-    features = [feature for group in groups for feature in group]
+    features = category_features + amount_features
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    examples = training.select(label, vector.alias("features"))
-    regression = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian", labelCol=label, regParam=_PENALTY, tol=0.01
-    )
-    model = regression.fit(checkpoint(examples) if logistic else examples)
-    weighted = zip([model.intercept, *model.coefficients.tolist()], ["1", *features])
-    score = _sum_of([f"{weight!r}D * {feature}" for weight, feature in weighted])
+    examples = checkpoint(training.select(F.col(label).alias("label"), vector.alias("all")))
+    # A constant feature would make the least-squares system singular.
+    varying = VarianceThresholdSelector(featuresCol="all", outputCol="features").fit(examples)
+    terms = ["1", *(features[index] for index in varying.selectedFeatures)]
+    if len(terms) == 1:
+        return f"{mean}D"
+
+    model = GeneralizedLinearRegression(
+        family="binomial" if logistic else "gaussian",
+        regParam=max(_PRIOR_ROWS / rows, _LEAST_PENALTY),
+        tol=0.05,
+    ).fit(varying.transform(examples))
+    weights = [model.intercept, *model.coefficients.tolist()]
+    score = _sum_of([f"{weight!r}D * {term}" for weight, term in zip(weights, terms)])
     return f"1 / (1 + exp(-{score}))" if logistic else score

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starkeep.model import STAMP, Dimension
 from starkeep.operators.groups import greatest_per_group, unseen
+from starkeep.operators.joins import fits_broadcast
 from starkeep.operators.numbering import number_rows
 from starkeep.operators.scd2 import (
     close_versions,
@@ -16,7 +17,7 @@ from starkeep.operators.scd2 import (
     valid_until,
 )
 from starkeep.plans.warehouse import Warehouse
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import temporarily_materialized
 from starkeep.sources.table import Table
 
 
@@ -30,6 +31,18 @@ def next_key(table: Table, key: str) -> int:
     return 1 if greatest is None else greatest + 1
 
 
+def relevant_to(records: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The stored rows that the records could match, and perhaps others.
+
+    Where a small batch meets a large dimension, the batch's owners are broadcast to filter it.
+    The dimension is then only scanned, and what is shuffled is in proportion to the batch.
+    """
+    if dimension.owner is None or fits_broadcast(stored):
+        return stored
+    owners = records.select(dimension.owner).distinct()
+    return stored.join(owners, dimension.owner, "left_semi") if fits_broadcast(owners) else stored
+
+
 def _members(records: DataFrame, dimension: Dimension) -> DataFrame:
     return owned(records, dimension).select(*dimension.member_columns)
 
@@ -39,7 +52,7 @@ def add_members(
 ) -> DataFrame:
     """Append the members that the dimension lacks under new keys, and return them."""
     table = warehouse.table(dimension.table)
-    missing = unseen(_members(records, dimension), table.read())
+    missing = unseen(_members(records, dimension), relevant_to(records, table.read(), dimension))
     members, total = number_rows(missing, dimension.key, next_key(table, dimension.key))
     return table.append(members, mark) if total else table.read([])
 
@@ -64,12 +77,14 @@ def merge_versions(
     """
     table = warehouse.table(dimension.table)
     stored = table.read()
-    changes = detect_changes(records, stored, dimension).where("change != 'unchanged'")
+    compared = detect_changes(records, relevant_to(records, stored, dimension), dimension)
+    changes = compared.where("change != 'unchanged'")
     added, total = number_rows(
         changes.select(*dimension.member_columns), dimension.key, next_key(table, dimension.key)
     )
-    if total:
-        replaced = materialize(added.select(dimension.owner))
+    if not total:
+        return
+    with temporarily_materialized(added.select(dimension.owner)) as replaced:
         kept = close_versions(stored, replaced, dimension, run_date)
         table.replace(kept.unionByName(open_versions(added, run_date)), mark)
 

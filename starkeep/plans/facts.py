@@ -21,7 +21,7 @@ from starkeep.model import (
 from starkeep.operators.joins import spread_join
 from starkeep.operators.numbering import number_checkpointed, number_rows
 from starkeep.operators.stamps import stamped_after
-from starkeep.plans.dimensions import next_key
+from starkeep.plans.dimensions import next_key, relevant_to
 from starkeep.plans.warehouse import Warehouse
 from starkeep.plans.watermarks import loaded_through, marked_stamp
 from starkeep.session import run_concurrently
@@ -41,7 +41,8 @@ def resolve_keys(records: DataFrame, read: TableReader) -> DataFrame:
         (SERVICE, read(SERVICE.table), SERVICE.member_columns),
     )
     resolved = records
-    for dimension, members, on in lookups:
+    for dimension, stored, on in lookups:
+        members = relevant_to(records, stored, dimension)
         keys = members.groupBy(*on).agg(F.max(dimension.key).alias(dimension.key))
         resolved = spread_join(
             resolved, keys, on, "left", null_safe=dimension.attributes, keys_from=records

@@ -15,7 +15,7 @@ from starkeep.model import (
     SOURCE,
     TARGETS,
 )
-from starkeep.plans.watermarks import BEGINNING, ControlTable, loaded_through
+from starkeep.plans.watermarks import BEGINNING, EXTRACT, ControlTable, loaded_through
 from starkeep.sources import catalog
 from starkeep.sources.datasets import table_paths
 from starkeep.sources.folders import Folder
@@ -64,6 +64,10 @@ class Warehouse:
         for name in names:
             if paths := table_paths(self.spark, data_dir, name):
                 self.table(name).clone(paths)
+        self.control = ControlTable(self.table(CONTROL))
+        # Landed batches stay behind, so whatever was not yet staged has to be extracted again.
+        if CONTROL in names and self.control.position(EXTRACT):
+            self.control.store({EXTRACT: None})
 
     def register(self) -> None:
         """Create whichever namespaces and tables are missing, and point SQL at the current data."""

@@ -20,6 +20,9 @@ from starkeep.sources.table import Table, mark_of
 BEGINNING = datetime(1900, 1, 1)
 """The watermark of a target that has never been loaded."""
 
+EXTRACT = f"extract:{SOURCE}"
+"""The control table's name for how far the source has been landed."""
+
 _THROUGH = "through-"
 
 
@@ -78,7 +81,7 @@ def watermark_of(control: DataFrame, target: str) -> datetime:
 
 
 class ControlTable:
-    """The watermarks of one warehouse, and its extract position under the source's name.
+    """The watermarks of one warehouse, and its extract position.
 
     Loads that run side by side share one instance.
     """
@@ -91,7 +94,7 @@ class ControlTable:
     def position(self, name: str) -> datetime | None:
         with self._lock:
             if name not in self._positions:
-                self._positions |= stored_positions(self.table.read(), {name, SOURCE, *TARGETS})
+                self._positions |= stored_positions(self.table.read(), {name, EXTRACT, *TARGETS})
             return self._positions[name]
 
     def advance(self, name: str, stamp: datetime | None) -> None:

@@ -1,11 +1,14 @@
 """Intermediate results that outlive executors, kept under `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.session import is_local
+from starkeep.sources.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +35,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and store them as Parquet, so that later joins know their true size."""
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files go on exit, so that a long-running job leaves none."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    with Folder(spark, shared_folder(spark)).temporary_child() as folder:
+        yield _stored_at(rows, f"{folder.path}/rows")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

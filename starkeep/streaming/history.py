@@ -9,7 +9,7 @@ from starkeep.operators.groups import greatest_per_group
 from starkeep.operators.joins import spread_join
 from starkeep.operators.sequences import time_ordering
 from starkeep.plans.staging import as_staged
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import temporarily_materialized
 from starkeep.sources.table import Table
 from starkeep.streaming.streams import start
 
@@ -49,23 +49,28 @@ class CustomerHistory:
         if mark not in self.observations.marks():
             dated = _one_per_moment(observed).withColumn("day", F.to_date("valid_from"))
             self.observations.append(dated, mark)
-        if mark not in self.versions.marks():
-            arrived = self.observations.read(self.observations.loads()[-1:])
-            revised = self._revised(arrived) if self.versions.loads() else _versions(arrived)
-            self.versions.replace(revised, mark)
+        if mark in self.versions.marks():
+            return
+        arrived = self.observations.read(self.observations.loads()[-1:])
+        if not self.versions.loads():
+            self.versions.replace(_versions(arrived), mark)
+            return
+        earliest = arrived.groupBy(CUSTOMER_ID).agg(F.min("valid_from").alias("since"))
+        with temporarily_materialized(earliest) as touched:
+            self.versions.replace(self._revised(touched), mark)
 
     def read(self) -> DataFrame:
         return self.versions.read()
 
-    def _revised(self, arrived: DataFrame) -> DataFrame:
-        """The history, worked out again only from each customer's earliest new observation on."""
-        touched = materialize(arrived.groupBy(CUSTOMER_ID).agg(F.min("valid_from").alias("since")))
+    def _revised(self, touched: DataFrame) -> DataFrame:
+        """The history, worked out again only `since` each touched customer's first new change."""
         stored = spread_join(self.versions.read(), touched, [CUSTOMER_ID], "left")
         settled = stored.where("since IS NULL OR valid_to < since").drop("since")
         in_force = stored.where("valid_from < since AND (iscurrent OR valid_to >= since)")
 
         # Parquet statistics on the day let the scan skip the older part of the log.
-        recent = self.observations.read().where(F.col("day") >= arrived.agg(F.min("day")).scalar())
+        first_day = touched.agg(F.to_date(F.min("since"))).scalar()
+        recent = self.observations.read().where(F.col("day") >= first_day)
         affected = spread_join(recent, touched, [CUSTOMER_ID]).where("valid_from >= since")
         columns = [*_MOMENT, *_ATTRIBUTES]
         observed = in_force.select(*columns).union(_one_per_moment(affected).select(*columns))

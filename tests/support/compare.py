@@ -11,7 +11,9 @@ def run_sql(data_dir, statement):
     """The rows of a DuckDB statement over the folder's tables, as dictionaries."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            # Parquet statistics leave NaN out, and DuckDB would otherwise decide filters by them.
+            scan = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -11,10 +11,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starkeep.model import FACT, SCHEMAS, SOURCE, STAMP
+from starkeep.model import CONTROL, FACT, SCHEMAS, SOURCE, STAMP, TARGETS
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans.drill import reopen
 from starkeep.plans.runs import extract, refresh
+from starkeep.plans.warehouse import Warehouse
+from starkeep.plans.watermarks import EXTRACT
 from starkeep.sources.datasets import read_table
 from starkeep.sources.jdbc import DatabaseTable, StampRange, pack_days
 from starkeep.sources.trial_database import trial_table
@@ -53,7 +55,7 @@ def test_the_first_extract_lands_every_row_and_value_of_the_database(spark, ware
     assert_same_rows(rows_of(batch.read()), as_landed_and_read(rows, "20240708000000"))
     assert batch.row_count == len(rows)
     greatest = max(row[STAMP] for row in rows if row[STAMP])
-    assert reopen(warehouse).control.position(SOURCE) == greatest
+    assert reopen(warehouse).control.position(EXTRACT) == greatest
 
 
 def test_landed_text_survives_in_any_column_and_suits_other_readers(spark, warehouse):
@@ -83,7 +85,7 @@ def test_daily_extracts_take_only_what_is_strictly_newer(spark, warehouse):
     idle = extract(reopen(warehouse), table.read, WEDNESDAY)
     assert list(csv_rows(idle)) == [list(SCHEMAS[SOURCE])]
     assert idle.row_count == 0 and idle.read().isEmpty()
-    assert reopen(warehouse).control.position(SOURCE) == newer[STAMP]
+    assert reopen(warehouse).control.position(EXTRACT) == newer[STAMP]
     assert warehouse.landing.batch_ids() == ["20240708000000", "20240709000000", "20240710000000"]
 
 
@@ -93,7 +95,7 @@ def test_a_failed_extract_lands_nothing_and_keeps_the_position(spark, warehouse)
     with pytest.raises(PySparkException):
         extract(warehouse, partial(stamped_after, failing), MONDAY)
     assert warehouse.landing.folder.names() == []
-    assert reopen(warehouse).control.position(SOURCE) is None
+    assert reopen(warehouse).control.position(EXTRACT) is None
 
 
 def test_a_refresh_loads_batches_that_were_extracted_earlier(spark, warehouse):
@@ -106,6 +108,14 @@ def test_a_refresh_loads_batches_that_were_extracted_earlier(spark, warehouse):
     assert warehouse.landing.batch("20240709000000").row_count == 1
 
 
+def test_a_copy_of_a_warehouse_extracts_again_what_was_only_landed(spark, warehouse, tmp_path):
+    changes = partial(stamped_after, source_frame(spark, record("A", "2024-07-07")))
+    extract(warehouse, changes, MONDAY)
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    copy.adopt(warehouse.root, CONTROL, *TARGETS)
+    assert extract(copy, changes, TUESDAY).row_count == 1
+
+
 @pytest.mark.parametrize("bad_attempts", [1, 9])
 def test_an_append_is_whole_or_absent_when_tasks_run_twice(spark, monkeypatch, bad_attempts):
     table = database(source_frame(spark, record("A", "2024-07-07")))

@@ -26,6 +26,7 @@ from starkeep.plans.dimensions import add_members
 from starkeep.plans.drill import Interruption, reopen
 from starkeep.plans.facts import with_attributes
 from starkeep.plans.staging import append_records, stage_landing
+from starkeep.plans.watermarks import EXTRACT
 from starkeep.sources.table import Table
 from tests.support.compare import values_of
 from tests.support.tables import as_landed, as_source, frame, record
@@ -92,7 +93,7 @@ def test_two_daily_runs_build_history_and_a_third_changes_nothing(spark, warehou
 
     control = spark.table(f"{warehouse.namespace}.{CONTROL}")
     assert values_of(control, *control.columns) == [
-        (name, datetime(2024, 7, 13, 8)) for name in sorted((SOURCE, *TARGETS))
+        (name, datetime(2024, 7, 13, 8)) for name in sorted((EXTRACT, *TARGETS))
     ]
     in_catalog = {name: spark.table(f"{warehouse.namespace}.{name}") for name in SIZES_ON_SATURDAY}
     assert {name: table.count() for name, table in in_catalog.items()} == SIZES_ON_SATURDAY
@@ -108,7 +109,7 @@ def test_two_daily_runs_build_history_and_a_third_changes_nothing(spark, warehou
 def test_a_run_stopped_after_each_write_in_turn_is_finished_by_later_runs(spark, warehouse):
     source = changes(spark, FRIDAY_RECORDS + SATURDAY_RECORDS)
     runs.refresh(warehouse, source, FRIDAY, until=FRIDAY)
-    for hour, target in enumerate((SOURCE, STAGING, SERVICE.table, FACT)):
+    for hour, target in enumerate((EXTRACT, STAGING, SERVICE.table, FACT)):
         with pytest.raises(Interruption):
             runs.refresh(reopen(warehouse, stop_after=target), source, SATURDAY.replace(hour=hour))
     runs.refresh(reopen(warehouse), source, SUNDAY)

@@ -5,9 +5,10 @@ from datetime import datetime
 
 import pytest
 
-from starkeep.model import FACT_INPUTS, LANDING, STAGING
+from starkeep.model import FACT_INPUTS, LANDING, SERVICE, STAGING
 from starkeep.operators.records import latest_records
 from starkeep.operators.stamps import stamped_after
+from starkeep.plans.dimensions import relevant_to
 from starkeep.plans.facts import resolve_keys
 from starkeep.plans.staging import accepted_records
 from starkeep.queries import QUERIES
@@ -65,6 +66,14 @@ def test_large_dimensions_are_joined_with_salt(spark, awkward, staged, plan_of,
     assert "_salt" in plan and "Broadcast" not in plan
 
 
+def test_a_small_batch_filters_a_large_dimension_before_it_is_shuffled(spark, staged, plan_of):
+    large = spark.range(5_000_000).selectExpr("concat('C-', id) AS customerid")
+    relevant = relevant_to(staged, large, SERVICE)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(relevant)
+    assert relevant.count() == large.intersect(staged.select("customerid")).count() > 0
+    assert relevant_to(large, large, SERVICE) is large
+
+
 @pytest.mark.parametrize(
     "name",
     [
