@@ -12,7 +12,7 @@ from starkeep.functions.parsing import parse_double, parse_integer, parse_stamp
 from starkeep.functions.text import is_blank
 from starkeep.model import RECORD, SCHEMAS, SOURCE
 from starkeep.plans.warehouse import Warehouse
-from starkeep.sources.scratch import checkpoint
+from starkeep.sources.scratch import checkpoint, materialize
 from starkeep.sources.table import replace_table
 
 EXPECTED_COLUMNS = tuple(field.source_name for field in RECORD)
@@ -48,9 +48,12 @@ def quarantine_ragged(parsed: DataFrame, path: str) -> DataFrame:
 
 
 def admit_files(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
-    """The files' records as input for staging, after setting the ragged ones aside."""
+    """The files' records as input for staging, after setting the ragged ones aside.
+
+    Staging goes over its input more than once, so the records are stored in parsed form.
+    """
     quarantine_ragged(parsed, f"{warehouse.root}/quarantine_ragged")
-    return landed_rows(parsed)
+    return materialize(landed_rows(parsed))
 
 
 def register_landed_rows(parsed: DataFrame, view: str, quarantine_path: str) -> DataFrame:

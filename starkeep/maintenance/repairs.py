@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.measures import sums
 from starkeep.model import CUSTOMER, CUSTOMER_ID, FACT, LOCATION, SERVICE, STAGING, Dimension
 from starkeep.operators.groups import unseen
-from starkeep.operators.joins import spread_join
+from starkeep.operators.joins import Lookup, look_up, spread_join
 from starkeep.operators.scd2 import close_versions, owned, valid_until, version_ordering
 from starkeep.operators.sequences import MAX
 from starkeep.operators.stamps import stamped_until
@@ -48,15 +48,17 @@ def close_deleted_customers(warehouse: Warehouse, source: DataFrame, run_date: d
 
 def _repoint(facts: DataFrame, merges: dict[str, DataFrame]) -> DataFrame:
     """Replace each key column by the `survivor` of its merge table, flagging facts as `rekeyed`."""
-    repointed = facts.withColumn("rekeyed", F.lit(False))
-    for key, merged in merges.items():
-        changes = {
-            key: F.coalesce("survivor", key),
-            "rekeyed": F.col("rekeyed") | F.isnotnull("survivor"),
-        }
-        joined = spread_join(repointed, merged, [key], "left", keys_from=facts)
-        repointed = joined.withColumns(changes).drop("survivor")
-    return repointed
+    survivors = {key: f"surviving_{key}" for key in merges}
+    lookups = [
+        Lookup(merges[key].withColumnRenamed("survivor", name), [key])
+        for key, name in survivors.items()
+    ]
+    return (
+        look_up(facts, lookups)
+        .withColumns({key: F.coalesce(name, key) for key, name in survivors.items()})
+        .withColumn("rekeyed", F.coalesce(*survivors.values()).isNotNull())
+        .drop(*survivors.values())
+    )
 
 
 def _survivors(members: DataFrame, dimension: Dimension, name: str) -> DataFrame:

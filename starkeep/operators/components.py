@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.operators.joins import spread_join
+from starkeep.operators.joins import Lookup, look_up, spread_join
 from starkeep.sources.scratch import materialize
 
 _REMAINDER_EDGES = 20_000
@@ -38,7 +38,7 @@ def with_component(
 
     roots = rows.sparkSession.createDataFrame(_find_roots(remainder)) if remainder else passes.pop()
     for leaders in reversed(passes):
-        roots = _follow(leaders, "leader", roots)
+        roots = materialize(_follow(leaders, "leader", roots))
     return _follow(rows.withColumn("component", F.col(node)), "component", roots)
 
 
@@ -54,19 +54,18 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = _follow(_follow(edges, "source", leaders), "target", leaders, keys_from=edges)
-    undirected = moved.select(
-        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    )
-    return undirected.where(F.col("source") != F.col("target")).distinct()
+    """The distinct edges between different leaders."""
+    ends = [Lookup(leaders.toDF(end, f"{end}_leader"), [end]) for end in ("source", "target")]
+    between_leaders = look_up(edges, ends).where("source_leader != target_leader")
+    return between_leaders.selectExpr(
+        "least(source_leader, target_leader) AS source",
+        "greatest(source_leader, target_leader) AS target",
+    ).distinct()
 
 
-def _follow(
-    rows: DataFrame, column: str, leaders: DataFrame, keys_from: DataFrame | None = None
-) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = spread_join(rows, lookup, [column], "left", keys_from=keys_from)
+    joined = spread_join(rows, leaders.toDF(column, "_leader"), [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

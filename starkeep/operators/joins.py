@@ -1,18 +1,33 @@
-"""Equi-joins that stay balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows.
+
+A side small enough is broadcast by Spark, and skew does not matter. Otherwise the rows of each hot
+key are scattered over all partitions, and only their partners on the other side are replicated.
+Adaptive execution cannot be left to do this: it splits no partition of a join whose other side
+comes straight out of an aggregation, as lookups usually do.
+"""
 
 import operator
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.session import shuffle_partitions
+from starkeep.session import run_concurrently, shuffle_partitions
 
 # Salts fall into partitions at random, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 16
 
 
+class Lookup(NamedTuple):
+    """A table with few rows per value of `on`. Nulls match nulls in the columns `null_safe`."""
+
+    table: DataFrame
+    on: Sequence[str]
+    null_safe: Collection[str] = ()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -20,7 +35,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def row_salt(rows: DataFrame) -> Column:
-    """A number that scatters rows, exact copies included, and is the same when a task is rerun."""
+    """A number that scatters rows and, unlike a random one, is the same when a task is rerun.
+
+    Exact copies share it only within one input partition.
+    """
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
@@ -44,34 +62,45 @@ def spread_join(
     how: str = "inner",
     *,
     null_safe: Collection[str] = (),
-    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join of `rows`, whose keys may be skewed, to a side with few rows per key.
-
-    A side small enough is broadcast by Spark, and skew does not matter. Otherwise the rows of each
-    hot key are scattered over all partitions and only their partners in `other` are replicated.
-    Adaptive execution cannot be left to do this: it splits no partition of a join whose other
-    side comes straight out of an aggregation, as lookups usually do.
-
-    Nulls match nulls in the columns `null_safe`. `keys_from` is a cheaper frame with the same
-    distribution of keys as `rows`, for example `rows` before an earlier join.
-    """
+    """Inner or left join of `rows`, whose keys may be skewed, to a side with few rows per key."""
     if how not in ("inner", "left"):
         raise ValueError(f"A spread join is inner or left, not {how}.")
-    hot = [] if fits_broadcast(other) else hot_key_hashes(keys_from or rows, on)
-    if hot:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        is_hot = F.xxhash64(*on).isin(hot)
-        salt = F.when(is_hot, F.pmod(row_salt(rows), F.lit(salts))).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        rows = rows.withColumn("_salt", salt.cast("int"))
-        other = other.withColumn("_salt", F.explode(every_salt))
-        on = [*on, "_salt"]
-
-    renamed = {name: f"_other_{name}" for name in on}
+    return _join_all(rows, [Lookup(other, on, null_safe)], how)
+
+
+def look_up(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Left join `rows` to each table in turn, on columns that `rows` has from the start."""
+    return _join_all(rows, lookups, "left")
+
+
+def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
+    """Hot keys and salts both come from the original rows, so no join is computed twice."""
+    spark = rows.sparkSession
+    hot_keys = run_concurrently(spark, *(partial(_keys_to_salt, rows, each) for each in lookups))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+    if any(hot_keys):
+        rows = rows.withColumn("_scatter", F.pmod(row_salt(rows), F.lit(salts)).cast("int"))
+
+    for (table, on, null_safe), hot in zip(lookups, hot_keys):
+        if hot:
+            is_hot = F.xxhash64(*on).isin(hot)
+            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            rows = rows.withColumn("_salt", F.when(is_hot, F.col("_scatter")).otherwise(0))
+            table, on = table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"]
+        rows = _join(rows, Lookup(table, on, null_safe), how)
+    return rows.drop("_scatter", "_salt")
+
+
+def _keys_to_salt(rows: DataFrame, lookup: Lookup) -> list[int]:
+    return [] if fits_broadcast(lookup.table) else hot_key_hashes(rows, lookup.on)
+
+
+def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+    renamed = {name: f"_other_{name}" for name in lookup.on}
     matches = (
-        F.expr(f"`{name}` {'<=>' if name in null_safe else '='} `{other_name}`")
+        F.expr(f"`{name}` {'<=>' if name in lookup.null_safe else '='} `{other_name}`")
         for name, other_name in renamed.items()
     )
-    joined = rows.join(other.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
-    return joined.drop("_salt", *renamed.values())
+    other = lookup.table.withColumnsRenamed(renamed)
+    return rows.join(other, reduce(operator.and_, matches), how).drop(*renamed.values())

@@ -1,5 +1,7 @@
 """Turn staged records into facts: one per record, or a quarantined row that says why not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from starkeep.model import (
     SERVICE,
     Dimension,
 )
-from starkeep.operators.joins import spread_join
+from starkeep.operators.joins import Lookup, look_up
 from starkeep.operators.numbering import number_checkpointed, number_rows
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans.dimensions import next_key, relevant_to
@@ -35,33 +37,33 @@ def resolve_keys(records: DataFrame, read: TableReader) -> DataFrame:
     Locations and services are matched on all their attributes, and of several matches the highest
     key is taken, so a lookup never multiplies a record.
     """
-    lookups = (
-        (LOCATION, read(LOCATION.table), LOCATION.member_columns),
-        (CUSTOMER, read(CUSTOMER.table).where("iscurrent"), [CUSTOMER_ID]),
-        (SERVICE, read(SERVICE.table), SERVICE.member_columns),
-    )
-    resolved = records
-    for dimension, stored, on in lookups:
+
+    def keys_of(dimension: Dimension, stored: DataFrame, on: Sequence[str]) -> Lookup:
         members = relevant_to(records, stored, dimension)
         keys = members.groupBy(*on).agg(F.max(dimension.key).alias(dimension.key))
-        resolved = spread_join(
-            resolved, keys, on, "left", null_safe=dimension.attributes, keys_from=records
-        )
-    return resolved
+        return Lookup(keys, on, null_safe=dimension.attributes)
+
+    lookups = [
+        keys_of(LOCATION, read(LOCATION.table), LOCATION.member_columns),
+        keys_of(CUSTOMER, read(CUSTOMER.table).where("iscurrent"), [CUSTOMER_ID]),
+        keys_of(SERVICE, read(SERVICE.table), SERVICE.member_columns),
+    ]
+    return look_up(records, lookups)
 
 
 def with_attributes(
-    facts: DataFrame, read: TableReader, dimensions: tuple[Dimension, ...] = DIMENSIONS
+    facts: DataFrame, read: TableReader, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Add to each fact the columns of the dimension rows that its keys lead to, or nulls.
 
     A column that several dimensions have, such as the customer id, comes from the first.
     """
-    wide = facts
+    lookups, taken = [], set(facts.columns)
     for dimension in dimensions:
-        members = read(dimension.table).drop(*set(wide.columns) - {dimension.key})
-        wide = spread_join(wide, members, [dimension.key], "left", keys_from=facts)
-    return wide
+        members = read(dimension.table).drop(*(taken - {dimension.key}))
+        lookups.append(Lookup(members, [dimension.key]))
+        taken.update(SCHEMAS[dimension.table])
+    return look_up(facts, lookups)
 
 
 def split_by_keys(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, DataFrame]:

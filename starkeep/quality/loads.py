@@ -21,7 +21,7 @@ from starkeep.model import (
     TARGETS,
 )
 from starkeep.operators.groups import aggregate_copies, with_every_label
-from starkeep.operators.joins import spread_join
+from starkeep.operators.joins import Lookup, look_up, spread_join
 from starkeep.operators.scd2 import detect_changes
 from starkeep.operators.sequences import MAX, batch_ordering
 from starkeep.operators.stamps import stamped_after
@@ -78,19 +78,22 @@ def lookup_fanout(read: TableReader) -> DataFrame:
 
     The matches are counted and multiplied; the multiplied rows themselves are never made.
     """
-    lookups = {
-        "location_matches": (read(LOCATION.table), "zip_code"),
+    matches = {
         "customer_matches": (read(CUSTOMER.table).where("iscurrent"), CUSTOMER_ID),
+        "location_matches": (read(LOCATION.table), "zip_code"),
         "service_matches": (read(SERVICE.table), CUSTOMER_ID),
     }
+    lookups = [
+        Lookup(members.groupBy(key).agg(F.count("*").alias(name)), [key])
+        for name, (members, key) in matches.items()
+    ]
     pairs = read(STAGING).groupBy(CUSTOMER_ID, "zip_code").agg(F.count("*").alias("staged_rows"))
-    matched = pairs
-    for name, (members, key) in lookups.items():
-        matches = members.groupBy(key).agg(F.count("*").alias(name))
-        matched = spread_join(matched, matches, [key], "left", keys_from=pairs)
-    combinations = matched.fillna(0, list(lookups)).groupBy(*sorted(lookups))
-    return combinations.agg(*sums("staged_rows")).withColumn(
-        "fact_rows", F.expr(" * ".join(["staged_rows", *lookups]))
+    return (
+        look_up(pairs, lookups)
+        .fillna(0, list(matches))
+        .groupBy(*matches)
+        .agg(*sums("staged_rows"))
+        .withColumn("fact_rows", F.expr(" * ".join(["staged_rows", *matches])))
     )
 
 

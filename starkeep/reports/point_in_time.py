@@ -6,6 +6,7 @@ Validity is taken from the dates alone. Where damaged versions overlap, the high
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.functions.timestamps import month_of
 from starkeep.model import CUSTOMER, CUSTOMER_ID, STAMP
 from starkeep.operators.groups import greatest_per_group
 from starkeep.operators.joins import spread_join
@@ -25,7 +26,7 @@ def version_as_of(staged: DataFrame, versions: DataFrame) -> DataFrame:
     days = records.drop(STAMP).distinct()
     period = [CUSTOMER_ID, "effectivedate", "enddate"]
     periods = greatest_per_group(versions, period, [CUSTOMER.key])
-    valid = spread_join(periods, days, [CUSTOMER_ID], keys_from=versions).where(
+    valid = spread_join(periods, days, [CUSTOMER_ID]).where(
         "effectivedate <= day AND day < enddate"
     )
     in_force = greatest_per_group(valid, days.columns, [CUSTOMER.key]).select(
@@ -35,11 +36,19 @@ def version_as_of(staged: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def month_end_headcount(versions: DataFrame) -> DataFrame:
-    """Customers per household profile at the end of each month in which some version starts."""
+    """Customers per household profile at the end of each month in which some version starts.
+
+    Of a customer's versions that start and end in the same months only one can count. The rest,
+    which the calendar bounds, are brought together first, so no row per month end is shuffled.
+    """
+    months = {"first_month": month_of("effectivedate"), "end_month": month_of("enddate")}
+    dated = owned(versions, CUSTOMER).withColumns(months)
+    periods = greatest_per_group(dated, [CUSTOMER_ID, *months], [CUSTOMER.key])
+
     month_ends = versions.agg(F.collect_set(F.last_day("effectivedate"))).scalar()
     covered = F.expr("filter(month_ends, day -> effectivedate <= day AND day < enddate)")
     valid = (
-        owned(versions, CUSTOMER)
+        periods.repartition(CUSTOMER_ID)
         .withColumn("month_ends", month_ends)
         .select(CUSTOMER_ID, CUSTOMER.key, *_HOUSEHOLD, F.explode(covered).alias("month_end"))
     )

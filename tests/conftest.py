@@ -6,6 +6,7 @@ import pytest
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.settings import CLUSTER_LIKE
 from tests.support.tables import write_data_folder
 
 
@@ -40,9 +41,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Makes small data take the plans of large data: no broadcasts and no merged partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in CLUSTER_LIKE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")
