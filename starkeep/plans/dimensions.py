@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starkeep.model import STAMP, Dimension
 from starkeep.operators.groups import greatest_per_group, unseen
 from starkeep.operators.joins import fits_broadcast
-from starkeep.operators.numbering import number_rows
+from starkeep.operators.numbering import Numbered, number_checkpointed, number_rows
 from starkeep.operators.scd2 import (
     close_versions,
     detect_changes,
@@ -17,7 +17,8 @@ from starkeep.operators.scd2 import (
     valid_until,
 )
 from starkeep.plans.warehouse import Warehouse
-from starkeep.sources.scratch import temporarily_materialized
+from starkeep.session import run_concurrently
+from starkeep.sources.scratch import checkpoint, temporarily_materialized
 from starkeep.sources.table import Table
 
 
@@ -31,6 +32,13 @@ def next_key(table: Table, key: str) -> int:
     return 1 if greatest is None else greatest + 1
 
 
+def _with_new_keys(rows: DataFrame, table: Table, key: str) -> Numbered:
+    fixed, first = run_concurrently(
+        table.spark, lambda: checkpoint(rows), lambda: next_key(table, key)
+    )
+    return number_checkpointed(fixed, key, first)
+
+
 def relevant_to(records: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The stored rows that the records could match, and perhaps others.
 
@@ -53,7 +61,7 @@ def add_members(
     """Append the members that the dimension lacks under new keys, and return them."""
     table = warehouse.table(dimension.table)
     missing = unseen(_members(records, dimension), relevant_to(records, table.read(), dimension))
-    members, total = number_rows(missing, dimension.key, next_key(table, dimension.key))
+    members, total = _with_new_keys(missing, table, dimension.key)
     return table.append(members, mark) if total else table.read([])
 
 
@@ -79,9 +87,7 @@ def merge_versions(
     stored = table.read()
     compared = detect_changes(records, relevant_to(records, stored, dimension), dimension)
     changes = compared.where("change != 'unchanged'")
-    added, total = number_rows(
-        changes.select(*dimension.member_columns), dimension.key, next_key(table, dimension.key)
-    )
+    added, total = _with_new_keys(changes.select(*dimension.member_columns), table, dimension.key)
     if not total:
         return
     with temporarily_materialized(added.select(dimension.owner)) as replaced:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starkeep.operators.components import with_component
 from starkeep.operators.groups import greatest_per_group, unseen, upsert
-from starkeep.operators.joins import fits_broadcast, hot_key_hashes, spread_join
+from starkeep.operators.joins import Lookup, fits_broadcast, hot_key_hashes, look_up, spread_join
 from starkeep.operators.numbering import number_checkpointed, number_rows, rank_rows
 from starkeep.operators.radius import sum_within_radius
 from starkeep.operators.sequences import MAX, MIN, SUM, Ordering
@@ -60,6 +60,14 @@ def test_spread_join_scatters_exact_copies(spark, as_on_a_cluster):
     assert largest_partition(joined) < ROWS / 3
 
 
+def test_copies_stay_scattered_through_a_chain_of_lookups(spark, as_on_a_cluster):
+    copies = spark.range(ROWS, numPartitions=64).selectExpr("id DIV 1000000 AS key")
+    lookups = [Lookup(spark.range(3).selectExpr("id AS key", f"7 AS {n}"), ["key"]) for n in "abcd"]
+    joined = look_up(copies, lookups)
+    assert joined.collect() == [(0, 7, 7, 7, 7)] * ROWS
+    assert largest_partition(joined) < ROWS / 3
+
+
 def test_only_crowded_keys_are_hot(skewed):
     assert len(hot_key_hashes(skewed, ["key"])) == 2
     assert hot_key_hashes(skewed, ["id"]) == []
