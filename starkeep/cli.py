@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from starkeep.ingest.crawl import admit_files
 from starkeep.maintenance import repairs
 from starkeep.maintenance.replay import replay_quarantine
-from starkeep.model import CONTROL, TARGETS
+from starkeep.model import SCHEMAS
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans import runs
 from starkeep.plans.staging import stage_landing
@@ -81,7 +81,7 @@ def full_build(options: Options) -> None:
 
 def adopt(options: Options) -> None:
     """Start a warehouse from existing tables, without copying or changing their files."""
-    _warehouse(options).adopt(options.data_dir, CONTROL, *TARGETS)
+    _warehouse(options).adopt(options.data_dir, *SCHEMAS)
 
 
 def repair(options: Options) -> None:

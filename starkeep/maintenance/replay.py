@@ -1,5 +1,7 @@
 """Give quarantined records another try at becoming facts."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from starkeep.model import FACT, FACT_KEY, FACT_QUARANTINE, LOCATION, SERVICE
@@ -31,8 +33,10 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     numbered = number_checkpointed(accepted, FACT_KEY, next_key(facts, FACT_KEY))
     if not numbered.total:
         return facts.read([])
-    _remainder(quarantine).replace(rejected)
-    added = facts.append(numbered.rows, f"{_mark_prefix(quarantine)}{len(loads)}")
+    # The mark ends in the number of the quarantine's loads that the replay covers.
+    mark = f"replay-{uuid4().hex[:12]}-{len(loads)}"
+    _remainder(quarantine).replace(rejected, mark)
+    added = facts.append(numbered.rows, mark)
     _release_replayed(warehouse)
     return added
 
@@ -41,16 +45,11 @@ def _remainder(quarantine: Table) -> Table:
     return Table(quarantine.spark, f"{quarantine.folder.path}_remainder", quarantine.schema)
 
 
-def _mark_prefix(quarantine: Table) -> str:
-    """Replayed facts are marked with the quarantine's version and how many loads they cover."""
-    return f"replay-{quarantine.current_version().name}-"
-
-
 def _release_replayed(warehouse: Warehouse) -> None:
-    """If facts were made from the quarantine as it stands, take their records out of it."""
+    """If the last replay published its facts, take their records out of the quarantine, once."""
     quarantine = warehouse.table(FACT_QUARANTINE)
-    prefix = _mark_prefix(quarantine)
-    for mark in warehouse.table(FACT).marks():
-        if mark.startswith(prefix):
-            later = quarantine.read(quarantine.loads()[int(mark.removeprefix(prefix)) :])
-            quarantine.rewrite(_remainder(quarantine).read().unionByName(later))
+    remainder = _remainder(quarantine)
+    for mark in remainder.marks():
+        if mark in warehouse.table(FACT).marks() and mark not in quarantine.marks():
+            later = quarantine.read(quarantine.loads()[int(mark.rpartition("-")[2]) :])
+            quarantine.rewrite(remainder.read().unionByName(later), mark)

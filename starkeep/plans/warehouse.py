@@ -61,6 +61,8 @@ class Warehouse:
 
         The copies share the original files, so this takes no time, and no later load touches them.
         """
+        if filled := [name for name in names if self.table(name).loads()]:
+            raise FileExistsError(f"{self.root} already holds {', '.join(filled)}.")
         for name in names:
             if paths := table_paths(self.spark, data_dir, name):
                 self.table(name).clone(paths)

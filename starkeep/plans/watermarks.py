@@ -7,6 +7,7 @@ table and updating the control table.
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from hashlib import sha256
 from threading import RLock
 
 from pyspark.sql import DataFrame
@@ -43,9 +44,28 @@ def loaded_through(table: Table) -> datetime | None:
     return max(filter(None, map(marked_stamp, table.marks())), default=None)
 
 
+def _load_end(table: Table, load: str) -> datetime:
+    """A time after which no row of the load is stamped.
+
+    A load without a mark, such as an adopted table, is scanned for it once. The answer is kept as
+    the name of an empty folder, which a failure cannot leave half written.
+    """
+    if end := marked_stamp(mark_of(load)):
+        return end
+    known = table.folder / "_load_ends" / sha256(load.encode()).hexdigest()
+    if not known.names():
+        (known / through_mark(greatest_stamp(table.read([load])) or BEGINNING)).create()
+    return marked_stamp(known.names()[0])
+
+
+def table_end(table: Table) -> datetime:
+    """How far the stamps of the table's rows reach."""
+    return max((_load_end(table, load) for load in table.loads()), default=BEGINNING)
+
+
 def loads_reaching(table: Table, moment: datetime) -> list[str]:
-    """The loads that can hold rows stamped at or after `moment`, as far as their marks tell."""
-    return [load for load in table.loads() if (marked_stamp(mark_of(load)) or moment) >= moment]
+    """The loads that can hold rows stamped at or after `moment`."""
+    return [load for load in table.loads() if _load_end(table, load) >= moment]
 
 
 def read_after(table: Table, watermark: datetime) -> DataFrame:
@@ -54,14 +74,6 @@ def read_after(table: Table, watermark: datetime) -> DataFrame:
     return stamped_after(table.read(loads), watermark)
 
 
-def end_after(table: Table, watermark: datetime) -> datetime | None:
-    """How far the table's stamps reach, if past `watermark`. Only unmarked loads are scanned."""
-    ends = {load: marked_stamp(mark_of(load)) for load in table.loads()}
-    unmarked = [load for load, end in ends.items() if end is None]
-    scanned = greatest_stamp(stamped_after(table.read(unmarked), watermark)) if unmarked else None
-    return max((end for end in (scanned, *ends.values()) if end and end > watermark), default=None)
-
-
 def latest_entries(control: DataFrame) -> DataFrame:
     """One control row per name. The key is not enforced, so the greatest stamp counts."""
     return control.groupBy("table_name").agg(

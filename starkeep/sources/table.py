@@ -135,11 +135,11 @@ class Table:
         with self.draft(rows) as draft:
             return draft.replace(mark)
 
-    def rewrite(self, rows: DataFrame) -> DataFrame:
+    def rewrite(self, rows: DataFrame, mark: str | None = None) -> DataFrame:
         """Replace the content with a corrected form of itself, which covers the same input."""
         with self.draft(rows) as draft:
             draft.folder.write_note(_MARKS_NOTE, "\n".join(self.marks()))
-            return draft.replace()
+            return draft.replace(mark)
 
 
 @dataclass(frozen=True)

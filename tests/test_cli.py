@@ -48,7 +48,12 @@ def test_files_from_another_system_are_loaded_once(run, warehouse, tmp_path):
 
 def test_an_adopted_warehouse_is_repaired_and_brought_in_line(spark, run, warehouse, awkward):
     run("adopt", warehouse.root, awkward)
+    assert QUERIES["load_backlog"](spark, warehouse.root).count() == 5
+    with pytest.raises(FileExistsError):
+        run("adopt", warehouse.root, awkward)
+
     run("repair", warehouse.root)
+    run("replay", warehouse.root)
     assert QUERIES["scd2_integrity_check"](spark, warehouse.root).isEmpty()
 
     staged = warehouse.read(STAGING).count()

@@ -101,7 +101,7 @@ def test_a_stopped_replay_is_finished_even_after_other_jobs_have_run(spark, ware
         runs.load_customers(warehouse, date(2025, 1, 1))
         runs.load_facts(warehouse)
 
-    def fail(table, rows):
+    def fail(table, rows, mark):
         raise Interruption
 
     load_without_locations(record("A", "2024-01-01"), record(None, "2024-01-01"))

@@ -5,13 +5,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starkeep.model import STAGING
-from starkeep.plans.watermarks import loaded_through, read_after, through_mark
+from starkeep.plans.watermarks import loaded_through, read_after, table_end, through_mark
 from starkeep.sources.catalog import register_table
 from starkeep.sources.datasets import read_table
 from starkeep.sources.scratch import scratch_path
 from starkeep.sources.table import Table
 from tests.support.compare import values_of
-from tests.support.tables import frame, record
+from tests.support.tables import frame, record, write_data_folder
 
 
 @pytest.fixture
@@ -104,6 +104,17 @@ def test_reading_after_a_watermark_opens_only_newer_loads(spark, warehouse):
     assert loaded_through(staging) == datetime(2024, 1, 2)
 
 
+def test_an_adopted_table_is_no_longer_opened_once_the_watermark_is_past_it(warehouse, tmp_path):
+    export = write_data_folder(tmp_path / "export", churn_staging=[record("A", "2024-01-02")])
+    warehouse.adopt(export, STAGING)
+    staging = warehouse.table(STAGING)
+    assert read_after(staging, datetime(2024, 1, 1)).count() == 1
+
+    (tmp_path / "export" / f"{STAGING}.parquet").write_text("made unreadable for the test")
+    assert table_end(staging) == datetime(2024, 1, 2)
+    assert read_after(staging, datetime(2024, 1, 2)).isEmpty()
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_report(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), STAGING)
