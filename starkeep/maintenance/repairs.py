@@ -61,22 +61,26 @@ def _repoint(facts: DataFrame, merges: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _survivors(members: DataFrame, dimension: Dimension, name: str) -> DataFrame:
-    return members.groupBy(*dimension.member_columns).agg(F.max(dimension.key).alias(name))
+def _distinct_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each member with its `survivor`, the highest of its keys, and its number of `copies`."""
+    return stored.groupBy(*dimension.member_columns).agg(
+        F.max(dimension.key).alias("survivor"), F.count("*").alias("copies")
+    )
 
 
 def _surplus_keys(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """The keys of repeated members, each with the `survivor` that replaces it."""
-    members, columns = warehouse.read(dimension.table), dimension.member_columns
-    survivors = _survivors(members, dimension, "survivor")
-    matched = spread_join(members, survivors, columns, null_safe=columns)
+    stored, columns = warehouse.read(dimension.table), dimension.member_columns
+    repeated = _distinct_members(stored, dimension).where("copies > 1")
+    matched = spread_join(stored, repeated, columns, null_safe=columns)
     surplus = matched.where(F.col(dimension.key) != F.col("survivor"))
     return materialize(surplus.select(dimension.key, "survivor"))
 
 
 def _keep_survivors(warehouse: Warehouse, dimension: Dimension) -> None:
     table = warehouse.table(dimension.table)
-    table.rewrite(_survivors(table.read(), dimension, dimension.key))
+    members = _distinct_members(table.read(), dimension)
+    table.rewrite(members.withColumnRenamed("survivor", dimension.key))
 
 
 def merge_repeated_members(warehouse: Warehouse) -> DataFrame:

@@ -15,19 +15,18 @@ _COORDINATES = ["latitude", "longitude"]
 
 def id_variants(staged: DataFrame) -> DataFrame:
     """The spellings of ids that differ only in case or outer spaces, and the commonest of each."""
-    spellings = (
-        staged.where(F.isnotnull(CUSTOMER_ID))
-        .groupBy(CUSTOMER_ID)
-        .agg(F.count("*").alias("row_count"))
-        .select(CUSTOMER_ID, ascii_upper(F.trim(CUSTOMER_ID)).alias("normal_id"), "row_count")
-    )
+    ids = staged.select(CUSTOMER_ID, ascii_upper(F.trim(CUSTOMER_ID)).alias("normal_id"))
+    row_count = F.count("*").alias("row_count")
     commonest = F.min_by(CUSTOMER_ID, F.struct(-F.col("row_count"), CUSTOMER_ID))
-    split = (
-        spellings.groupBy("normal_id")
+    split = materialize(
+        ids.groupBy(*ids.columns)
+        .agg(row_count)
+        .groupBy("normal_id")
         .agg(F.count("*").alias("spellings"), commonest.alias("preferred_id"))
         .where("spellings > 1")
     )
-    return spread_join(spellings, split.drop("spellings"), ["normal_id"])
+    spellings = spread_join(ids, split, ["normal_id"]).groupBy(*ids.columns, "preferred_id")
+    return spellings.agg(row_count).select(*ids.columns, "row_count", "preferred_id")
 
 
 def zip_conflicts(staged: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from starkeep.model import (
     STAMP,
     TARGETS,
 )
-from starkeep.operators.groups import aggregate_copies, with_every_label
+from starkeep.operators.groups import aggregate_copies, union_all, with_every_label
 from starkeep.operators.joins import Lookup, look_up, spread_join
 from starkeep.operators.scd2 import detect_changes
 from starkeep.operators.sequences import MAX, batch_ordering
@@ -78,21 +78,24 @@ def lookup_fanout(read: TableReader) -> DataFrame:
 
     The matches are counted and multiplied; the multiplied rows themselves are never made.
     """
-    matches = {
-        "customer_matches": (read(CUSTOMER.table).where("iscurrent"), CUSTOMER_ID),
-        "location_matches": (read(LOCATION.table), "zip_code"),
-        "service_matches": (read(SERVICE.table), CUSTOMER_ID),
-    }
-    lookups = [
-        Lookup(members.groupBy(key).agg(F.count("*").alias(name)), [key])
-        for name, (members, key) in matches.items()
-    ]
-    pairs = read(STAGING).groupBy(CUSTOMER_ID, "zip_code").agg(F.count("*").alias("staged_rows"))
+    current = read(CUSTOMER.table).where("iscurrent").select(CUSTOMER_ID, CUSTOMER.key)
+    per_customer = (
+        union_all([current, read(SERVICE.table).select(CUSTOMER_ID, SERVICE.key)])
+        .groupBy(CUSTOMER_ID)
+        .agg(
+            F.count(CUSTOMER.key).alias("customer_matches"),
+            F.count(SERVICE.key).alias("service_matches"),
+        )
+    )
+    per_zip = read(LOCATION.table).groupBy("zip_code").agg(F.count("*").alias("location_matches"))
+
+    matches = ["customer_matches", "location_matches", "service_matches"]
+    staged = read(STAGING).select(CUSTOMER_ID, "zip_code")
     return (
-        look_up(pairs, lookups)
-        .fillna(0, list(matches))
+        look_up(staged, [Lookup(per_zip, ["zip_code"]), Lookup(per_customer, [CUSTOMER_ID])])
+        .fillna(0, matches)
         .groupBy(*matches)
-        .agg(*sums("staged_rows"))
+        .agg(F.count("*").alias("staged_rows"))
         .withColumn("fact_rows", F.expr(" * ".join(["staged_rows", *matches])))
     )
 
@@ -109,10 +112,13 @@ def late_rows(landed: DataFrame) -> DataFrame:
         F.col(STAMP) <= F.col("watermark")
     )
     moment = [CUSTOMER_ID, STAMP]
-    first_seen = stamped.groupBy(*moment).agg(F.min("batch_id").alias("first_batch_id"))
-    return spread_join(late, first_seen, moment, null_safe=[CUSTOMER_ID]).select(
-        *late.columns, (F.col("first_batch_id") < F.col("batch_id")).alias("resent")
+    in_several_batches = materialize(
+        stamped.groupBy(*moment)
+        .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
+        .where("first_batch < last_batch")
     )
+    compared = spread_join(late, in_several_batches, moment, "left", null_safe=[CUSTOMER_ID])
+    return compared.selectExpr(*late.columns, "(first_batch < batch_id) IS TRUE AS resent")
 
 
 def reconcile(source: DataFrame, staged: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starkeep.operators.groups import top_per_group
 from starkeep.operators.joins import spread_join
-from starkeep.session import shuffle_partitions
 from starkeep.sources.folders import Folder
 from starkeep.sources.scratch import materialize
 
@@ -61,7 +60,7 @@ def parse_csv_texts(files: DataFrame) -> DataFrame:
     chunks = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_CHUNK))
     return (
         headed.select("file_path", "header", F.posexplode(chunks).alias("number", "chunk"))
-        .repartition(shuffle_partitions(files.sparkSession), "file_path", "number")
+        .repartition("file_path", "number")
         .select("file_path", "header", F.explode(F.transform("chunk", _fields)).alias("fields"))
     )
 
