@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from starkeep.ingest.crawl import admit_files
 from starkeep.maintenance import repairs
+from starkeep.maintenance.missed_rows import load_missed_facts, recover_missed_rows
 from starkeep.maintenance.replay import replay_quarantine
 from starkeep.model import SCHEMAS
 from starkeep.operators.stamps import stamped_after
@@ -21,6 +22,7 @@ from starkeep.queries import QUERIES
 from starkeep.session import build_session
 from starkeep.sources.csv_files import read_csv_folder
 from starkeep.sources.jdbc import DatabaseTable
+from starkeep.sources.landing import empty_text_as_null
 from starkeep.sources.table import replace_table
 
 Options = argparse.Namespace
@@ -100,9 +102,10 @@ def replay(options: Options) -> None:
 
 
 def resync(options: Options) -> None:
-    """Compare with the whole source: stage missed records and close deleted customers."""
+    """Compare with the whole source: load missed records and close deleted customers."""
     warehouse, source = _warehouse(options), _source(options)(None)
-    repairs.recover_missed_rows(warehouse, source)
+    recover_missed_rows(warehouse, empty_text_as_null(source))
+    load_missed_facts(warehouse)
     repairs.close_deleted_customers(warehouse, source, options.run_time.date())
     warehouse.register()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.maintenance import repairs
 from starkeep.maintenance.derived import ChurnSummary, CustomerSnapshot
+from starkeep.maintenance.missed_rows import load_missed_facts, recover_missed_rows
 from starkeep.maintenance.replay import replay_quarantine
 from starkeep.model import (
     CONTROL,
@@ -31,7 +32,15 @@ from starkeep.sources.scratch import scratch_path
 def missed_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source records that the watermark had passed unstaged, as appended to staging."""
     warehouse = scratch_copy(spark, data_dir, CONTROL, STAGING)
-    return repairs.recover_missed_rows(warehouse, read_table(spark, data_dir, SOURCE))
+    return recover_missed_rows(warehouse, read_table(spark, data_dir, SOURCE))
+
+
+def late_fact_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of missed records that are too old for the daily fact load to pick up."""
+    warehouse = scratch_copy(spark, data_dir, CONTROL, *TARGETS)
+    recover_missed_rows(warehouse, read_table(spark, data_dir, SOURCE))
+    added = with_attributes(load_missed_facts(warehouse), warehouse.read)
+    return added.select(FACT_KEY, *FACT_INPUTS)
 
 
 def source_delete_sync(

@@ -1,4 +1,4 @@
-"""Repair what incremental loading misses, or what a faulty loader left behind.
+"""Repair the dimensions: deleted customers, repeated members and damaged history.
 
 Where a repair merges dimension rows, the facts are repointed first. They are valid against the old
 and the new dimension alike, so a repair that stops halfway can be run again.
@@ -10,30 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.measures import sums
-from starkeep.model import CUSTOMER, CUSTOMER_ID, FACT, LOCATION, SERVICE, STAGING, Dimension
+from starkeep.model import CUSTOMER, CUSTOMER_ID, FACT, LOCATION, SERVICE, Dimension
 from starkeep.operators.groups import unseen
 from starkeep.operators.joins import Lookup, look_up, spread_join
 from starkeep.operators.scd2 import close_versions, owned, valid_until, version_ordering
 from starkeep.operators.sequences import MAX
-from starkeep.operators.stamps import stamped_until
-from starkeep.plans.staging import as_staged
 from starkeep.plans.warehouse import Warehouse
-from starkeep.plans.watermarks import through_mark
 from starkeep.session import run_concurrently
 from starkeep.sources.scratch import materialize
 
 
-def recover_missed_rows(warehouse: Warehouse, source: DataFrame) -> DataFrame:
-    """Append to staging the source records behind its watermark that it lacks, and return them.
-
-    These arrived late or were edited without a new stamp. The watermark stays where it is.
-    """
-    table, watermark = warehouse.table(STAGING), warehouse.watermark(STAGING)
-    passed = stamped_until(as_staged(source), watermark)
-    with table.draft(unseen(passed, stamped_until(table.read(), watermark))) as draft:
-        return table.read([]) if draft.read().isEmpty() else draft.append(through_mark(watermark))
-
-
 def close_deleted_customers(warehouse: Warehouse, source: DataFrame, run_date: date) -> DataFrame:
     """Close the current versions of customers gone from the source, and return them as closed."""
     table = warehouse.table(CUSTOMER.table)

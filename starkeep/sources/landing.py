@@ -36,6 +36,11 @@ CSV_READ_OPTIONS: Mapping[str, str] = {
 _MANIFEST = "_manifest.json"
 
 
+def empty_text_as_null(rows: DataFrame) -> DataFrame:
+    """Source rows as landing would leave them, to compare them with rows that were landed."""
+    return rows.replace("", None)
+
+
 @dataclass(frozen=True)
 class Batch:
     """A landed batch, as the manifest beside its files describes it."""

@@ -54,6 +54,10 @@ def _last_number(folder: Folder, pattern: re.Pattern) -> int:
     return max((number for number, _ in _numbered(folder, pattern)), default=0)
 
 
+def _load_paths(version: Folder) -> list[str]:
+    return [f"{version.path}/{name}" for _, name in _numbered(version, _LOAD)]
+
+
 def _note_lines(version: Folder, note: str) -> list[str]:
     return version.read_note(note).splitlines() if (version / note).exists() else []
 
@@ -93,11 +97,14 @@ class Table:
         """The paths outside this table's folder that its current version includes."""
         return _note_lines(self.current_version(), _CLONE_NOTE)
 
+    def own_loads(self) -> list[str]:
+        """The load folders of the current version, oldest first."""
+        return _load_paths(self.current_version())
+
     def loads(self) -> list[str]:
-        """The paths that hold the table's rows, oldest first."""
+        """All paths that hold the table's rows, oldest first."""
         version = self.current_version()
-        own = [f"{version.path}/{name}" for _, name in _numbered(version, _LOAD)]
-        return _note_lines(version, _CLONE_NOTE) + own
+        return _note_lines(version, _CLONE_NOTE) + _load_paths(version)
 
     def marks(self) -> list[str]:
         """The marks of the loads that the table's rows came from, oldest first."""

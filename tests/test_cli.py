@@ -5,7 +5,7 @@ from starkeep.model import FACT, SOURCE, STAGING
 from starkeep.queries import QUERIES
 from starkeep.sources.trial_database import trial_table
 from tests.support.compare import values_of
-from tests.support.tables import as_source, frame, record
+from tests.support.tables import as_source, frame, record, write_data_folder
 
 
 @pytest.fixture
@@ -61,6 +61,17 @@ def test_an_adopted_warehouse_is_repaired_and_brought_in_line(spark, run, wareho
     assert warehouse.read(STAGING).count() > staged
 
 
+def test_a_resync_loads_late_rows_but_not_those_whose_empty_text_became_null(
+    run, warehouse, tmp_path
+):
+    loaded = as_source(record("A", "2024-07-02", city=""))
+    late = as_source(record("A", "2024-07-01"))
+    for command, rows in (("refresh", [loaded]), ("resync", [loaded, late])):
+        export = write_data_folder(tmp_path / command, churn_source=rows)
+        run(command, warehouse.root, "--source", f"{export}/{SOURCE}.parquet")
+    assert warehouse.read(STAGING).count() == warehouse.read(FACT).count() == 2
+
+
 def test_every_query_is_listed_with_its_purpose(run, capsys):
     run("list-queries")
     lines = capsys.readouterr().out.splitlines()

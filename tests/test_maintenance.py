@@ -6,6 +6,7 @@ import pytest
 
 from starkeep.maintenance import repairs
 from starkeep.maintenance.derived import ChurnSummary, CustomerSnapshot
+from starkeep.maintenance.missed_rows import load_missed_facts, recover_missed_rows
 from starkeep.maintenance.replay import replay_quarantine
 from starkeep.model import (
     CONTROL,
@@ -28,7 +29,7 @@ from starkeep.quality.keys import damaged_histories
 from starkeep.sources.datasets import read_table
 from starkeep.sources.table import Table
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.tables import frame, record
+from tests.support.tables import as_source, frame, record
 
 
 @pytest.fixture
@@ -74,14 +75,28 @@ def test_repaired_history_is_sound_and_leaves_every_fact_its_meaning(damaged):
 
 def test_missed_rows_are_recovered_once_and_the_watermark_stays(damaged, source):
     staged, watermark = damaged.read(STAGING).count(), damaged.watermark(STAGING)
-    recovered = repairs.recover_missed_rows(damaged, source).count()
+    recovered = recover_missed_rows(damaged, source).count()
 
     assert recovered > 0
-    assert repairs.recover_missed_rows(damaged, source).isEmpty()
+    assert recover_missed_rows(damaged, source).isEmpty()
     assert damaged.read(STAGING).count() == staged + recovered
     assert reopen(damaged).watermark(STAGING) == watermark
 
 
+def test_a_missed_record_gets_one_fact_on_either_side_of_the_fact_watermark(spark, warehouse):
+    records = [record("A", f"2024-01-0{day}", city=f"City {day}") for day in (1, 2, 3, 4)]
+    append_records(warehouse, frame(spark, STAGING, [records[1]]))
+    runs.load_star(warehouse, date(2024, 1, 3))
+    append_records(warehouse, frame(spark, STAGING, [records[3]]))
+
+    recover_missed_rows(warehouse, frame(spark, SOURCE, map(as_source, records)))
+    assert runs.load_star(warehouse, date(2024, 1, 5)).count() == 2
+    assert load_missed_facts(warehouse).count() == 1
+    assert load_missed_facts(warehouse).isEmpty()
+    facts = with_attributes(warehouse.read(FACT), warehouse.read)
+    assert values_of(facts, "city") == [row["city"] for row in records]
+
+
 def test_deleted_customers_are_closed_once_and_no_other_row_changes(damaged, source):
     versions = damaged.table(CUSTOMER.table)
     before = {row[CUSTOMER.key]: row for row in rows_of(versions.read())}
