@@ -13,7 +13,7 @@ from starkeep.ingest.crawl import admit_files
 from starkeep.maintenance import repairs
 from starkeep.maintenance.missed_rows import load_missed_facts, recover_missed_rows
 from starkeep.maintenance.replay import replay_quarantine
-from starkeep.model import SCHEMAS
+from starkeep.model import SCHEMAS, TARGETS
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans import runs
 from starkeep.plans.staging import stage_landing
@@ -101,6 +101,14 @@ def replay(options: Options) -> None:
     warehouse.register()
 
 
+def compact(options: Options) -> None:
+    """Rewrite a table that many small loads have built up into few files."""
+    warehouse = _warehouse(options)
+    table = warehouse.table(options.table)
+    table.rewrite(table.read())
+    warehouse.register()
+
+
 def resync(options: Options) -> None:
     """Compare with the whole source: load missed records and close deleted customers."""
     warehouse, source = _warehouse(options), _source(options)(None)
@@ -179,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(adopt, _warehouse_options).add_argument("data_dir", help="folder with the tables")
     for run in (repair, replay):
         add(run, _warehouse_options)
+    add(compact, _warehouse_options).add_argument("table", choices=TARGETS)
     add(sql, _warehouse_options, _result_options).add_argument("statement")
     named = add(query, _result_options)
     named.add_argument("name", choices=QUERIES, metavar="name", help="see list-queries")

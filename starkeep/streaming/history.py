@@ -15,6 +15,8 @@ from starkeep.streaming.streams import start
 
 _MOMENT = {CUSTOMER_ID: "string", "valid_from": "timestamp_ntz"}
 _ATTRIBUTES = staged_types(CUSTOMER.attributes)
+_OBSERVATION = {**_MOMENT, **_ATTRIBUTES}
+_VERSION = {**_MOMENT, "valid_to": "timestamp_ntz", **_ATTRIBUTES, "iscurrent": "boolean"}
 
 
 class CustomerHistory:
@@ -22,17 +24,17 @@ class CustomerHistory:
 
     The versions alone are not enough to correct history: a late change splits a version, and the
     next observation, which had seemed to say nothing new, then opens another.
+
+    A batch does not rewrite the history. It appends the versions that it adds, changes or withdraws
+    as the next `revision`, and once `max_revisions` have gathered they are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_revisions: int = 50):
         self.path = path
-        self.observations = Table(
-            spark, f"{path}/observations", {**_MOMENT, **_ATTRIBUTES, "day": "date"}
-        )
+        self.max_revisions = max_revisions
+        self.observations = Table(spark, f"{path}/observations", {**_OBSERVATION, "day": "date"})
         self.versions = Table(
-            spark,
-            f"{path}/versions",
-            {**_MOMENT, "valid_to": "timestamp_ntz", **_ATTRIBUTES, "iscurrent": "boolean"},
+            spark, f"{path}/versions", {**_VERSION, "revision": "int", "stands": "boolean"}
         )
 
     def follow(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -49,32 +51,39 @@ class CustomerHistory:
         if mark not in self.observations.marks():
             dated = _one_per_moment(observed).withColumn("day", F.to_date("valid_from"))
             self.observations.append(dated, mark)
-        if mark in self.versions.marks():
-            return
-        arrived = self.observations.read(self.observations.loads()[-1:])
-        if not self.versions.loads():
-            self.versions.replace(_versions(arrived), mark)
+        if mark not in self.versions.marks():
+            self._revise(self.observations.read(self.observations.loads()[-1:]), mark)
+        if len(self.versions.loads()) >= self.max_revisions:
+            self.versions.rewrite(_as_revision(self.read(), 0))
+
+    def read(self) -> DataFrame:
+        """One row per version, as corrected so far."""
+        loads = self.versions.loads()
+        stored = self.versions.read(loads)
+        return (_standing(stored) if len(loads) > 1 else stored).select(*_VERSION)
+
+    def _revise(self, arrived: DataFrame, mark: str) -> None:
+        number = len(self.versions.loads())
+        if number == 0:
+            self.versions.append(_as_revision(_versions(arrived), number), mark)
             return
         earliest = arrived.groupBy(CUSTOMER_ID).agg(F.min("valid_from").alias("since"))
         with temporarily_materialized(earliest) as touched:
-            self.versions.replace(self._revised(touched), mark)
+            self.versions.append(self._corrections(touched, number), mark)
 
-    def read(self) -> DataFrame:
-        return self.versions.read()
-
-    def _revised(self, touched: DataFrame) -> DataFrame:
-        """The history, worked out again only `since` each touched customer's first new change."""
-        stored = spread_join(self.versions.read(), touched, [CUSTOMER_ID], "left")
-        settled = stored.where("since IS NULL OR valid_to < since").drop("since")
+    def _corrections(self, touched: DataFrame, number: int) -> DataFrame:
+        """Work the history out again, only `since` each touched customer's first new change."""
+        stored = _standing(spread_join(self.versions.read(), touched, [CUSTOMER_ID]))
         in_force = stored.where("valid_from < since AND (iscurrent OR valid_to >= since)")
+        withdrawn = _as_revision(stored.where("valid_from >= since"), number, stands=False)
 
         # Parquet statistics on the day let the scan skip the older part of the log.
         first_day = touched.agg(F.to_date(F.min("since"))).scalar()
         recent = self.observations.read().where(F.col("day") >= first_day)
         affected = spread_join(recent, touched, [CUSTOMER_ID]).where("valid_from >= since")
-        columns = [*_MOMENT, *_ATTRIBUTES]
-        observed = in_force.select(*columns).union(_one_per_moment(affected).select(*columns))
-        return settled.unionByName(_versions(observed))
+        observed = _one_per_moment(affected).select(*_OBSERVATION)
+        revised = _versions(in_force.select(*_OBSERVATION).union(observed))
+        return withdrawn.union(_as_revision(revised, number))
 
 
 def _one_per_moment(observed: DataFrame) -> DataFrame:
@@ -89,3 +98,12 @@ def _versions(observed: DataFrame) -> DataFrame:
     return timeline.with_next(starts, ["valid_from"]).selectExpr(
         *_MOMENT, "next.valid_from AS valid_to", *_ATTRIBUTES, "next IS NULL AS iscurrent"
     )
+
+
+def _as_revision(versions: DataFrame, number: int, stands: bool = True) -> DataFrame:
+    return versions.selectExpr(*_VERSION, f"{number} AS revision", f"{stands} AS stands")
+
+
+def _standing(revisions: DataFrame) -> DataFrame:
+    """Each version as last revised. One that a revision both withdraws and restates stands."""
+    return greatest_per_group(revisions, list(_MOMENT), ["revision", "stands"]).where("stands")

@@ -42,6 +42,7 @@ def test_files_from_another_system_are_loaded_once(run, warehouse, tmp_path):
     (batch / "a.csv").write_text("Record_Modified,Zip Code,CustomerID\n2024-07-01 10:00:00,7.0,A\n")
     for _ in range(2):
         run("load-files", warehouse.root, "--files", tmp_path / "drop")
+        run("compact", warehouse.root, STAGING)
     assert values_of(warehouse.read(STAGING), "customerid", "zip_code") == [("A", 7)]
     assert warehouse.read(FACT).count() == 1
 
