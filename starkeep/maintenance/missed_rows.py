@@ -26,8 +26,7 @@ def recover_missed_rows(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     table, watermark = warehouse.table(STAGING), warehouse.watermark(STAGING)
     mark = f"recovered-{uuid4().hex[:12]}{_FACTS}{through_mark(warehouse.watermark(FACT))}"
     passed = stamped_until(as_staged(source), watermark)
-    with table.draft(unseen(passed, stamped_until(table.read(), watermark))) as draft:
-        return table.read([]) if draft.read().isEmpty() else draft.append(mark)
+    return table.append_if_any(unseen(passed, stamped_until(table.read(), watermark)), mark)
 
 
 def load_missed_facts(warehouse: Warehouse) -> DataFrame:

@@ -34,6 +34,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match one of `keys`: only those, if a broadcast can tell them apart.
+
+    This is for a small batch that meets a large table. The table is then only scanned, and what
+    later steps shuffle is in proportion to the batch.
+    """
+    if fits_broadcast(rows):
+        return rows
+    keys = keys.distinct()
+    return rows.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def row_salt(rows: DataFrame) -> Column:
     """A number that scatters rows and, unlike a random one, is the same when a task is rerun.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkeep.model import STAMP, Dimension
 from starkeep.operators.groups import greatest_per_group, unseen
-from starkeep.operators.joins import fits_broadcast
+from starkeep.operators.joins import narrowed_to
 from starkeep.operators.numbering import Numbered, number_checkpointed, number_rows
 from starkeep.operators.scd2 import (
     close_versions,
@@ -40,15 +40,8 @@ def _with_new_keys(rows: DataFrame, table: Table, key: str) -> Numbered:
 
 
 def relevant_to(records: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The stored rows that the records could match, and perhaps others.
-
-    Where a small batch meets a large dimension, the batch's owners are broadcast to filter it.
-    The dimension is then only scanned, and what is shuffled is in proportion to the batch.
-    """
-    if dimension.owner is None or fits_broadcast(stored):
-        return stored
-    owners = records.select(dimension.owner).distinct()
-    return stored.join(owners, dimension.owner, "left_semi") if fits_broadcast(owners) else stored
+    """The stored rows that the records could match, and perhaps others."""
+    return narrowed_to(stored, records.select(dimension.owner)) if dimension.owner else stored
 
 
 def _members(records: DataFrame, dimension: Dimension) -> DataFrame:

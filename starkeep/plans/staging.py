@@ -88,9 +88,7 @@ def quarantine_landing(warehouse: Warehouse, landed: DataFrame) -> None:
     if table.loads():
         batches = unseen(landed.select("batch_id"), table.read())
         landed = spread_join(landed, materialize(batches), ["batch_id"], null_safe=["batch_id"])
-    with table.draft(rejected_rows(landed)) as draft:
-        if not draft.read().isEmpty():
-            draft.append()
+    table.append_if_any(rejected_rows(landed))
 
 
 def stage_landing(warehouse: Warehouse, landed: DataFrame) -> DataFrame:

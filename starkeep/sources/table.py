@@ -33,7 +33,7 @@ def read_parquet(spark: SparkSession, schema: Schema, paths: Sequence[str]) -> D
     return spark.read.schema(ddl(schema)).parquet(*paths)
 
 
-def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+def _conformed(rows: DataFrame, schema: Schema) -> DataFrame:
     """The schema's columns, in its order and with its types."""
     casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items())
     return rows.selectExpr(*casts)
@@ -127,7 +127,7 @@ class Table:
         """Write rows out of sight, so that they can be inspected before they are published."""
         with self.folder.temporary_child() as folder:
             draft = Draft(self, folder)
-            conformed(rows, self.schema).write.parquet(
+            _conformed(rows, self.schema).write.parquet(
                 draft.files.path, partitionBy=self.partition_by, compression=self.compression
             )
             yield draft
@@ -137,6 +137,11 @@ class Table:
         with self.draft(rows) as draft:
             return draft.append(mark)
 
+    def append_if_any(self, rows: DataFrame, mark: str | None = None) -> DataFrame:
+        """Like `append`, but without rows the table stays exactly as it is."""
+        with self.draft(rows) as draft:
+            return self.read([]) if draft.read().isEmpty() else draft.append(mark)
+
     def replace(self, rows: DataFrame, mark: str | None = None) -> DataFrame:
         """Make rows the table's whole content and return them as stored."""
         with self.draft(rows) as draft:
