@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.parsing import PARSERS, parse_stamp
 from starkeep.functions.text import is_blank
 from starkeep.functions.timestamps import stamp_literal
-from starkeep.model import LANDING_QUARANTINE, RECORD, STAGING, STAMP, Field
+from starkeep.model import LANDING_QUARANTINE, RECORD, STAGING, STAGING_SCHEMA, STAMP, Field
 from starkeep.operators.groups import distinct_records, unseen
 from starkeep.operators.joins import spread_join
 from starkeep.operators.stamps import greatest_stamp, stamped_after
@@ -29,46 +29,35 @@ def _parsed(field: Field) -> Column:
     return PARSERS[field.type](field.source_name)
 
 
-def _offends(field: Field) -> Column:
+def _offends(field: Field, parsed: Column) -> Column:
     """A number may be blank; the stamp may not."""
-    unparsed = _parsed(field).isNull()
+    unparsed = parsed.isNull()
     return unparsed if field.name == STAMP else unparsed & ~is_blank(field.source_name)
 
 
-def _is_rejected() -> Column:
-    return F.greatest(*map(_offends, _PARSED))
-
-
 def accepted_records(landed: DataFrame) -> DataFrame:
     """The landed text rows whose numbers and stamp all parse, as typed staging records."""
-    values = F.struct(
-        *(_parsed(field).alias(f"parsed_{field.name}") for field in _PARSED),
-        _is_rejected().alias("rejected"),
-    )
-    # A filter is not pushed through a generator, so every value is parsed only once.
-    accepted = landed.select("*", F.inline(F.array(values))).where("NOT rejected")
-    origins = (
-        f"parsed_{field.name}" if field in _PARSED else field.source_name for field in RECORD
-    )
-    return accepted.select(*origins).toDF(*(field.name for field in RECORD))
+    parsed = {field: f"parsed_{field.name}" for field in _PARSED}
+    values = F.struct(*(_parsed(field).alias(name) for field, name in parsed.items()))
+    offences = [_offends(field, F.col(name)) for field, name in parsed.items()]
+    # A filter is not pushed through a generator, so the values are not parsed again for it.
+    accepted = landed.select("*", F.inline(F.array(values))).where(~F.greatest(*offences))
+    origins = (parsed.get(field, field.source_name) for field in RECORD)
+    return accepted.select(*origins).toDF(*STAGING_SCHEMA)
+
+
+def _problem(field: Field) -> Column:
+    raw = field.source_name
+    reason = F.when(is_blank(raw), "missing").otherwise("unparsable").alias("reason")
+    return F.struct(F.lit(raw).alias("column_name"), F.col(raw).alias("raw_value"), reason)
 
 
 def rejected_rows(landed: DataFrame) -> DataFrame:
     """The other landed rows, unchanged, with one entry in `problems` per offending value."""
-    problems = (
-        F.when(
-            _offends(field),
-            F.struct(
-                F.lit(field.source_name).alias("column_name"),
-                F.col(field.source_name).alias("raw_value"),
-                F.when(is_blank(field.source_name), "missing")
-                .otherwise("unparsable")
-                .alias("reason"),
-            ),
-        )
-        for field in _PARSED
-    )
-    return landed.where(_is_rejected()).withColumn("problems", F.array_compact(F.array(*problems)))
+    offences = {field: _offends(field, _parsed(field)) for field in _PARSED}
+    problems = F.array(*(F.when(offence, _problem(field)) for field, offence in offences.items()))
+    rejected = landed.where(F.greatest(*offences.values()))
+    return rejected.withColumn("problems", F.array_compact(problems))
 
 
 def append_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
