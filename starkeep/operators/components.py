@@ -6,39 +6,28 @@ its shape, so a chain of any length needs only logarithmically many (Bögeholz,
 "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.joins import Lookup, look_up, spread_join
-from starkeep.sources.scratch import materialize
-
-_REMAINDER_EDGES = 20_000
+from starkeep.sources.scratch import materialize, scratch_tables
 
 
-def with_component(
-    rows: DataFrame, node: str, edges: DataFrame, remainder_edges: int = _REMAINDER_EDGES
-) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`: a node id that two rows share exactly when their nodes are connected.
 
-    `edges` has the bigint columns `source` and `target`; their direction plays no role. Once the
-    contracted graph has at most `remainder_edges`, further passes would be all overhead, and that
-    bounded remainder is finished in memory.
+    `edges` has the bigint columns `source` and `target`; their direction plays no role.
     """
-    passes = []
-    while True:
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = materialize(_contract(edges, leaders))
-        remainder = edges.take(remainder_edges + 1)
-        if len(remainder) <= remainder_edges:
-            break
-
-    roots = rows.sparkSession.createDataFrame(_find_roots(remainder)) if remainder else passes.pop()
-    for leaders in reversed(passes):
-        roots = materialize(_follow(leaders, "leader", roots))
+    with scratch_tables(rows.sparkSession) as store:
+        passes = []
+        while not passes or not edges.isEmpty():
+            passes.append(store(_choose_leaders(edges, seed=len(passes))))
+            edges = store(_contract(edges, passes[-1]))
+
+        roots = passes.pop()
+        for leaders in reversed(passes):
+            roots = store(_follow(leaders, "leader", roots))
+        roots = materialize(roots)
     return _follow(rows.withColumn("component", F.col(node)), "component", roots)
 
 
@@ -67,18 +56,3 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     joined = spread_join(rows, leaders.toDF(column, "_leader"), [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _find_roots(edges: Iterable[tuple[int, int]]) -> pa.Table:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for source, target in edges:
-        parents[root(source)] = root(target)
-    nodes = list(parents)
-    return pa.table({"node": nodes, "leader": [root(node) for node in nodes]})

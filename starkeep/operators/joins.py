@@ -1,23 +1,25 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows.
 
 A side small enough is broadcast by Spark, and skew does not matter. Otherwise the rows of each hot
-key are scattered over all partitions, and only their partners on the other side are replicated.
+key are scattered in proportion to their number, and only their partners are replicated.
 Adaptive execution cannot be left to do this: it splits no partition of a join whose other side
 comes straight out of an aggregation, as lookups usually do.
 """
 
+import math
 import operator
 from collections.abc import Collection, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.session import run_concurrently, shuffle_partitions
+from starkeep.session import shuffle_partitions
 
 # Salts fall into partitions at random, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 16
+_FEWEST_HOT_ROWS = 128
 
 
 class Lookup(NamedTuple):
@@ -54,17 +56,22 @@ def row_salt(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill over half a shuffle partition on their own.
+def hot_key_salts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each set of key columns, the hashes of its hot keys and the salts that each one needs.
 
-    There can be at most two such keys per shuffle partition, which bounds the list.
+    A key is hot if it would fill over half a shuffle partition on its own, so there are at most two
+    per partition, which bounds the result. One pass over the rows serves all the sets.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("size"))
-    half_partition = sizes.agg(F.sum("size") / (2 * partitions)).scalar()
-    salts = _SALTS_PER_PARTITION * partitions
-    hot = sizes.where(F.col("size") > F.greatest(half_partition, F.lit(salts)))
-    return [row.key for row in hot.collect()]
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
+    keys = rows.select(F.posexplode(hashes).alias("key_set", "key"))
+    sizes = keys.groupBy("key_set", "key").agg(F.count("*").alias("size"))
+    shares = len(key_sets) * shuffle_partitions(rows.sparkSession)
+    fills = F.col("size") / sizes.agg(F.sum("size") / shares).scalar()
+    hot = sizes.withColumn("fills", fills).where(f"fills > 0.5 AND size >= {_FEWEST_HOT_ROWS}")
+    salts = [{} for _ in key_sets]
+    for row in hot.collect():
+        salts[row.key_set][row.key] = math.ceil(row.fills * _SALTS_PER_PARTITION)
+    return salts
 
 
 def spread_join(
@@ -88,24 +95,24 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 def _join_all(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
     """Hot keys and salts both come from the original rows, so no join is computed twice."""
-    spark = rows.sparkSession
-    hot_keys = run_concurrently(spark, *(partial(_keys_to_salt, rows, each) for each in lookups))
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
-    if any(hot_keys):
-        rows = rows.withColumn("_scatter", F.pmod(row_salt(rows), F.lit(salts)).cast("int"))
-
-    for (table, on, null_safe), hot in zip(lookups, hot_keys):
-        if hot:
-            is_hot = F.xxhash64(*on).isin(hot)
-            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-            rows = rows.withColumn("_salt", F.when(is_hot, F.col("_scatter")).otherwise(0))
-            table, on = table.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"]
+    shuffled = [tuple(lookup.on) for lookup in lookups if not fits_broadcast(lookup.table)]
+    hot_keys = dict(zip(shuffled, hot_key_salts(rows, shuffled))) if shuffled else {}
+    if any(hot_keys.values()):
+        rows = rows.withColumn("_scatter", row_salt(rows))
+
+    for table, on, null_safe in lookups:
+        if hot := hot_keys.get(tuple(on)):
+            salts = _salts_of(F.xxhash64(*on), hot)
+            rows = rows.withColumn("_salt", F.pmod("_scatter", salts).cast("int"))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            on = [*on, "_salt"]
         rows = _join(rows, Lookup(table, on, null_safe), how)
     return rows.drop("_scatter", "_salt")
 
 
-def _keys_to_salt(rows: DataFrame, lookup: Lookup) -> list[int]:
-    return [] if fits_broadcast(lookup.table) else hot_key_hashes(rows, lookup.on)
+def _salts_of(key_hash: Column, hot: dict[int, int]) -> Column:
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    return F.when(key_hash.isin(*hot), F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
 
 def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:

@@ -69,6 +69,13 @@ class Folder:
         with closing(self._files.open((self / name)._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def session_child(self, name: str) -> "Folder":
+        """A new, empty subfolder that is removed when the Spark application exits."""
+        child = self / f"{name}_{uuid4().hex}"
+        child.create()
+        self._files.deleteOnExit(child._path)
+        return child
+
     @contextmanager
     def temporary_child(self) -> Iterator["Folder"]:
         """A new subfolder that readers ignore. It is removed on exit unless it was moved away."""

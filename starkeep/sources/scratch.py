@@ -1,15 +1,19 @@
 """Intermediate results that outlive executors, kept under `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.session import is_local
+from starkeep.session import changed_setting, is_local
 from starkeep.sources.folders import Folder
 
+Store = Callable[[DataFrame], DataFrame]
+"""Writes rows to the shared folder and gives them back as read from there."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -23,8 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}_{uuid4().hex[:12]}"
+    """An unused path in the shared folder. What is put there goes when the application exits."""
+    parent = Folder(spark, shared_folder(spark)).session_child("scratch")
+    return f"{parent.path}/{name}_{uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -34,8 +39,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and store them as Parquet, so that later joins know their true size."""
-    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
+    """Compute rows once and store them as Parquet, so that later joins know their true size.
+
+    The files go when the application exits.
+    """
+    spark = rows.sparkSession
+    return _stored_in(Folder(spark, shared_folder(spark)).session_child("rows"), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize` for the steps of one job, whose files all go on exit.
+
+    Inside the block each step's shuffle files go as soon as it ends, so the job needs the disk of
+    its largest step and not that of all its steps together.
+    """
+    with (
+        Folder(spark, shared_folder(spark)).temporary_child() as folder,
+        changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
+        yield partial(_stored_in, folder)
 
 
 @contextmanager
@@ -43,9 +66,10 @@ def temporarily_materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the files go on exit, so that a long-running job leaves none."""
     spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).temporary_child() as folder:
-        yield _stored_at(rows, f"{folder.path}/rows")
+        yield _stored_in(folder, rows)
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid4().hex[:12]}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

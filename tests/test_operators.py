@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starkeep.operators.components import with_component
 from starkeep.operators.groups import greatest_per_group, unseen, upsert
-from starkeep.operators.joins import Lookup, fits_broadcast, hot_key_hashes, look_up, spread_join
+from starkeep.operators.joins import Lookup, fits_broadcast, hot_key_salts, look_up, spread_join
 from starkeep.operators.numbering import number_checkpointed, number_rows, rank_rows
 from starkeep.operators.radius import sum_within_radius
 from starkeep.operators.sequences import MAX, MIN, SUM, Ordering
@@ -68,9 +68,10 @@ def test_copies_stay_scattered_through_a_chain_of_lookups(spark, as_on_a_cluster
     assert largest_partition(joined) < ROWS / 3
 
 
-def test_only_crowded_keys_are_hot(skewed):
-    assert len(hot_key_hashes(skewed, ["key"])) == 2
-    assert hot_key_hashes(skewed, ["id"]) == []
+def test_only_crowded_keys_are_salted_and_each_by_its_size(skewed):
+    by_key, by_id = hot_key_salts(skewed, [["key"], ["id"]])
+    assert sorted(by_key.values()) == [22, 43]
+    assert by_id == {}
 
 
 def test_broadcast_depends_on_size(spark):
@@ -143,14 +144,13 @@ def test_ranks_follow_the_order_and_divide_ties(skewed, as_on_a_cluster):
     assert largest_partition(ranked) < 0.22 * ROWS
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 50, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark, remainder_edges):
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     chain = random.Random(3).sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1000, 1200)), (1001, 1000)]
     edges = table(spark, source=[a for a, _ in links], target=[b for _, b in links])
     nodes = table(spark, node=[*chain, *range(1000, 1200), 5000, None])
 
-    labelled = with_component(nodes, "node", edges, remainder_edges)
+    labelled = with_component(nodes, "node", edges)
     groups = labelled.groupBy("component").agg(
         F.min("node").alias("least"), F.count("*").alias("n")
     )
