@@ -1,40 +1,38 @@
-"""Fit a linear or logistic model to dirty columns, and hand it back as one SQL expression.
+"""Fit a linear or logistic model to dirty columns, as a Spark ML pipeline that scores any row.
 
-A category gets a weight for each of its common values. An amount gets a piecewise linear effect
-that flattens out where values stop being plausible. That makes few enough features to solve by
-least squares, in one pass over the rows or, for a logistic model, a handful. The result scores any
-row, also with null or unseen values, in generated code or in any tool that runs Spark SQL.
+Every value of every category gets a weight, by way of its hash, and a ridge penalty holds back
+those of rare values. An amount gets a piecewise linear effect over its usual range and a
+logarithmic one beyond, so large values count without a slip of the pen outweighing everything else.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.ml.feature import VarianceThresholdSelector
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VarianceThresholdSelector
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.measures import is_finite
-from starkeep.functions.text import sql_string
 from starkeep.session import run_concurrently
-from starkeep.sources.scratch import checkpoint
 
-_MAX_CATEGORY_VALUES = 150
-_MIN_ROWS_PER_VALUE = 25
-# Where the effect of an amount may bend, as shares of its ceiling.
+_HASH_SLOTS = 1 << 18
+# Where the effect of an amount may bend, as shares of its scale.
 _KNOTS = (1 / 32, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)
 _BINS_PER_DOUBLING = 8
-# The ridge penalty is worth this many rows, so it holds back small samples most.
-_PRIOR_ROWS = 10
-_LEAST_PENALTY = 1e-4
+# The ridge penalty is worth this many rows, so it holds back rare values and small samples most.
+_PRIOR_ROWS = 3
+_MOST_ITERATIONS = 500
 
 
-def ceilings(rows: DataFrame, amounts: Sequence[str]) -> dict[str, float]:
-    """For each amount, the size beyond which a value is more likely a slip than a fact.
+def scales(rows: DataFrame, amounts: Sequence[str]) -> dict[str, float]:
+    """For each amount, where its usual range ends: at one and a half times the 90th percentile.
 
-    That is one and a half times the 90th percentile. It is read from a logarithmic histogram,
-    which has a few thousand bins at most and, unlike a sketch, does not depend on partitioning.
+    That is read from a logarithmic histogram, which has a few thousand bins at most and, unlike a
+    sketch, does not depend on partitioning.
     """
     bin_number = F.floor(F.log2(F.col("value") + 1.0) * _BINS_PER_DOUBLING)
     bins = (
@@ -53,66 +51,65 @@ def ceilings(rows: DataFrame, amounts: Sequence[str]) -> dict[str, float]:
     return limits
 
 
-def _amount_features(rows: DataFrame, amounts: Sequence[str]) -> list[str]:
-    features = []
-    for name, ceiling in ceilings(rows, amounts).items():
-        usable = f"{name} >= 0 AND NOT isnan({name})"
-        features.append(f"IF({usable}, 0D, 1D)")
-        for knot in _KNOTS:
-            features.append(f"IF({usable}, least({name} / {ceiling * knot!r}D, 1), 0.5D)")
-    return features
-
-
-def _category_features(rows: DataFrame, categories: Sequence[str]) -> list[str]:
-    common = (
-        rows.unpivot([], list(categories), "name", "value")
-        .dropna()
-        .groupBy("name", "value")
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") >= _MIN_ROWS_PER_VALUE)
-        .orderBy(F.desc("size"), "name", "value")
-        .take(_MAX_CATEGORY_VALUES)
-    )
-    return [f"double({name} <=> {sql_string(value)})" for name, value, _ in sorted(common)]
-
-
-def _sum_of(terms: Sequence[str]) -> str:
-    """Add terms in a balanced tree; a long chain of additions is slow to analyse."""
-    half = len(terms) // 2
-    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
-
-
-def fit_expression(
+def fit_model(
     training: DataFrame,
     label: str,
     categories: Sequence[str],
     amounts: Sequence[str],
     logistic: bool = False,
-) -> str:
-    """SQL that predicts `label`; its mean if there is nothing to learn, and 0 without rows."""
-    (rows, mean, varies), category_features, amount_features = run_concurrently(
+) -> PipelineModel:
+    """A model of `label`; its mean if there is nothing to learn, and 0 without rows.
+
+    A number is learned as it is, under the Huber loss: a group that is worth far more gets its due,
+    while a single absurd label pulls no harder than any other miss.
+    """
+    (rows, mean, varies), scale_of = run_concurrently(
         training.sparkSession,
         training.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label)).first,
-        lambda: _category_features(training, categories),
-        lambda: _amount_features(training, amounts),
+        lambda: scales(training, [*amounts, label]),
     )
+    constant = PipelineModel([_adding(prediction=f"{mean or 0}D")])
     if not varies:
-        return f"{mean or 0}D"
-
-    features = category_features + amount_features
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    examples = checkpoint(training.select(F.col(label).alias("label"), vector.alias("all")))
-    # A constant feature would make the least-squares system singular.
-    varying = VarianceThresholdSelector(featuresCol="all", outputCol="features").fit(examples)
-    terms = ["1", *(features[index] for index in varying.selectedFeatures)]
-    if len(terms) == 1:
-        return f"{mean}D"
-
-    model = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian",
-        regParam=max(_PRIOR_ROWS / rows, _LEAST_PENALTY),
-        tol=0.05,
-    ).fit(varying.transform(examples))
-    weights = [model.intercept, *model.coefficients.tolist()]
-    score = _sum_of([f"{weight!r}D * {term}" for weight, term in zip(weights, terms)])
-    return f"1 / (1 + exp(-{score}))" if logistic else score
+        return constant
+
+    terms = _amount_terms({name: scale_of[name] for name in amounts})
+    stages = [
+        _adding(**terms),
+        FeatureHasher(inputCols=[*categories, *terms], outputCol="slots", numFeatures=_HASH_SLOTS),
+        VarianceThresholdSelector(featuresCol="slots", outputCol="features"),
+    ]
+    encoding = Pipeline(stages=stages).fit(training)
+    if not encoding.stages[-1].selectedFeatures:
+        return constant
+
+    unit = 1.0 if logistic else scale_of[label]
+    examples = encoding.transform(training).select("features", (F.col(label) / unit).alias("label"))
+    ridge = {"regParam": _PRIOR_ROWS / rows, "standardization": False, "maxIter": _MOST_ITERATIONS}
+    if logistic:
+        return PipelineModel([*encoding.stages, LogisticRegression(**ridge).fit(examples)])
+    in_units = LinearRegression(loss="huber", predictionCol="units", **ridge).fit(examples)
+    return PipelineModel([*encoding.stages, in_units, _adding(prediction=f"units * {unit!r}D")])
+
+
+def with_prediction(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add what a model from `fit_model` predicts: a probability, or a number of at least 0."""
+    scored = model.transform(rows)
+    if "probability" in scored.columns:
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return scored.select(*rows.columns, F.greatest("prediction", F.lit(0.0)).alias(name))
+
+
+def _amount_terms(scale_of: dict[str, float]) -> dict[str, str]:
+    terms = {}
+    for name, scale in scale_of.items():
+        usable = f"{name} >= 0 AND {name} < double('Infinity')"
+        terms[f"{name}_unusable"] = f"IF({usable}, 0D, 1D)"
+        terms[f"{name}_beyond"] = f"IF({usable}, ln(greatest({name} / {scale!r}D, 1)), 0D)"
+        for number, knot in enumerate(_KNOTS):
+            terms[f"{name}_{number}"] = f"IF({usable}, least({name} / {scale * knot!r}D, 1), 0.5D)"
+    return terms
+
+
+def _adding(**columns: str) -> SQLTransformer:
+    added = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

@@ -3,16 +3,15 @@
 import logging
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.measures import has_known_outcome
 from starkeep.model import ACCOUNT_ATTRIBUTES, AMOUNTS, CUSTOMER_ID
-from starkeep.models.linear import ceilings, fit_expression
+from starkeep.models.linear import fit_model, with_prediction
 from starkeep.operators.records import latest_records
-from starkeep.session import run_concurrently
 from starkeep.sources.scratch import checkpoint
 from starkeep.sources.table import replace_table
 
@@ -32,12 +31,12 @@ def predict_churn(staged: DataFrame, path: str) -> Prediction:
     """Learn who churns and give every customer a `churn_probability`.
 
     The new folder `path` receives the `scores`, their `quality` and the `model`, which
-    `SQLTransformer.load` reads back to score any staged records.
+    `PipelineModel.load` reads back for `with_prediction` to score any staged records.
     """
     customers = _customers(staged, "churn_value")
     training = customers.where(~F.col("held_out") & has_known_outcome())
-    probability = fit_expression(training, "churn_value", CATEGORIES, AMOUNTS, logistic=True)
-    scores = _save_and_score(customers, f"{probability} AS churn_probability", path)
+    model = fit_model(training, "churn_value", CATEGORIES, AMOUNTS, logistic=True)
+    scores = _save_and_score(customers, model, "churn_probability", path)
 
     tested = scores.where(F.col("held_out") & has_known_outcome())
     evaluator = BinaryClassificationEvaluator(
@@ -54,16 +53,12 @@ def predict_churn(staged: DataFrame, path: str) -> Prediction:
 
 
 def predict_lifetime_value(staged: DataFrame, path: str) -> Prediction:
-    """Learn lifetime value and give every customer a `predicted_cltv`; `path` is as for churn.
-
-    Values are capped for training, so that a few absurd ones cannot pull the whole model along.
-    """
+    """Learn lifetime value and give every customer a `predicted_cltv`; `path` is as for churn."""
     customers = _customers(staged, "cltv")
     usable = F.col("cltv").between(0, 2**31 - 1)
     training = customers.where(~F.col("held_out") & usable)
-    capped = F.least("cltv", F.lit(ceilings(training, ["cltv"])["cltv"]))
-    value = fit_expression(training.withColumn("capped", capped), "capped", CATEGORIES, AMOUNTS)
-    scores = _save_and_score(customers, f"greatest({value}, 0) AS predicted_cltv", path)
+    model = fit_model(training, "cltv", CATEGORIES, AMOUNTS)
+    scores = _save_and_score(customers, model, "predicted_cltv", path)
 
     quality = (
         scores.where(F.col("held_out") & usable)
@@ -85,15 +80,11 @@ def _customers(staged: DataFrame, label: str) -> DataFrame:
     return checkpoint(latest.select(CUSTOMER_ID, held_out, label, *features))
 
 
-def _save_and_score(customers: DataFrame, prediction: str, path: str) -> DataFrame:
-    model = SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")
-    scored = model.transform(customers).drop(*CATEGORIES, *AMOUNTS)
-    scores, _ = run_concurrently(
-        customers.sparkSession,
-        lambda: replace_table(scored, f"{path}/scores"),
-        lambda: model.save(f"{path}/model"),
-    )
-    return scores
+def _save_and_score(customers: DataFrame, model: PipelineModel, name: str, path: str) -> DataFrame:
+    """The scores come from the saved model, which shows that it can be used later."""
+    model.save(f"{path}/model")
+    scored = with_prediction(customers, PipelineModel.load(f"{path}/model"), name)
+    return replace_table(scored.drop(*CATEGORIES, *AMOUNTS), f"{path}/scores")
 
 
 def _report(quality: DataFrame, path: str) -> DataFrame:

@@ -1,36 +1,35 @@
 """Group the listed and free-text reasons for leaving into themes.
 
-Reasons become TF-IDF vectors of length one, and k-means divides them into several times as many
-clusters as themes are wanted. Clusters that share their vocabulary are then merged. Unlike asking
-k-means for the themes directly, this hardly depends on its random start, and does not lump rare,
-unrelated reasons together. A theme is named by the words that weigh most in it.
+Reasons become TF-IDF vectors of length one over all their words, hashed, and k-means divides them
+into several times as many clusters as themes are expected. Clusters that share their vocabulary are
+then merged. Unlike asking k-means for the themes directly, this hardly depends on its random start,
+and does not lump rare, unrelated reasons together. A theme is named by the words that weigh most.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.measures import has_churned
 from starkeep.functions.text import is_blank
 from starkeep.model import CUSTOMER_ID
+from starkeep.operators.groups import top_per_group
 from starkeep.operators.records import latest_records
 from starkeep.sources.scratch import checkpoint
 
 NO_REASON = "no reason given"
 OTHER = "other"
 
-_VOCABULARY_SIZE = 10_000
+_HASH_SLOTS = 1 << 14
 _CLUSTERS_PER_THEME = 3
+_MOST_ITERATIONS = 300
 _MERGE_SIMILARITY = 0.25
 _WORDS_IN_NAME = 3
-# A keyword weighs at least this share of what its theme's heaviest word does.
-_KEYWORD_SHARE = 0.2
 # Runs of letters, except that each ideograph is a word, since they are written without spaces.
 _WORD = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]{2,}"
 
@@ -45,71 +44,56 @@ class _Theme(NamedTuple):
     def direction(self) -> np.ndarray:
         return self.weights / (np.linalg.norm(self.weights) or 1)
 
-    def keywords(self, vocabulary: Sequence[str]) -> list[str]:
-        """The words that define the theme, heaviest first."""
-        ranked = sorted(zip(-self.weights.round(6), vocabulary))
-        return [word for weight, word in ranked if weight <= _KEYWORD_SHARE * ranked[0][0]]
-
 
 def assign_themes(staged: DataFrame, themes: int) -> DataFrame:
-    """Each churned customer's reason with its `theme`, of which there are at most `themes`.
+    """Each churned customer's reason with its nearest `theme`.
 
-    `theme_id` counts from 0, the commonest first. A reason is not forced into a theme that it
-    shares no keyword with: it gets 'other', a blank one gets 'no reason given', and neither an id.
+    About so many `themes` are expected, but all that are found are kept, up to three times as many.
+    `theme_id` counts from 0, the commonest first. Only a reason without a telling word has no id:
+    it gets 'no reason given' if it is blank, and 'other' if not.
     """
     churned = latest_records(staged, ["churn_value", "churn_reason"]).where(has_churned())
     reasons = checkpoint(churned.select(CUSTOMER_ID, "churn_reason", _words("churn_reason")))
-    matched, keywords = _learn_themes(reasons, themes)
-
-    lists = F.array(*map(_word_list, keywords)).cast("array<array<string>>")
-    nearest = F.get(lists, "nearest_theme")
-    fits = F.arrays_overlap("words", nearest)
+    themed = checkpoint(_with_theme_id(reasons, themes))
     name = (
-        F.when(fits, F.array_join(F.slice(nearest, 1, _WORDS_IN_NAME), " / "))
+        F.when(F.isnotnull("theme_id"), F.get(_theme_names(themed), "theme_id"))
         .when(is_blank("churn_reason"), NO_REASON)
         .otherwise(OTHER)
     )
-    theme_id = F.when(fits, F.col("nearest_theme")).alias("theme_id")
-    return matched.select(CUSTOMER_ID, "churn_reason", theme_id, name.alias("theme"))
-
-
-def _word_list(words: Sequence[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+    return themed.select(CUSTOMER_ID, "churn_reason", "theme_id", name.alias("theme"))
 
 
 def _words(text: str) -> Column:
     """The distinct lower-case words of the whole text, without stop words."""
-    stop_words = _word_list(StopWordsRemover.loadDefaultStopWords("english"))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.sort_array(F.array_except(words, stop_words)).alias("words")
 
 
-def _learn_themes(reasons: DataFrame, themes: int) -> tuple[DataFrame, list[list[str]]]:
-    """The reasons with the number of their `nearest_theme`, and the keywords of each theme."""
-    worded = reasons.where(F.size("words") > 0)
-    first, last = worded.agg(F.min("words"), F.max("words")).first()
+def _with_theme_id(reasons: DataFrame, themes: int) -> DataFrame:
+    has_words = F.size("words") > 0
+    first, last = reasons.where(has_words).agg(F.min("words"), F.max("words")).first()
     if first == last:
-        return reasons.withColumn("nearest_theme", F.lit(0)), [first] if first else []
+        return reasons.withColumn("theme_id", F.when(has_words, 0))
 
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASH_SLOTS),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         # The block solver fails where there are fewer distinct reasons than clusters.
-        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=5, solver="row"),
+        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=_MOST_ITERATIONS, solver="row"),
     ]
-    model = Pipeline(stages=stages).fit(worded)
-    vocabulary, clustering = model.stages[0].vocabulary, model.stages[-1]
+    model = Pipeline(stages=stages).fit(reasons.where(has_words))
+    clustering = model.stages[-1]
     clusters = enumerate(zip(clustering.summary.clusterSizes, clustering.clusterCenters()))
-    merged = _merge_similar([_Theme([at], size, size * centre) for at, (size, centre) in clusters])
-    largest = sorted(merged, key=lambda theme: (-theme.size, theme.keywords(vocabulary)))[:themes]
-
+    filled = [_Theme([at], size, size * centre) for at, (size, centre) in clusters if size]
+    merged = sorted(_merge_similar(filled), key=lambda theme: (-theme.size, theme.clusters))
     cases = " ".join(
         f"WHEN prediction IN ({', '.join(map(str, theme.clusters))}) THEN {number}"
-        for number, theme in enumerate(largest)
+        for number, theme in enumerate(merged)
     )
-    matched = model.transform(reasons).withColumn("nearest_theme", F.expr(f"CASE {cases} END"))
-    return matched, [theme.keywords(vocabulary) for theme in largest]
+    theme_id = F.when(has_words, F.expr(f"CASE {cases} END")).alias("theme_id")
+    return model.transform(reasons).select(*reasons.columns, theme_id)
 
 
 def _merge_similar(themes: list[_Theme]) -> list[_Theme]:
@@ -122,3 +106,15 @@ def _merge_similar(themes: list[_Theme]) -> list[_Theme]:
         first, second = np.unravel_index(similarity.argmax(), similarity.shape)
         one, other = themes[first], themes.pop(second)
         themes[first] = _Theme(*(mine + theirs for mine, theirs in zip(one, other)))
+
+
+def _theme_names(themed: DataFrame) -> Column:
+    """An array by `theme_id`. A word weighs its uses in the theme times their share of all."""
+    words = themed.select("theme_id", F.explode("words").alias("word"))
+    uses = words.groupBy("theme_id", "word").agg(F.count("*").alias("uses"))
+    share = F.col("uses") / F.sum("uses").over(Window.partitionBy("word"))
+    weighed = uses.withColumn("weight", F.col("uses") * share)
+    top = top_per_group(weighed, ["theme_id"], [F.desc("weight"), "word"], _WORDS_IN_NAME, "rank")
+    chosen = sorted(top.select("theme_id", "rank", "word").collect())
+    ids = range(chosen[-1].theme_id + 1 if chosen else 1)
+    return F.lit([" / ".join(row.word for row in chosen if row.theme_id == each) for each in ids])

@@ -1,14 +1,17 @@
 """The models on held-out customers, and on data that gives them little to learn from."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from starkeep.model import AMOUNTS, STAGING
+from starkeep.models.linear import with_prediction
 from starkeep.models.prediction import predict_churn, predict_lifetime_value
 from starkeep.models.segments import segment_customers
 from starkeep.models.themes import NO_REASON, OTHER, assign_themes
@@ -47,12 +50,13 @@ def test_churn_model_ranks_and_calibrates_held_out_customers(many, tmp_path):
     assert abs(tested.churn_probability.mean() - tested.churn_value.mean()) <= 0.04
     assert quality.first().area_under_roc == pytest.approx(area, abs=0.005)
 
-    again = SQLTransformer.load(f"{tmp_path}/model").transform(latest_records(many))
+    saved = PipelineModel.load(f"{tmp_path}/model")
+    again = with_prediction(latest_records(many), saved, "churn_probability")
     columns = ("customerid", "churn_probability")
     assert values_of(again, *columns) == values_of(scores, *columns)
 
 
-def test_value_model_beats_the_mean_with_and_without_absurd_values(spark, typical, many, tmp_path):
+def test_value_model_beats_the_mean(spark, typical, many, tmp_path):
     for number, customers in enumerate((read_table(spark, typical, STAGING), many)):
         scores, quality = predict_lifetime_value(customers, f"{tmp_path}/{number}")
         plausible = scores.where("cltv BETWEEN 0 AND 1000000").toPandas()
@@ -140,4 +144,45 @@ def test_every_churned_customer_gets_one_theme(spark, data_dir):
     for row in rows:
         by_reason[(row.churn_reason or "").strip(" ").lower()].add(row.theme)
     assert all(len(themes) == 1 and None not in themes for themes in by_reason.values())
-    assert sum(row.theme == OTHER for row in rows) <= len(rows) / 4
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    others = (row.churn_reason.lower() for row in rows if row.theme == OTHER)
+    assert all(set(re.findall("[a-z]{2,}", reason)) <= stop_words for reason in others)
+
+
+def test_no_theme_is_discarded_when_there_are_more_than_expected(spark):
+    reasons = [f"{letter * 3} {letter * 4}" for letter in "abcdefgh"] * 3
+    result = assign_themes(staged(spark, churn_reason=reasons, churn_value=[1] * 24), themes=3)
+    assert set(values_of(result, "theme_id")) == set(range(8))
+
+
+def generated(spark, count, **columns):
+    """Customers that differ only in `columns`, which are SQL over their number, `id`."""
+    plain = frame(spark, STAGING, [record("", "2024-01-01")])
+    numbered = plain.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    given = {name: F.expr(sql) for name, sql in columns.items()}
+    return numbered.withColumn("customerid", F.col("id").cast("string")).withColumns(given)
+
+
+def test_every_one_of_many_states_is_learned(spark, tmp_path):
+    customers = generated(
+        spark,
+        15_000,
+        state="string(pmod(hash(id), 600))",
+        churn_value="bigint(pmod(hash(id, 1), 10) < IF(pmod(hash(id), 2) = 0, 2, 8))",
+    )
+    assert predict_churn(customers, str(tmp_path)).quality.first().area_under_roc >= 0.76
+
+
+@pytest.mark.parametrize("marker", ["contract", "monthlycharges"])
+def test_a_small_valuable_segment_is_learned_despite_absurd_labels(spark, tmp_path, marker):
+    is_premium = "pmod(hash(id), 100) < 7"
+    markers = {"contract": "'Premium', 'Monthly'", "monthlycharges": "900D, 50D + id % 20"}
+    worth = f"IF({is_premium}, 50000, 4000) + pmod(hash(id, 1), 200)"
+    customers = generated(
+        spark,
+        4000,
+        cltv=f"bigint(IF(id % 500 = 2, 2000000000, {worth}))",
+        **{marker: f"IF({is_premium}, {markers[marker]})"},
+    )
+    tested = predict_lifetime_value(customers, str(tmp_path)).scores.where("held_out").toPandas()
+    assert tested.predicted_cltv.to_numpy() == pytest.approx(tested.cltv.to_numpy(), rel=0.1)
