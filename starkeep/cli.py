@@ -9,24 +9,30 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from starkeep.ingest.crawl import admit_files
+from starkeep.ingest.file_catalog import admit_files, crawled_files, stage_new_files
 from starkeep.maintenance import repairs
+from starkeep.maintenance.erasure import erase_deleted_accounts
 from starkeep.maintenance.missed_rows import load_missed_facts, recover_missed_rows
 from starkeep.maintenance.replay import replay_quarantine
-from starkeep.model import SCHEMAS, TARGETS
+from starkeep.maintenance.takeover import take_over
+from starkeep.model import LANDING, SCHEMAS, TARGETS
+from starkeep.operators.groups import union_all
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans import runs
-from starkeep.plans.staging import stage_landing
 from starkeep.plans.warehouse import Warehouse
 from starkeep.queries import QUERIES
 from starkeep.session import build_session
 from starkeep.sources.csv_files import read_csv_folder
+from starkeep.sources.datasets import table_reader
 from starkeep.sources.jdbc import DatabaseTable
 from starkeep.sources.landing import empty_text_as_null
+from starkeep.sources.scratch import Store, scratch_tables
 from starkeep.sources.table import replace_table
 
 Options = argparse.Namespace
 
+_CRAWLED_VIEW = "crawled_files"
+
 
 def _warehouse(options: Options) -> Warehouse:
     return Warehouse(build_session(options.master), options.warehouse, options.namespace)
@@ -41,9 +47,14 @@ def _source(options: Options) -> runs.ChangeReader:
     return DatabaseTable(spark, options.source, options.table, properties, options.connections).read
 
 
-def _landed(warehouse: Warehouse, options: Options) -> DataFrame:
-    parsed = read_csv_folder(warehouse.spark, options.files or warehouse.landing.folder.path)
-    return admit_files(warehouse, parsed)
+def _all_landed(warehouse: Warehouse, options: Options, store: Store) -> DataFrame:
+    """The library's own batches have known headers, so Spark's CSV source can read them."""
+    if options.files:
+        chunks = store(read_csv_folder(warehouse.spark, options.files, store=store))
+        return admit_files(warehouse, chunks, store)
+    batches = map(warehouse.landing.batch, warehouse.landing.batch_ids())
+    none = warehouse.table(LANDING).read([])
+    return store(union_all([none, *(batch.read_text() for batch in batches)]))
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -68,17 +79,24 @@ def extract(options: Options) -> None:
     runs.extract(_warehouse(options), _source(options), options.run_time)
 
 
+def crawl(options: Options) -> None:
+    """Add new CSV files, and any new columns, to the SQL table crawled_files."""
+    warehouse = _warehouse(options)
+    crawled_files(warehouse).crawl(options.files or warehouse.landing.folder.path)
+
+
 def load_files(options: Options) -> None:
-    """Validate and load the new records of CSV files landed by another system."""
+    """Crawl, validate and load the new CSV files landed by another system."""
     warehouse = _warehouse(options)
-    stage_landing(warehouse, _landed(warehouse, options))
+    stage_new_files(warehouse, options.files or warehouse.landing.folder.path)
     runs.load_star(warehouse, options.run_time.date())
 
 
 def full_build(options: Options) -> None:
     """Rebuild staging, the dimensions and the facts from all landed CSV files."""
     warehouse = _warehouse(options)
-    runs.full_build(warehouse, _landed(warehouse, options), options.run_time.date())
+    with scratch_tables(warehouse.spark) as store:
+        runs.full_build(warehouse, _all_landed(warehouse, options, store), options.run_time.date())
 
 
 def adopt(options: Options) -> None:
@@ -86,18 +104,32 @@ def adopt(options: Options) -> None:
     _warehouse(options).adopt(options.data_dir, *SCHEMAS)
 
 
+def takeover(options: Options) -> None:
+    """Fill a warehouse with repaired and verified copies of the tables an older loader left."""
+    warehouse = _warehouse(options)
+    take_over(table_reader(warehouse.spark, options.data_dir), warehouse)
+
+
+def erase(options: Options) -> None:
+    """Fill a new warehouse with copies of all layers, without accounts deleted at the source."""
+    warehouse = _warehouse(options)
+    read = table_reader(warehouse.spark, options.data_dir)
+    _deliver(erase_deleted_accounts(read, warehouse), options)
+
+
 def repair(options: Options) -> None:
-    """Merge repeated dimension rows, mend the customer history and repoint the facts."""
+    """Remove doubled facts, merge repeated dimension rows and mend the customer history."""
     warehouse = _warehouse(options)
+    repairs.remove_doubled_facts(warehouse)
     repairs.merge_repeated_members(warehouse)
     repairs.repair_customer_history(warehouse)
     warehouse.register()
 
 
 def replay(options: Options) -> None:
-    """Turn quarantined records into facts, adding the locations and services they lack."""
+    """Turn quarantined records into facts, adding the dimension rows they lack."""
     warehouse = _warehouse(options)
-    replay_quarantine(warehouse)
+    replay_quarantine(warehouse, options.run_time.date())
     warehouse.register()
 
 
@@ -113,7 +145,7 @@ def resync(options: Options) -> None:
     """Compare with the whole source: load missed records and close deleted customers."""
     warehouse, source = _warehouse(options), _source(options)(None)
     recover_missed_rows(warehouse, empty_text_as_null(source))
-    load_missed_facts(warehouse)
+    load_missed_facts(warehouse, options.run_time.date())
     repairs.close_deleted_customers(warehouse, source, options.run_time.date())
     warehouse.register()
 
@@ -122,6 +154,8 @@ def sql(options: Options) -> None:
     """Run a SQL statement on the warehouse's tables."""
     warehouse = _warehouse(options)
     warehouse.register()
+    if _CRAWLED_VIEW in options.statement.lower():
+        crawled_files(warehouse).register(_CRAWLED_VIEW)
     warehouse.spark.catalog.setCurrentDatabase(warehouse.namespace)
     _deliver(warehouse.spark.sql(options.statement), options)
 
@@ -142,6 +176,10 @@ def _warehouse_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--namespace", help="catalog database (default: the folder's name)")
 
 
+def _origin_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="folder with the tables")
+
+
 def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="JDBC URL or Parquet path of the source")
     command.add_argument("--table", default="churn_source", help="its table in the database")
@@ -184,9 +222,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(backfill, _warehouse_options, _source_options).add_argument(
         "--run-times", type=datetime.fromisoformat, nargs="+", required=True
     )
-    add(adopt, _warehouse_options).add_argument("data_dir", help="folder with the tables")
-    for run in (repair, replay):
-        add(run, _warehouse_options)
+    add(crawl, _warehouse_options, _file_options)
+    for run in (adopt, takeover):
+        add(run, _warehouse_options, _origin_options)
+    add(erase, _warehouse_options, _origin_options, _result_options)
+    add(repair, _warehouse_options)
+    add(replay, _warehouse_options, _time_options)
     add(compact, _warehouse_options).add_argument("table", choices=TARGETS)
     add(sql, _warehouse_options, _result_options).add_argument("statement")
     named = add(query, _result_options)

@@ -1,8 +1,10 @@
 """Text expressions."""
 
+import unicodedata
 from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,16 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def sql_name(name: str) -> str:
+    """Any text as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def plain_name(name: str) -> str:
+    """A column name as the loads look it up: 'Zip Code' is 'zip_code'."""
+    return name.strip(" ").lower().replace(" ", "_")
+
+
 def is_blank(column: str) -> Column:
     """True for null, empty text and text made of spaces."""
     return F.expr(f"coalesce(trim(`{column}`), '') = ''")
@@ -27,6 +39,17 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def composed(text: Column | str) -> Column:
+    """Text in Unicode form NFC. Spark has no such function, so apply this to distinct values."""
+
+    @F.arrow_udf("string")
+    def nfc(values: pa.Array) -> pa.Array:
+        each = (value and unicodedata.normalize("NFC", value) for value in values.to_pylist())
+        return pa.array(each, pa.string())
+
+    return nfc(text)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; empty text if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

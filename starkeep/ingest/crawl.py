@@ -1,6 +1,6 @@
 """Make sense of landed CSV files: their records by column name, their types and their drift.
 
-Every function takes parsed files, as `starkeep.sources.csv_files` gives them.
+Every function takes chunks of records, as `starkeep.sources.csv_files` gives them.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.parsing import parse_double, parse_integer, parse_stamp
-from starkeep.functions.text import is_blank
+from starkeep.functions.text import is_blank, sql_string
 from starkeep.model import RECORD, SCHEMAS, SOURCE
-from starkeep.plans.warehouse import Warehouse
-from starkeep.sources.scratch import checkpoint, materialize
+from starkeep.sources.csv_files import field_count, split_records
+from starkeep.sources.scratch import checkpoint
 from starkeep.sources.table import replace_table
 
 EXPECTED_COLUMNS = tuple(field.source_name for field in RECORD)
@@ -29,49 +29,67 @@ def _is_regular() -> Column:
     return F.array_size("fields") == F.array_size("header")
 
 
-def _field(name: str) -> Column:
-    """The field under the first header of that name; null if it is absent or empty."""
-    position = F.array_position("header", name).cast("int")
-    return F.nullif(F.get("fields", position - 1), F.lit(""))
+def _ragged() -> Column:
+    """Those of a chunk's records that have more or fewer fields than the header."""
+    return F.filter("records", lambda record: field_count(record) != F.size("header"))
 
 
-def landed_rows(parsed: DataFrame, columns: Sequence[str] = tuple(SCHEMAS[SOURCE])) -> DataFrame:
-    """The regular records of all files as one text table, with `file_path` and `batch_id`."""
-    batch_id = F.try_element_at(F.split("file_path", "/"), F.lit(-2))
-    rows = parsed.where(_is_regular()).select("file_path", batch_id, *map(_field, columns))
-    return rows.toDF("file_path", "batch_id", *columns)
-
+def _regular_records(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`file_path`, then as `c0`, `c1` and so on the field under the first header of each name.
 
-def quarantine_ragged(parsed: DataFrame, path: str) -> DataFrame:
-    """Write the records with too few or too many fields, with their file and its header."""
-    return replace_table(parsed.where(~_is_regular()), path)
+    A field that is absent or empty is null. Header names can hold any character, hence the numbers.
+    """
+    names = f"CAST(array({', '.join(map(sql_string, columns))}) AS array<string>)"
+    positions = F.expr(f"transform({names}, name -> int(array_position(header, name)) - 1)")
+    records = split_records(chunks.withColumn("positions", positions)).where(_is_regular())
+    values = (f"nullif(get(fields, positions[{at}]), '') AS c{at}" for at in range(len(columns)))
+    return records.selectExpr("file_path", *values)
 
 
-def admit_files(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
-    """The files' records as input for staging, after setting the ragged ones aside.
+def landed_rows(chunks: DataFrame, columns: Sequence[str] = tuple(SCHEMAS[SOURCE])) -> DataFrame:
+    """The regular records of all files as one text table, after `file_path` and `batch_id`.
 
-    Staging goes over its input more than once, so the records are stored in parsed form.
+    Those two get underscores in front where a file has a column of that name.
     """
-    quarantine_ragged(parsed, f"{warehouse.root}/quarantine_ragged")
-    return materialize(landed_rows(parsed))
+    added = ["file_path", "batch_id"]
+    while {*added} & {*columns}:
+        added = [f"_{name}" if name in columns else name for name in added]
+    records = _regular_records(chunks, columns)
+    batch_id = F.try_element_at(F.split("file_path", "/"), F.lit(-2))
+    return records.select("file_path", batch_id, *records.columns[1:]).toDF(*added, *columns)
+
+
+def ragged_records(chunks: DataFrame) -> DataFrame:
+    """The records with too few or too many `fields`. No other record is cut into fields."""
+    return split_records(chunks.withColumn("records", _ragged()))
 
 
-def register_landed_rows(parsed: DataFrame, view: str, quarantine_path: str) -> DataFrame:
+def register_landed_rows(chunks: DataFrame, view: str, quarantine_path: str) -> DataFrame:
     """Expose the files' records to SQL, in place, as `view`, and set the ragged ones aside."""
-    quarantine_ragged(parsed, quarantine_path)
-    landed_rows(parsed, EXPECTED_COLUMNS).createOrReplaceTempView(view)
-    return parsed.sparkSession.table(view)
+    replace_table(ragged_records(chunks), quarantine_path)
+    landed_rows(chunks, EXPECTED_COLUMNS).createOrReplaceTempView(view)
+    return chunks.sparkSession.table(view)
 
 
-def discover_columns(parsed: DataFrame) -> DataFrame:
+def column_names(columns: DataFrame) -> list[str]:
+    """The values of `column_name`, sorted, if they are few enough to make a table of."""
+    names = sorted(row[0] for row in columns.select("column_name").take(_MAX_TABLE_COLUMNS + 1))
+    if len(names) > _MAX_TABLE_COLUMNS:
+        raise ValueError(f"Over {_MAX_TABLE_COLUMNS} column names; do some files lack a header?")
+    return names
+
+
+def discover_columns(chunks: DataFrame) -> DataFrame:
     """Each column in any header, with the narrowest type that nearly all its values fit.
 
     A few bad values do not turn a numeric column into text, as they would with schema inference.
     """
+    firsts = """transform(array_distinct(header), name ->
+        struct(name AS column_name, int(array_position(header, name)) - 1 AS position))"""
     values = (
-        parsed.select("header", "fields", F.posexplode("header").alias("index", "column_name"))
-        .where("array_position(header, column_name) = index + 1")
-        .withColumn("value", F.when(_is_regular(), F.get("fields", "index")))
+        split_records(chunks.withColumn("firsts", F.expr(firsts)))
+        .select("header", "fields", F.inline("firsts"))
+        .withColumn("value", F.when(_is_regular(), F.get("fields", "position")))
     )
     counts = values.groupBy("column_name").agg(
         F.count_if(F.isnull("fields")).alias("files"),
@@ -86,28 +104,25 @@ def discover_columns(parsed: DataFrame) -> DataFrame:
     return counts.select("column_name", data_type, *counts.columns[1:])
 
 
-def crawl(parsed: DataFrame, view: str) -> DataFrame:
+def crawl(chunks: DataFrame, view: str) -> DataFrame:
     """Discover the files' columns and register, or update, `view` as a typed table over them.
 
     Values that do not fit their column's type read as null there. Returns the discovered columns.
     """
-    discovered = checkpoint(discover_columns(parsed))
-    types = dict(sorted(discovered.select("column_name", "data_type").take(_MAX_TABLE_COLUMNS + 1)))
-    if len(types) > _MAX_TABLE_COLUMNS:
-        raise ValueError(f"Over {_MAX_TABLE_COLUMNS} column names; do some files lack a header?")
-
-    # Header names can hold any character, so the columns get them only in the last step.
-    slots = {f"c{number}": kind for number, kind in enumerate(types.values())}
-    texts = parsed.where(_is_regular()).select(*map(_field, types)).toDF(*slots)
-    typed = texts.select(*(_PARSERS.get(kind, F.col)(slot) for slot, kind in slots.items()))
-    typed.toDF(*types).createOrReplaceTempView(view)
+    discovered = checkpoint(discover_columns(chunks))
+    names = column_names(discovered)
+    types = dict(discovered.select("column_name", "data_type").collect())
+    values = (_PARSERS.get(types[name], F.col)(f"c{at}") for at, name in enumerate(names))
+    typed = _regular_records(chunks, names).select(*values)
+    typed.toDF(*names).createOrReplaceTempView(view)
     return discovered
 
 
-def schema_drift(parsed: DataFrame, expected: Sequence[str] = EXPECTED_COLUMNS) -> DataFrame:
+def schema_drift(chunks: DataFrame, expected: Sequence[str] = EXPECTED_COLUMNS) -> DataFrame:
     """Per file, how its header departs from the expected one and how many records are ragged."""
-    files = parsed.groupBy("file_path", "header").agg(
-        F.count("fields").alias("records"), F.count_if(~_is_regular()).alias("ragged_records")
+    files = chunks.groupBy("file_path", "header").agg(
+        F.sum(F.size(F.array_compact("records"))).alias("records"),
+        F.sum(F.size(_ragged())).alias("ragged_records"),
     )
     wanted, found = F.array(*map(F.lit, expected)), F.col("header")
     return files.select(

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.timestamps import stamp_literal
 from starkeep.ingest import archive, crawl
+from starkeep.ingest.file_catalog import stage_files
 from starkeep.ingest.source import append_batches, most_recent, write_slices
 from starkeep.model import CONTROL, CUSTOMER_ID, LANDING, LANDING_FILES, SOURCE, STAGING, STAMP
-from starkeep.plans.staging import stage_landing
 from starkeep.plans.warehouse import scratch_copy
 from starkeep.sources.csv_files import parse_csv_texts
 from starkeep.sources.datasets import read_table
-from starkeep.sources.scratch import scratch_path
+from starkeep.sources.scratch import scratch_path, temporarily_materialized
 from starkeep.sources.trial_database import trial_table
 
 
@@ -59,8 +59,9 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that staging gains from the raw CSV files, whatever their headers."""
     warehouse = scratch_copy(spark, data_dir, CONTROL, STAGING)
-    parsed = parse_csv_texts(read_table(spark, data_dir, LANDING_FILES))
-    return stage_landing(warehouse, crawl.admit_files(warehouse, parsed))
+    files = read_table(spark, data_dir, LANDING_FILES)
+    with temporarily_materialized(parse_csv_texts(files)) as chunks:
+        return stage_files(warehouse, chunks)
 
 
 def landing_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:

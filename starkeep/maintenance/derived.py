@@ -1,6 +1,6 @@
 """Tables that are built once from staging and then kept current from the source's changes.
 
-Each carries its own watermark as the mark of its newest version. Rows and watermark therefore move
+Each carries its own watermark as the mark of its newest write. Rows and watermark therefore move
 together, and merging the same changes again finds nothing to do.
 """
 
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.measures import has_churned, sums
 from starkeep.model import CUSTOMER_ID, STAGING_SCHEMA, STAMP
-from starkeep.operators.records import VALUE_COLUMNS, latest_records
+from starkeep.operators.joins import narrowed_to
+from starkeep.operators.records import latest_records
 from starkeep.operators.stamps import greatest_stamp, stamped_after
 from starkeep.plans.staging import as_staged
 from starkeep.plans.watermarks import BEGINNING, loaded_through, through_mark
+from starkeep.sources.keyed_table import KeyedTable
 from starkeep.sources.table import Table
 
 
@@ -25,37 +27,37 @@ def _new_changes(table: Table, source: DataFrame) -> tuple[DataFrame, str | None
 
 
 class CustomerSnapshot:
-    """Each customer's latest whole record. `outcome` tells what the last merge did to it."""
+    """Each customer's latest whole record. `outcome` tells what the last merge did to it.
+
+    A merge reads only ids and stamps from the table, and writes only the records that it changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, {**STAGING_SCHEMA, "outcome": "string"})
+        schema = {**STAGING_SCHEMA, "outcome": "string", "merge_mark": "string"}
+        self.table = KeyedTable(spark, path, schema, [CUSTOMER_ID])
 
     def build(self, staged: DataFrame, watermark: datetime) -> None:
         """Start from staging, which holds the source's changes up to `watermark`."""
-        records = latest_records(staged).withColumn("outcome", F.lit("kept"))
-        self.table.replace(records, through_mark(watermark))
+        untouched = {"outcome": F.lit("kept"), "merge_mark": F.lit(None)}
+        self.table.replace(latest_records(staged).withColumns(untouched), through_mark(watermark))
 
     def merge(self, source: DataFrame) -> None:
         """Insert new customers, and replace the records of those with a strictly later change."""
         changes, mark = _new_changes(self.table, source)
         if mark is None:
             return
-        record = F.struct(*VALUE_COLUMNS, STAMP)
-        stored = self.table.read().select(CUSTOMER_ID, record.alias("stored"))
-        arrived = latest_records(changes).select(CUSTOMER_ID, record.alias("arrived"))
-        outcome = (
-            F.when(F.isnull("stored"), "inserted")
-            .when(F.col("arrived")[STAMP] > F.col("stored")[STAMP], "updated")
-            .otherwise("kept")
-        )
-        winner = F.when(outcome == "kept", F.col("stored")).otherwise(F.col("arrived"))
-        merged = stored.join(arrived, CUSTOMER_ID, "full").select(
-            CUSTOMER_ID, winner.alias("record"), outcome.alias("outcome")
-        )
-        self.table.replace(merged.select("*", "record.*"), mark)
+        stamps = self.table.read().select(CUSTOMER_ID, F.struct(STAMP).alias("stored"))
+        stamps = narrowed_to(stamps, changes.select(CUSTOMER_ID))
+        is_later = F.col(STAMP) > F.col("stored")[STAMP]
+        outcome = F.when(F.isnull("stored"), "inserted").when(is_later, "updated")
+        judged = latest_records(changes).join(stamps, CUSTOMER_ID, "left")
+        winners = judged.withColumns({"outcome": outcome, "merge_mark": F.lit(mark)})
+        self.table.upsert(winners.where(F.isnotnull("outcome")), mark)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        by_last_merge = F.col("merge_mark") == F.lit(through_mark(loaded_through(self.table)))
+        outcome = F.when(by_last_merge, F.col("outcome")).otherwise("kept")
+        return self.table.read().select(*STAGING_SCHEMA, outcome.alias("outcome"))
 
 
 class ChurnSummary:

@@ -1,5 +1,6 @@
 """Recover source records that a watermark passed: late arrivals, and edits without a new stamp."""
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ def recover_missed_rows(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     return table.append_if_any(unseen(passed, stamped_until(table.read(), watermark)), mark)
 
 
-def load_missed_facts(warehouse: Warehouse) -> DataFrame:
+def load_missed_facts(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Give facts to the recovered records that the daily fact load will never see; return them.
 
     The records join the fact quarantine, each load of them once, and the quarantine is replayed.
@@ -41,4 +42,4 @@ def load_missed_facts(warehouse: Warehouse) -> DataFrame:
         if _FACTS in mark and mark not in queued:
             passed = stamped_until(staging.read([load]), marked_stamp(mark.partition(_FACTS)[2]))
             quarantine.append(passed.withColumn("missing_dimensions", F.lit("")), mark)
-    return replay_quarantine(warehouse)
+    return replay_quarantine(warehouse, run_date)

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.maintenance import repairs
 from starkeep.maintenance.derived import ChurnSummary, CustomerSnapshot
+from starkeep.maintenance.erasure import erase_deleted_accounts
 from starkeep.maintenance.missed_rows import load_missed_facts, recover_missed_rows
 from starkeep.maintenance.replay import replay_quarantine
+from starkeep.maintenance.takeover import take_over
 from starkeep.model import (
     CONTROL,
     CUSTOMER,
+    CUSTOMER_ID,
+    DIMENSION_KEYS,
     FACT,
     FACT_INPUTS,
     FACT_KEY,
     LOCATION,
+    MEASURES,
     SERVICE,
     SOURCE,
     STAGING,
@@ -23,11 +28,13 @@ from starkeep.model import (
 from starkeep.operators.scd2 import with_text_dates
 from starkeep.plans.facts import with_attributes
 from starkeep.plans.runs import load_facts
-from starkeep.plans.warehouse import scratch_copy
+from starkeep.plans.warehouse import scratch_copy, scratch_warehouse
 from starkeep.plans.watermarks import watermark_of
-from starkeep.sources.datasets import read_table, read_tables
+from starkeep.sources.datasets import read_table, read_tables, table_reader
 from starkeep.sources.scratch import scratch_path
 
+RUN_DATE = date(2025, 1, 1)
+
 
 def missed_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source records that the watermark had passed unstaged, as appended to staging."""
@@ -39,13 +46,11 @@ def late_fact_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of missed records that are too old for the daily fact load to pick up."""
     warehouse = scratch_copy(spark, data_dir, CONTROL, *TARGETS)
     recover_missed_rows(warehouse, read_table(spark, data_dir, SOURCE))
-    added = with_attributes(load_missed_facts(warehouse), warehouse.read)
+    added = with_attributes(load_missed_facts(warehouse, RUN_DATE), warehouse.read)
     return added.select(FACT_KEY, *FACT_INPUTS)
 
 
-def source_delete_sync(
-    spark: SparkSession, data_dir: str, run_date: date = date(2025, 1, 1)
-) -> DataFrame:
+def source_delete_sync(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The customer versions closed because their accounts have vanished from the source."""
     warehouse = scratch_copy(spark, data_dir, CUSTOMER.table)
     source = read_table(spark, data_dir, SOURCE)
@@ -65,11 +70,31 @@ def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_dates(repairs.repair_customer_history(warehouse))
 
 
+def fact_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that remain once those doubled by way of a repeated location are removed."""
+    facts = repairs.remove_doubled_facts(scratch_copy(spark, data_dir, LOCATION.table, FACT))
+    return facts.select(FACT_KEY, *DIMENSION_KEYS, *MEASURES)
+
+
+def warehouse_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, with their customer versions, after all repairs are made into a new warehouse."""
+    warehouse = scratch_warehouse(spark)
+    take_over(table_reader(spark, data_dir), warehouse)
+    facts = with_text_dates(with_attributes(warehouse.read(FACT), warehouse.read, (CUSTOMER,)))
+    validity = ("effectivedate", "enddate", "iscurrent")
+    return facts.select(FACT_KEY, *DIMENSION_KEYS, *MEASURES, CUSTOMER_ID, *validity)
+
+
+def deleted_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each layer loses when the accounts deleted at the source are erased."""
+    return erase_deleted_accounts(table_reader(spark, data_dir), scratch_warehouse(spark))
+
+
 def fact_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts won back from the quarantine that the next fact load leaves."""
     warehouse = scratch_copy(spark, data_dir, CONTROL, *TARGETS)
     load_facts(warehouse)
-    released = with_attributes(replay_quarantine(warehouse), warehouse.read)
+    released = with_attributes(replay_quarantine(warehouse, RUN_DATE), warehouse.read)
     return released.select(FACT_KEY, *FACT_INPUTS)
 
 

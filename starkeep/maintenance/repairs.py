@@ -6,18 +6,24 @@ and the new dimension alike, so a repair that stops halfway can be run again.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.measures import sums
-from starkeep.model import CUSTOMER, CUSTOMER_ID, FACT, LOCATION, SERVICE, Dimension
+from starkeep.model import CUSTOMER, CUSTOMER_ID, FACT, LOCATION, MEASURES, SERVICE, Dimension
 from starkeep.operators.groups import unseen
 from starkeep.operators.joins import Lookup, look_up, spread_join
-from starkeep.operators.scd2 import close_versions, owned, valid_until, version_ordering
+from starkeep.operators.scd2 import (
+    close_versions,
+    end_versions,
+    owned,
+    valid_until,
+    version_ordering,
+)
 from starkeep.operators.sequences import MAX
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import run_concurrently
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import Store, materialize, scratch_tables
 
 
 def close_deleted_customers(warehouse: Warehouse, source: DataFrame, run_date: date) -> DataFrame:
@@ -28,8 +34,7 @@ def close_deleted_customers(warehouse: Warehouse, source: DataFrame, run_date: d
     vanished = materialize(unseen(current.select(CUSTOMER_ID), source))
     if not vanished.isEmpty():
         table.rewrite(close_versions(versions, vanished, CUSTOMER, run_date))
-    closed = spread_join(current, vanished, [CUSTOMER_ID])
-    return closed.withColumns({"enddate": F.lit(run_date), "iscurrent": F.lit(False)})
+    return end_versions(spread_join(current, vanished, [CUSTOMER_ID]), run_date)
 
 
 def _repoint(facts: DataFrame, merges: dict[str, DataFrame]) -> DataFrame:
@@ -47,26 +52,62 @@ def _repoint(facts: DataFrame, merges: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _distinct_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each member with its `survivor`, the highest of its keys, and its number of `copies`."""
+def surviving_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each member once, under the highest of its keys, with its number of `copies`."""
     return stored.groupBy(*dimension.member_columns).agg(
-        F.max(dimension.key).alias("survivor"), F.count("*").alias("copies")
+        F.max(dimension.key).alias(dimension.key), F.count("*").alias("copies")
+    )
+
+
+def with_surviving_member(stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Every key with the `survivor` among its member's keys, and whether it is `repeated`."""
+    key, columns = dimension.key, dimension.member_columns
+    repeated = surviving_members(stored, dimension).where("copies > 1")
+    matched = spread_join(
+        stored, repeated.withColumnRenamed(key, "highest"), columns, "left", null_safe=columns
+    )
+    return matched.selectExpr(
+        key, f"coalesce(highest, {key}) AS survivor", "highest IS NOT NULL AS repeated"
     )
 
 
 def _surplus_keys(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """The keys of repeated members, each with the `survivor` that replaces it."""
-    stored, columns = warehouse.read(dimension.table), dimension.member_columns
-    repeated = _distinct_members(stored, dimension).where("copies > 1")
-    matched = spread_join(stored, repeated, columns, null_safe=columns)
-    surplus = matched.where(F.col(dimension.key) != F.col("survivor"))
-    return materialize(surplus.select(dimension.key, "survivor"))
+    keys = with_surviving_member(warehouse.read(dimension.table), dimension)
+    return materialize(keys.where(F.col(dimension.key) != F.col("survivor")).drop("repeated"))
 
 
 def _keep_survivors(warehouse: Warehouse, dimension: Dimension) -> None:
     table = warehouse.table(dimension.table)
-    members = _distinct_members(table.read(), dimension)
-    table.rewrite(members.withColumnRenamed("survivor", dimension.key))
+    table.rewrite(surviving_members(table.read(), dimension))
+
+
+def without_doubles(facts: DataFrame, places: DataFrame, store: Store) -> DataFrame:
+    """The facts without those that a place stored under several keys has doubled.
+
+    `places` comes from `with_surviving_member`. Of facts that differ only in which key of a place
+    they have, those under the key with most of them stay, or under the lowest of such keys: equal
+    facts under one key are true repeats. If there are no doubles, `facts` itself is returned.
+    """
+    alike = [CUSTOMER.key, SERVICE.key, *MEASURES]
+    suspects = spread_join(facts, places.where("repeated"), [LOCATION.key])
+    counts = suspects.groupBy("survivor", *alike, LOCATION.key).count()
+    most_first = Window.partitionBy("survivor", *alike).orderBy(F.desc("count"), LOCATION.key)
+    ranked = counts.select(*alike, LOCATION.key, F.row_number().over(most_first).alias("_rank"))
+    doubles = store(ranked.where("_rank > 1"))
+    if doubles.isEmpty():
+        return facts
+    judged = spread_join(facts, doubles, [*alike, LOCATION.key], "left", null_safe=alike)
+    return judged.where("_rank IS NULL").drop("_rank")
+
+
+def remove_doubled_facts(warehouse: Warehouse) -> DataFrame:
+    """Take the doubles out of the fact table, if it has any, and return the remaining facts."""
+    table = warehouse.table(FACT)
+    with scratch_tables(warehouse.spark) as store:
+        places = store(with_surviving_member(warehouse.read(LOCATION.table), LOCATION))
+        remaining = without_doubles(facts := table.read(), places, store)
+        return facts if remaining is facts else table.rewrite(remaining)
 
 
 def merge_repeated_members(warehouse: Warehouse) -> DataFrame:
@@ -88,8 +129,9 @@ def merge_repeated_members(warehouse: Warehouse) -> DataFrame:
     return repointed
 
 
-def _with_survivor(versions: DataFrame) -> DataFrame:
-    """Add the key of the version that starts each version's run of equal attributes."""
+def with_surviving_version(stored: DataFrame) -> DataFrame:
+    """Each customer's versions, with as `survivor` the one that starts their run of equal ones."""
+    versions = owned(stored, CUSTOMER).drop("enddate", "iscurrent")
     ordering = version_ordering(CUSTOMER)
     starts_run = ~F.struct(*CUSTOMER.attributes).eqNullSafe(F.col("previous"))
     run_start = F.when(starts_run, F.struct(*ordering.order))
@@ -98,6 +140,14 @@ def _with_survivor(versions: DataFrame) -> DataFrame:
     return runs.select(*versions.columns, F.col("run_start")[CUSTOMER.key].alias("survivor"))
 
 
+def mended_history(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The survivors of `runs`, each valid until the next, and the versions without a customer."""
+    survivors = runs.where(F.col(CUSTOMER.key) == F.col("survivor"))
+    chained = version_ordering(CUSTOMER).with_next(survivors, ["effectivedate"])
+    unbroken = valid_until(chained, F.col("next.effectivedate")).select(*stored.columns)
+    return unbroken.unionByName(stored.where(F.isnull(CUSTOMER_ID)))
+
+
 def repair_customer_history(warehouse: Warehouse) -> DataFrame:
     """Merge redundant versions, make each customer's validity unbroken, and repoint the facts.
 
@@ -106,14 +156,10 @@ def repair_customer_history(warehouse: Warehouse) -> DataFrame:
     key = CUSTOMER.key
     dimension, facts = warehouse.table(CUSTOMER.table), warehouse.table(FACT)
     stored = dimension.read()
-    runs = materialize(_with_survivor(owned(stored, CUSTOMER).drop("enddate", "iscurrent")))
-    survives = F.col(key) == F.col("survivor")
-
-    chained = version_ordering(CUSTOMER).with_next(runs.where(survives), ["effectivedate"])
-    survivors = valid_until(chained, F.col("next.effectivedate")).select(*stored.columns)
-    merged = runs.where(~survives).select(key, "survivor")
+    runs = materialize(with_surviving_version(stored))
+    merged = runs.where(F.col(key) != F.col("survivor")).select(key, "survivor")
     repointed = facts.rewrite(_repoint(facts.read(), {key: merged}))
-    repaired = dimension.rewrite(survivors.unionByName(stored.where(F.isnull(CUSTOMER_ID))))
+    repaired = dimension.rewrite(mended_history(stored, runs))
 
     tallies = runs.selectExpr(f"survivor AS {key}", "1 AS merged_rows", "0 AS facts").unionByName(
         repointed.selectExpr(key, "0 AS merged_rows", "1 AS facts")

@@ -1,24 +1,38 @@
 """Give quarantined records another try at becoming facts."""
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from starkeep.model import FACT, FACT_KEY, FACT_QUARANTINE, LOCATION, SERVICE
+from starkeep.model import (
+    CUSTOMER,
+    CUSTOMER_ID,
+    FACT,
+    FACT_KEY,
+    FACT_QUARANTINE,
+    LOCATION,
+    SERVICE,
+    STAGING,
+)
+from starkeep.operators.groups import unseen
 from starkeep.operators.numbering import number_checkpointed
-from starkeep.plans.dimensions import add_members, next_key
+from starkeep.operators.scd2 import owned
+from starkeep.plans.dimensions import add_members, merge_versions, next_key, relevant_to
 from starkeep.plans.facts import split_by_keys
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import run_concurrently
+from starkeep.sources.scratch import temporarily_materialized
 from starkeep.sources.table import Table
 
 
-def replay_quarantine(warehouse: Warehouse) -> DataFrame:
-    """Add the locations and services that quarantined records lack, and return their new facts.
+def replay_quarantine(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Add the dimension rows that quarantined records lack, and return their new facts.
 
-    Records without a current customer version stay in quarantine: their account may have been
-    closed on purpose. What stays is stored before the facts are published and moved into place
-    afterwards, so that a replay stopped in between is finished by the next, doubling nothing.
+    A customer who never had a version gets one from `run_date`. Records without a customer id, or
+    whose customer's versions are all closed, stay in quarantine with the dimensions they lack: the
+    account may have been closed on purpose. What stays is stored before the facts are published and
+    moved into place afterwards, so that a stopped replay is finished by the next, doubling nothing.
     """
     _release_replayed(warehouse)
     quarantine, facts = warehouse.table(FACT_QUARANTINE), warehouse.table(FACT)
@@ -28,10 +42,13 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
         warehouse.spark,
         lambda: add_members(warehouse, LOCATION, records),
         lambda: add_members(warehouse, SERVICE, records),
+        lambda: _add_unknown_customers(warehouse, records, run_date),
     )
     accepted, rejected = split_by_keys(warehouse, records)
     numbered = number_checkpointed(accepted, FACT_KEY, next_key(facts, FACT_KEY))
     if not numbered.total:
+        if not rejected.select(*records.columns).exceptAll(records).isEmpty():
+            quarantine.rewrite(rejected)
         return facts.read([])
     # The mark ends in the number of the quarantine's loads that the replay covers.
     mark = f"replay-{uuid4().hex[:12]}-{len(loads)}"
@@ -41,6 +58,16 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     return added
 
 
+def _add_unknown_customers(warehouse: Warehouse, records: DataFrame, run_date: date) -> None:
+    """Open a version, from their latest staged record, for customers who never had one."""
+    versions = relevant_to(records, warehouse.read(CUSTOMER.table), CUSTOMER)
+    ids = unseen(owned(records, CUSTOMER).select(CUSTOMER_ID), versions)
+    with temporarily_materialized(ids) as unknown:
+        if not unknown.isEmpty():
+            theirs = warehouse.read(STAGING).join(unknown, CUSTOMER_ID, "left_semi")
+            merge_versions(warehouse, CUSTOMER, run_date, theirs)
+
+
 def _remainder(quarantine: Table) -> Table:
     return Table(quarantine.spark, f"{quarantine.folder.path}_remainder", quarantine.schema)
 

@@ -164,7 +164,7 @@ SCHEMAS: Mapping[str, Schema] = {
     FACT_STAGING: {CUSTOMER_ID: "string", **_FACT_BODY},
     CONTROL: {"table_name": "string", "last_load_timestamp": "timestamp_ntz"},
     LANDING_QUARANTINE: {
-        **dict.fromkeys((*_SOURCE_SCHEMA, "batch_id"), "string"),
+        **dict.fromkeys((*_SOURCE_SCHEMA, "batch_id", "file_path"), "string"),
         "problems": "array<struct<column_name: string, raw_value: string, reason: string>>",
     },
     FACT_QUARANTINE: {**staged_types(FACT_INPUTS), "missing_dimensions": "string"},

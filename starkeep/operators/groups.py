@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ def greatest_per_group(rows: DataFrame, keys: Sequence[str], by: Sequence[str])
     return top_per_group(rows, keys, [F.desc(name) for name in by], 1, "_rank").drop("_rank")
 
 
+def greatest_value(rows: DataFrame, column: str) -> Any:
+    """The greatest value of a column, or None. Unlike an aggregation, this needs no shuffle."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top and top[0]
+
+
 def aggregate_copies(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per distinct combination of `columns`, with `aggregates` over its copies.
 
@@ -54,14 +61,6 @@ def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return found.where("NOT _found").drop("_found")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The updates, and the stored rows whose keys they lack, nulls matching nulls."""
-    both = stored.withColumn("_update", F.lit(False)).unionByName(
-        updates.withColumn("_update", F.lit(True))
-    )
-    return greatest_per_group(both, keys, ["_update"]).drop("_update")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

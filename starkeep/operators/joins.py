@@ -30,10 +30,15 @@ class Lookup(NamedTuple):
     null_safe: Collection[str] = ()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size; for stored rows, that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.joins import row_salt
-from starkeep.sources.scratch import checkpoint
+from starkeep.operators.sequences import SUM, Ordering
+from starkeep.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -39,6 +40,16 @@ def number_rows(rows: DataFrame, name: str, first: int = 1) -> Numbered:
     return number_checkpointed(checkpoint(rows), name, first)
 
 
+def number_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of one Parquet folder from 1 by file and place, without copying them."""
+    placed = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
+    sizes = placed.groupBy("_file").agg(F.count("*").alias("_size"))
+    by_name = Ordering([], ["_file"], F.substring("_file", 1, len("part-00")))
+    ends = materialize(by_name.with_running(sizes, SUM, _end=F.col("_size")))
+    number = F.col("_end") - F.col("_size") + F.col("_place") + 1
+    return placed.join(ends, "_file").select(*rows.columns, number.alias(name))
+
+
 def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
     """Number rows from 0 in the given order. A long run of ties is divided between tasks."""
     ordered = rows.withColumn("_tie", row_salt(rows)).orderBy(*order, "_tie").drop("_tie")

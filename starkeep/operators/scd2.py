@@ -60,6 +60,11 @@ def open_versions(rows: DataFrame, day: date) -> DataFrame:
     )
 
 
+def end_versions(versions: DataFrame, day: date) -> DataFrame:
+    """Make all the given versions end on `day`."""
+    return versions.withColumns({"enddate": F.lit(day), "iscurrent": F.lit(False)})
+
+
 def close_versions(
     versions: DataFrame, owners: DataFrame, dimension: Dimension, day: date
 ) -> DataFrame:

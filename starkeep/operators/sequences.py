@@ -26,7 +26,6 @@ class Fold(NamedTuple):
 
 
 SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
-PRODUCT = Fold(F.product, lambda left, right: F.coalesce(left * right, left, right))
 MAX = Fold(F.max, F.greatest)
 MIN = Fold(F.min, F.least)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.timestamps import stamp_literal
 from starkeep.model import STAMP
+from starkeep.operators.groups import greatest_value
 
 
 def stamped_after(rows: DataFrame, moment: datetime | None) -> DataFrame:
@@ -20,7 +21,7 @@ def stamped_until(rows: DataFrame, moment: datetime | None) -> DataFrame:
 
 
 def greatest_stamp(rows: DataFrame) -> datetime | None:
-    return rows.agg(F.max(STAMP)).first()[0]
+    return greatest_value(rows, STAMP)
 
 
 def with_stamp(rows: DataFrame, moment: datetime) -> DataFrame:

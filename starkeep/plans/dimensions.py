@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.model import STAMP, Dimension
-from starkeep.operators.groups import greatest_per_group, unseen
+from starkeep.operators.groups import greatest_per_group, greatest_value, unseen
 from starkeep.operators.joins import narrowed_to
 from starkeep.operators.numbering import Numbered, number_checkpointed, number_rows
-from starkeep.operators.scd2 import (
-    close_versions,
-    detect_changes,
-    open_versions,
-    owned,
-    valid_until,
-)
+from starkeep.operators.scd2 import detect_changes, end_versions, open_versions, owned, valid_until
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import run_concurrently
 from starkeep.sources.scratch import checkpoint, temporarily_materialized
@@ -28,7 +22,7 @@ def next_key(table: Table, key: str) -> int:
     Every load counts on from the one before and none is appended empty, so only the newest is read.
     """
     newest = table.loads()[-1:]
-    greatest = table.read(newest).agg(F.max(key)).first()[0] if newest else None
+    greatest = greatest_value(table.read(newest), key) if newest else None
     return 1 if greatest is None else greatest + 1
 
 
@@ -73,7 +67,7 @@ def merge_versions(
 ) -> None:
     """Open a version for each new or changed owner, and close the ones it replaces.
 
-    Both happen in one replacement of the table, so no reader sees an owner with two current
+    Both happen in one write of just these rows, so no reader sees an owner with two current
     versions, or with none. Without changes the table is left alone.
     """
     table = warehouse.table(dimension.table)
@@ -83,9 +77,10 @@ def merge_versions(
     added, total = _with_new_keys(changes.select(*dimension.member_columns), table, dimension.key)
     if not total:
         return
+    opened = open_versions(added, run_date)
     with temporarily_materialized(added.select(dimension.owner)) as replaced:
-        kept = close_versions(stored, replaced, dimension, run_date)
-        table.replace(kept.unionByName(open_versions(added, run_date)), mark)
+        outdated = stored.where("iscurrent").join(replaced, dimension.owner, "left_semi")
+        table.upsert(end_versions(outdated, run_date).unionByName(opened), mark)
 
 
 def rebuild_current_versions(

@@ -21,7 +21,7 @@ from starkeep.model import (
     Dimension,
 )
 from starkeep.operators.joins import Lookup, look_up
-from starkeep.operators.numbering import number_checkpointed, number_rows
+from starkeep.operators.numbering import number_checkpointed, number_stored
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans.dimensions import next_key, relevant_to
 from starkeep.plans.warehouse import Warehouse
@@ -120,5 +120,4 @@ def stage_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def rebuild_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Replace the fact table by way of the intermediate table, with keys from 1."""
-    facts = number_rows(stage_facts(warehouse, records).drop(CUSTOMER_ID), FACT_KEY)
-    return warehouse.table(FACT).replace(facts.rows)
+    return warehouse.table(FACT).replace(number_stored(stage_facts(warehouse, records), FACT_KEY))

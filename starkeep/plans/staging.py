@@ -4,25 +4,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.parsing import PARSERS, parse_stamp
-from starkeep.functions.text import is_blank
+from starkeep.functions.text import is_blank, plain_name, sql_name
 from starkeep.functions.timestamps import stamp_literal
 from starkeep.model import LANDING_QUARANTINE, RECORD, STAGING, STAGING_SCHEMA, STAMP, Field
-from starkeep.operators.groups import distinct_records, unseen
-from starkeep.operators.joins import spread_join
+from starkeep.operators.groups import distinct_records
+from starkeep.operators.joins import narrowed_to
 from starkeep.operators.stamps import greatest_stamp, stamped_after
 from starkeep.plans.warehouse import Warehouse
 from starkeep.plans.watermarks import through_mark
 from starkeep.session import run_concurrently
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import checkpoint
+from starkeep.sources.table import Table
 
 _PARSED = [field for field in RECORD if field.type in PARSERS]
 
 
+def record_columns(source: DataFrame) -> dict[str, str]:
+    """For each staging column, the source's own name for it, quoted.
+
+    Columns are found whatever their position and case, and with spaces for underscores.
+    """
+    own = {plain_name(name): sql_name(name) for name in reversed(source.columns)}
+    if missing := [field.source_name for field in RECORD if field.source_name not in own]:
+        raise ValueError(f"The source lacks the columns {', '.join(missing)}.")
+    return {field.name: own[field.source_name] for field in RECORD}
+
+
 def as_staged(source: DataFrame) -> DataFrame:
     """The 33 record columns of typed source rows under their staging names and types."""
-    return source.selectExpr(
-        *(f"CAST(`{field.source_name}` AS {field.type}) AS `{field.name}`" for field in RECORD)
-    )
+    own = record_columns(source)
+    casts = (f"CAST({own[name]} AS {kind}) AS `{name}`" for name, kind in STAGING_SCHEMA.items())
+    return source.selectExpr(*casts)
 
 
 def _parsed(field: Field) -> Column:
@@ -71,13 +83,30 @@ def append_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return appended
 
 
+def as_quarantined(landed: DataFrame) -> DataFrame:
+    """The rejected rows with their `file_path`, which is null unless they came from files."""
+    rejected = rejected_rows(landed)
+    if "file_path" in landed.columns:
+        return rejected
+    return rejected.withColumn("file_path", F.lit(None).cast("string"))
+
+
+def set_aside(quarantine: Table, rows: DataFrame, origin: Column) -> None:
+    """Append those of the rows that the quarantine lacks, counting repeats.
+
+    Only what it holds of the same `origin` is compared, where a broadcast can pick that out.
+    """
+    rows = rows.select(*quarantine.schema)
+    if quarantine.loads():
+        rows, held = checkpoint(rows), quarantine.read().withColumn("_origin", origin)
+        rows = rows.exceptAll(narrowed_to(held, rows.select(origin.alias("_origin")))[rows.columns])
+    quarantine.append_if_any(rows)
+
+
 def quarantine_landing(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Set aside the rejected rows of every batch that the quarantine does not hold yet."""
-    table = warehouse.table(LANDING_QUARANTINE)
-    if table.loads():
-        batches = unseen(landed.select("batch_id"), table.read())
-        landed = spread_join(landed, materialize(batches), ["batch_id"], null_safe=["batch_id"])
-    table.append_if_any(rejected_rows(landed))
+    """Set aside every rejected row exactly once, however often its batch or file is offered."""
+    origin = F.xxhash64("batch_id", "file_path")
+    set_aside(warehouse.table(LANDING_QUARANTINE), as_quarantined(landed), origin)
 
 
 def stage_landing(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
@@ -101,6 +130,6 @@ def rebuild_staging(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     staged, _ = run_concurrently(
         warehouse.spark,
         replace_staging,
-        lambda: warehouse.table(LANDING_QUARANTINE).replace(rejected_rows(landed)),
+        lambda: warehouse.table(LANDING_QUARANTINE).replace(as_quarantined(landed)),
     )
     return staged

@@ -12,12 +12,11 @@ from starkeep.model import (
     LANDING,
     LANDING_QUARANTINE,
     SCHEMAS,
-    SOURCE,
     TARGETS,
 )
 from starkeep.plans.watermarks import BEGINNING, EXTRACT, ControlTable, loaded_through
 from starkeep.sources import catalog
-from starkeep.sources.datasets import table_paths
+from starkeep.sources.datasets import open_table, table_paths
 from starkeep.sources.folders import Folder
 from starkeep.sources.landing import LandingZone
 from starkeep.sources.scratch import scratch_path
@@ -36,9 +35,7 @@ class Warehouse:
         self.root = self.folder.path
         self.namespace = namespace or re.sub(r"\W", "_", self.folder.uri.rpartition("/")[2])
         self.landing = LandingZone(spark, f"{self.root}/landing")
-        self._tables = {
-            name: Table(spark, f"{self.root}/{name}", schema) for name, schema in SCHEMAS.items()
-        }
+        self._tables = {name: open_table(spark, self.root, name) for name in SCHEMAS}
         self.control = ControlTable(self.table(CONTROL))
 
     def table(self, name: str) -> Table:
@@ -80,7 +77,7 @@ class Warehouse:
             catalog.register_table(self.table(name), f"{internal}.{name}")
 
         catalog.ensure_namespace(self.spark, external, self.landing.folder)
-        catalog.register_landing_zone(self.landing, f"{external}.{LANDING}", SCHEMAS[SOURCE])
+        catalog.register_landing_zone(self.landing, external, LANDING)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -85,7 +85,7 @@ def stored_positions(control: DataFrame, names: Iterable[str]) -> dict[str, date
     """The stored stamp of each name, or None."""
     positions = dict.fromkeys(names)
     named = control.where(F.col("table_name").isin(list(positions)))
-    return positions | dict(latest_entries(named).collect())
+    return positions | dict(latest_entries(named.coalesce(1)).collect())
 
 
 def watermark_of(control: DataFrame, target: str) -> datetime:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.model import CUSTOMER, LANDING, LANDING_QUARANTINE, SOURCE, STAGING
-from starkeep.plans.staging import rejected_rows
+from starkeep.model import CONTROL, CUSTOMER, LANDING, LANDING_QUARANTINE, SOURCE, STAGING
+from starkeep.operators.stamps import stamped_after
+from starkeep.plans.staging import as_quarantined, as_staged
 from starkeep.plans.warehouse import scratch_warehouse
-from starkeep.quality import identity, keys, loads, values
+from starkeep.plans.watermarks import watermark_of
+from starkeep.quality import cleansing, drift, identity, keys, loads, values
 from starkeep.sources.datasets import read_table, read_tables, table_reader
 from starkeep.sources.scratch import scratch_path
 
@@ -28,7 +30,7 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed value that staging cannot accept, read from the quarantine table."""
     quarantine = scratch_warehouse(spark).table(LANDING_QUARANTINE)
-    rejected = rejected_rows(read_table(spark, data_dir, LANDING))
+    rejected = as_quarantined(read_table(spark, data_dir, LANDING))
     return values.offending_values(quarantine.replace(rejected))
 
 
@@ -86,3 +88,15 @@ def zip_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged location with the group of locations that are the same place."""
     return identity.location_groups(read_table(spark, data_dir, STAGING))
+
+
+def source_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the rows waiting in the source has drifted, month by month."""
+    source, staged, control = read_tables(spark, data_dir, SOURCE, STAGING, CONTROL)
+    waiting = stamped_after(source, watermark_of(control, STAGING))
+    return drift.value_drift(staged, as_staged(waiting))
+
+
+def staging_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging with one spelling per value, no impossible numbers and each record once."""
+    return cleansing.cleanse(read_table(spark, data_dir, STAGING), scratch_path(spark, "cleaned"))

@@ -72,6 +72,6 @@ def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]
 
     A failure is raised only after every job has ended, so no write is left running unobserved.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

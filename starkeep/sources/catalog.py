@@ -1,10 +1,14 @@
 """Expose stored tables to SQL. Catalog entries only point at the files and never own them."""
 
+from collections import defaultdict
+from hashlib import sha256
+
 from pyspark.sql import SparkSession
 
-from starkeep.functions.text import sql_string
+from starkeep.functions.text import plain_name, sql_name, sql_string
 from starkeep.model import Schema, ddl
 from starkeep.sources.folders import Folder
+from starkeep.sources.keyed_table import KeyedTable
 from starkeep.sources.landing import CSV_READ_OPTIONS, LandingZone
 from starkeep.sources.table import Table
 
@@ -33,37 +37,75 @@ def _point_at(spark: SparkSession, name: str, schema: Schema, uri: str) -> None:
 def register_table(table: Table, name: str) -> None:
     """Create the catalog table `name` if it is missing, and point it at the current version.
 
-    A catalog table has a single location. A clone is therefore a view over one table per shared
-    path and one for the loads added since, until it is replaced and stands on its own. A managed
-    table of that name owns other data, and makes this fail.
+    A catalog table has a single location and shows its files as they are. A clone, or a keyed table
+    with changes, is therefore a view over one table per shared path and one for its own loads. A
+    managed table of that name owns other data, and makes this fail.
     """
     spark, version, shared = table.spark, table.current_version(), table.cloned_loads()
     version.create()
-    if not shared:
+    has_changes = isinstance(table, KeyedTable) and len(table.loads()) > 1
+    if not shared and not has_changes:
         _point_at(spark, name, table.schema, version.uri)
         return
-    pieces = {f"{name}_shared_{number}": uri for number, uri in enumerate(shared, start=1)}
-    pieces[f"{name}_added"] = version.uri
+    stem, schema = (f"{name}_log", table.log.schema) if has_changes else (name, table.schema)
+    pieces = {f"{stem}_shared_{number}": uri for number, uri in enumerate(shared, start=1)}
+    pieces[f"{stem}_added"] = version.uri
     for piece, uri in pieces.items():
-        _point_at(spark, piece, table.schema, uri)
-    if _kind_of(spark, name) == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
-    union = " UNION ALL ".join(f"SELECT * FROM {piece}" for piece in pieces)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {union}")
+        _point_at(spark, piece, schema, uri)
+    query = " UNION ALL ".join(f"SELECT * FROM {piece}" for piece in pieces)
+    if has_changes:
+        part = f"(SELECT * FROM ({query}) WHERE {{}})".format
+        query = table.merged_sql(part("coalesce(_revision, 0) = 0"), part("_revision > 0"))
+    _replace_view(spark, name, query)
+
 
+def register_landing_zone(zone: LandingZone, namespace: str, name: str) -> None:
+    """Add the batches that the catalog lacks to the view `name`, which has all their columns.
+
+    Batches with the same header are the partitions of one external CSV table. The view unites
+    these tables by plain column name, with nulls where a batch lacks a column.
+    """
+    spark = zone.spark
+    found = spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}_layout_*'").collect()
+    tables = [f"{namespace}.{row.tableName}" for row in found]
+    known = {row[0] for table in tables for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    by_layout = defaultdict(list)
+    for batch_id in zone.batch_ids():
+        if f"batch_id={batch_id}" not in known:
+            by_layout[ddl(zone.batch(batch_id).schema)].append(batch_id)
 
-def register_landing_zone(zone: LandingZone, name: str, schema: Schema) -> None:
-    """Create an external CSV table over the zone, with one partition per landed batch."""
     options = ", ".join(f"{key} {sql_string(value)}" for key, value in CSV_READ_OPTIONS.items())
-    zone.folder.create()
     root = zone.folder.uri
-    zone.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}, batch_id string) USING csv "
-        f"OPTIONS ({options}) PARTITIONED BY (batch_id) LOCATION {sql_string(root)}"
-    )
-    partitions = " ".join(
-        f"PARTITION (batch_id = '{batch}') LOCATION {sql_string(f'{root}/{batch}')}"
-        for batch in zone.batch_ids()
-    )
-    if partitions:
-        zone.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    for layout, batch_ids in by_layout.items():
+        table = f"{namespace}.{name}_layout_{sha256(layout.encode()).hexdigest()[:12]}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({layout}, batch_id string) USING csv "
+            f"OPTIONS ({options}) PARTITIONED BY (batch_id) LOCATION {sql_string(root)}"
+        )
+        tables = list(dict.fromkeys([*tables, table]))
+        _replace_view(spark, f"{namespace}.{name}", _united_by_name(spark, tables))
+        partitions = " ".join(
+            f"PARTITION (batch_id = '{batch_id}') LOCATION {sql_string(f'{root}/{batch_id}')}"
+            for batch_id in batch_ids
+        )
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+
+
+def _united_by_name(spark: SparkSession, tables: list[str]) -> str:
+    own = {
+        table: {plain_name(column): sql_name(column) for column in spark.table(table).columns}
+        for table in tables
+    }
+    names = dict.fromkeys(name for columns in own.values() for name in columns)
+
+    def aligned(table: str) -> str:
+        columns = (f"{own[table].get(name, 'NULL')} AS {sql_name(name)}" for name in names)
+        return f"SELECT {', '.join(columns)} FROM {table}"
+
+    return " UNION ALL ".join(map(aligned, tables))
+
+
+def _replace_view(spark: SparkSession, name: str, query: str) -> None:
+    if _kind_of(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -1,15 +1,22 @@
 """Read RFC 4180 files that need not share a header.
 
 Spark's CSV source applies one column order to all files and cannot say how many fields a record
-had, so it can neither follow drifting headers nor report ragged records. The readers here give
+had, so it can neither follow drifting headers nor report ragged records. The readers here only find
+the boundaries of records, and give *chunks* of them:
 
-    file_path, header: array<string>, fields: array<string>
+    file_path, header: array<string>, records: array<string>
 
-with one row per record, and one more per file whose `fields` are null. Header names are trimmed,
-lower-cased and have underscores for spaces. A byte-order mark and empty lines are skipped.
+One null among the records of each file stands for the file itself. Whatever depends on the header
+is worked out once per chunk, and `split_records` then makes a row per record. Header names are
+trimmed, lower-cased and have underscores for spaces.
+
+A record ends at an LF outside quotes or at the end of the file, and a CR just before that end is
+not part of it. A byte-order mark and empty records are skipped. An open quote holds lines together
+for at most `LONGEST_RECORD` bytes; beyond that it is taken for a stray one, and each line is a
+record.
 """
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,93 +24,146 @@ from pyspark.sql import functions as F
 from starkeep.operators.groups import top_per_group
 from starkeep.operators.joins import spread_join
 from starkeep.sources.folders import Folder
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import Store, materialize
 
-WHOLE_FILE_BYTES = 32 << 20
+LONGEST_RECORD = 32 << 20
 _RECORDS_PER_CHUNK = 1000
 
 # All quantifiers are possessive, so matching takes linear time and no stack.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _COMMA_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
+_QUOTED = r'"[^"]*+"?'
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def records_in(text: Column) -> Column:
+    """The records of a whole file, its header first."""
+    bare = _without_last(_without_last(text, "\n"), "\r")
+    return F.regexp_extract_all(_let(bare, _without_mark), F.lit(_RECORD), 0)
 
 
-def _fields(record: Column) -> Column:
+def fields_of(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
     return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
 
 
-def _header(record: Column) -> Column:
-    names = F.transform(_fields(record), lambda name: F.translate(F.lower(F.trim(name)), " ", "_"))
+def field_count(record: Column) -> Column:
+    """The number of a record's fields, without cutting them out."""
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED, "")).otherwise(record)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+
+def header_of(record: Column) -> Column:
+    names = F.transform(fields_of(record), lambda raw: F.translate(F.lower(F.trim(raw)), " ", "_"))
     return F.coalesce(names, F.array()).alias("header")
 
 
+def split_records(chunks: DataFrame) -> DataFrame:
+    """One row per record, with its `fields`; they are null on the row of a file itself."""
+    return chunks.withColumn("fields", F.explode(F.transform("records", fields_of))).drop("records")
+
+
 def parse_csv_texts(files: DataFrame) -> DataFrame:
-    """Parse files given as rows of `file_path` and `csv_text`.
+    """The chunks of files given as rows of `file_path` and `csv_text`.
 
-    A task only finds the record boundaries of a file. The records are then dealt out in chunks, so
-    that everything after that is balanced however uneven the files are.
+    Such a text can be of any size, so its chunks are dealt out to balance everything that follows.
     """
-    text = F.regexp_replace("csv_text", r"\A\x{FEFF}", "")
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    split = files.select("file_path", F.explode(F.array(records)).alias("records"))
-    headed = split.select(
-        "file_path",
-        _header(F.get("records", 0)),
-        F.array_prepend(F.slice("records", 2, F.size("records")), None).alias("records"),
-    )
-    starts = F.sequence(F.lit(1), F.size("records"), F.lit(_RECORDS_PER_CHUNK))
-    chunks = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_CHUNK))
-    return (
-        headed.select("file_path", "header", F.posexplode(chunks).alias("number", "chunk"))
-        .repartition("file_path", "number")
-        .select("file_path", "header", F.explode(F.transform("chunk", _fields)).alias("fields"))
+    return _chunks_of(files).repartition("file_path", "number").drop("number")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """`file_path` and `modified`, in microseconds, of the non-empty files below `root`."""
+    root = Folder(spark, root).uri
+    return _files(spark, root).select(
+        _relative("path", root), F.unix_micros("modificationTime").alias("modified")
     )
 
 
 def read_csv_folder(
-    spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    root: str,
+    whole_file_bytes: int = LONGEST_RECORD,
+    modified_from: int | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
-    """Parse every non-empty UTF-8 file below `root`; `file_path` is relative to it.
+    """The chunks of every non-empty UTF-8 file below `root`; `file_path` is relative to it.
 
-    Files of up to `whole_file_bytes` are read in one piece. Larger ones are read in blocks by many
-    tasks, although their quoted fields may span lines.
+    Files older than `modified_from` are not opened. Those over `whole_file_bytes` are read in
+    blocks by many tasks, which needs scratch tables from `store`; the records are the same either
+    way.
     """
     root = Folder(spark, root).uri
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    small = listed.where(F.col("length") <= whole_file_bytes)
-    parsed = parse_csv_texts(small.selectExpr("path AS file_path", "string(content) AS csv_text"))
+    recent = F.lit(True)
+    if modified_from is not None:
+        recent = F.unix_micros("_metadata.file_modification_time") >= modified_from
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    files = _files(spark, root).where(recent)
+    small = files.where(~is_large).selectExpr("path AS file_path", "string(content) AS csv_text")
+    chunks = _chunks_of(small).drop("number")
+    if not files.where(is_large).select("path").isEmpty():
+        lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        chunks = chunks.unionByName(_read_in_blocks(lines.where(recent & is_large), store))
+    return chunks.withColumn("file_path", _relative("file_path", root))
 
-    # A subset of the file listing, which Spark holds in memory anyway.
-    large = listed.where(F.col("length") > whole_file_bytes).select("path").collect()
-    if large:
-        parsed = parsed.unionByName(_read_in_blocks(spark, [row.path for row in large]))
-    return parsed.withColumn("file_path", F.substr("file_path", F.lit(len(root) + 2)))
 
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
 
-def _read_in_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:
-    records = _join_lines(materialize(_lines_with_quote_state(spark, paths)))
-    first = top_per_group(records, ["file_path"], ["place"], 1, "_rank")
-    headers = materialize(
-        first.select("file_path", F.col("place").alias("header_place"), _header(F.col("record")))
+
+def _relative(path: str, root: str) -> Column:
+    return F.substr(path, F.lit(len(root) + 2)).alias("file_path")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_last(text: Column, character: str) -> Column:
+    def cut(whole: Column) -> Column:
+        shorter = F.left(whole, F.length(whole) - 1)
+        return F.when(whole.endswith(character), shorter).otherwise(whole)
+
+    return _let(text, cut)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _chunks_of(files: DataFrame) -> DataFrame:
+    split = files.select("file_path", F.explode(F.array(records_in(files.csv_text))).alias("all"))
+    headed = split.select(
+        "file_path",
+        header_of(F.get("all", 0)),
+        F.array_prepend(F.slice("all", 2, F.size("all")), None).alias("all"),
     )
-    fields = F.when(F.col("place") != F.col("header_place"), _fields(F.col("record")))
-    return spread_join(records, headers, ["file_path"]).select(
-        "file_path", "header", F.explode(F.array(fields)).alias("fields")
+    starts = F.sequence(F.lit(1), F.size("all"), F.lit(_RECORDS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("all", start, _RECORDS_PER_CHUNK))
+    return headed.select("file_path", "header", F.posexplode(chunks).alias("number", "records"))
+
+
+def _read_in_blocks(lines: DataFrame, store: Store) -> DataFrame:
+    records = _join_lines(store(_with_quote_state(lines)), store)
+    first = top_per_group(records, ["file_path"], ["place"], 1, "_rank")
+    headers = store(
+        first.select("file_path", F.col("place").alias("header_place"), header_of(F.col("record")))
     )
+    record = F.when(F.col("place") != F.col("header_place"), F.col("record"))
+    headed = spread_join(records, headers, ["file_path"])
+    return headed.select("file_path", "header", F.array(record).alias("records"))
 
 
-def _lines_with_quote_state(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files' lines. A line with an odd number of quotes `flips` between outside and inside.
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """A line with an odd number of quotes `flips` between outside and inside.
 
     `flips_before` adds the flips of the file's earlier blocks to those within the line's own.
     """
-    not_globs = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(not_globs, lineSep="\n").selectExpr(
+    lines = lines.selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         "_metadata.file_block_start AS block",
         "value AS line",
@@ -124,15 +184,18 @@ def _lines_with_quote_state(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, store: Store) -> DataFrame:
     """One row per record. Only the lines of records that span several are shuffled."""
-    is_whole = F.expr("flips = 0 AND flips_before & 1 = 0")
+    is_whole, span = F.expr("flips = 0 AND flips_before & 1 = 0"), ["file_path", "span"]
+    spanning = lines.where(~is_whole).withColumn("span", F.shiftright("flips_before", 1))
+    sizes = spanning.groupBy(*span).agg(F.expr("sum(octet_length(line) + 1) - 1 AS excess"))
+    overlong = store(sizes.where(F.col("excess") > LONGEST_RECORD))
     pieces = F.array_sort(F.collect_list(F.struct("place", "line")))["line"]
     joined = (
-        lines.where(~is_whole)
-        .groupBy("file_path", F.shiftright("flips_before", 1))
+        spread_join(spanning, overlong, span, "left")
+        .groupBy(*span, F.when(F.isnotnull("excess"), F.col("place")).alias("alone"))
         .agg(F.min("place").alias("place"), F.array_join(pieces, "\n").alias("line"))
     )
-    columns = ("file_path", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
+    columns = ("file_path", "place", _without_last(F.col("line"), "\r").alias("record"))
     records = lines.where(is_whole).select(*columns).unionByName(joined.select(*columns))
     return records.where("record != ''")

@@ -9,20 +9,28 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkeep.model import SCHEMAS
+from starkeep.model import CUSTOMER, SCHEMAS
 from starkeep.sources.folders import Folder
-from starkeep.sources.table import Table, read_parquet
+from starkeep.sources.keyed_table import KeyedTable
+from starkeep.sources.table import Table
 
 TableReader = Callable[[str], DataFrame]
 """Gives a table of the model by its name."""
 
 
+def open_table(spark: SparkSession, root: str, name: str) -> Table:
+    """A table of the model in a warehouse. Only customer versions are updated by key."""
+    if name == CUSTOMER.table:
+        return KeyedTable(spark, f"{root}/{name}", SCHEMAS[name], [CUSTOMER.key])
+    return Table(spark, f"{root}/{name}", SCHEMAS[name])
+
+
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The Parquet paths that hold a table; none if the data folder lacks it."""
     export = Folder(spark, f"{data_dir}/{name}.parquet")
     if export.exists():
         return [export.path]
-    return Table(spark, f"{data_dir}/{name}", SCHEMAS[name]).loads()
+    return open_table(spark, data_dir, name).loads()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     paths = table_paths(spark, data_dir, name)
     if not paths and not Folder(spark, f"{data_dir}/{name}").exists():
         raise FileNotFoundError(f"{data_dir} holds no table {name}.")
-    return read_parquet(spark, SCHEMAS[name], paths)
+    return open_table(spark, data_dir, name).read(paths)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.model import STAMP, Schema, ddl
+from starkeep.functions.text import plain_name, sql_name
+from starkeep.model import LANDING, SCHEMAS, STAMP, Schema, ddl
 from starkeep.sources.folders import Folder
 
 # RFC 4180 quoting. Spark's defaults would trim text, escape with backslashes, cut stamps to
@@ -34,6 +35,8 @@ CSV_READ_OPTIONS: Mapping[str, str] = {
     "mode": "FAILFAST",
 }
 _MANIFEST = "_manifest.json"
+# Holds an empty folder per attempt to land a batch, named by the batch and its greatest stamp.
+_ENDS = "_ends"
 
 
 def empty_text_as_null(rows: DataFrame) -> DataFrame:
@@ -59,6 +62,15 @@ class Batch:
         reader = self.folder.spark.read.options(**CSV_READ_OPTIONS).schema(ddl(self.schema))
         return reader.csv(self.folder.path).withColumn("batch_id", F.lit(self.batch_id))
 
+    def read_text(self) -> DataFrame:
+        """The rows as the landing table has them: all text, under plain names."""
+        reader = self.folder.spark.read.options(**CSV_READ_OPTIONS)
+        rows = reader.schema(ddl(dict.fromkeys(self.schema, "string"))).csv(self.folder.path)
+        own = {plain_name(name): F.col(sql_name(name)) for name in self.schema}
+        own["batch_id"] = F.lit(self.batch_id)
+        absent = F.lit(None).cast("string")
+        return rows.select(*(own.get(name, absent).alias(name) for name in SCHEMAS[LANDING]))
+
 
 class LandingZone:
     """Landed batches. A batch appears whole or not at all, and never changes afterwards."""
@@ -77,8 +89,14 @@ class LandingZone:
         return Batch(batch_id, folder, manifest["schema"], manifest["row_count"], stamp)
 
     def batches_after(self, moment: datetime) -> list[Batch]:
-        """The batches that hold a row stamped later than `moment`."""
-        batches = map(self.batch, self.batch_ids())
+        """The batches that hold a row stamped later than `moment`.
+
+        One listing tells which batches surely end by then, and their manifests stay unopened.
+        """
+        notes = [name.split("_") for name in (self.folder / _ENDS).names()]
+        passed = {batch_id for batch_id, _ in notes}
+        passed -= {batch_id for batch_id, end in notes if datetime.fromisoformat(end) > moment}
+        batches = (self.batch(batch_id) for batch_id in self.batch_ids() if batch_id not in passed)
         return [batch for batch in batches if (batch.greatest_stamp or moment) > moment]
 
     def land(self, rows: DataFrame, batch_id: str) -> Batch:
@@ -99,5 +117,7 @@ class LandingZone:
                 observed.write.options(**CSV_WRITE_OPTIONS).csv(draft.path)
                 manifest = {**written.get, "schema": dict(rows.dtypes)}
                 draft.write_note(_MANIFEST, json.dumps(manifest))
+                end = datetime.fromisoformat(manifest["greatest_stamp"] or str(datetime.min))
+                (self.folder / _ENDS / f"{batch_id}_{end.isoformat().replace(':', '')}").create()
                 draft.move_to(target)
         return self.batch(batch_id)

@@ -27,9 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder. What is put there goes when the application exits."""
-    parent = Folder(spark, shared_folder(spark)).session_child("scratch")
-    return f"{parent.path}/{name}_{uuid4().hex[:12]}"
+    """An unused path in the shared folder, for output that stays there to be looked at."""
+    return f"{shared_folder(spark)}/{name}_{uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Type-2 customer history in the source's own time, corrected when changes arrive late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from starkeep.sources.scratch import temporarily_materialized
 from starkeep.sources.table import Table
 from starkeep.streaming.streams import start
 
+_BUCKETS = 128
 _MOMENT = {CUSTOMER_ID: "string", "valid_from": "timestamp_ntz"}
 _ATTRIBUTES = staged_types(CUSTOMER.attributes)
 _OBSERVATION = {**_MOMENT, **_ATTRIBUTES}
@@ -26,13 +27,17 @@ class CustomerHistory:
     next observation, which had seemed to say nothing new, then opens another.
 
     A batch does not rewrite the history. It appends the versions that it adds, changes or withdraws
-    as the next `revision`, and once `max_revisions` have gathered they are folded into one.
+    as the next `revision`, and once `max_revisions` have gathered they are folded into one. The
+    log is then folded too, sorted by a hash `bucket` of the customer and by day, so that a very
+    late change has old observations read for its own bucket only.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_revisions: int = 50):
         self.path = path
         self.max_revisions = max_revisions
-        self.observations = Table(spark, f"{path}/observations", {**_OBSERVATION, "day": "date"})
+        self.observations = Table(
+            spark, f"{path}/observations", {**_OBSERVATION, "bucket": "int", "day": "date"}
+        )
         self.versions = Table(
             spark, f"{path}/versions", {**_VERSION, "revision": "int", "stands": "boolean"}
         )
@@ -49,11 +54,12 @@ class CustomerHistory:
     def merge(self, observed: DataFrame, mark: str) -> None:
         """Log a batch and revise the history; either step is skipped if it bears the mark."""
         if mark not in self.observations.marks():
-            dated = _one_per_moment(observed).withColumn("day", F.to_date("valid_from"))
-            self.observations.append(dated, mark)
+            placed = _one_per_moment(observed).select("*", *_place("valid_from"))
+            self.observations.append(placed.sortWithinPartitions("bucket", "day"), mark)
         if mark not in self.versions.marks():
             self._revise(self.observations.read(self.observations.loads()[-1:]), mark)
         if len(self.versions.loads()) >= self.max_revisions:
+            self.observations.rewrite(self.observations.read().orderBy("bucket", "valid_from"))
             self.versions.rewrite(_as_revision(self.read(), 0))
 
     def read(self) -> DataFrame:
@@ -77,15 +83,24 @@ class CustomerHistory:
         in_force = stored.where("valid_from < since AND (iscurrent OR valid_to >= since)")
         withdrawn = _as_revision(stored.where("valid_from >= since"), number, stands=False)
 
-        # Parquet statistics on the day let the scan skip the older part of the log.
-        first_day = touched.agg(F.to_date(F.min("since"))).scalar()
-        recent = self.observations.read().where(F.col("day") >= first_day)
+        recent = self.observations.read().where(_needed_by(touched))
         affected = spread_join(recent, touched, [CUSTOMER_ID]).where("valid_from >= since")
         observed = _one_per_moment(affected).select(*_OBSERVATION)
         revised = _versions(in_force.select(*_OBSERVATION).union(observed))
         return withdrawn.union(_as_revision(revised, number))
 
 
+def _place(stamp: str) -> tuple[Column, Column]:
+    return F.pmod(F.hash(CUSTOMER_ID), _BUCKETS).alias("bucket"), F.to_date(stamp).alias("day")
+
+
+def _needed_by(touched: DataFrame) -> str:
+    """A condition on the log by which Parquet statistics skip each bucket's older days."""
+    firsts = touched.select(*_place("since")).groupBy("bucket").agg(F.min("day")).collect()
+    needed = (f"bucket = {bucket} AND day >= DATE '{day}'" for bucket, day in firsts)
+    return " OR ".join(["bucket IS NULL", *needed])
+
+
 def _one_per_moment(observed: DataFrame) -> DataFrame:
     return greatest_per_group(observed, list(_MOMENT), CUSTOMER.attributes)
 

@@ -2,7 +2,7 @@
 
 Neither sets an event-time watermark, because no row is too late to count. Their state is one small
 entry per day and state, or per customer. Each batch yields the final values of the entries it
-touched, so writing it again after a restart changes nothing.
+touched. Only those are written, and writing them again after a restart changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.measures import has_churned
 from starkeep.model import CUSTOMER_ID, STAMP, staged_types
-from starkeep.operators.groups import upsert
-from starkeep.sources.table import Table
+from starkeep.sources.keyed_table import KeyedTable
 from starkeep.streaming.streams import start
 
 
@@ -29,7 +28,7 @@ class DailyChurn:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = Table(spark, path, self._SCHEMA)
+        self.table = KeyedTable(spark, path, self._SCHEMA, ["stamp_date", "state"])
 
     def follow(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep the table up to date with a stream of source rows."""
@@ -42,14 +41,11 @@ class DailyChurn:
                 F.avg("churn_score").alias("mean_score"),
             )
         )
-        return start(totals, self._update, f"{self.path}/_progress", interval, "update")
+        return start(totals, self.table.upsert, f"{self.path}/_progress", interval, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _update(self, totals: DataFrame, mark: str) -> None:
-        self.table.replace(upsert(self.read(), totals, ["stamp_date", "state"]), mark)
-
 
 class RiskWatchlist:
     """The remaining customers whose latest churn score is at least `min_score`."""
@@ -58,7 +54,7 @@ class RiskWatchlist:
 
     def __init__(self, spark: SparkSession, path: str, min_score: int = 60):
         self.path = path
-        self.table = Table(spark, path, self._SCHEMA)
+        self.table = KeyedTable(spark, path, self._SCHEMA, [CUSTOMER_ID])
         self.min_score = min_score
 
     def follow(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -78,5 +74,4 @@ class RiskWatchlist:
         return self.table.read()
 
     def _update(self, customers: DataFrame, mark: str) -> None:
-        stored = self.read().withColumn("listed", F.lit(True))
-        self.table.replace(upsert(stored, customers, [CUSTOMER_ID]).where("listed"), mark)
+        self.table.upsert(customers, mark, keep=F.col("listed"))

@@ -19,7 +19,8 @@ def run(spark, configure):
 
 def test_a_database_is_loaded_rebuilt_and_queried(spark, run, warehouse, tmp_path, capsys):
     records = [record("A", "2024-07-01", churn_value=1), record("B", "2024-07-02", city='"x",\ny')]
-    rows = frame(spark, SOURCE, map(as_source, records))
+    rows = frame(spark, SOURCE, map(as_source, records)).drop("entry_channel")
+    rows = rows.withColumnsRenamed({"zip_code": "Zip Code", "cltv": "CLTV"})
     table = trial_table(SOURCE, fit_for=rows)
     table.append(rows)
 
@@ -36,7 +37,7 @@ def test_a_database_is_loaded_rebuilt_and_queried(spark, run, warehouse, tmp_pat
     assert values_of(report, "customers", "churn_rate") == [(2, 0.5)]
 
 
-def test_files_from_another_system_are_loaded_once(run, warehouse, tmp_path):
+def test_files_from_another_system_are_loaded_once_and_queried(run, warehouse, tmp_path, capsys):
     batch = tmp_path / "drop" / "20240702000000"
     batch.mkdir(parents=True)
     (batch / "a.csv").write_text("Record_Modified,Zip Code,CustomerID\n2024-07-01 10:00:00,7.0,A\n")
@@ -46,6 +47,11 @@ def test_files_from_another_system_are_loaded_once(run, warehouse, tmp_path):
     assert values_of(warehouse.read(STAGING), "customerid", "zip_code") == [("A", 7)]
     assert warehouse.read(FACT).count() == 1
 
+    (batch / "b.csv").write_text("Zip Code,Promo Code\n8,SUMMER\n")
+    run("crawl", warehouse.root, "--files", tmp_path / "drop")
+    run("sql", warehouse.root, "SELECT concat(count(zip_code), max(promo_code)) FROM crawled_files")
+    assert "2SUMMER" in capsys.readouterr().out
+
 
 def test_an_adopted_warehouse_is_repaired_and_brought_in_line(spark, run, warehouse, awkward):
     run("adopt", warehouse.root, awkward)

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import os
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -13,8 +14,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starkeep.ingest import crawl, queries
-from starkeep.model import CONTROL, LANDING_FILES
-from starkeep.sources.csv_files import parse_csv_texts, read_csv_folder
+from starkeep.ingest.file_catalog import FileCatalog, stage_new_files
+from starkeep.model import CONTROL, LANDING_FILES, LANDING_QUARANTINE, STAGING
+from starkeep.sources import csv_files
+from starkeep.sources.csv_files import parse_csv_texts, read_csv_folder, split_records
+from starkeep.sources.folders import Folder
+from starkeep.sources.scratch import shared_folder
 from starkeep.specs import sql_of
 from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of, run_sql, values_of
@@ -55,13 +60,14 @@ TABLES = st.lists(st.lists(st.text('a ,"\\\r\né', max_size=4), max_size=3), max
 @given(st.lists(st.builds(csv_text, TABLES, st.sampled_from(["\n", "\r\n"])), min_size=25))
 def test_any_well_formed_file_parses_like_the_csv_module(spark, texts):
     files = {f"landing/1/{number}.csv": text for number, text in enumerate(texts)}
-    assert_same_rows(rows_of(parse(spark, *texts)), expected_parse(files))
+    assert_same_rows(rows_of(split_records(parse(spark, *texts))), expected_parse(files))
 
 
 def test_a_long_file_and_a_huge_quoted_field_are_parsed_whole(spark):
     rows = [["id", "note"], *([number, "x"] for number in range(2500)), [-1, '"\n,' * 100_000]]
     text = csv_text(rows)
-    assert_same_rows(rows_of(parse(spark, text)), expected_parse({"landing/1/0.csv": text}))
+    records = split_records(parse(spark, text))
+    assert_same_rows(rows_of(records), expected_parse({"landing/1/0.csv": text}))
 
 
 def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(spark):
@@ -83,7 +89,7 @@ def test_files_read_in_blocks_parse_like_files_read_whole(
     }
     write_files(tmp_path, files)
     parsed = read_csv_folder(spark, str(tmp_path), whole_file_bytes)
-    assert_same_rows(rows_of(parsed), expected_parse(files))
+    assert_same_rows(rows_of(split_records(parsed)), expected_parse(files))
 
 
 def test_landed_files_are_one_table_in_place_and_ragged_records_are_set_aside(
@@ -180,3 +186,60 @@ def test_a_later_crawl_updates_the_registered_table(spark):
     crawl.crawl(parse(spark, first, "seen.at,zip code\n2024-01-01 10:00:00,1.5\n"), "crawled")
     assert spark.table("crawled").dtypes == [("seen.at", "timestamp_ntz"), ("zip_code", "double")]
     assert spark.table("crawled").count() == 21
+
+
+def test_odd_line_ends_and_quotes_give_the_same_records_at_any_size(spark, tmp_path):
+    # The broken files are made up for the test.
+    ends = ["x\r", "x\r\n", "x\r\r\n", "x\r\r", "x\n\r", '"x\r\n', '"x\n\n', 'x"\ny\r', '"x"\r']
+    write_files(tmp_path, {f"{number}.csv": f"a,b\n1,{end}" for number, end in enumerate(ends)})
+    whole, in_blocks = (read_csv_folder(spark, str(tmp_path), size) for size in (10**6, 0))
+    assert_same_rows(rows_of(split_records(in_blocks)), rows_of(split_records(whole)))
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", 100)
+    write_files(tmp_path, {"broken.csv": 'a,b\n"1\n2",3\n"stray\n' + "4,5\n" * 50})
+    chunks = read_csv_folder(spark, str(tmp_path), whole_file_bytes=100)
+    assert values_of(crawl.landed_rows(chunks, ["a"]), "a") == ["1\n2", *["4"] * 50]
+    assert crawl.ragged_records(chunks).count() == 1
+
+
+@pytest.mark.parametrize("batch", ["20240702000000/", ""], ids=["one batch", "flat folder"])
+def test_each_load_takes_new_files_only_and_loses_no_reject(spark, warehouse, tmp_path, batch):
+    def deliver(day):
+        # The unparsable and the ragged record are made up for the test.
+        text = f"CustomerID,record_modified\nA,2024-07-0{day} 10:00:00\nB,never\nragged\n"
+        write_files(tmp_path / "drop", {f"{batch}{day}.csv": text})
+        os.utime(tmp_path / "drop" / f"{batch}{day}.csv", (day, day))
+
+    root, scratch = str(tmp_path / "drop"), Folder(spark, shared_folder(spark))
+    before = {name for name in scratch.names() if not name.startswith("rdd-")}
+    for day in 1, 2, 2:
+        deliver(day)
+        stage_new_files(warehouse, root)
+
+    paths = [f"{batch}1.csv", f"{batch}2.csv"]
+    assert warehouse.read(STAGING).count() == 2
+    assert values_of(warehouse.read(LANDING_QUARANTINE), "file_path") == paths
+    ragged = spark.read.parquet(f"{warehouse.root}/quarantine_ragged/*/*")
+    assert values_of(ragged, "file_path") == paths
+    assert {name for name in scratch.names() if not name.startswith("rdd-")} == before
+    recent = read_csv_folder(spark, root, modified_from=2_000_000)
+    assert values_of(recent, "file_path") == paths[1:]
+
+
+def test_a_catalog_gains_files_and_columns_and_outlasts_its_session(spark, tmp_path):
+    root, catalog = tmp_path / "zone", FileCatalog(spark, str(tmp_path / "catalog"))
+    assert catalog.register("nothing_yet").isEmpty()
+    for files in {"1/a.csv": "Zip Code\n7\n"}, {"1/b.csv": "batch_id,zip code\nx,8\n"}, {}:
+        write_files(root, files)
+        catalog.crawl(str(root))
+    write_files(root, {"2/not crawled.csv": "zip code\n9\n"})
+
+    later = FileCatalog(spark.newSession(), catalog.files.folder.path)
+    assert len(later.files.loads()) == 2
+    assert later.register("crawled").columns == ["file_path", "_batch_id", "batch_id", "zip_code"]
+    assert sorted(later.profile("crawled").collect()) == [
+        ("1", "batch_id", 2, 2, 1, "x", "x"),
+        ("1", "zip_code", 1, 2, 2, "7", "8"),
+    ]

@@ -27,6 +27,8 @@ from starkeep.plans.drill import Interruption, reopen
 from starkeep.plans.facts import with_attributes
 from starkeep.plans.staging import append_records, stage_landing
 from starkeep.plans.watermarks import EXTRACT
+from starkeep.sources.datasets import read_table
+from starkeep.sources.landing import LandingZone
 from starkeep.sources.table import Table
 from tests.support.compare import values_of
 from tests.support.tables import as_landed, as_source, frame, record
@@ -198,3 +200,64 @@ def test_a_watermark_never_moves_back(warehouse):
         warehouse.control.advance(FACT, stamp)
     assert reopen(warehouse).watermark(FACT) == SATURDAY
     assert warehouse.watermark(STAGING) == datetime(1900, 1, 1)
+
+
+def test_a_dimension_load_advances_only_to_the_greatest_stamp_it_took(spark, warehouse):
+    records = [record("A", "2024-07-01"), record(None, "2024-07-09")]
+    append_records(warehouse, frame(spark, STAGING, records))
+    runs.load_members(warehouse, LOCATION)
+    runs.load_members(warehouse, SERVICE)
+    runs.load_customers(warehouse, FRIDAY.date())
+    days = [reopen(warehouse).watermark(each.table).day for each in (LOCATION, SERVICE, CUSTOMER)]
+    assert days == [9, 1, 1]
+
+
+def test_a_merge_writes_only_the_versions_that_it_opens_and_closes(spark, warehouse):
+    everyone = [record(f"C-{number}", "2024-07-01") for number in range(50)]
+    for records in everyone, [record("C-7", "2024-07-02", partner="Yes")]:
+        append_records(warehouse, frame(spark, STAGING, records))
+        runs.load_customers(warehouse, FRIDAY.date())
+
+    table = warehouse.table(CUSTOMER.table)
+    written = table.log.read(table.loads()[1:])
+    assert values_of(written, "customerid", "iscurrent") == [("C-7", False), ("C-7", True)]
+    versions = read_table(spark, warehouse.root, CUSTOMER.table)
+    assert values_of(versions, CUSTOMER.key) == list(range(1, 52))
+    assert versions.where("iscurrent").count() == 50
+
+
+def test_more_rejects_in_a_known_batch_are_quarantined_too(spark, warehouse):
+    # The unparsable value is made up for the test.
+    bad = as_landed(record("A", "2024-07-11"), "1", cltv="n/a")
+    for rows in [bad], [bad, bad, bad | {"customerid": "B"}]:
+        stage_landing(warehouse, frame(spark, LANDING, rows))
+    assert values_of(warehouse.read(LANDING_QUARANTINE), "customerid") == ["A", "A", "B"]
+
+
+def test_a_source_with_spreadsheet_names_may_gain_and_reorder_columns(
+    spark, warehouse, monkeypatch
+):
+    def run(rows, run_time):
+        named = rows.toDF(*(name.replace("_", " ").title() for name in rows.columns))
+        source = named.withColumnRenamed("Record Modified", "Record_Modified")
+        runs.refresh(warehouse, partial(stamped_after, source), run_time, until=run_time)
+
+    def open_batch(zone, batch_id, batch=LandingZone.batch):
+        opened.add(batch_id)
+        return batch(zone, batch_id)
+
+    rows, opened = frame(spark, SOURCE, map(as_source, FRIDAY_RECORDS + SATURDAY_RECORDS)), set()
+    with pytest.raises(ValueError, match="zip_code"):
+        run(rows.drop("zip_code"), FRIDAY)
+    assert warehouse.landing.batch_ids() == []
+    run(rows.drop("entry_channel"), FRIDAY)
+    monkeypatch.setattr(LandingZone, "batch", open_batch)
+    run(rows.select(*reversed(rows.columns)), SATURDAY)
+
+    assert opened == {"20240713090000"}
+    assert sizes(warehouse) == SIZES_ON_SATURDAY
+    landed = spark.table(f"{warehouse.namespace}_landing.{LANDING}").where("zip_code = 90002")
+    assert values_of(landed, "batch_id", "entry_channel") == [
+        ("20240712090000", None),
+        ("20240713090000", "shop"),
+    ]

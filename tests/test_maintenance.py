@@ -1,6 +1,7 @@
 """The tables that repairs and merges leave behind."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -8,6 +9,7 @@ from starkeep.maintenance import repairs
 from starkeep.maintenance.derived import ChurnSummary, CustomerSnapshot
 from starkeep.maintenance.missed_rows import load_missed_facts, recover_missed_rows
 from starkeep.maintenance.replay import replay_quarantine
+from starkeep.maintenance.takeover import take_over
 from starkeep.model import (
     CONTROL,
     CUSTOMER,
@@ -20,16 +22,19 @@ from starkeep.model import (
     STAGING,
     TARGETS,
 )
-from starkeep.operators.stamps import stamped_until
+from starkeep.operators.stamps import stamped_after, stamped_until
 from starkeep.plans import runs
 from starkeep.plans.drill import Interruption, reopen
 from starkeep.plans.facts import with_attributes
 from starkeep.plans.staging import append_records, as_staged
-from starkeep.quality.keys import damaged_histories
+from starkeep.plans.warehouse import Warehouse
+from starkeep.quality.keys import broken_links, damaged_histories
 from starkeep.sources.datasets import read_table
 from starkeep.sources.table import Table
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.tables import as_source, frame, record
+from tests.support.tables import as_source, frame, record, version
+
+TODAY = date(2025, 1, 1)
 
 
 @pytest.fixture
@@ -91,8 +96,8 @@ def test_a_missed_record_gets_one_fact_on_either_side_of_the_fact_watermark(spar
 
     recover_missed_rows(warehouse, frame(spark, SOURCE, map(as_source, records)))
     assert runs.load_star(warehouse, date(2024, 1, 5)).count() == 2
-    assert load_missed_facts(warehouse).count() == 1
-    assert load_missed_facts(warehouse).isEmpty()
+    assert load_missed_facts(warehouse, TODAY).count() == 1
+    assert load_missed_facts(warehouse, TODAY).isEmpty()
     facts = with_attributes(warehouse.read(FACT), warehouse.read)
     assert values_of(facts, "city") == [row["city"] for row in records]
 
@@ -122,12 +127,12 @@ def test_a_stopped_replay_is_finished_even_after_other_jobs_have_run(spark, ware
     load_without_locations(record("A", "2024-01-01"), record(None, "2024-01-01"))
     with monkeypatch.context() as patch, pytest.raises(Interruption):
         patch.setattr(Table, "rewrite", fail)
-        replay_quarantine(warehouse)
+        replay_quarantine(warehouse, TODAY)
     load_without_locations(record("A", "2024-01-02"), record("B", "2024-01-02", city="New"))
     repairs.merge_repeated_members(warehouse)
 
-    assert replay_quarantine(warehouse).count() == 1
-    assert replay_quarantine(warehouse).isEmpty()
+    assert replay_quarantine(warehouse, TODAY).count() == 1
+    assert replay_quarantine(warehouse, TODAY).isEmpty()
     facts = with_attributes(warehouse.read(FACT), warehouse.read)
     assert values_of(facts, "churn_key", "customerid") == [(1, "A"), (2, "A"), (3, "B")]
     assert values_of(warehouse.read(FACT_QUARANTINE), "customerid") == [None]
@@ -144,4 +149,51 @@ def test_merging_in_steps_and_twice_equals_building_at_once(spark, source, tmp_p
 
     merged, built = (rows_of(each.read().drop("outcome")) for each in (stepwise, at_once))
     assert_same_rows(merged, built)
-    assert stepwise.table.current_version().path.endswith("v00003")
+    assert len(list((tmp_path / "stepwise").glob("v*/load=*"))) == 3
+
+
+def test_a_late_new_customer_gets_a_version_and_a_fact_and_the_rest_a_reason(spark, warehouse):
+    def recover(*customers):
+        late = (record(customer, "2024-01-01", partner="Yes") for customer in customers)
+        recover_missed_rows(warehouse, frame(spark, SOURCE, map(as_source, late)))
+        return with_attributes(load_missed_facts(warehouse, TODAY), warehouse.read)
+
+    closed = version(1, "closed", "2023-01-01", "2023-06-01")
+    warehouse.table(CUSTOMER.table).replace(frame(spark, CUSTOMER.table, [closed]))
+    append_records(warehouse, frame(spark, STAGING, [record("A", "2024-01-02")]))
+    runs.load_star(warehouse, date(2024, 1, 3))
+
+    reasons = [(None, "dim_customer,dim_service"), ("closed", "dim_customer")]
+    for customers, facts in ([None, "closed"], []), (["new"], [("new", "Yes", TODAY)]):
+        assert values_of(recover(*customers), "customerid", "partner", "effectivedate") == facts
+        held = warehouse.read(FACT_QUARANTINE)
+        assert values_of(held, "customerid", "missing_dimensions") == reasons
+
+
+def test_doubles_go_once_and_true_repeats_stay(spark, warehouse):
+    places = [record(None, None, location_key=key, city=None) for key in (5, 9)]
+    warehouse.table(LOCATION.table).replace(frame(spark, LOCATION.table, places))
+    links = [(5, 1)] * 2 + [(9, 1)] * 3 + [(5, None), (9, None), (None, 1), (7, 1)]
+    facts = [
+        {"churn_key": number, "location_key": place, "customer_key": customer}
+        for number, (place, customer) in enumerate(links)
+    ]
+    warehouse.table(FACT).replace(frame(spark, FACT, facts))
+
+    assert values_of(repairs.remove_doubled_facts(warehouse), "churn_key") == [2, 3, 4, 5, 7, 8]
+    loads = warehouse.table(FACT).loads()
+    repairs.remove_doubled_facts(warehouse)
+    assert warehouse.table(FACT).loads() == loads
+
+
+def test_a_takeover_is_final_and_the_daily_load_carries_on(spark, damaged, source, tmp_path):
+    first, second = (Warehouse(spark, str(tmp_path / name)) for name in ("taken", "taken_again"))
+    report = {name: sizes for name, *sizes in take_over(damaged.read, first).collect()}
+    staged = damaged.read(STAGING)
+    assert report[STAGING] == [staged.count(), staged.distinct().count()]
+
+    take_over(first.read, second)
+    for name in CONTROL, *TARGETS:
+        assert_same_rows(rows_of(second.read(name)), rows_of(first.read(name)))
+    assert runs.refresh(second, partial(stamped_after, source), datetime(2025, 1, 1)).count() > 0
+    assert broken_links(second.read).isEmpty()

@@ -9,12 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.components import with_component
-from starkeep.operators.groups import greatest_per_group, unseen, upsert
+from starkeep.operators.groups import greatest_per_group, unseen
 from starkeep.operators.joins import Lookup, fits_broadcast, hot_key_salts, look_up, spread_join
-from starkeep.operators.numbering import number_checkpointed, number_rows, rank_rows
+from starkeep.operators.numbering import number_checkpointed, number_rows, number_stored, rank_rows
 from starkeep.operators.radius import sum_within_radius
 from starkeep.operators.sequences import MAX, MIN, SUM, Ordering
-from starkeep.sources.scratch import checkpoint
+from starkeep.sources.scratch import checkpoint, materialize
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
 ROWS = 6000
@@ -115,10 +115,10 @@ def test_unseen_matches_nulls_and_ignores_repeats(spark):
     assert values_of(unseen(rows, table(spark, name=[None, "b", "b"])), "name") == ["", "A", "a"]
 
 
-def test_upsert_replaces_rows_by_key(spark):
-    stored = table(spark, key=["a", "b", None], value=[1, 2, 3])
-    merged = upsert(stored, table(spark, key=["b", None, "c"], value=[None, 0, 9]), ["key"])
-    assert values_of(merged, "key", "value") == [(None, 0), ("a", 1), ("b", None), ("c", 9)]
+def test_stored_rows_are_numbered_in_place_however_their_files_are_split(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    numbered = number_stored(materialize(spark.range(900, numPartitions=7)), "number")
+    assert values_of(numbered, "id", "number") == [(row, row + 1) for row in range(900)]
 
 
 @pytest.mark.parametrize("partitions", [1, 5, 40])

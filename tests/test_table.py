@@ -3,12 +3,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starkeep.model import STAGING
 from starkeep.plans.watermarks import loaded_through, read_after, table_end, through_mark
 from starkeep.sources.catalog import register_table
 from starkeep.sources.datasets import read_table
-from starkeep.sources.scratch import scratch_path
+from starkeep.sources.keyed_table import KeyedTable
+from starkeep.sources.scratch import scratch_path, scratch_tables
 from starkeep.sources.table import Table
 from tests.support.compare import values_of
 from tests.support.tables import frame, record, write_data_folder
@@ -124,3 +126,37 @@ def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark):
     paths = {scratch_path(spark, "rows") for _ in range(2)}
     assert len(paths) == 2
     assert all(path.startswith(spark.sparkContext.getCheckpointDir()) for path in paths)
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch_tables(spark) as store:
+        files = [Path(uri.removeprefix("file://")) for uri in store(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
+def test_an_upsert_writes_only_its_changes_and_sql_sees_them(spark, tmp_path):
+    def change(*rows):
+        changes = spark.createDataFrame(rows, "key string, value int").coalesce(1)
+        table.upsert(changes, keep=F.col("value") > 0)
+
+    table = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"])
+    change(("a", 1), ("b", 2), (None, 3), ("never", None))
+    before = files_below(tmp_path)
+    change(("b", 0), (None, 4), ("c", 5))
+    change(("c", 6))
+    register_table(table, "keyed_table")
+
+    assert before.items() <= files_below(tmp_path).items()
+    assert table.log.read().count() == 7
+    for seen in table.read(), spark.table("keyed_table"):
+        assert values_of(seen, "key", "value") == [(None, 4), ("a", 1), ("c", 6)]
+
+
+@pytest.mark.parametrize("rows, loads", [(10, 2), (200_000, 9)])
+def test_changes_are_folded_in_only_once_they_weigh_enough(spark, tmp_path, rows, loads):
+    table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.upsert(spark.range(rows), "start")
+    for number in range(8):
+        table.upsert(spark.range(number, number + 1, numPartitions=1), keep=False)
+    assert (len(table.loads()), table.read().count(), table.marks()) == (loads, rows - 8, ["start"])
