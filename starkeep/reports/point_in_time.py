@@ -19,20 +19,33 @@ _HOUSEHOLD = ("seniorcitizen", "partner", "dependents")
 def version_as_of(staged: DataFrame, versions: DataFrame) -> DataFrame:
     """Each staged record's id and stamp with the customer version valid on its date, or nulls.
 
-    A customer's distinct periods of validity are matched with their distinct days. The calendar
-    bounds both, so an account with very many versions and records does not multiply them.
+    Versions are cut into the months in which their customer has records, and records meet them by
+    customer and month. A month can be cut in at most 496 ways and keeps one version for each, so an
+    account with very many versions and records does not multiply them.
     """
-    records = staged.select(CUSTOMER_ID, STAMP, F.to_date(STAMP).alias("day"))
-    days = records.drop(STAMP).distinct()
-    period = [CUSTOMER_ID, "effectivedate", "enddate"]
-    periods = greatest_per_group(versions, period, [CUSTOMER.key])
-    valid = spread_join(periods, days, [CUSTOMER_ID]).where(
-        "effectivedate <= day AND day < enddate"
+    records = staged.select(CUSTOMER_ID, STAMP, month_of(STAMP).alias("month"))
+    months = records.groupBy(CUSTOMER_ID).agg(F.collect_set("month").alias("months"))
+    touched = "filter(months, first -> effectivedate <= last_day(first) AND first < enddate)"
+    pieces = (
+        spread_join(versions.where("effectivedate < enddate"), months, [CUSTOMER_ID])
+        .withColumn("month", F.explode(F.expr(touched)))
+        .withColumn("first_day", F.greatest("effectivedate", "month"))
+        .withColumn("end_day", F.least("enddate", F.add_months("month", 1)))
     )
-    in_force = greatest_per_group(valid, days.columns, [CUSTOMER.key]).select(
-        *days.columns, CUSTOMER.key, *CUSTOMER.attributes
+    month = [CUSTOMER_ID, "month"]
+    piece = F.struct(CUSTOMER.key, *CUSTOMER.attributes, "first_day", "end_day")
+    per_month = (
+        greatest_per_group(pieces, [*month, "first_day", "end_day"], [CUSTOMER.key])
+        .groupBy(*month)
+        .agg(F.sort_array(F.collect_list(piece), asc=False).alias("pieces"))
+    )
+    day = F.to_date(STAMP)
+    valid = F.filter("pieces", lambda each: (each.first_day <= day) & (day < each.end_day))
+    return (
+        spread_join(records, materialize(per_month), month, "left")
+        .select(CUSTOMER_ID, STAMP, F.inline_outer(F.slice(valid, 1, 1)))
+        .drop("first_day", "end_day")
     )
-    return spread_join(records, materialize(in_force), days.columns, "left").drop("day")
 
 
 def month_end_headcount(versions: DataFrame) -> DataFrame:

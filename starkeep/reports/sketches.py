@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.measures import is_finite, sums
 from starkeep.functions.timestamps import month_of
 from starkeep.model import CUSTOMER_ID, STAMP
-from starkeep.operators.groups import union_all
+from starkeep.operators.groups import with_totals
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -56,18 +56,20 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_percent: float) -> Dat
     """The values of `columns` that at least `min_percent` of the rows hold.
 
     A frequent-items sketch names a few candidates, which surely include them all. Only those are
-    then counted, so the long tail of other values is never shuffled.
+    then counted, in one pass with the total, so the long tail of other values is never shuffled.
     """
-    keys = rows.select(*columns)
-    # One sketch per core, not per file block, keeps the final merge small.
-    sketched = keys.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    candidates = sketched.freqItems(list(columns), support=min_percent / 200).first()
-    suspects = union_all(
-        keys.where(F.col(name).isin([value for value in values if value is not None])).select(
-            F.lit(name).alias("key_column"), F.col(name).cast("string").alias("key_value")
+    candidates = rows.freqItems(list(columns), support=min_percent / 200).first()
+    suspects = (
+        F.when(
+            F.col(name).isin([value for value in values if value is not None]),
+            F.array(F.lit(name), F.col(name).cast("string")),
         )
         for name, values in zip(columns, candidates)
     )
-    counts = suspects.groupBy(*suspects.columns).agg(F.count("*").alias("estimated_rows"))
-    total = rows.agg(F.count("*")).scalar()
-    return counts.where(100 * F.col("estimated_rows") >= min_percent * total)
+    # Every row gives one entry per column, and all that are no candidates count under null.
+    counts = rows.select(F.explode(F.array(*suspects)).alias("key")).groupBy("key").count()
+    return (
+        with_totals(counts, total=F.sum("count") / len(columns))
+        .where(F.isnotnull("key") & (100 * F.col("count") >= min_percent * F.col("total")))
+        .selectExpr("key[0] AS key_column", "key[1] AS key_value", "count AS estimated_rows")
+    )

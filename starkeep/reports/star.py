@@ -105,18 +105,18 @@ def churn_by_service_option(customers: DataFrame, services: DataFrame) -> DataFr
 
 
 def top_churn_reasons(customers: DataFrame, locations: DataFrame, limit: int) -> DataFrame:
-    """The commonest reasons for leaving in each state, as shares of those who gave a reason."""
+    """The commonest reasons for leaving in each state, as shares of all who left there."""
     per_key = (
         customers.where(has_churned())
         .groupBy(LOCATION.key, ascii_lower(F.trim("churn_reason")).alias("reason"))
         .agg(F.count("*").alias("customers"))
-        .where("reason != ''")
     )
     located = spread_join(per_key, locations.select(LOCATION.key, *_STATE), [LOCATION.key], "left")
     reasons = checkpoint(
         located.groupBy(F.struct(*_STATE).alias("place"), "reason").agg(*sums("customers"))
     )
-    top = top_per_group(reasons, ["place"], [F.desc("customers"), "reason"], limit, "reason_rank")
+    given = reasons.where("reason != ''")
+    top = top_per_group(given, ["place"], [F.desc("customers"), "reason"], limit, "reason_rank")
     totals = reasons.groupBy("place").agg(F.sum("customers").alias("total"))
     return top.join(totals, "place").selectExpr(
         "place.*", "reason_rank", "reason", "customers", "customers / total AS share"

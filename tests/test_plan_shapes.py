@@ -2,16 +2,21 @@
 
 import re
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
+from starkeep.ingest.crawl import landed_rows
 from starkeep.model import FACT_INPUTS, LANDING, SERVICE, STAGING
+from starkeep.operators import joins
 from starkeep.operators.records import latest_records
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans.dimensions import relevant_to
 from starkeep.plans.facts import resolve_keys
 from starkeep.plans.staging import accepted_records
 from starkeep.queries import QUERIES
+from starkeep.reports import sketches
+from starkeep.sources.csv_files import read_csv_folder
 from starkeep.sources.datasets import read_table, table_reader
 
 
@@ -74,6 +79,30 @@ def test_a_small_batch_filters_a_large_dimension_before_it_is_shuffled(spark, st
     assert relevant_to(large, large, SERVICE) is large
 
 
+def test_csv_files_are_scanned_once_and_not_shuffled(spark, tmp_path, plan_of):
+    (tmp_path / "a.csv").write_text("customerid\nA\n")
+    plan = plan_of(landed_rows(read_csv_folder(spark, str(tmp_path))))
+    assert plan.count("Location:") == 1 and "Exchange" not in plan
+    assert plan.count("array_position") == 1
+
+
+def test_the_hot_keys_of_all_lookups_are_found_in_one_pass(
+    spark, awkward, staged, as_on_a_cluster, monkeypatch
+):
+    passes = Mock(wraps=joins.hot_key_salts)
+    monkeypatch.setattr(joins, "hot_key_salts", passes)
+    resolve_keys(staged.select(*FACT_INPUTS), table_reader(spark, awkward))
+    assert [len(call.args[1]) for call in passes.call_args_list] == [3]
+
+
+def test_hot_key_candidates_and_their_total_share_one_scan(spark, awkward, plan_of, monkeypatch):
+    totals = Mock(wraps=sketches.with_totals)
+    monkeypatch.setattr(sketches, "with_totals", totals)
+    report = QUERIES["approx_hot_keys"](spark, awkward)
+    assert plan_of(totals.call_args.args[0]).count("Location:") == 1
+    assert "Location:" not in plan_of(report)
+
+
 @pytest.mark.parametrize(
     "name",
     [
