@@ -1,8 +1,8 @@
 """BagMinHash signatures of weighted sets (Ertl, "BagMinHash: minwise hashing algorithm for weighted
 sets", 2018).
 
-Weights are counts, so they are discretised without loss into levels 1, 2, 3 and so on. Each level of
-each element owns a Poisson process of rate 1, whose points fall into random slots. A slot of the
+Weights are counts, so they are discretised without loss into levels 1, 2, 3 and so on. Each level
+of each element owns a Poisson process of rate 1, whose points fall into random slots. A slot of the
 signature is the earliest point of any level that an element's weight reaches. Two signatures
 therefore agree in a slot with a probability equal to the weighted Jaccard similarity.
 

@@ -14,7 +14,8 @@ WITH split AS (
         unnest(generate_series(1, len(words) - size + 1)) AS starts(start)
     WHERE kind = 'doc'
 ), hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    SELECT doc_id, count(DISTINCT word) AS n_hit,
+        list_sort(list(DISTINCT item_id::VARCHAR)) AS items
     FROM stretches JOIN windows USING (words, size), unnest(range(start, start + size)) AS hit(word)
     GROUP BY doc_id
 )

@@ -1,8 +1,8 @@
 """Benchmark decontamination by a prefix-filtered set join.
 
-A *window* is some consecutive words of a benchmark item, or the whole of a shorter item. It is taken
-as the set of its word shingles, each with its place. A stretch of a document, as long as the window,
-*contains* it to the degree that it has the same shingles in the same places.
+A *window* is some consecutive words of a benchmark item, or the whole of a shorter item. It is
+taken as the set of its word shingles, each with its place. A stretch of a document, as long as the
+window, *contains* it to the degree that it has the same shingles in the same places.
 
 If a stretch may lack k of a window's shingles, it must have one of any k + 1 of them. So shingles
 are ordered by their count in the corpus, and only each window's k + 1 rarest, its *prefix*, are
@@ -10,8 +10,9 @@ joined with the documents (Chaudhuri, Ganti and Kaushik, "A primitive operator f
 in data cleaning", 2006). Bounds on length and position then discard stretches that cannot hold the
 window, and the rest are verified word by word. Hashes only ever propose.
 
-The texts are scanned twice and never shuffled. A Bloom filter of bounded size keeps most of their
-shingles out of the joins; a benchmark too large for it makes the job slower, not different.
+The search scans the texts twice and never shuffles them. A Bloom filter of bounded size keeps most
+of their shingles out of the joins; a benchmark too large for it makes the job slower, not
+different.
 """
 
 import string
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from starkeep.llm.arrays import Ragged, offsets_of
 from starkeep.llm.texts import Columns, digest_of, id_and_text, map_chunks, whole_row, whole_text
 from starkeep.llm.words import ALPHANUMERIC, split_words, window_hashes
-from starkeep.sources.scratch import Store, materialize, scratch_tables
+from starkeep.sources.scratch import materialize, scratch_tables
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SHINGLE_WORDS = 3

@@ -1,8 +1,8 @@
 """Language identification with hyperdimensional profiles.
 
 Every letter has a random vector of 2,048 signs. A trigram's vector binds those of its letters: each
-is rotated by its place, and the three are multiplied. A text's profile bundles, that is adds up, its
-trigrams' vectors, and a language's prototype bundles the profiles of its texts. A text gets the
+is rotated by its place, and the three are multiplied. A text's profile bundles, that is adds up,
+its trigrams' vectors, and a language's prototype bundles the profiles of its texts. A text gets the
 language whose prototype has the greatest cosine with its profile (Joshi, Halseth and Kanerva,
 "Language geometry using random indexing", 2016).
 

@@ -7,9 +7,9 @@ escape d / (n + d) (method C of Moffat, "Implementing the PPM data compression s
 an escape, the symbols that the longer context would have predicted are *excluded* from the shorter
 one, so that the probabilities of all symbols add up to exactly 1.
 
-The model is a trie stored as a table, with nothing pruned. A node's key is a 1 followed by the bytes
-of its path, so its parent is the key without the last byte. The byte 0xFF, which UTF-8 never uses,
-fills the context at the start of a text and is the symbol that ends it. A-Z are folded.
+The model is a trie stored as a table, with nothing pruned. A node's key is a 1 followed by the
+bytes of its path, so its parent is the key without the last byte. The byte 0xFF, which UTF-8 never
+uses, fills the context at the start of a text and is the symbol that ends it. A-Z are folded.
 """
 
 from collections.abc import Callable, Iterable

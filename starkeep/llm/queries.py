@@ -1,7 +1,7 @@
 """Each corpus operator over a whole data folder, with its results condensed to counts and digests.
 
-The folder holds `documents.parquet` and `benchmark.parquet`. The tokenizer is `byte_bpe_50k.json` in
-the folder that the environment variable TOKENIZER_DIR names, unless a path is given.
+The folder holds `documents.parquet` and `benchmark.parquet`. The tokenizer is `byte_bpe_50k.json`
+in the folder that the environment variable TOKENIZER_DIR names, unless a path is given.
 """
 
 import os
@@ -94,7 +94,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_token_files(spark: SparkSession, data_dir: str, tokenizer: str = "") -> DataFrame:
-    """Write all token ids to packed files, and give each document's place and checksum from them."""
+    """Write all token ids to packed files, and read back each document's place and checksum."""
     docs, path = read_documents(spark, data_dir), scratch_path(spark, "token_files")
     write_token_files(docs, path, tokenizer or default_tokenizer(), end_id=0)
     checksum = F.crc32("id_bytes").alias("ids_crc32")

@@ -12,7 +12,8 @@ WITH split AS (
     SELECT *, place + 12 <= size AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -12,7 +12,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starkeep.llm.texts import Columns, arrow_schema, chunks, id_and_text
@@ -46,9 +46,10 @@ def score_documents(docs: DataFrame, *models: Model) -> DataFrame:
     side_by_side = min(shuffle_partitions(docs.sparkSession), size // _SMALLEST_BLOCK_BYTES)
     count = max(math.ceil(size / _BLOCK_BYTES), side_by_side)
 
-    def blocks():
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return docs.select(block.alias("block"), "*").toDF("block", "doc_id", "text").groupBy("block")
+    def blocks() -> GroupedData:
+        """The same shuffle each time, under new aliases, which the two sides of a cogroup need."""
+        dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)), "*")
+        return dealt.toDF("block", "doc_id", "text").groupBy("block")
 
     fetched = union_all(
         blocks()

@@ -3,8 +3,8 @@
 The input may hold every historical version of every path. Each text is addressed by its SHA-256,
 its *blob*. A ledger records which rule versions each blob has been scanned with and what they
 found. A run scans only the pairs of blob and rule version that the ledger lacks, appends them, and
-joins the findings back to every row that holds the blob. Copies are thus scanned once, and a changed
-rule costs one rule's scan.
+joins the findings back to every row that holds the blob. Copies are thus scanned once, and a
+changed rule costs one rule's scan.
 
 The ledger is a folder of Parquet files. It holds positions, never the secrets themselves. Each of
 its rows is complete on its own, so an interrupted run or two runs at once do it no harm.
@@ -46,7 +46,8 @@ class Rule(NamedTuple):
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         shortest=12,
     ),
@@ -89,7 +90,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All documents, with one `mark` in `text` for each run of overlapping or touching secrets.
 
-    Texts without a secret, null ones included, stay as they are.
+    If there is a column `n_chars`, it follows the new text. Rows without a secret, null texts
+    included, stay exactly as they are.
     """
     starts, ends = F.array_sort(F.col("spans.start")), F.array_sort(F.col("spans.end"))
     # With starts and ends sorted apart, clean text lies wherever an end precedes the next start.
@@ -109,9 +111,12 @@ def redact_secrets(
 
     # The text is split once, outside the loop over its gaps, which keeps long texts linear.
     redacted = F.array_join(F.transform(F.array(F.split("row.text", "")), clean_parts)[0], mark)
-    text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row.text"))
-    found = find_secrets(docs, ledger, rules)
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    changed = F.col("row").withField("text", redacted)
+    if "n_chars" in docs.columns:
+        length = F.length(redacted).cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
+    row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
+    return find_secrets(docs, ledger, rules).select(F.inline(F.array(row)))
 
 
 def _entries(ledger: Folder) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The folder gets one file per range of ids (see `packed_shards`) and, last, a Parquet `manifest` that
 lists them. Every attempt of a task writes a file under a new name, and the manifest names only the
-attempts that Spark committed. A lost executor can thus leave an unlisted file, but never a broken or
-doubled shard. The folder must be one that Spark and pyarrow can both reach from every executor.
+attempts that Spark committed. A lost executor can thus leave an unlisted file, but never a broken
+or doubled shard. The folder must be one that Spark and pyarrow can both reach from every executor.
 """
 
 from collections.abc import Iterator

@@ -17,7 +17,7 @@ from starkeep.llm.vocabulary import library_encoder, read_definition
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows
 
 FRAGMENTS = [" ", "\n", "\n\n", " ", "　", "\x1f", "'s", "'", "<|endoftext|>", "aaa", "00"]
-TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=5)), max_size=15).map("".join)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5), max_size=15).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -87,10 +87,11 @@ def test_decoding_undoes_encoding(spark, tokenizer, tokenizer_path, rows):
     assert bag(bpe.decode(encoded, tokenizer_path)) == Counter(whole)
 
 
-def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, tokenizer_path):
+def test_broken_characters_and_unknown_ids_decode_alike(spark, tokenizer, tokenizer_path):
     lists = [*np.random.default_rng(1).integers(90, 260, (200, 6)).tolist(), [50_256, 60_000, 64]]
     rows = [*enumerate(lists), (-1, None), (-2, [None, 64])]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), tokenizer_path)
+    encoded = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")
+    decoded = bpe.decode(encoded, tokenizer_path)
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
     assert [row.text for row in sorted(decoded.collect())] == ["a", "", *expected]
 

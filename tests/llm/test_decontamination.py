@@ -41,7 +41,8 @@ def slide(rows, items, overlap):
 
     def occurs(window, stretch):
         size = min(len(window), 3)
-        same = [window[i : i + size] == stretch[i : i + size] for i in range(len(window) - size + 1)]
+        starts = range(len(window) - size + 1)
+        same = [window[at : at + size] == stretch[at : at + size] for at in starts]
         return sum(same) / len(same) >= overlap.containment
 
     windows = [

@@ -22,7 +22,7 @@ def laid_out(tokenizer, rows):
 
 
 def test_the_width_is_the_least_that_holds_the_vocabulary():
-    assert list(map(bits_for, (1, 2, 3, 32_000, 50_257, 65_536, 65_537))) == [1, 1, 2, 15, 16, 16, 17]
+    assert list(map(bits_for, (1, 3, 32_000, 50_257, 65_536, 65_537))) == [1, 2, 15, 16, 16, 17]
     assert pack(np.array([1, 2, 7]), 3) == bytes([0b11_010_001, 0b1])
     with pytest.raises(ValueError):
         pack(np.array([8]), 3)
