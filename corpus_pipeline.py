@@ -7,7 +7,6 @@ and texts are processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starkeep.llm import bpe
 from starkeep.llm.decontamination import drop_contaminated
@@ -37,11 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced by a mark and `n_chars` counted anew."""
-    redacted = redact_secrets(docs, scratch_path(spark, "ledger"))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with its secrets replaced by a mark and its `n_chars` to match."""
+    return redact_secrets(docs, scratch_path(spark, "ledger"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
