@@ -11,9 +11,10 @@ def stamp_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def epoch_seconds(stamp: str) -> Column:
-    """Whole seconds between 1970-01-01 and a `timestamp_ntz` column."""
-    return (F.col(stamp) - stamp_literal(datetime(1970, 1, 1))).cast("bigint")
+def epoch_micros(stamp: str) -> Column:
+    """Microseconds between 1970-01-01 and a `timestamp_ntz` column."""
+    seconds = (F.col(stamp) - stamp_literal(datetime(1970, 1, 1))).cast("decimal(20, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def month_of(stamp: str) -> Column:

@@ -9,13 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starkeep.functions.timestamps import epoch_seconds
-from starkeep.session import shuffle_partitions
-
-_MINUTE, _DAY = 60, 86_400
+from starkeep.functions.timestamps import epoch_micros
+from starkeep.operators.joins import hot_key_salts
+from starkeep.operators.ranges import quantile_starts, range_number
 
 
 class Fold(NamedTuple):
@@ -34,12 +33,13 @@ MIN = Fold(F.min, F.least)
 class Ordering:
     """The rows of each value of `keys`, sorted by the columns `order`, which must have no ties.
 
-    `chunk` cuts each sequence into consecutive pieces, such as the days of a stamp.
+    `chunk` cuts each sequence into consecutive pieces, such as the days of a stamp. Without it,
+    the windows are plain ones.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    chunk: Column
+    chunk: Column | None = None
     descending: bool = False
 
     def reversed(self) -> "Ordering":
@@ -50,6 +50,8 @@ class Ordering:
     ) -> DataFrame:
         """Add the previous row's `columns` as a struct, which is null for a key's first row."""
         values, inside = F.struct(*columns), self._inside_chunks()
+        if self.chunk is None:
+            return rows.withColumn(name, F.lag(values).over(self._window()))
         rows = self._chunked(rows).withColumns(
             {name: F.lag(values).over(inside), "_followed": F.lead("_chunk").over(inside)}
         )
@@ -66,6 +68,9 @@ class Ordering:
     ) -> DataFrame:
         """Add each of `values` folded over the earlier rows and, if `inclusive`, the row itself."""
         start, inside = Window.unboundedPreceding, self._inside_chunks()
+        if self.chunk is None:
+            frame = self._window().rowsBetween(start, 0 if inclusive else -1)
+            return rows.withColumns({at: fold.aggregate(values[at]).over(frame) for at in values})
         whole_chunk = inside.rowsBetween(start, Window.unboundedFollowing)
         earlier_chunks = self._across_chunks(F.col("_opens")).rowsBetween(start, -1)
         so_far = inside.rowsBetween(start, 0 if inclusive else -1)
@@ -92,15 +97,27 @@ class Ordering:
         """A key's rows for which `meets` holds, together; the others stay apart by chunk."""
         return self._window(F.when(~meets, F.col("_chunk")))
 
-    def _window(self, piece: Column) -> WindowSpec:
+    def _window(self, *piece: Column) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
-        return Window.partitionBy(*self.keys, piece).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.keys, *piece).orderBy(*map(direction, self.order))
+
 
+def along_timelines(
+    rows: DataFrame, key: str, stamp: str, job: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    """Run a job that follows each key's rows by stamp, and treats every key on its own.
 
-def time_ordering(spark: SparkSession, key: str, stamp: str) -> Ordering:
-    """Each key's rows by stamp, in chunks of a day, or less with many partitions to fill."""
-    seconds = min(max(32 * _DAY // shuffle_partitions(spark), _MINUTE), _DAY)
-    return Ordering([key], [stamp], F.floor(epoch_seconds(stamp) / seconds))
+    Ordinary keys are shuffled once for the whole job. Only hot ones are chunked, at quantiles of
+    their own stamps, so that even a burst within one second is divided.
+    """
+    (hot,) = hot_key_salts(rows, [[key]])
+    is_hot = F.xxhash64(key).isin(*hot)
+    ordinary = job(rows.where(~is_hot).repartition(key), Ordering([key], [stamp]))
+    if not hot:
+        return ordinary
+    starts = quantile_starts(rows.where(is_hot), epoch_micros(stamp), sum(hot.values()))
+    chunked = Ordering([key], [stamp], range_number(epoch_micros(stamp), starts))
+    return ordinary.unionByName(job(rows.where(is_hot), chunked))
 
 
 def batch_ordering() -> Ordering:

@@ -1,11 +1,12 @@
 """Reports that follow each customer's records through time.
 
-One account can hold a large share of all records, so every step along a customer's records uses
-the chunked windows of `starkeep.operators.sequences`.
+One account can hold a large share of all records, so the steps along a customer's records run
+through `along_timelines`, which divides such an account between tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from starkeep.functions.measures import has_churned, has_known_outcome
 from starkeep.model import ACCOUNT_ATTRIBUTES, CUSTOMER_ID, STAMP
 from starkeep.operators.records import one_per_moment
-from starkeep.operators.sequences import MIN, SUM, Ordering, time_ordering
+from starkeep.operators.sequences import MIN, SUM, Ordering, along_timelines
 
 _PLAN_ATTRIBUTES = ("contract", "internetservice", "paymentmethod")
 
 
-def _timeline(staged: DataFrame) -> Ordering:
-    return time_ordering(staged.sparkSession, CUSTOMER_ID, STAMP)
+def _per_customer(staged: DataFrame, job: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
+    return along_timelines(staged.where(F.isnotnull(CUSTOMER_ID)), CUSTOMER_ID, STAMP, job)
 
 
 def _differs_from_previous(attributes: Sequence[str]) -> Column:
@@ -37,14 +38,26 @@ def _changes(records: DataFrame, attributes: Sequence[str], *kept: str) -> DataF
 
 def change_log(staged: DataFrame) -> DataFrame:
     """Which account attribute of which customer changed when, from what to what."""
+    return _per_customer(staged, _logged_changes)
+
+
+def _logged_changes(staged: DataFrame, timeline: Ordering) -> DataFrame:
     records = one_per_moment(staged, ACCOUNT_ATTRIBUTES)
-    compared = _timeline(staged).with_previous(records, ACCOUNT_ATTRIBUTES)
+    compared = timeline.with_previous(records, ACCOUNT_ATTRIBUTES)
     return _changes(compared, ACCOUNT_ATTRIBUTES, CUSTOMER_ID, STAMP)
 
 
 def churn_after_plan_change(staged: DataFrame, within: timedelta) -> DataFrame:
     """Moves between contracts, internet plans and payment methods, and how often churn follows."""
-    timeline = _timeline(staged)
+    return (
+        _per_customer(staged, partial(_plan_moves, within=within))
+        .groupBy("attribute", "old_value", "new_value")
+        .agg(F.count("*").alias("moves"), F.count_if("followed").alias("followed_by_churn"))
+        .withColumn("churn_rate", F.col("followed_by_churn") / F.col("moves"))
+    )
+
+
+def _plan_moves(staged: DataFrame, timeline: Ordering, within: timedelta) -> DataFrame:
     records = one_per_moment(staged, [*_PLAN_ATTRIBUTES, "churn_value"])
     events = timeline.with_previous(records, _PLAN_ATTRIBUTES).where(
         has_churned() | _differs_from_previous(_PLAN_ATTRIBUTES)
@@ -56,17 +69,16 @@ def churn_after_plan_change(staged: DataFrame, within: timedelta) -> DataFrame:
         .where("churn_value = 0")
         .withColumn("followed", F.col("next_churn") - F.col(STAMP) <= F.lit(within))
     )
-    return (
-        _changes(moves, _PLAN_ATTRIBUTES, "followed")
-        .groupBy("attribute", "old_value", "new_value")
-        .agg(F.count("*").alias("moves"), F.count_if("followed").alias("followed_by_churn"))
-        .withColumn("churn_rate", F.col("followed_by_churn") / F.col("moves"))
-    )
+    return _changes(moves, _PLAN_ATTRIBUTES, "followed")
 
 
 def win_back_episodes(staged: DataFrame) -> DataFrame:
     """Each spell during which a customer was churned, and when and on what they came back."""
-    timeline, churned = _timeline(staged), has_churned()
+    return _per_customer(staged, _episodes)
+
+
+def _episodes(staged: DataFrame, timeline: Ordering) -> DataFrame:
+    churned = has_churned()
     was_churned = F.col("previous.churn_value").eqNullSafe(1)
     starts = churned & ~was_churned
 

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starkeep.model import CUSTOMER, CUSTOMER_ID, STAMP, staged_types
 from starkeep.operators.groups import greatest_per_group
 from starkeep.operators.joins import spread_join
-from starkeep.operators.sequences import time_ordering
+from starkeep.operators.sequences import Ordering, along_timelines
 from starkeep.plans.staging import as_staged
-from starkeep.sources.scratch import temporarily_materialized
+from starkeep.sources.scratch import checkpoint, temporarily_materialized
 from starkeep.sources.table import Table
 from starkeep.streaming.streams import start
 
@@ -86,7 +86,7 @@ class CustomerHistory:
         recent = self.observations.read().where(_needed_by(touched))
         affected = spread_join(recent, touched, [CUSTOMER_ID]).where("valid_from >= since")
         observed = _one_per_moment(affected).select(*_OBSERVATION)
-        revised = _versions(in_force.select(*_OBSERVATION).union(observed))
+        revised = _versions(checkpoint(in_force.select(*_OBSERVATION).union(observed)))
         return withdrawn.union(_as_revision(revised, number))
 
 
@@ -106,7 +106,10 @@ def _one_per_moment(observed: DataFrame) -> DataFrame:
 
 
 def _versions(observed: DataFrame) -> DataFrame:
-    timeline = time_ordering(observed.sparkSession, *_MOMENT)
+    return along_timelines(observed, *_MOMENT, _versions_along)
+
+
+def _versions_along(observed: DataFrame, timeline: Ordering) -> DataFrame:
     starts = timeline.with_previous(observed, CUSTOMER.attributes).where(
         ~F.struct(*_ATTRIBUTES).eqNullSafe(F.col("previous"))
     )

@@ -13,7 +13,7 @@ from starkeep.operators.groups import greatest_per_group, unseen
 from starkeep.operators.joins import Lookup, fits_broadcast, hot_key_salts, look_up, spread_join
 from starkeep.operators.numbering import number_checkpointed, number_rows, number_stored, rank_rows
 from starkeep.operators.radius import sum_within_radius
-from starkeep.operators.sequences import MAX, MIN, SUM, Ordering
+from starkeep.operators.sequences import MAX, MIN, SUM, Ordering, along_timelines
 from starkeep.sources.scratch import checkpoint, materialize
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -104,6 +104,20 @@ def test_chunked_windows_divide_a_hot_key(skewed, as_on_a_cluster):
     assert largest_partition(ordering.with_previous(skewed, ["value"])) < 0.22 * ROWS
 
 
+def test_only_hot_timelines_are_chunked_even_within_one_second(skewed, as_on_a_cluster):
+    def job(rows, timeline):
+        rows = timeline.with_previous(rows, ["value"])
+        return timeline.with_running(rows, SUM, inclusive=False, before=F.col("value"))
+
+    stamp = F.expr("TIMESTAMP_NTZ '2024-03-10 02:30:00' + id * INTERVAL 1 MICROSECOND")
+    burst = skewed.withColumn("stamp", stamp)
+    followed = along_timelines(burst, "key", "stamp", job)
+    assert_same_rows(rows_of(followed), rows_of(job(burst, Ordering(["key"], ["id"], F.lit(0)))))
+    assert largest_partition(followed) < 0.22 * ROWS
+    ordinary = along_timelines(burst.where("key > 0"), "key", "stamp", job)
+    assert ordinary._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_greatest_per_group_ranks_nulls_lowest_and_keeps_one_of_equal_rows(spark):
     rows = table(spark, key=["a", "a", "a", None, None], value=[None, 2, 2, None, -1])
     best = greatest_per_group(rows, ["key"], ["value"])
