@@ -41,6 +41,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def gathered_if_small(rows: DataFrame) -> DataFrame:
+    """The rows in one partition if they fit a broadcast, so that grouping them needs no shuffle."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows that match one of `keys`: only those, if a broadcast can tell them apart.
 

@@ -20,7 +20,7 @@ from starkeep.model import (
     SERVICE,
     Dimension,
 )
-from starkeep.operators.joins import Lookup, look_up
+from starkeep.operators.joins import Lookup, gathered_if_small, look_up
 from starkeep.operators.numbering import number_checkpointed, number_stored
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans.dimensions import next_key, relevant_to
@@ -39,7 +39,7 @@ def resolve_keys(records: DataFrame, read: TableReader) -> DataFrame:
     """
 
     def keys_of(dimension: Dimension, stored: DataFrame, on: Sequence[str]) -> Lookup:
-        members = relevant_to(records, stored, dimension)
+        members = gathered_if_small(relevant_to(records, stored, dimension))
         keys = members.groupBy(*on).agg(F.max(dimension.key).alias(dimension.key))
         return Lookup(keys, on, null_safe=dimension.attributes)
 

@@ -1,5 +1,7 @@
 """Staging: records under their warehouse names, typed, validated and without exact repeats."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +74,17 @@ def rejected_rows(landed: DataFrame) -> DataFrame:
     return rejected.withColumn("problems", F.array_compact(problems))
 
 
-def append_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Append the distinct records newer than the watermark, advance it, and return them."""
+def append_records(
+    warehouse: Warehouse, records: DataFrame, through: datetime | None = None
+) -> DataFrame:
+    """Append the distinct records newer than the watermark, advance it, and return them.
+
+    A caller that knows the greatest stamp of these new records passes it as `through`.
+    """
     table = warehouse.table(STAGING)
     newer = stamped_after(records, warehouse.watermark(STAGING))
     with table.draft(distinct_records(newer)) as draft:
-        through = greatest_stamp(draft.read())
+        through = through or greatest_stamp(draft.read())
         appended = draft.append(through_mark(through)) if through else table.read([])
     warehouse.control.advance(STAGING, through)
     return appended

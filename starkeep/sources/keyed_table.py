@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.model import Schema
-from starkeep.operators.joins import estimated_bytes
+from starkeep.operators.joins import estimated_bytes, gathered_if_small
 from starkeep.sources.table import Table
 
 _FEWEST_LOADS_TO_FOLD = 8
@@ -30,8 +30,8 @@ class KeyedTable(Table):
         loads = self.loads() if loads is None else loads
         if len(loads) <= 1:
             return super().read(loads)
-        parts = {"rows": self.log.read(loads[:1]), "changes": self.log.read(loads[1:])}
-        return self.spark.sql(self.merged_sql("{rows}", "{changes}"), **parts)
+        rows, changes = self.log.read(loads[:1]), gathered_if_small(self.log.read(loads[1:]))
+        return self.spark.sql(self.merged_sql("{rows}", "{changes}"), rows=rows, changes=changes)
 
     def merged_sql(self, rows: str, changes: str) -> str:
         """A query for the table's content, given those two parts of the log."""
