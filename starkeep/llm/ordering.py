@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkeep.operators.ranges import bigint_array, quantile_starts, range_number
 from starkeep.session import shuffle_partitions
 
 
@@ -27,7 +28,7 @@ def with_next(docs: DataFrame, **columns: Column) -> DataFrame:
     ranged = docs.withColumn(
         "id_range", F.when(F.isnull("doc_id"), anywhere).otherwise(_range_of(starts))
     )
-    opens_range = F.col("doc_id") == F.get(_array_of(starts), "id_range")
+    opens_range = F.col("doc_id") == F.get(bigint_array(starts), "id_range")
     copies = F.when(opens_range, F.lit([0, 1])).otherwise(F.lit([0]))
     placed = (
         ranged.withColumn("lent", F.explode(copies))
@@ -44,27 +45,12 @@ def with_next(docs: DataFrame, **columns: Column) -> DataFrame:
 
 def _range_starts(docs: DataFrame) -> list[int]:
     """The first ids of about equally long ranges, at most one per shuffle partition."""
-    count = shuffle_partitions(docs.sparkSession)
     ids = docs.select("doc_id").dropna()
-    quantiles = ids.approxQuantile("doc_id", [part / count for part in range(count)], 0.1 / count)
-    if not quantiles:
-        return [0]
+    rough = quantile_starts(ids, ids.doc_id, shuffle_partitions(docs.sparkSession))
     # Quantiles are doubles, which cannot hold every id, so the true first ids are looked up.
-    rough = sorted({min(int(quantile), 2**63 - 1) for quantile in quantiles})
     firsts = ids.groupBy(_range_of(rough).alias("id_range")).agg(F.min("doc_id").alias("start"))
-    return sorted(row.start for row in firsts.collect())
+    return sorted(row.start for row in firsts.collect()) or [0]
 
 
 def _range_of(starts: Sequence[int]) -> Column:
-    """A binary search for the last start at or below `doc_id`; 0 if there is none."""
-    steps = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        reached = F.get(_array_of(starts), found + step) <= F.col("doc_id")
-        return F.when(reached, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def _array_of(ids: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{doc_id}L' for doc_id in ids)})")
+    return range_number(F.col("doc_id"), starts)
