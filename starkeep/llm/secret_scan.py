@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.llm.texts import digest_of, whole_text
+from starkeep.operators.joins import narrowed_to
 from starkeep.sources.folders import Folder
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import materialize, scratch_tables
 
 LEDGER_SCHEMA = """blob binary, rules array<string>,
     findings array<struct<rule string, start long, end long>>"""
@@ -76,8 +77,13 @@ def find_secrets(
     folder = Folder(versions.sparkSession, ledger)
     folder.create()
     blob = digest_of(whole_text()).alias("blob")
-    blobs = versions.select(blob, whole_text().alias("text")).dropDuplicates(["blob"])
-    _scan(_unscanned(blobs, _entries(folder), rules), rules).write.mode("append").parquet(ledger)
+    texts = versions.select(blob, whole_text().alias("text"))
+    with scratch_tables(versions.sparkSession) as store:
+        due = store(_unscanned(texts.select("blob").distinct(), _entries(folder), rules))
+        if not due.isEmpty():
+            # When few blobs are due, the texts of all others are dropped before the shuffle.
+            distinct = narrowed_to(texts, due.select("blob")).dropDuplicates(["blob"])
+            _scan(distinct.join(due, "blob"), rules).write.mode("append").parquet(ledger)
 
     # Against a stored table, adaptive execution can split the partition of a much-copied blob.
     spans = materialize(_spans_by_blob(_entries(folder), rules))
@@ -131,7 +137,7 @@ def _unscanned(blobs: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> D
     """The blobs that some rule versions have not seen, with those versions as `rules`."""
     seen = entries.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     missing = F.array_except(_versions_of(rules), F.coalesce("seen", F.array()))
-    pending = blobs.join(seen, "blob", "left").select("blob", "text", missing.alias("rules"))
+    pending = blobs.join(seen, "blob", "left").select("blob", missing.alias("rules"))
     return pending.where(F.size("rules") > 0)
 
 
