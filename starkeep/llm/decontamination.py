@@ -15,7 +15,7 @@ of their shingles out of the joins; a benchmark too large for it makes the job s
 different.
 """
 
-import string
+import operator
 from functools import partial
 from typing import NamedTuple
 
@@ -25,7 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.llm.arrays import Ragged, offsets_of
+from starkeep.functions.text import ascii_lower
+from starkeep.llm.arrays import Ragged
 from starkeep.llm.texts import Columns, digest_of, id_and_text, map_chunks, whole_row, whole_text
 from starkeep.llm.words import ALPHANUMERIC, split_words, window_hashes
 from starkeep.sources.scratch import materialize, scratch_tables
@@ -36,6 +37,8 @@ _MOST_FILTER_CELLS = 1 << 21
 # Each shingle sets four bits of one 64-bit cell, named by these parts of its hash.
 _BIT_SHIFTS = (32, 38, 44, 50)
 _ROW_KEY = ["doc_id", "digest"]
+_PROBE_SCHEMA = """doc_id long, digest binary, n_words long,
+    shingle long, inside int, context string, places array<long>"""
 
 
 class Overlap(NamedTuple):
@@ -87,20 +90,17 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         prefixes = store(_prefixes(shingles, counts, overlap.containment))
 
         probe = partial(_probes, sieve=_Sieve.of(prefixes), reach=overlap.words)
-        schema = """doc_id long, digest binary, n_words long,
-            probes array<struct<shingle long, at long, context_at long, context string>>"""
-        probed = store(map_chunks(docs.withColumn("digest", digest_of("text")), probe, schema))
+        docs = docs.withColumn("digest", digest_of("text"))
+        probed = store(map_chunks(docs, probe, _PROBE_SCHEMA))
 
         occurrences = _verified(probed, prefixes).join(item_windows, "words")
-        stretch = F.struct("start", (F.col("start") + F.size("words") - 1).alias("last"))
-        covered = F.transform(F.collect_set(stretch), lambda one: F.sequence(one.start, one.last))
         hits = occurrences.groupBy("key").agg(
-            F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"),
+            _covered_words(F.collect_set("stretch")).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        rows = probed.select(*_ROW_KEY, "n_words", _row_key()).join(hits, "key", "left").drop("key")
-        no_items = F.coalesce("item_ids", F.array())
-        return materialize(rows.fillna(0, "n_hit").withColumn("item_ids", no_items))
+        rows = probed.where("shingle IS NULL").select(*_ROW_KEY, "n_words", _row_key())
+        found = rows.join(hits, "key", "left").drop("key").fillna(0, "n_hit")
+        return materialize(found.withColumn("item_ids", F.coalesce("item_ids", F.array())))
 
 
 class _Sieve(NamedTuple):
@@ -135,8 +135,7 @@ class _Sieve(NamedTuple):
 
 
 def _words_of(text: Column) -> Column:
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
@@ -156,7 +155,7 @@ def _windows(benchmark: DataFrame, length: int) -> DataFrame:
     return (
         map_chunks(items, hash_shingles, schema)
         .where("size(shingles) > 0")
-        .withColumn("words", _words_of(F.col("text")))
+        .withColumn("words", _words_of(ascii_lower("text")))
         .withColumn("start", F.explode(starts))
         .selectExpr(
             "item_id",
@@ -191,30 +190,49 @@ def _prefixes(shingles: DataFrame, counts: DataFrame, containment: float) -> Dat
 
 
 def _probes(chunk: pa.RecordBatch, sieve: _Sieve, reach: int) -> Columns:
-    """Each text's passing shingles, with the words around them that a window could cover."""
+    """A row per text, and one per passing shingle with the words that a window could cover.
+
+    The shingle is word number `inside` of that `context`. Repeats of both within a text share the
+    row, whose `places` lists them.
+    """
     words = split_words(chunk["text"], ALPHANUMERIC, lower=True)
-    passing = sieve.sift(words.hashes)
-    text, at, shingle = passing[np.argsort(passing[:, 0], kind="stable")].T
+    text, at, shingle = sieve.sift(words.hashes).T
     origin, lengths = words.hashes.offsets[text], words.hashes.lengths()
     first, end = np.maximum(at - reach + 1, 0), np.minimum(at + reach, lengths[text])
-    spans = zip(words.starts[origin + first].tolist(), words.ends[origin + end - 1].tolist())
-    contexts = pa.array([words.data[start:stop] for start, stop in spans], pa.string())
-    fields = {"shingle": shingle, "at": at, "context_at": first, "context": contexts}
-    offsets = offsets_of(np.bincount(text, minlength=len(chunk)))
-    probes = Ragged(pa.record_batch(fields).to_struct_array(), offsets)
-    return {"n_words": lengths, "probes": probes.to_lists()}
+    spans = zip(words.starts[origin + first], words.ends[origin + end - 1])
+    contexts = (words.data[start:stop] for start, stop in spans)
+    places = {(row, None, None, None): [] for row in range(len(chunk))}
+    for probe, place in zip(zip(text, shingle, at - first, contexts), at.tolist()):
+        places.setdefault(probe, []).append(place)
+    row, shingles, insides, contexts = map(list, zip(*places))
+    return {name: chunk[name].take(row) for name in _ROW_KEY} | {
+        "n_words": lengths[row],
+        "shingle": shingles,
+        "inside": insides,
+        "context": contexts,
+        "places": list(places.values()),
+    }
 
 
 def _verified(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The occurrences of windows: the row's `key`, the `start` in it, and the window's `words`."""
+    """The occurrences of windows: the row's `key`, the `stretch` in it and the window's `words`."""
+    within_bounds = "before >= 0 AND before + size(words) <= size(context)"
     contained = """size(filter(sequence(1, size(words) - shingle_words + 1), i ->
-        slice(words, i, shingle_words) = slice(context, int(start - context_at + i), shingle_words)
-    ))"""
+        slice(words, i, shingle_words) = slice(context, before + i, shingle_words)))"""
     return (
-        probed.select(_row_key(), "n_words", F.inline("probes"))
-        .withColumn("context", _words_of(F.col("context")))
+        probed.withColumn("context", _words_of(F.col("context")))
         .join(prefixes, "shingle")
+        .withColumn("before", F.col("inside") - F.col("place"))
+        .where(f"IF({within_bounds}, {contained}, 0) >= needed")
+        .select(_row_key(), "words", "place", F.explode("places").alias("at"))
         .withColumn("start", F.col("at") - F.col("place"))
-        .where(f"IF(start >= 0 AND start + size(words) <= n_words, {contained}, 0) >= needed")
-        .select("key", "start", "words")
+        .selectExpr("key", "words", "struct(start, start + size(words) AS end) AS stretch")
     )
+
+
+def _covered_words(stretches: Column) -> Column:
+    """With starts and ends sorted apart, each start covers up to its end or to the next start."""
+    starts, ends = F.sort_array(stretches["start"]), F.sort_array(stretches["end"])
+    reaches = F.zip_with(ends, F.slice(starts, 2, F.size(starts)), lambda end, on: F.least(end, on))
+    lengths = F.zip_with(starts, reaches, lambda start, reach: reach - start)
+    return F.aggregate(lengths, F.lit(0).cast("long"), operator.add)

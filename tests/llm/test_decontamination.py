@@ -30,6 +30,7 @@ ROWS = [
     (32, " ".join(QUESTION.split()[:9])),
     (33, " ".join(QUESTION.split()[-10:])),
     (34, " ".join(reversed(QUESTION.split()))),
+    (35, f"{QUESTION} and " * 6),
     (None, QUESTION),
     *((40 + seed, prose(seed + 9, 150, vocabulary=2)) for seed in range(10)),
 ]
