@@ -49,10 +49,10 @@ def _source(options: Options) -> runs.ChangeReader:
 
 def _all_landed(warehouse: Warehouse, options: Options, store: Store) -> DataFrame:
     """The library's own batches have known headers, so Spark's CSV source can read them."""
-    if options.files:
-        chunks = store(read_csv_folder(warehouse.spark, options.files, store=store))
-        return admit_files(warehouse, chunks, store)
-    batches = map(warehouse.landing.batch, warehouse.landing.batch_ids())
+    zone, batches = warehouse.landing.folder, warehouse.landing.batches()
+    if options.files or len(batches) < sum(name[0] not in "._" for name in zone.names()):
+        chunks = read_csv_folder(warehouse.spark, options.files or zone.path, store=store)
+        return admit_files(warehouse, store(chunks), store)
     none = warehouse.table(LANDING).read([])
     return store(union_all([none, *(batch.read_text() for batch in batches)]))
 

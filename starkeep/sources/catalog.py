@@ -68,11 +68,10 @@ def register_landing_zone(zone: LandingZone, namespace: str, name: str) -> None:
     spark = zone.spark
     found = spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}_layout_*'").collect()
     tables = [f"{namespace}.{row.tableName}" for row in found]
-    known = {row[0] for table in tables for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    known = [row[0] for table in tables for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     by_layout = defaultdict(list)
-    for batch_id in zone.batch_ids():
-        if f"batch_id={batch_id}" not in known:
-            by_layout[ddl(zone.batch(batch_id).schema)].append(batch_id)
+    for batch in zone.batches(without={each.removeprefix("batch_id=") for each in known}):
+        by_layout[ddl(batch.schema)].append(batch.batch_id)
 
     options = ", ".join(f"{key} {sql_string(value)}" for key, value in CSV_READ_OPTIONS.items())
     root = zone.folder.uri

@@ -1,7 +1,7 @@
 """The landing zone: one folder of headed CSV files per extract, named by its run time."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -88,6 +88,11 @@ class LandingZone:
         stamp = manifest["greatest_stamp"] and datetime.fromisoformat(manifest["greatest_stamp"])
         return Batch(batch_id, folder, manifest["schema"], manifest["row_count"], stamp)
 
+    def batches(self, without: Container[str] = ()) -> list[Batch]:
+        """The batches, except the ids `without`. Another system's folders have no manifest."""
+        wanted = (batch_id for batch_id in self.batch_ids() if batch_id not in without)
+        return [self.batch(each) for each in wanted if (self.folder / each / _MANIFEST).exists()]
+
     def batches_after(self, moment: datetime) -> list[Batch]:
         """The batches that hold a row stamped later than `moment`.
 
@@ -96,7 +101,7 @@ class LandingZone:
         notes = [name.split("_") for name in (self.folder / _ENDS).names()]
         passed = {batch_id for batch_id, _ in notes}
         passed -= {batch_id for batch_id, end in notes if datetime.fromisoformat(end) > moment}
-        batches = (self.batch(batch_id) for batch_id in self.batch_ids() if batch_id not in passed)
+        batches = self.batches(without=passed)
         return [batch for batch in batches if (batch.greatest_stamp or moment) > moment]
 
     def land(self, rows: DataFrame, batch_id: str) -> Batch:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from starkeep.cli import main
@@ -53,6 +55,14 @@ def test_files_from_another_system_are_loaded_once_and_queried(run, warehouse, t
     assert "2SUMMER" in capsys.readouterr().out
 
 
+def test_another_system_may_land_its_files_in_the_landing_zone(run, warehouse):
+    batch = Path(warehouse.landing.folder.path, "20240702000000")
+    batch.mkdir(parents=True)
+    (batch / "a.csv").write_text("CustomerID,record_modified\nA,2024-07-01 10:00:00\n")
+    run("full-build", warehouse.root)
+    assert warehouse.read(FACT).count() == 1
+
+
 def test_an_adopted_warehouse_is_repaired_and_brought_in_line(spark, run, warehouse, awkward):
     run("adopt", warehouse.root, awkward)
     assert QUERIES["load_backlog"](spark, warehouse.root).count() == 5
