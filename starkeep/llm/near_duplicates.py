@@ -13,6 +13,7 @@ and every link is then verified on the bags themselves, without ever listing a b
    size that return a spanning forest. The largest group is not compared with itself.
 """
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from starkeep.llm.bagminhash import signatures, weighted
 from starkeep.llm.texts import Columns, digest_of, id_and_text, map_chunks, whole_row
 from starkeep.llm.words import split_words, window_hashes
 from starkeep.operators.components import with_component
+from starkeep.session import shuffle_partitions
 from starkeep.sources.scratch import Store, materialize, scratch_tables
 
 _SIGNATURE_SIZE = 128
@@ -78,8 +80,8 @@ def _with_digests(docs: DataFrame, *more: Column) -> DataFrame:
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id` and `digest`, and as `head` those of the first text of its class.
 
-    Both sides of every join on a key that may be hot are stored tables, which lets adaptive
-    execution split the hot partitions.
+    An aggregate is stored before it is joined on a key that may be hot, since adaptive execution
+    can only then split the hot partitions.
     """
     docs = _with_digests(docs)
     with scratch_tables(docs.sparkSession) as store:
@@ -94,9 +96,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         bags = store(_bags(docs, texts.join(members, "node", "left_semi"), similarity.words))
         to_pivots = _links_to_pivots(members, bags, similarity.threshold, store)
         grouped = store(_still_to_compare(members, bags, to_pivots, similarity.threshold))
-        links = _links_in_tiles(grouped, bags, similarity.threshold, store).union(
-            to_pivots.select("node", "pivot.node")
-        )
+        others = _links_in_tiles(_neighbourhoods(grouped, store), bags, similarity.threshold, store)
+        links = others.union(to_pivots.select("node", "pivot.node"))
 
         classes = store(with_component(texts.drop("buckets"), "node", store(links)))
         head = F.min(F.struct("doc_id", "digest")).alias("head")
@@ -156,31 +157,49 @@ def _still_to_compare(
     )
 
 
+def _neighbourhoods(members: DataFrame, store: Store) -> DataFrame:
+    """The members of buckets with several labels, united by each bucket's `largest` label.
+
+    Similar texts meet in many bands, and this has them compared once.
+    """
+    labels = members.groupBy("bucket", "label").count()
+    buckets = labels.groupBy("bucket").agg(
+        F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("labels")
+    )
+    mixed = members.join(store(buckets.where("labels > 1")), "bucket")
+    return store(mixed.select("largest", "node", "weight", "label").distinct())
+
+
 def _links_in_tiles(
     members: DataFrame, bags: DataFrame, threshold: float, store: Store
 ) -> DataFrame:
-    """Links between the labels of a bucket.
+    """Links between the labels of a neighbourhood.
 
     Its members are cut into slices, those of the largest label last, and a tile is two slices of
-    which at least one lies outside that label.
+    which at least one lies outside that label. Within their bounds, slices are small enough for a
+    large neighbourhood to give every partition a few tiles.
     """
-    room = F.greatest(F.col("weight") / _SHINGLES_PER_SLICE, F.lit(1 / _TEXTS_PER_SLICE))
-    labels = members.groupBy("bucket", "label").agg(F.sum(room).alias("room"))
-    layouts = labels.groupBy("bucket").agg(
-        F.max_by("label", "room").alias("largest"),
-        F.ceil(F.sum("room") - F.max("room")).alias("outside"),
-        F.ceil(F.max("room")).alias("inside"),
+    even = F.count("*") / math.sqrt(8 * shuffle_partitions(members.sparkSession))
+    per_slice = F.least(F.greatest(even, F.lit(_CROWDED)), F.lit(_TEXTS_PER_SLICE))
+
+    def slices(among: Column) -> Column:
+        shingles = F.sum(F.when(among, F.col("weight")))
+        return F.ceil(F.greatest(F.count_if(among) / per_slice, shingles / _SHINGLES_PER_SLICE))
+
+    is_inside = F.col("label") == F.col("largest")
+    layouts = members.groupBy("largest").agg(
+        slices(~is_inside).alias("outside"), slices(is_inside).alias("inside")
     )
     own_slice = """IF(label = largest,
         outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"""
     partners = "array_remove(sequence(0L, outside + IF(label = largest, 0, inside) - 1), slice)"
     tiled = (
-        members.join(store(layouts.where("outside > 0")), "bucket")
+        members.join(store(layouts), "largest")
         .join(bags.select("node", "bag"), "node")
         .withColumn("slice", F.expr(own_slice))
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
-            "bucket", "least(slice, partner) low", "greatest(slice, partner) high", "label", "bag"
+            "largest", "least(slice, partner) low", "greatest(slice, partner) high", "label", "bag"
         )
     )
 
@@ -190,7 +209,7 @@ def _links_in_tiles(
         root = label[_first_connected(alike)]
         return pa.table({"source": label[label != root], "target": root[label != root]})
 
-    tiles = tiled.groupBy("bucket", "low", "high")
+    tiles = tiled.groupBy("largest", "low", "high")
     return tiles.applyInArrow(link_tile, "source long, target long").distinct()
 
 
