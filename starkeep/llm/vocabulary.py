@@ -71,6 +71,8 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit ids of each whole text."""
+        # Arrow would hold on to the large hash tables of earlier chunks.
+        pa.default_memory_pool().release_unused()
         encoded = Ragged.from_strings(texts)
         cuts = self._cuts(encoded)
         known = len(self._pieces)
