@@ -20,6 +20,7 @@ from starkeep.session import shuffle_partitions
 # Salts fall into partitions at random, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 16
 _FEWEST_HOT_ROWS = 128
+_MOST_FILTER_CELLS = 1 << 20
 
 
 class Lookup(NamedTuple):
@@ -58,6 +59,23 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
+def split_suspects(
+    rows: DataFrame, stored: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in `stored`, nulls matching nulls, and those that cannot.
+
+    Where few wide rows have one, the others are spared the join's shuffle. Only a Bloom filter of
+    at most 2^20 cells is broadcast; if `stored` overfills it, more rows are suspects.
+    """
+    key = f"xxhash64({', '.join(on)})"
+    cell = F.expr(f"{key} & {min(1 << stored.count().bit_length(), _MOST_FILTER_CELLS) - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({key} >> {at}) & 63))" for at in (32, 40, 48)))
+    bloom = stored.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(bloom), cell == F.col("_cell"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def row_salt(rows: DataFrame) -> Column:
     """A number that scatters rows and, unlike a random one, is the same when a task is rerun.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starkeep.operators import joins
 from starkeep.operators.components import with_component
 from starkeep.operators.groups import greatest_per_group, unseen
 from starkeep.operators.joins import Lookup, fits_broadcast, hot_key_salts, look_up, spread_join
@@ -74,6 +75,15 @@ def test_only_crowded_keys_are_salted_and_each_by_its_size(skewed):
     assert by_id == {}
 
 
+@pytest.mark.parametrize("cells, most_suspects", [(1 << 20, 1100), (1, ROWS)])
+def test_every_row_with_a_partner_is_a_suspect(spark, skewed, monkeypatch, cells, most_suspects):
+    monkeypatch.setattr(joins, "_MOST_FILTER_CELLS", cells)
+    stored = spark.range(1, 11).selectExpr("nullif(id, 10) AS key")
+    suspects, others = joins.split_suspects(skewed, stored, ["key"])
+    assert others.where("key IS NULL OR key BETWEEN 1 AND 9").isEmpty()
+    assert ROWS - others.count() == suspects.count() <= most_suspects
+
+
 def test_broadcast_depends_on_size(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
