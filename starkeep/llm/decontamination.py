@@ -29,6 +29,7 @@ from starkeep.functions.text import ascii_lower
 from starkeep.llm.arrays import Ragged
 from starkeep.llm.texts import Columns, digest_of, id_and_text, map_chunks, whole_row, whole_text
 from starkeep.llm.words import ALPHANUMERIC, split_words, window_hashes
+from starkeep.operators.joins import split_suspects
 from starkeep.sources.scratch import materialize, scratch_tables
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -68,9 +69,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The documents in which no window of the benchmark occurs."""
-    hit = _findings(docs, benchmark, overlap).where("n_hit > 0").select(_row_key())
+    found = _findings(docs, benchmark, overlap)
+    hit = materialize(found.where("n_hit > 0").select(_row_key(), "n_hit").distinct())
     rows = id_and_text(docs, whole_row()).withColumn("digest", digest_of("text"))
-    return rows.select(_row_key(), "row").join(materialize(hit), "key", "left_anti").select("row.*")
+    suspects, others = split_suspects(rows.select(_row_key(), "row"), hit, ["key"])
+    cleared = suspects.join(hit, "key", "left").where("n_hit IS NULL")
+    return cleared.select("row").union(others.select("row")).select("row.*")
 
 
 def _row_key() -> Column:

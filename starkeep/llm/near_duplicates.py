@@ -27,6 +27,7 @@ from starkeep.llm.bagminhash import signatures, weighted
 from starkeep.llm.texts import Columns, digest_of, id_and_text, map_chunks, whole_row
 from starkeep.llm.words import split_words, window_hashes
 from starkeep.operators.components import with_component
+from starkeep.operators.joins import split_suspects
 from starkeep.session import shuffle_partitions
 from starkeep.sources.scratch import Store, materialize, scratch_tables
 
@@ -36,6 +37,7 @@ _CROWDED = 64
 _SHINGLES_PER_SLICE = 1 << 20
 _TEXTS_PER_SLICE = 512
 _CELLS_AT_ONCE = 1 << 22
+_ROW_KEY = ["doc_id", "digest"]
 
 
 class Similarity(NamedTuple):
@@ -67,9 +69,13 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, with the smallest id, and all rows without an id."""
-    heads = _classified(docs, similarity).where("head = struct(doc_id, digest)").select("head.*")
-    rows = _with_digests(docs, whole_row()).drop("text")
-    kept = rows.join(heads, heads.columns, "left_semi").dropDuplicates(heads.columns)
+    classified = _classified(docs, similarity).where("doc_id IS NOT NULL")
+    same_row = classified.groupBy(*_ROW_KEY, F.expr("head = struct(doc_id, digest) AS stays"))
+    losing = materialize(same_row.count().where("count > 1 OR NOT stays"))
+    rows = _with_digests(docs, whole_row()).drop("text").where("doc_id IS NOT NULL")
+    suspects, others = split_suspects(rows, losing, _ROW_KEY)
+    judged = suspects.dropDuplicates(_ROW_KEY).join(losing, _ROW_KEY, "left")
+    kept = judged.where("stays IS NOT FALSE").select("row").union(others.select("row"))
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
@@ -93,7 +99,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = store(texts.withColumn("node", F.monotonically_increasing_id()))
 
         members = _members_of_shared_buckets(texts, store)
-        bags = store(_bags(docs, texts.join(members, "node", "left_semi"), similarity.words))
+        wanted = store(texts.select(*_ROW_KEY, "node").join(members, "node", "left_semi"))
+        bags = store(_bags(docs, wanted, similarity.words))
         to_pivots = _links_to_pivots(members, bags, similarity.threshold, store)
         grouped = store(_still_to_compare(members, bags, to_pivots, similarity.threshold))
         others = _links_in_tiles(_neighbourhoods(grouped, store), bags, similarity.threshold, store)
@@ -116,8 +123,8 @@ def _members_of_shared_buckets(texts: DataFrame, store: Store) -> DataFrame:
 
 
 def _bags(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    keys = ["doc_id", "digest"]
-    rows = docs.join(wanted.select(*keys, "node"), keys).dropDuplicates(keys).select("node", "text")
+    suspects, _ = split_suspects(docs, wanted, ["doc_id"])
+    rows = suspects.dropDuplicates(_ROW_KEY).join(wanted, _ROW_KEY).select("node", "text")
     schema = "node long, weight long, bag array<long>"
     return map_chunks(rows, partial(_bags_of, words=words), schema)
 

@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.llm.texts import digest_of, whole_text
-from starkeep.operators.joins import narrowed_to
+from starkeep.llm.texts import digest_of, whole_row, whole_text
+from starkeep.operators.joins import narrowed_to, split_suspects
 from starkeep.sources.folders import Folder
 from starkeep.sources.scratch import materialize, scratch_tables
 
@@ -74,20 +74,8 @@ def find_secrets(
     start, then as their rules are listed; those of different rules may overlap. A null or empty
     `text` has none. The other columns, such as a path and a revision, may be null and may repeat.
     """
-    folder = Folder(versions.sparkSession, ledger)
-    folder.create()
-    blob = digest_of(whole_text()).alias("blob")
-    texts = versions.select(blob, whole_text().alias("text"))
-    with scratch_tables(versions.sparkSession) as store:
-        due = store(_unscanned(texts.select("blob").distinct(), _entries(folder), rules))
-        if not due.isEmpty():
-            # When few blobs are due, the texts of all others are dropped before the shuffle.
-            distinct = narrowed_to(texts, due.select("blob")).dropDuplicates(["blob"])
-            _scan(distinct.join(due, "blob"), rules).write.mode("append").parquet(ledger)
-
-    # Against a stored table, adaptive execution can split the partition of a much-copied blob.
-    spans = materialize(_spans_by_blob(_entries(folder), rules))
-    found = versions.select(blob, F.struct(*keep).alias("row")).join(spans, "blob", "left")
+    rows = versions.select(_blob(), F.struct(*keep).alias("row"))
+    found = rows.join(_scanned(versions, ledger, rules), "blob", "left")
     return found.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -122,7 +110,31 @@ def redact_secrets(
         length = F.length(redacted).cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
-    return find_secrets(docs, ledger, rules).select(F.inline(F.array(row)))
+    spans = _scanned(docs, ledger, rules)
+    suspects, others = split_suspects(docs.select(_blob(), whole_row()), spans, ["blob"])
+    treated = suspects.join(spans, "blob", "left").select(F.inline(F.array(row)))
+    return treated.union(others.select("row.*"))
+
+
+def _blob() -> Column:
+    return digest_of(whole_text()).alias("blob")
+
+
+def _scanned(versions: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
+    """Bring the ledger up to date, and give the `spans` of each `blob` that has any.
+
+    They are stored, so that adaptive execution can split a much-copied blob in the join with them.
+    """
+    folder = Folder(versions.sparkSession, ledger)
+    folder.create()
+    texts = versions.select(_blob(), whole_text().alias("text"))
+    with scratch_tables(versions.sparkSession) as store:
+        due = store(_unscanned(texts.select("blob").distinct(), _entries(folder), rules))
+        if not due.isEmpty():
+            # When few blobs are due, the texts of all others are dropped before the shuffle.
+            distinct = narrowed_to(texts, due.select("blob")).dropDuplicates(["blob"])
+            _scan(distinct.join(due, "blob"), rules).write.mode("append").parquet(ledger)
+    return materialize(_spans_by_blob(_entries(folder), rules))
 
 
 def _entries(ledger: Folder) -> DataFrame:
