@@ -1,19 +1,18 @@
 """Compare Spark results with DuckDB or with plain Python, as bags of rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from tests.support.tables import INPUT_TABLES
-
 
 def run_sql(data_dir, statement):
     """The rows of a DuckDB statement over the folder's tables, as dictionaries."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for path in Path(data_dir).glob("*.parquet"):
             # Parquet statistics leave NaN out, and DuckDB would otherwise decide filters by them.
-            scan = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
-            connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
+            scan = f"read_parquet('{path}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
