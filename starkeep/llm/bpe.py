@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starkeep.llm.arrays import Ragged, offsets_of
-from starkeep.llm.texts import Columns, id_and_text, map_chunks
+from starkeep.llm.texts import Columns, id_and_text, map_chunks, prepare_workers
 from starkeep.llm.vocabulary import (
     ENCODING_CHUNK_BYTES,
     PieceEncoder,
@@ -30,7 +30,6 @@ from starkeep.llm.vocabulary import (
     bytes_of,
     read_definition,
 )
-from starkeep.session import share_package
 
 # Longer words are proposed in parts, side by side. A bad cut merely fails verification.
 _PROPOSED_BYTES = 64
@@ -54,7 +53,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     A null list is the empty text. Null and unknown ids are skipped, and bytes that do not form a
     character become U+FFFD.
     """
-    share_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     vocabulary = Vocabulary(read_definition(tokenizer_path))
 
     @F.arrow_udf("string")

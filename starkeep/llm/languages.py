@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.arrays import Ragged, mix, offsets_of
-from starkeep.llm.texts import chunks, whole_text
-from starkeep.session import share_package
+from starkeep.llm.texts import chunks, prepare_workers, whole_text
 
 UNDETERMINED = "und"
 _DIMENSIONS = 2048
@@ -47,7 +46,7 @@ def learn_prototypes(labelled: DataFrame, most_languages: int = 2000) -> Prototy
     Rows with a null or `und` label, or without a letter, teach nothing. Prototypes travel to every
     task at 16 KB each, so more than `most_languages` labels are an error.
     """
-    share_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     partial = rows.where(F.col("lang") != UNDETERMINED).mapInArrow(
         _bundle_by_language, "lang string, vector array<long>"
@@ -68,7 +67,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     A tie goes to the first language in ascending order. A text that is null or has no letter is
     `und` with score 0, and so is every text if no language was learned.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select("doc_id", _nearest(prototypes).alias("found")).select("doc_id", "found.*")
 
 
@@ -78,7 +77,7 @@ def keep_identified(docs: DataFrame, prototypes: Prototypes, least_score: float
     Unrelated vectors have a cosine of 0 with a standard deviation of 0.022, so the default rejects
     what could be chance. If no language was learned, only texts without a letter are rejected.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     if not prototypes.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     return docs.where(_nearest(prototypes)["score"] > least_score)

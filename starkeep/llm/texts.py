@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from starkeep.llm.arrays import offsets_of
 from starkeep.session import share_package
 
 CHUNK_BYTES = 2 << 20
+_BATCH_BYTES = 7_000_000
 # What a row weighs beside its text, so that a chunk of tiny texts is bounded too.
 _ROW_BYTES = 512
 
@@ -22,13 +23,23 @@ Columns = dict[str, Any]
 """Numpy or Arrow arrays of one length, by column name."""
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the package, and lower the size of the batches sent to them.
+
+    Spark's default of 64 MB is buffered several times over, outside the heap, for each task.
+    """
+    share_package(spark)
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > _BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     """`doc_id`, a `text` that is never null, and `more`. No other column is left to clash."""
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return docs.select(doc_id, whole_text().alias("text"), *more)
 
@@ -56,6 +67,9 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             end = max(start + 1, np.searchsorted(bounds, bounds[start] + limit, "right") - 1)
             yield batch.slice(start, end - start)
             start = end
+        # Workers live on between jobs, and their allocators would keep all they ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_chunks(

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.arrays import Ragged, offsets_of
-from starkeep.llm.texts import Columns, map_chunks, whole_text
+from starkeep.llm.texts import Columns, map_chunks, prepare_workers, whole_text
 from starkeep.llm.vocabulary import library_encoder, read_definition
-from starkeep.session import share_package
 
 Rule = Literal["first", "last", "majority"]
 """Gives a token to the section with its first character, its last, or most (earlier if tied)."""
@@ -47,7 +46,7 @@ def count_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"The rule is one of {get_args(Rule)}, not {rule!r}.")
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = read_definition(tokenizer_path)
 
     def count_chunk(chunk: pa.RecordBatch) -> Columns:

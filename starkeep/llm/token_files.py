@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starkeep.llm.arrays import offsets_of, run_offsets
 from starkeep.llm.ordering import in_id_ranges
 from starkeep.llm.packed_shards import Shard, bits_for, write_shard
-from starkeep.llm.texts import chunks, id_and_text
+from starkeep.llm.texts import chunks, id_and_text, prepare_workers
 from starkeep.llm.vocabulary import ENCODING_CHUNK_BYTES, library_encoder, read_definition
-from starkeep.session import share_package
 from starkeep.sources.folders import Folder
 
 _MANIFEST_SCHEMA = "shard long, file string, n_tokens long"
@@ -62,7 +61,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     `id_bytes` holds the ids, the end id included, as little-endian unsigned 32-bit integers.
     """
-    share_package(spark)
+    prepare_workers(spark)
     uri = Folder(spark, path).uri
     shards = sorted(spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{uri}/manifest").collect())
     names = [shard.file for shard in shards]
