@@ -7,9 +7,9 @@ strings, trees and arrays", 1972). That goes on until no candidate survives or t
 reached; for the last step the halves may overlap.
 
 A level sends each candidate to a bucket chosen by its hash, and the survivors back to their
-documents. A row per window would cost many times the text, so the windows of a chunk travel as one
-compressed packet per bucket. Chunks and buckets both keep only the first document of each window
-and pass the others on at once, so memory does not grow with the number of copies.
+documents. A row per window would cost many times the text, so they travel in compressed packets
+(see `packets`). Chunks and buckets both keep only the first document of each window and pass the
+others on at once, so memory does not grow with the number of copies.
 
 Levels before the last only screen, with 32-bit keys. The last one compares 64-bit keys within
 buckets of a fixed size, which mistakes about one window in 10^13 at any corpus size.
@@ -17,7 +17,6 @@ buckets of a fixed size, which mistakes about one window in 10^13 at any corpus
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.arrays import Ragged, mix, offsets_of, run_offsets
+from starkeep.llm.packets import PACKET_SCHEMA, Route
 from starkeep.llm.texts import Columns, id_and_text, map_chunks
 from starkeep.llm.words import Words, split_words, window_hashes
 from starkeep.operators.groups import union_all
@@ -38,7 +38,6 @@ _CHUNK_BYTES = 3 << 20
 
 # `variant`, a hash of the text, tells apart rows that share an id.
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4")])
-_PACKET_SCHEMA = "bucket long, size long, windows binary"
 _SURVIVOR_SCHEMA = "doc_id long, variant int, starts array<int>"
 
 
@@ -107,14 +106,14 @@ class _Level:
         """
         rows = self.docs if self._halves is None else self.docs.join(self._halves, "doc_id")
         buckets = max(self.candidates // _WINDOWS_PER_BUCKET, _FEWEST_BUCKETS)
-        length, step = self.length, self._step
+        length, step, route = self.length, self._step, Route.to(buckets, _WINDOW)
 
         def send(chunk: pa.RecordBatch) -> Columns:
             windows, bucket = _candidates(chunk, length, step, buckets, exact)
             found, undecided = _settle(windows, later_only)
             # Windows already known to repeat ride along in negative buckets, which pass them on.
             passed_on = -1 - _home_of(windows[found], buckets)
-            return _packets(
+            return route.pack(
                 np.concatenate([_without_keys(windows[found]), windows[undecided]]),
                 np.concatenate([passed_on, bucket[undecided]]),
             )
@@ -123,16 +122,19 @@ class _Level:
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
             held = np.zeros(0, _WINDOW)
-            for windows in _unpacked(batches):
+            for windows in route.unpack(batches):
                 if key[0].as_py() >= 0:
                     windows = np.concatenate([held, windows])
                     found, undecided = _settle(windows, later_only)
                     windows, held = _without_keys(windows[found]), windows[undecided]
-                yield pa.record_batch(_packets(windows, _home_of(windows, buckets)))
+                yield pa.record_batch(route.pack(windows, _home_of(windows, buckets)))
 
-        sent = map_chunks(rows, send, _PACKET_SCHEMA, _CHUNK_BYTES)
-        found = sent.groupBy("bucket").applyInArrow(compare, _PACKET_SCHEMA)
-        return found.groupBy("bucket").applyInArrow(_by_document, _SURVIVOR_SCHEMA)
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _by_document(np.concatenate(list(route.unpack(batches))))
+
+        sent = map_chunks(rows, send, PACKET_SCHEMA, _CHUNK_BYTES)
+        found = route.deliver(sent).applyInArrow(compare, PACKET_SCHEMA)
+        return route.deliver(found).applyInArrow(gather, _SURVIVOR_SCHEMA)
 
 
 def _every_level(level: _Level, store: Store) -> Iterator[DataFrame]:
@@ -195,40 +197,11 @@ def _home_of(windows: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(windows["doc_id"].astype(np.uint64)) % buckets).view(np.int64)
 
 
-def _packets(windows: np.ndarray, bucket: np.ndarray) -> Columns:
-    """One packet per bucket. Bytes are laid out plane by plane, which compresses far better."""
-    order = np.argsort(bucket, kind="stable")
-    bounds = run_offsets(bucket[order])
-    records = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).take(order, axis=0)
-    codec = pa.Codec("zstd")
-    planes = (records[first:end].T.tobytes() for first, end in pairwise(bounds))
-    return {
-        "bucket": bucket[order[bounds[:-1]]],
-        "size": np.diff(bounds),
-        "windows": pa.array([codec.compress(each, asbytes=True) for each in planes], pa.binary()),
-    }
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The windows of a bucket's packets, a bounded number at a time."""
-    codec = pa.Codec("zstd")
-    for batch in batches:
-        sizes, packets = batch["size"].to_numpy(), batch["windows"].to_pylist()
-        for first, end in pairwise(run_offsets(np.cumsum(sizes) // (2 * _WINDOWS_PER_BUCKET))):
-            planes = [
-                np.frombuffer(codec.decompress(packet, size * _WINDOW.itemsize), np.uint8)
-                for size, packet in zip(sizes[first:end], packets[first:end])
-            ]
-            records = np.hstack([each.reshape(_WINDOW.itemsize, -1) for each in planes]).T
-            yield records.copy().view(_WINDOW).ravel()
-
-
-def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = np.concatenate(list(_unpacked(batches)))
+def _by_document(windows: np.ndarray) -> pa.RecordBatch:
     windows = windows.take(np.lexsort((windows["variant"], windows["doc_id"])))
     bounds = run_offsets(windows["doc_id"], windows["variant"])
     documents = {name: windows[name][bounds[:-1]] for name in ("doc_id", "variant")}
-    yield pa.record_batch(documents | {"starts": Ragged(windows["start"], bounds).to_lists()})
+    return pa.record_batch(documents | {"starts": Ragged(windows["start"], bounds).to_lists()})
 
 
 def _cut_out(chunk: pa.RecordBatch, length: int) -> Columns:

@@ -51,6 +51,11 @@ def test_removal_equals_a_dictionary_of_all_windows(spark, configure, length, ro
     assert bag(remove_repeats(docs, length)) == Counter(without_repeats(ROWS, length))
 
 
+def test_removal_is_the_same_when_windows_take_several_hops(spark, monkeypatch):
+    monkeypatch.setattr("starkeep.llm.packets._MOST_ADDRESSES", 8)
+    assert bag(remove_repeats(documents(spark, ROWS))) == Counter(without_repeats(ROWS, 13))
+
+
 def test_doubling_goes_on_until_nothing_repeats(spark):
     expected = {}
     for length in 8, 16, 32, 64, 128:
