@@ -29,13 +29,7 @@ from starkeep.operators.groups import union_all
 from starkeep.operators.joins import Lookup, look_up, spread_join
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import run_concurrently
-from starkeep.sources.csv_files import (
-    fields_of,
-    header_of,
-    parse_csv_texts,
-    records_in,
-    split_records,
-)
+from starkeep.sources.csv_files import numbered_values, without_records
 from starkeep.sources.datasets import TableReader
 from starkeep.sources.scratch import Store, materialize, scratch_tables
 
@@ -70,8 +64,8 @@ def erase_deleted_accounts(read: TableReader, target: Warehouse) -> DataFrame:
         marked[FACT] = _marked_facts(read(FACT), marked, store)
         copies = {name: rows.where("erased IS NULL") for name, rows in marked.items()}
         copies |= {name: read(name) for name in (CONTROL, LOCATION.table)}
-        doomed = in_files.distinct().join(deleted, "account", "left_semi")
-        copies[LANDING_FILES] = _without_records(read(LANDING_FILES), doomed, store)
+        doomed = in_files.join(deleted, "account", "left_semi")
+        copies[LANDING_FILES] = _erased_files(read(LANDING_FILES), doomed, store)
         run_concurrently(
             target.spark, *(partial(target.table(name).replace, copies[name]) for name in copies)
         )
@@ -94,15 +88,10 @@ def _with_account(rows: DataFrame) -> DataFrame:
     return rows.withColumn("account", _account(F.col(CUSTOMER_ID)))
 
 
-def _id_position() -> Column:
-    return F.array_position("header", CUSTOMER_ID).cast("int") - 1
-
-
 def _file_accounts(files: DataFrame) -> DataFrame:
-    """`file_path` and `account` of every record that has one, ragged or not."""
-    records = split_records(parse_csv_texts(files).withColumn("position", _id_position()))
-    account = _account(F.get("fields", "position")).alias("account")
-    return records.select("file_path", account).dropna()
+    """`file_path`, `number` and `account` of every record that has one, ragged or not."""
+    ids = numbered_values(files, CUSTOMER_ID)
+    return ids.select("file_path", "number", _account(F.col("value")).alias("account")).dropna()
 
 
 def _deleted_accounts(source: DataFrame, read: TableReader, in_files: DataFrame) -> DataFrame:
@@ -124,20 +113,9 @@ def _marked_facts(facts: DataFrame, marked: dict[str, DataFrame], store: Store)
     return look_up(facts, lookups).withColumn("erased", F.coalesce(CUSTOMER.table, SERVICE.table))
 
 
-def _without_records(files: DataFrame, doomed: DataFrame, store: Store) -> DataFrame:
-    """Files that lose a record keep the others verbatim, with LF ends; the rest are unchanged."""
-    per_file = store(doomed.groupBy("file_path").agg(F.collect_list("account").alias("accounts")))
-    records = F.when(F.isnotnull("accounts"), records_in(F.col("csv_text")))
-
-    def stays(record: Column, number: Column) -> Column:
-        account = _account(F.get(fields_of(record), "position"))
-        return (number == 0) | ~F.array_contains("accounts", account).eqNullSafe(True)
-
-    rest = F.concat(F.array_join(F.filter("records", stays), "\n"), F.lit("\n"))
-    return (
-        files.join(per_file, "file_path", "left")
-        .withColumn("records", F.explode(F.array(records)))
-        .withColumn("header", header_of(F.get("records", 0)))
-        .withColumn("position", F.explode(F.array(_id_position())))
-        .withColumn("csv_text", F.coalesce(rest, "csv_text"))
-    )
+def _erased_files(files: DataFrame, doomed: DataFrame, store: Store) -> DataFrame:
+    """The files without their doomed records. Those that lose none are unchanged."""
+    per_file = store(doomed.groupBy("file_path").agg(F.collect_list("number").alias("lost")))
+    rest = F.when(F.isnotnull("lost"), without_records(F.col("csv_text"), F.col("lost")))
+    marked = files.join(per_file, "file_path", "left")
+    return marked.withColumn("csv_text", F.coalesce(rest, "csv_text"))

@@ -70,6 +70,30 @@ def parse_csv_texts(files: DataFrame) -> DataFrame:
     return _chunks_of(files).repartition("file_path", "number").drop("number")
 
 
+def numbered_values(files: DataFrame, name: str) -> DataFrame:
+    """`file_path`, `number` and the `value` under a header name, for each record that has one.
+
+    `files` is as for `parse_csv_texts`. Ragged records count, and a record's number is its index in
+    `records_in`.
+    """
+    position = F.array_position("header", name).cast("int") - 1
+    chunks = _chunks_of(files).repartition("file_path", "number").withColumn("position", position)
+    values = F.transform("records", lambda record: F.get(fields_of(record), "position"))
+    each = chunks.select("file_path", "number", F.posexplode(values).alias("place", "value"))
+    number = F.col("number") * _RECORDS_PER_CHUNK + F.col("place")
+    return each.select("file_path", number.alias("number"), "value").where("value IS NOT NULL")
+
+
+def without_records(text: Column, numbers: Column) -> Column:
+    """A file without the records of these numbers. The others stay verbatim, with LF ends."""
+
+    def others(records: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(records) - 1), numbers)
+        return F.transform(staying, lambda number: F.get(records, number))
+
+    return F.concat(F.array_join(_let(records_in(text), others), "\n"), F.lit("\n"))
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """`file_path` and `modified`, in microseconds, of the non-empty files below `root`."""
     root = Folder(spark, root).uri

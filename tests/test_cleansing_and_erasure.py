@@ -124,3 +124,15 @@ def test_erasure_finds_other_spellings_and_ragged_records_and_needs_a_new_folder
     assert assert_erased_like_plain_python(spark, data_dir, warehouse) == {"GONE"}
     with pytest.raises(FileExistsError):
         erase_deleted_accounts(table_reader(spark, data_dir), warehouse)
+
+
+def test_erasure_takes_many_accounts_out_of_a_file_of_several_chunks(spark, warehouse, tmp_path):
+    lines = [f"{number},{f'gone{number}' if number % 3 else 'here'}\n" for number in range(3500)]
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        churn_source=[as_source(record("here", None))],
+        landing_files=[{"file_path": "1/a.csv", "csv_text": "n,customerid\n\n" + "".join(lines)}],
+    )
+    report = erase_deleted_accounts(table_reader(spark, data_dir), warehouse)
+    assert warehouse.read(LANDING_FILES).first().csv_text == "n,customerid\n" + "".join(lines[::3])
+    assert report.count() == len(lines) - len(lines[::3])
