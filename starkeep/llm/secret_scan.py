@@ -57,7 +57,12 @@ BASE_RULES = (
 )
 # Secrets in published formats.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
+    # A key runs to its closing line, whatever its layout, or else as far as its lines of base64.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?>(?s:.*?)(?=-----))(?=-----END)|[A-Za-z0-9+/=\r\n\\]*)",
+    ),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("service_token", r"gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("url_password", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)"),
