@@ -7,8 +7,8 @@ and every link is then verified on the bags themselves, without ever listing a b
 1. Exact copies become one text.
 2. Each text is compared with the best-connected member of its buckets. That settles a group of
    near copies, however large, with one comparison per member.
-3. A text leaves crowded buckets if too much of it is its own to match any other. That empties the
-   buckets that a common passage fills.
+3. A text leaves a crowded bucket if it and the others there have too much of their own to match.
+   That empties the buckets that a common passage or a template fills.
 4. In buckets that still hold several groups, the rest is compared exactly, in tiles of bounded
    size that return a spanning forest. The largest group is not compared with itself.
 """
@@ -102,7 +102,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         wanted = store(texts.select(*_ROW_KEY, "node").join(members, "node", "left_semi"))
         bags = store(_bags(docs, wanted, similarity.words))
         to_pivots = _links_to_pivots(members, bags, similarity.threshold, store)
-        grouped = store(_still_to_compare(members, bags, to_pivots, similarity.threshold))
+        grouped = store(_still_to_compare(members, bags, to_pivots, similarity.threshold, store))
         others = _links_in_tiles(_neighbourhoods(grouped, store), bags, similarity.threshold, store)
         links = others.union(to_pivots.select("node", "pivot.node"))
 
@@ -145,21 +145,24 @@ def _links_to_pivots(
 
 
 def _still_to_compare(
-    members: DataFrame, bags: DataFrame, to_pivots: DataFrame, threshold: float
+    members: DataFrame, bags: DataFrame, to_pivots: DataFrame, threshold: float, store: Store
 ) -> DataFrame:
     """`bucket`, `node`, `weight`, and a `label` that nodes share only if they are linked."""
-    crowded = members.where(F.col("size") > _CROWDED).select("node")
+    is_crowded = F.col("size") > _CROWDED
+    crowded = members.where(is_crowded).select("node")
     shingles = bags.join(crowded, "node", "left_semi").select("node", F.explode("bag"))
     held = shingles.groupBy("col").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
     own = held.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
     labels = to_pivots.groupBy("node").agg(F.max("pivot")["node"].alias("label"))
     nodes = bags.select("node", "weight").join(own, "node", "left").join(labels, "node", "left")
-    # No similarity within a crowded bucket exceeds the share of a text that others there hold too.
-    may_match = F.expr("(weight - coalesce(own, 0)) / weight") >= threshold
+    unsettled = members.where("size > 2").drop("standing")
+    described = store(unsettled.join(nodes.fillna(0, "own"), "node"))
+    floors = described.where(is_crowded).groupBy("bucket").agg(F.min("own").alias("least_own"))
+    # The own shingles of two texts are all in their union, and none is in their overlap.
+    may_match = F.expr("(weight - own) / (weight + least_own)") >= threshold
     return (
-        members.where("size > 2")
-        .join(nodes, "node")
-        .where((F.col("size") <= _CROWDED) | may_match)
+        described.join(store(floors), "bucket", "left")
+        .where(~is_crowded | may_match)
         .select("bucket", "node", "weight", F.coalesce("label", "node").alias("label"))
     )
 

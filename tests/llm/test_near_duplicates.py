@@ -93,6 +93,20 @@ def test_classes_equal_all_pairs_on_crowds_chains_and_odd_rows(spark, monkeypatc
     assert bag(duplicate_classes(documents(spark, rows))) == classes_by_all_pairs(rows)
 
 
+def test_texts_of_one_template_that_just_miss_are_not_compared_in_tiles(spark, monkeypatch):
+    tiled, in_tiles = [], near_duplicates._links_in_tiles
+
+    def counted(members, *others):
+        tiled.append(members.count())
+        return in_tiles(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counted)
+    # The template is 0.84 of each text, and any two have a similarity of 0.73.
+    rows = [(seed, f"{prose(0, 100)} {prose(seed, 18)}") for seed in range(1, 500)]
+    assert bag(duplicate_classes(documents(spark, rows))) == Counter((at, at) for at, _ in rows)
+    assert tiled == [0]
+
+
 def test_classes_equal_all_pairs_on_the_sample(spark, small):
     assert bag(near_duplicate_classes(spark, small)) == classes_by_all_pairs(sample_rows(small))
 
