@@ -8,11 +8,13 @@ reached; for the last step the halves may overlap.
 
 A level sends each candidate to a bucket chosen by its hash, and the survivors back to their
 documents. A row per window would cost many times the text, so they travel in compressed packets
-(see `packets`). Chunks and buckets both keep only the first document of each window and pass the
-others on at once, so memory does not grow with the number of copies.
+(see `packets`). Chunks and buckets both keep only the first document of each window and at most one
+later copy, and pass the others on at once, so memory does not grow with the number of copies.
 
-Levels before the last only screen, with 32-bit keys. The last one compares 64-bit keys within
-buckets of a fixed size, which mistakes about one window in 10^13 at any corpus size.
+Levels before the last only screen: their buckets compare 32-bit keys. All copies of a window have
+the same bucket, so a clash there only lets extra windows through. Chunks, and the buckets of the
+last level, compare 64-bit keys. As both have a fixed size, that mistakes about one window in 10^13
+at any corpus size.
 """
 
 from collections.abc import Iterator
@@ -110,23 +112,29 @@ class _Level:
 
         def send(chunk: pa.RecordBatch) -> Columns:
             windows, bucket = _candidates(chunk, length, step, buckets, exact)
-            found, undecided = _settle(windows, later_only)
-            # Windows already known to repeat ride along in negative buckets, which pass them on.
-            passed_on = -1 - _home_of(windows[found], buckets)
+            found, kept = _settle(windows, later_only)
+            if not exact:
+                # Only after settling: windows with one short key can belong to different buckets.
+                windows["key"] >>= 32
+            # Repeats that no comparison needs ride along in negative buckets, which pass them on.
+            settled = _without_keys(windows[found & ~kept])
             return route.pack(
-                np.concatenate([_without_keys(windows[found]), windows[undecided]]),
-                np.concatenate([passed_on, bucket[undecided]]),
+                np.concatenate([settled, windows[kept]]),
+                np.concatenate([-1 - _home_of(settled, buckets), bucket[kept]]),
             )
 
         def compare(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            held = np.zeros(0, _WINDOW)
+            held, reported = np.zeros(0, _WINDOW), np.zeros(0, np.int64)
             for windows in route.unpack(batches):
                 if key[0].as_py() >= 0:
                     windows = np.concatenate([held, windows])
-                    found, undecided = _settle(windows, later_only)
-                    windows, held = _without_keys(windows[found]), windows[undecided]
+                    found, kept = _settle(windows, later_only)
+                    new = found.copy()
+                    new[reported] = False
+                    held, reported = windows[kept], np.flatnonzero(found[kept])
+                    windows = _without_keys(windows[new])
                 yield pa.record_batch(route.pack(windows, _home_of(windows, buckets)))
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +166,7 @@ def _candidates(
         chosen = np.flatnonzero(survived[first_word] & survived[first_word + step])
     row = row[chosen]
     windows = np.zeros(len(row), _WINDOW)
-    windows["key"] = keys.values[chosen] >> (0 if exact else 32)
+    windows["key"] = keys.values[chosen]
     windows["doc_id"], windows["start"] = chunk["doc_id"].to_numpy()[row], start[chosen]
     if exact:
         windows["variant"] = chunk["variant"].to_numpy()[row]
@@ -176,15 +184,24 @@ def _marked(words: Ragged, starts: pa.Array) -> np.ndarray:
 
 
 def _settle(windows: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows are now known to survive, and which lie in their key's first document."""
+    """Which windows are now known to survive, and which are kept to meet those yet to come.
+
+    Those in their key's first document are kept. Unless `later_only`, so is one later copy, which
+    shows a further row with the first document's id that its window is shared.
+    """
     keys = pa.array(windows["key"]).dictionary_encode()
     key, distinct = keys.indices.to_numpy(), len(keys.dictionary)
     first_id = np.full(distinct, np.iinfo(np.int64).max)
     np.minimum.at(first_id, key, windows["doc_id"])
     later = windows["doc_id"] > first_id[key]
-    shared = np.zeros(distinct, bool)
-    shared[key[later]] = True
-    return later if later_only else shared[key], ~later
+    kept = ~later
+    if later_only:
+        return later, kept
+    later_copy = np.full(distinct, -1)
+    later_copy[key[later]] = np.flatnonzero(later)
+    shared = later_copy >= 0
+    kept[later_copy[shared]] = True
+    return shared[key], kept
 
 
 def _without_keys(windows: np.ndarray) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from starkeep.llm.queries import repeated_passage_removal
 from starkeep.llm.repeats import longest_repeats, remove_repeats
+from starkeep.llm.words import split_words, window_hashes
 from starkeep.specs import sql_of
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sql_rows
 
@@ -56,6 +58,42 @@ def test_removal_is_the_same_when_windows_take_several_hops(spark, monkeypatch):
     assert bag(remove_repeats(documents(spark, ROWS))) == Counter(without_repeats(ROWS, 13))
 
 
+def windows_with_one_short_key():
+    """Two different windows of four words whose hashes agree in their upper 32 bits."""
+    words, seen = prose(63, 300_000).split(), {}
+    keys = window_hashes(split_words(pa.array([" ".join(words)])).hashes, 4).values >> 32
+    for start, key in enumerate(keys.tolist()):
+        window = " ".join(words[start : start + 4])
+        if seen.setdefault(key, window) != window:
+            return seen[key], window
+    raise AssertionError("No two windows share a short key.")
+
+
+def in_chunks_of(size, spark, configure, rows):
+    docs = documents(spark, rows).coalesce(1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(size))
+    return docs
+
+
+def test_a_short_key_shared_within_a_chunk_hides_no_copy_in_another(spark, configure):
+    unrelated, opening = windows_with_one_short_key()
+    passage = f"{opening} {prose(64, 9)}"
+    rows = [(1, unrelated), (2, passage), (3, passage)]
+    found = bag(remove_repeats(in_chunks_of(2, spark, configure, rows)))
+    assert found == Counter(without_repeats(rows, 13))
+    assert (3, 13, 13, ((0, 13),), "") in found
+
+
+@pytest.mark.parametrize("size", [1, 2])
+def test_a_row_hides_no_passage_of_another_row_with_its_id(spark, configure, size):
+    opening = prose(65, 4)
+    passage = f"{opening} {prose(66, 9)}"
+    rows = [(1, f"own {opening}"), (2, passage), (1, passage)]
+    found = bag(remove_repeats(in_chunks_of(size, spark, configure, rows)))
+    assert found == Counter(without_repeats(rows, 13))
+    assert (2, 13, 13, ((0, 13),), "") in found
+
+
 def test_doubling_goes_on_until_nothing_repeats(spark):
     expected = {}
     for length in 8, 16, 32, 64, 128:
