@@ -1,15 +1,17 @@
 """Homomorphic multiset fingerprints of a text's paragraphs, in Spark SQL functions alone.
 
 Each paragraph is hashed to a vector of 128 lanes, and a fingerprint is the sum of these vectors
-modulo 2^16, written in hex (after Bellare and Micciancio, "A new paradigm for collision-free
+modulo 2^32, written in hex (after Bellare and Micciancio, "A new paradigm for collision-free
 hashing: incrementality at reduced cost", 1997). Addition commutes, so texts with the same
 paragraphs in any order are equal, and a stored fingerprint follows an insertion or a deletion
 without the rest of the text.
 
-The first lanes are uniform and decide equality with 512 bits. In the others each paragraph adds +1
+The first lanes are uniform and decide equality with 1024 bits. In the others each paragraph adds +1
 or -1, which makes them a random projection of the paragraph counts and lets fingerprints be
 compared by degree. The hash guards against accidents, not against a forger.
 
+A sign lane is exact below 2^31 paragraphs, twice as many as the longest Spark string can hold.
+
 A paragraph is a line that is not empty. A null or empty text has the all-zero fingerprint.
 """
 
@@ -22,7 +24,7 @@ from starkeep.llm.texts import digest_of
 
 _UNIFORM_LANES = 32
 _SIGN_LANES = 96
-_LANE_DIGITS = 4
+_LANE_DIGITS = 8
 _MODULUS = 16**_LANE_DIGITS
 
 

@@ -23,7 +23,7 @@ def test_order_plays_no_role_but_every_copy_of_a_paragraph_does(spark):
     plain, reordered, *others, null = evaluate(spark, *map(of, texts))
     assert plain == reordered
     assert len({plain, *others}) == 5
-    assert null == others[-1] == "0" * 512
+    assert null == others[-1] == "0" * 1024
 
 
 def test_insertion_and_deletion_need_only_the_changed_paragraphs(spark):
@@ -41,6 +41,14 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert evaluate(spark, likeness(of(""), of(None)), likeness(of(""), of("a"))) == (1, 0)
 
 
+def test_counts_do_not_wrap_in_a_long_repetitive_text(spark):
+    counts = spark.createDataFrame([(0,), (20_000,), (40_000,), (65_536,)], "copies int")
+    stored = dict(counts.select("copies", fingerprint(F.repeat(F.lit("a\n"), "copies"))).collect())
+    shorter, *longer = (F.lit(stored[copies]) for copies in (20_000, 40_000, 65_536))
+    assert evaluate(spark, *(likeness(each, shorter) for each in longer)) == pytest.approx((1, 1))
+    assert stored[65_536] != stored[0]
+
+
 def expected_edits(rows):
     ring = sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None)
     pairs = [(*row, following) for row, (_, following) in zip(ring, ring[1:] + ring[:1])]
