@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.measures import sum_if, sums
 from starkeep.model import CUSTOMER_ID, RECORD
-from starkeep.operators.groups import aggregate_copies
+from starkeep.operators.copies import aggregate_records
 from starkeep.operators.sequences import SUM, batch_ordering
 from starkeep.sources.table import Table
 
@@ -15,7 +15,7 @@ def compact_landing(landed: DataFrame, path: str) -> DataFrame:
 
     The archive replaces the one at `path` only after its copies are found to add up to the input.
     """
-    records = aggregate_copies(
+    records = aggregate_records(
         landed,
         landed.drop("batch_id").columns,
         F.count("*").alias("copies"),
@@ -37,7 +37,7 @@ def compact_landing(landed: DataFrame, path: str) -> DataFrame:
 def batch_counts(landed: DataFrame) -> DataFrame:
     """Per batch: its rows, distinct records and customers, and the rows landed up to it."""
     columns = ["batch_id", *(field.source_name for field in RECORD)]
-    records = aggregate_copies(landed, columns, F.count("*").alias("row_count"))
+    records = aggregate_records(landed, columns, F.count("*").alias("row_count"))
     customers = records.groupBy("batch_id", CUSTOMER_ID).agg(
         *sums("row_count"), F.count("*").alias("distinct_rows")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starkeep.maintenance.replay import replay_quarantine
 from starkeep.model import FACT, FACT_QUARANTINE, STAGING
+from starkeep.operators.copies import aggregate_records
 from starkeep.operators.groups import unseen
 from starkeep.operators.stamps import stamped_until
 from starkeep.plans.staging import as_staged
@@ -27,7 +28,8 @@ def recover_missed_rows(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     table, watermark = warehouse.table(STAGING), warehouse.watermark(STAGING)
     mark = f"recovered-{uuid4().hex[:12]}{_FACTS}{through_mark(warehouse.watermark(FACT))}"
     passed = stamped_until(as_staged(source), watermark)
-    return table.append_if_any(unseen(passed, stamped_until(table.read(), watermark)), mark)
+    missed = unseen(passed, stamped_until(table.read(), watermark), aggregate_records)
+    return table.append_if_any(missed, mark)
 
 
 def load_missed_facts(warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -23,7 +23,8 @@ from starkeep.model import (
     STAGING,
     TARGETS,
 )
-from starkeep.operators.groups import distinct_records, union_all
+from starkeep.operators.copies import distinct_records
+from starkeep.operators.groups import union_all
 from starkeep.operators.joins import Lookup, look_up
 from starkeep.plans.warehouse import Warehouse
 from starkeep.plans.watermarks import EXTRACT, latest_entries
@@ -59,7 +60,7 @@ def take_over(read: TableReader, warehouse: Warehouse) -> DataFrame:
         tables = {
             # Landed batches stay behind, so whatever was not yet staged has to be extracted again.
             CONTROL: latest_entries(read(CONTROL).where(F.col("table_name") != EXTRACT)),
-            STAGING: distinct_records(read(STAGING)),
+            STAGING: distinct_records(read(STAGING), CUSTOMER_ID),
             LOCATION.table: surviving_members(read(LOCATION.table), LOCATION),
             SERVICE.table: surviving_members(read(SERVICE.table), SERVICE),
             CUSTOMER.table: mended_history(read(CUSTOMER.table), runs),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover, VectorSlicer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,11 +79,18 @@ def _with_theme_id(reasons: DataFrame, themes: int) -> DataFrame:
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASH_SLOTS),
         IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
+        Normalizer(inputCol="weights", outputCol="slots"),
+    ]
+    encoding = Pipeline(stages=stages).fit(reasons.where(has_words))
+    encoded = encoding.transform(reasons)
+    # Every iteration sends the driver dense centres. An unused slot changes no distance.
+    used = np.flatnonzero(encoding.stages[1].docFreq).tolist()
+    stages = [
+        VectorSlicer(inputCol="slots", outputCol="features", indices=used),
         # The block solver fails where there are fewer distinct reasons than clusters.
         KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=_MOST_ITERATIONS, solver="row"),
     ]
-    model = Pipeline(stages=stages).fit(reasons.where(has_words))
+    model = Pipeline(stages=stages).fit(encoded.where(has_words))
     clustering = model.stages[-1]
     clusters = enumerate(zip(clustering.summary.clusterSizes, clustering.clusterCenters()))
     filled = [_Theme([at], size, size * centre) for at, (size, centre) in clusters if size]
@@ -93,7 +100,7 @@ def _with_theme_id(reasons: DataFrame, themes: int) -> DataFrame:
         for number, theme in enumerate(merged)
     )
     theme_id = F.when(has_words, F.expr(f"CASE {cases} END")).alias("theme_id")
-    return model.transform(reasons).select(*reasons.columns, theme_id)
+    return model.transform(encoded).select(*reasons.columns, theme_id)
 
 
 def _merge_similar(themes: list[_Theme]) -> list[_Theme]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.text import names_where
@@ -20,8 +20,18 @@ from starkeep.model import (
     SERVICE,
     Dimension,
 )
-from starkeep.operators.joins import Lookup, gathered_if_small, look_up
+from starkeep.operators.groups import union_all
+from starkeep.operators.joins import (
+    Lookup,
+    common_first,
+    find_hot_keys,
+    fits_broadcast,
+    gathered_if_small,
+    has_frequent_key,
+    look_up,
+)
 from starkeep.operators.numbering import number_checkpointed, number_stored
+from starkeep.operators.scd2 import owned
 from starkeep.operators.stamps import stamped_after
 from starkeep.plans.dimensions import next_key, relevant_to
 from starkeep.plans.warehouse import Warehouse
@@ -37,18 +47,48 @@ def resolve_keys(records: DataFrame, read: TableReader) -> DataFrame:
     Locations and services are matched on all their attributes, and of several matches the highest
     key is taken, so a lookup never multiplies a record.
     """
+    versions = relevant_to(records, read(CUSTOMER.table).where("iscurrent"), CUSTOMER)
+    services = relevant_to(records, read(SERVICE.table), SERVICE)
+    places = _keys_of(LOCATION, read(LOCATION.table), LOCATION.member_columns)
+    accounts = _account_lookups(versions, services)
+    hot_keys = find_hot_keys(records, [places, *accounts])
+    located = common_first(records, places, hot_keys)
+    if fits_broadcast(services):
+        return look_up(located(records), accounts, hot_keys)
+
+    ids = union_all(rows.select(CUSTOMER_ID) for rows in (records, versions, services))
+    is_large = has_frequent_key(ids, [CUSTOMER_ID])
+    large = _account_lookups(versions.where(is_large), services.where(is_large))
+    others = _with_account_keys(
+        located(records.where(~is_large)), versions.where(~is_large), services.where(~is_large)
+    )
+    return others.unionByName(look_up(located(records.where(is_large)), large, hot_keys))
+
+
+def _keys_of(dimension: Dimension, stored: DataFrame, on: Sequence[str]) -> Lookup:
+    keys = gathered_if_small(stored).groupBy(*on).agg(F.max(dimension.key).alias(dimension.key))
+    return Lookup(keys, on, null_safe=dimension.attributes)
 
-    def keys_of(dimension: Dimension, stored: DataFrame, on: Sequence[str]) -> Lookup:
-        members = gathered_if_small(relevant_to(records, stored, dimension))
-        keys = members.groupBy(*on).agg(F.max(dimension.key).alias(dimension.key))
-        return Lookup(keys, on, null_safe=dimension.attributes)
 
-    lookups = [
-        keys_of(LOCATION, read(LOCATION.table), LOCATION.member_columns),
-        keys_of(CUSTOMER, read(CUSTOMER.table).where("iscurrent"), [CUSTOMER_ID]),
-        keys_of(SERVICE, read(SERVICE.table), SERVICE.member_columns),
+def _account_lookups(versions: DataFrame, services: DataFrame) -> list[Lookup]:
+    return [
+        _keys_of(CUSTOMER, versions, [CUSTOMER_ID]),
+        _keys_of(SERVICE, services, SERVICE.member_columns),
     ]
-    return look_up(records, lookups)
+
+
+def _with_account_keys(records: DataFrame, versions: DataFrame, services: DataFrame) -> DataFrame:
+    """What `_account_lookups` add, from one shuffle that brings a customer's rows to one task."""
+    rows = union_all(
+        [
+            records.withColumn("_is_record", F.lit(True)),
+            owned(versions, CUSTOMER).select(CUSTOMER_ID, CUSTOMER.key),
+            owned(services, SERVICE).select(*SERVICE.member_columns, SERVICE.key),
+        ]
+    ).repartition(CUSTOMER_ID)
+    for key, on in (SERVICE.key, SERVICE.member_columns), (CUSTOMER.key, [CUSTOMER_ID]):
+        rows = rows.withColumn(key, F.max(key).over(Window.partitionBy(*on)))
+    return rows.where("_is_record").drop("_is_record")
 
 
 def with_attributes(
@@ -58,12 +98,49 @@ def with_attributes(
 
     A column that several dimensions have, such as the customer id, comes from the first.
     """
-    lookups, taken = [], set(facts.columns)
+    lookups, columns = {}, list(facts.columns)
     for dimension in dimensions:
-        members = read(dimension.table).drop(*(taken - {dimension.key}))
-        lookups.append(Lookup(members, [dimension.key]))
-        taken.update(SCHEMAS[dimension.table])
-    return look_up(facts, lookups)
+        members = read(dimension.table).drop(*({*columns} - {dimension.key}))
+        lookups[dimension] = Lookup(members, [dimension.key])
+        columns += members.drop(dimension.key).columns
+    places = lookups.pop(LOCATION, None)
+    if lookups.keys() == {CUSTOMER, SERVICE} and not any(
+        fits_broadcast(lookup.table) for lookup in lookups.values()
+    ):
+        wide = _with_account_attributes(facts, lookups[CUSTOMER].table, lookups[SERVICE].table)
+    else:
+        wide = look_up(facts, [*lookups.values()])
+    # Locations come last, so that their columns go through none of the other shuffles.
+    if places:
+        wide = common_first(facts, places, find_hot_keys(facts, [places]))(wide)
+    return wide.select(*columns)
+
+
+def _with_account_attributes(
+    facts: DataFrame, versions: DataFrame, services: DataFrame
+) -> DataFrame:
+    """Left join facts to both dimensions, shuffling them once: services are sent to the facts."""
+    both = [CUSTOMER.key, SERVICE.key]
+    used = facts.select(*both).distinct().join(services, SERVICE.key)
+    is_large = has_frequent_key(facts, [CUSTOMER.key])
+    partners = {
+        "_service": Lookup(used, both, null_safe=[CUSTOMER.key]),
+        "_version": Lookup(versions.where(F.isnotnull(CUSTOMER.key)), [CUSTOMER.key]),
+    }
+    packed = (
+        table.select(*on, F.struct(*table.drop(*on).columns).alias(name))
+        for name, (table, on, _) in partners.items()
+    )
+    rows = union_all([facts.withColumn("_is_fact", F.lit(True)), *packed])
+    rows = rows.where(~is_large).repartition(CUSTOMER.key)
+    for name, lookup in partners.items():
+        rows = rows.withColumn(name, F.collect_list(name).over(Window.partitionBy(*lookup.on)))
+    rows = rows.where("_is_fact").drop("_is_fact")
+    for name in partners:
+        rows = rows.select("*", F.inline_outer(name)).drop(name)
+
+    large = [lookup._replace(table=lookup.table.where(is_large)) for lookup in partners.values()]
+    return rows.unionByName(look_up(facts.where(is_large), large))
 
 
 def split_by_keys(warehouse: Warehouse, records: DataFrame) -> tuple[DataFrame, DataFrame]:

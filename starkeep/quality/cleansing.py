@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starkeep.functions.measures import is_finite
 from starkeep.functions.text import composed
 from starkeep.model import STAGING_SCHEMA
-from starkeep.operators.groups import aggregate_copies, top_per_group
+from starkeep.operators.copies import aggregate_records
+from starkeep.operators.groups import top_per_group
 from starkeep.operators.joins import Lookup, look_up
 from starkeep.session import run_concurrently
 from starkeep.sources.scratch import Store, scratch_tables
@@ -46,8 +47,8 @@ def cleanse(staged: DataFrame, path: str) -> DataFrame:
             .withColumns({name: F.coalesce(f"_usual_{name}", name) for name in corrected})
             .withColumns({name: _if_possible(name) for name in _POSSIBLE})
         )
-        copies = F.count("*").alias("copies")
-        return replace_table(aggregate_copies(cleaned, list(STAGING_SCHEMA), copies), path)
+        records, copies = store(cleaned.select(*STAGING_SCHEMA)), F.count("*").alias("copies")
+        return replace_table(aggregate_records(records, records.columns, copies), path)
 
 
 def _if_possible(name: str) -> Column:

@@ -20,7 +20,8 @@ from starkeep.model import (
     STAMP,
     TARGETS,
 )
-from starkeep.operators.groups import aggregate_copies, union_all, with_every_label
+from starkeep.operators.copies import aggregate_records
+from starkeep.operators.groups import union_all, with_every_label
 from starkeep.operators.joins import Lookup, look_up, spread_join
 from starkeep.operators.scd2 import detect_changes
 from starkeep.operators.sequences import MAX, batch_ordering
@@ -125,7 +126,7 @@ def reconcile(source: DataFrame, staged: DataFrame) -> DataFrame:
     """Per day: the rows on each side, and the distinct records on both or on only one."""
     left = as_staged(source).selectExpr("*", "1 AS source_rows", "0 AS staged_rows")
     both = left.unionByName(staged.selectExpr("*", "0 AS source_rows", "1 AS staged_rows"))
-    records = aggregate_copies(both, staged.columns, *sums("source_rows", "staged_rows"))
+    records = aggregate_records(both, staged.columns, *sums("source_rows", "staged_rows"))
     in_source, in_staging = F.col("source_rows") > 0, F.col("staged_rows") > 0
     return records.groupBy(F.to_date(STAMP).alias("stamp_date")).agg(
         *sums("source_rows", "staged_rows"),

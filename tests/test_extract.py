@@ -23,6 +23,7 @@ from starkeep.sources.trial_database import trial_table
 from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.tables import as_source, frame, read_rows, record
+from tests.support.usage import measured
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 7, day) for day in (8, 9, 10))
 
@@ -89,6 +90,14 @@ def test_daily_extracts_take_only_what_is_strictly_newer(spark, warehouse):
     assert warehouse.landing.batch_ids() == ["20240708000000", "20240709000000", "20240710000000"]
 
 
+def test_an_extract_lands_its_rows_without_shuffling_them(spark, warehouse):
+    rows = source_frame(spark, *(record(str(number), "2024-07-07") for number in range(100)))
+    with measured(spark) as usage:
+        batch = extract(warehouse, partial(stamped_after, rows), MONDAY)
+    assert batch.row_count == batch.read().count() == 100
+    assert usage.shuffled == 0
+
+
 def test_a_failed_extract_lands_nothing_and_keeps_the_position(spark, warehouse):
     rows = source_frame(spark, record("A", "2024-07-07"))
     failing = rows.repartition(1).withColumn("city", F.raise_error("customerid").cast("string"))

@@ -20,6 +20,7 @@ from starkeep.sources.datasets import read_table
 from starkeep.specs import sql_of
 from tests.support.compare import run_sql, values_of
 from tests.support.tables import frame, record
+from tests.support.usage import measured
 
 PREDICTIONS = [
     (predict_churn, "churn_value", "churn_probability"),
@@ -155,6 +156,15 @@ def test_no_theme_is_discarded_when_there_are_more_than_expected(spark):
     assert set(values_of(result, "theme_id")) == set(range(8))
 
 
+def test_clustering_sends_the_driver_no_weights_for_words_that_nobody_used(spark):
+    reasons = [f"{letter * 3} {letter * 4}" for letter in "abcdefghijklmnopqrstuvwx"] * 3
+    customers = staged(spark, churn_reason=reasons, churn_value=[1] * len(reasons))
+    with measured(spark) as usage:
+        result = assign_themes(customers, themes=8)
+    assert len(set(values_of(result, "theme_id"))) == 24
+    assert usage.to_driver < 1.5e6
+
+
 def generated(spark, count, **columns):
     """Customers that differ only in `columns`, which are SQL over their number, `id`."""
     plain = frame(spark, STAGING, [record("", "2024-01-01")])
