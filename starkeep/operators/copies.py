@@ -19,19 +19,29 @@ _SEPARATOR = "\x1f"
 _NULL_MARK = "\x1e"
 
 
+def deal_out(rows: DataFrame, key: str, total: int) -> DataFrame:
+    """Repartition up to `total` rows by `key`, so that more rows make more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, which says little of the memory that similar rows take.
+    """
+    if total <= _RECORDS_PER_TASK:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(total / _RECORDS_PER_TASK), cores), key)
+
+
 def aggregate_records(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Like `aggregate_copies`, but more rows make more tasks and not larger ones.
 
     The rows are scanned several times, so they should be stored or cheap to compute.
     """
-    total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    total = rows.count()
     if total <= _RECORDS_PER_TASK:
         return aggregate_copies(rows, columns, *aggregates)
-    tasks = max(math.ceil(total / _RECORDS_PER_TASK), cores)
     is_frequent = has_frequent_key(rows, columns)
     hashed = rows.where(~is_frequent).withColumn("_hash", F.xxhash64(*columns))
     record = F.struct(*columns).alias("_record")
-    grouped = hashed.repartition(tasks, "_hash").groupBy("_hash", record)
+    grouped = deal_out(hashed, "_hash", total).groupBy("_hash", record)
     others = grouped.agg(*aggregates).select("_record.*", "*").drop("_record", "_hash")
     return others.unionByName(aggregate_copies(rows.where(is_frequent), columns, *aggregates))
 
@@ -45,7 +55,7 @@ def distinct_records(rows: DataFrame, owner: str) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string" and name != owner]
     is_frequent = has_frequent_key(rows, [owner])
     packed = _with_joined_texts(rows, texts)
-    by_owner = packed.where(~is_frequent).repartition(owner).distinct()
+    by_owner = deal_out(packed.where(~is_frequent), owner, rows.count()).distinct()
     records = by_owner.unionByName(packed.where(is_frequent).distinct())
     return _with_split_texts(records.sortWithinPartitions(owner, "_joined"), texts)[rows.columns]
 

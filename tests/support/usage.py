@@ -3,6 +3,8 @@
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 
 def _stages(spark):
     context = spark.sparkContext._jsc.sc()
@@ -30,3 +32,9 @@ def measured(spark):
         usage.to_driver += stage.resultSize()
         memory = stage.peakExecutionMemory() / max(stage.numCompleteTasks(), 1)
         usage.task_memory = max(usage.task_memory, memory)
+
+
+def rows_per_task(rows):
+    """The number of rows in each partition that has any."""
+    placed = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    return placed["task"].value_counts().field("counts").to_pylist()

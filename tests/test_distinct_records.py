@@ -3,11 +3,12 @@
 from pyspark.sql import functions as F
 
 from starkeep.model import CUSTOMER_ID, STAGING
+from starkeep.operators import copies
 from starkeep.operators.copies import distinct_records
 from starkeep.plans.staging import append_records
 from tests.support.awkward import ODD_TEXTS
 from tests.support.histories import staged_history
-from tests.support.usage import measured
+from tests.support.usage import measured, rows_per_task
 
 
 def test_staging_shuffles_less_than_its_records_and_keeps_customers_together(spark, warehouse):
@@ -34,3 +35,11 @@ def test_texts_that_look_like_separators_or_are_not_utf8_stay_as_they_are(spark)
 
     as_bytes = found.select("owner", *(F.col(name).cast("binary") for name in ("one", "other")))
     assert sorted(map(tuple, as_bytes.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_more_records_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(copies, "_RECORDS_PER_TASK", 1000)
+    records = staged_history(spark, 20_000, customers=10_000)
+    sizes = rows_per_task(distinct_records(records.union(records), CUSTOMER_ID))
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1000
