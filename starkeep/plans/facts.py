@@ -20,6 +20,7 @@ from starkeep.model import (
     SERVICE,
     Dimension,
 )
+from starkeep.operators.copies import deal_out
 from starkeep.operators.groups import union_all
 from starkeep.operators.joins import (
     Lookup,
@@ -60,7 +61,10 @@ def resolve_keys(records: DataFrame, read: TableReader) -> DataFrame:
     is_large = has_frequent_key(ids, [CUSTOMER_ID])
     large = _account_lookups(versions.where(is_large), services.where(is_large))
     others = _with_account_keys(
-        located(records.where(~is_large)), versions.where(~is_large), services.where(~is_large)
+        located(records.where(~is_large)),
+        versions.where(~is_large),
+        services.where(~is_large),
+        ids.count(),
     )
     return others.unionByName(look_up(located(records.where(is_large)), large, hot_keys))
 
@@ -77,7 +81,9 @@ def _account_lookups(versions: DataFrame, services: DataFrame) -> list[Lookup]:
     ]
 
 
-def _with_account_keys(records: DataFrame, versions: DataFrame, services: DataFrame) -> DataFrame:
+def _with_account_keys(
+    records: DataFrame, versions: DataFrame, services: DataFrame, total: int
+) -> DataFrame:
     """What `_account_lookups` add, from one shuffle that brings a customer's rows to one task."""
     rows = union_all(
         [
@@ -85,7 +91,8 @@ def _with_account_keys(records: DataFrame, versions: DataFrame, services: DataFr
             owned(versions, CUSTOMER).select(CUSTOMER_ID, CUSTOMER.key),
             owned(services, SERVICE).select(*SERVICE.member_columns, SERVICE.key),
         ]
-    ).repartition(CUSTOMER_ID)
+    )
+    rows = deal_out(rows, CUSTOMER_ID, total)
     for key, on in (SERVICE.key, SERVICE.member_columns), (CUSTOMER.key, [CUSTOMER_ID]):
         rows = rows.withColumn(key, F.max(key).over(Window.partitionBy(*on)))
     return rows.where("_is_record").drop("_is_record")

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep.model import CUSTOMER, DIMENSIONS, FACT, FACT_INPUTS, LOCATION, SERVICE, STAGING
+from starkeep.operators import copies
 from starkeep.plans.facts import resolve_keys, with_attributes
 from starkeep.sources.datasets import table_reader
 from starkeep.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.histories import staged_history
-from tests.support.usage import measured
+from tests.support.usage import measured, rows_per_task
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -55,3 +56,24 @@ def test_repeated_null_and_broken_keys_give_what_broadcasts_give(
     configure(THRESHOLD, threshold)
     for found, wanted in zip(results(), expected):
         assert_same_rows(found, wanted)
+
+
+@pytest.fixture(scope="module")
+def star(spark):
+    """20,000 records, and a reader of the dimensions that hold all their members."""
+    staged = materialize(staged_history(spark, 20_000, customers=5000))
+    tables = {}
+    for dimension in DIMENSIONS:
+        members = staged.select(*dimension.member_columns).distinct()
+        tables[dimension.table] = materialize(members.withColumn(dimension.key, F.xxhash64("*")))
+    tables[CUSTOMER.table] = tables[CUSTOMER.table].withColumn("iscurrent", F.lit(True))
+    return staged.select(*FACT_INPUTS), tables.get
+
+
+def test_keys_are_resolved_in_tasks_of_bounded_size(star, configure, monkeypatch):
+    expected = rows_of(resolve_keys(*star))
+    configure(THRESHOLD, "1")
+    monkeypatch.setattr(copies, "_RECORDS_PER_TASK", 1000)
+    resolved = resolve_keys(*star)
+    assert max(rows_per_task(resolved)) < 1000
+    assert_same_rows(rows_of(resolved), expected)
