@@ -139,7 +139,7 @@ def _with_account_attributes(
         for name, (table, on, _) in partners.items()
     )
     rows = union_all([facts.withColumn("_is_fact", F.lit(True)), *packed])
-    rows = rows.where(~is_large).repartition(CUSTOMER.key)
+    rows = deal_out(rows.where(~is_large), CUSTOMER.key, facts.count() + versions.count())
     for name, lookup in partners.items():
         rows = rows.withColumn(name, F.collect_list(name).over(Window.partitionBy(*lookup.on)))
     rows = rows.where("_is_fact").drop("_is_fact")

@@ -77,3 +77,15 @@ def test_keys_are_resolved_in_tasks_of_bounded_size(star, configure, monkeypatch
     resolved = resolve_keys(*star)
     assert max(rows_per_task(resolved)) < 1000
     assert_same_rows(rows_of(resolved), expected)
+
+
+def test_attributes_are_added_in_tasks_of_bounded_size(star, configure, monkeypatch):
+    records, read = star
+    resolved = resolve_keys(records, read)
+    facts = materialize(resolved.drop(*LOCATION.member_columns, *SERVICE.member_columns))
+    expected = rows_of(with_attributes(facts, read))
+    configure(THRESHOLD, "1")
+    monkeypatch.setattr(copies, "_RECORDS_PER_TASK", 1000)
+    wide = with_attributes(facts, read)
+    assert max(rows_per_task(wide)) < 1200
+    assert_same_rows(rows_of(wide), expected)
