@@ -113,13 +113,14 @@ def read_csv_folder(
 
     Files older than `modified_from` are not opened. Those over `whole_file_bytes` are read in
     blocks by many tasks, which needs scratch tables from `store`; the records are the same either
-    way.
+    way. A gzipped file, whose size says little of its text, is read line by line as one block.
     """
     root = Folder(spark, root).uri
     recent = F.lit(True)
     if modified_from is not None:
         recent = F.unix_micros("_metadata.file_modification_time") >= modified_from
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    is_large = (F.col("_metadata.file_size") > whole_file_bytes) | is_gzipped
     files = _files(spark, root).where(recent)
     small = files.where(~is_large).selectExpr("path AS file_path", "string(content) AS csv_text")
     chunks = _chunks_of(small).drop("number")
