@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover, VectorSlicer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.measures import has_churned
 from starkeep.functions.text import is_blank
 from starkeep.model import CUSTOMER_ID
+from starkeep.models.clusters import fit_clusters
 from starkeep.operators.groups import top_per_group
 from starkeep.operators.records import latest_records
 from starkeep.sources.scratch import checkpoint
@@ -82,17 +82,14 @@ def _with_theme_id(reasons: DataFrame, themes: int) -> DataFrame:
         Normalizer(inputCol="weights", outputCol="slots"),
     ]
     encoding = Pipeline(stages=stages).fit(reasons.where(has_words))
-    encoded = encoding.transform(reasons)
-    # Every iteration sends the driver dense centres. An unused slot changes no distance.
+    # An unused slot widens every centre and changes no distance.
     used = np.flatnonzero(encoding.stages[1].docFreq).tolist()
-    stages = [
-        VectorSlicer(inputCol="slots", outputCol="features", indices=used),
-        # The block solver fails where there are fewer distinct reasons than clusters.
-        KMeans(k=themes * _CLUSTERS_PER_THEME, seed=0, maxIter=_MOST_ITERATIONS, solver="row"),
-    ]
-    model = Pipeline(stages=stages).fit(encoded.where(has_words))
-    clustering = model.stages[-1]
-    clusters = enumerate(zip(clustering.summary.clusterSizes, clustering.clusterCenters()))
+    slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=used)
+    encoded = slicer.transform(encoding.transform(reasons))
+    clustering = fit_clusters(
+        encoded.where(has_words), len(used), themes * _CLUSTERS_PER_THEME, _MOST_ITERATIONS
+    )
+    clusters = enumerate(zip(clustering.sizes, clustering.centres))
     filled = [_Theme([at], size, size * centre) for at, (size, centre) in clusters if size]
     merged = sorted(_merge_similar(filled), key=lambda theme: (-theme.size, theme.clusters))
     cases = " ".join(
@@ -100,7 +97,7 @@ def _with_theme_id(reasons: DataFrame, themes: int) -> DataFrame:
         for number, theme in enumerate(merged)
     )
     theme_id = F.when(has_words, F.expr(f"CASE {cases} END")).alias("theme_id")
-    return model.transform(encoded).select(*reasons.columns, theme_id)
+    return clustering.assign(encoded).select(*reasons.columns, theme_id)
 
 
 def _merge_similar(themes: list[_Theme]) -> list[_Theme]:
