@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.functions.text import sql_name
 from starkeep.operators.groups import aggregate_copies
 from starkeep.operators.joins import has_frequent_key
 
@@ -33,17 +34,21 @@ def deal_out(rows: DataFrame, key: str, total: int) -> DataFrame:
 def aggregate_records(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """Like `aggregate_copies`, but more rows make more tasks and not larger ones.
 
-    The rows are scanned several times, so they should be stored or cheap to compute.
+    The rows are scanned several times, so they should be stored or cheap to compute. They travel
+    with their texts joined: to fill over 200 partitions, a scan task buffers all that it sends.
     """
     total = rows.count()
     if total <= _RECORDS_PER_TASK:
         return aggregate_copies(rows, columns, *aggregates)
     is_frequent = has_frequent_key(rows, columns)
+    frequent = aggregate_copies(rows.where(is_frequent), columns, *aggregates)
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in columns]
+    record = F.struct(*(name for name in columns if name not in texts), *_joined_texts(texts))
     hashed = rows.where(~is_frequent).withColumn("_hash", F.xxhash64(*columns))
-    record = F.struct(*columns).alias("_record")
-    grouped = deal_out(hashed, "_hash", total).groupBy("_hash", record)
-    others = grouped.agg(*aggregates).select("_record.*", "*").drop("_record", "_hash")
-    return others.unionByName(aggregate_copies(rows.where(is_frequent), columns, *aggregates))
+    packed = hashed.withColumn("_record", record)
+    grouped = deal_out(packed, "_hash", total).groupBy("_hash", "_record").agg(*aggregates)
+    others = _with_split_texts(grouped.select("_record.*", "*"), texts)
+    return others.select(*map(sql_name, frequent.columns)).unionByName(frequent)
 
 
 def distinct_records(rows: DataFrame, owner: str) -> DataFrame:
@@ -54,22 +59,21 @@ def distinct_records(rows: DataFrame, owner: str) -> DataFrame:
     """
     texts = [name for name, kind in rows.dtypes if kind == "string" and name != owner]
     is_frequent = has_frequent_key(rows, [owner])
-    packed = _with_joined_texts(rows, texts)
+    packed = rows.select(*rows.drop(*texts).columns, *_joined_texts(texts))
     by_owner = deal_out(packed.where(~is_frequent), owner, rows.count()).distinct()
     records = by_owner.unionByName(packed.where(is_frequent).distinct())
     return _with_split_texts(records.sortWithinPartitions(owner, "_joined"), texts)[rows.columns]
 
 
-def _with_joined_texts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """Replace short texts by one, which takes half the space in a shuffle.
+def _joined_texts(texts: Sequence[str]) -> tuple[Column, Column]:
+    """Short texts as one, which takes half the space in a shuffle.
 
     A row whose texts could not be split again exactly keeps them apart, in an array.
     """
     values, content = F.array(*texts).cast("array<string>"), F.concat_ws(" ", *texts)
     has_marks = content.contains(_SEPARATOR) | content.contains(_NULL_MARK)
     splits = F.is_valid_utf8(content) & ~has_marks
-    return rows.select(
-        *rows.drop(*texts).columns,
+    return (
         F.when(splits, F.array_join(values, _SEPARATOR, _NULL_MARK)).alias("_joined"),
         F.when(~splits, values).alias("_apart"),
     )

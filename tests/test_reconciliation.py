@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from starkeep.model import SOURCE, STAGING
+from starkeep.model import SOURCE, STAGING, STAMP
 from starkeep.operators import copies
+from starkeep.operators.copies import aggregate_records
 from starkeep.quality.loads import reconcile
 from starkeep.sources.datasets import read_tables
 from starkeep.sources.scratch import materialize
@@ -25,3 +26,29 @@ def test_records_dealt_to_many_tasks_reconcile_exactly(spark, awkward, monkeypat
     monkeypatch.setattr(copies, "_RECORDS_PER_TASK", 100)
     days = reconcile(*read_tables(spark, awkward, SOURCE, STAGING))
     assert_same_rows(rows_of(days), run_sql(awkward, sql_of("source_staging_reconciliation")))
+
+
+def test_a_scan_that_fills_hundreds_of_partitions_buffers_less_than_its_records(spark, monkeypatch):
+    monkeypatch.setattr(copies, "_RECORDS_PER_TASK", 3200)
+    staged = materialize(staged_history(spark, 800_000, 1000, partitions=8)).coalesce(1)
+    with measured(spark) as plain:
+        dealt = staged.withColumn("hash", F.xxhash64(STAMP)).repartition(250, "hash")
+        dealt.write.format("noop").mode("overwrite").save()
+    with measured(spark) as usage:
+        records = aggregate_records(staged, staged.columns, F.count("*").alias("copies"))
+        assert records.agg(F.sum("copies"), F.max("copies")).first() == (800_000, 1)
+    assert usage.task_memory < 0.75 * plain.task_memory
+
+
+def test_dealt_records_keep_texts_that_look_like_separators_or_are_not_utf8(spark, monkeypatch):
+    monkeypatch.setattr(copies, "_RECORDS_PER_TASK", 10)
+    # The broken bytes are made up for the test.
+    values = [None, b"", b"a", b"\x1e", b"\x1f", b"a\x1f", b"\x1fa", b"\xff", b"\xfe"]
+    rows = [(one, number, other) for one in values for number in (None, 1) for other in values]
+    raw = spark.createDataFrame(rows * 2, "one binary, number long, other binary")
+    texts = raw.selectExpr("string(one)", "number", "string(other)")
+    found = aggregate_records(texts, texts.columns, F.count("*").alias("copies"))
+
+    assert found.dtypes == [*texts.dtypes, ("copies", "bigint")]
+    as_bytes = found.selectExpr("binary(one)", "number", "binary(other)", "copies").collect()
+    assert sorted(map(tuple, as_bytes), key=repr) == sorted(((*row, 2) for row in rows), key=repr)
